@@ -1,0 +1,47 @@
+"""Folder listings and small text files on whatever storage the cluster uses."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class FileSystem:
+    """The Hadoop file system that holds ``path``."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self, path: str) -> bool:
+        return self._hadoop.exists(self._path(path))
+
+    def names(self, folder: str) -> list[str]:
+        """The sorted names in a folder; none if it does not exist."""
+        if not self.exists(folder):
+            return []
+        listing = self._hadoop.listStatus(self._path(folder))
+        return sorted(status.getPath().getName() for status in listing)
+
+    def read_text(self, path: str) -> str:
+        stream = self._hadoop.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, path: str, text: str) -> None:
+        """Make a new file that appears whole or not at all."""
+        draft = self._path(f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
+        stream = self._hadoop.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.exists(path) or not self._hadoop.rename(draft, self._path(path)):
+            raise FileExistsError(path)
+
+    def discard_at_exit(self, own_folder: str) -> None:
+        """Remove a working folder that this run made once the application ends."""
+        self._hadoop.deleteOnExit(self._path(own_folder))
