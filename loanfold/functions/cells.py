@@ -7,27 +7,18 @@ Column costs a call into the JVM.
 from __future__ import annotations
 
 import math
-import re
-from collections.abc import Iterable
 from datetime import date
 
-from loanfold.layout import CELL_PATTERNS, SPARK_TYPES, DerivedField, FieldSpec
+from loanfold.functions.literals import one_of, quote
+from loanfold.layout import CELL_PATTERNS, DerivedField, FieldSpec
 
 # One letter per status, so that all statuses of a row fit into one short string.
 STATUS_LETTERS = {"pass": "p", "default": "d", "type_fail": "t", "value_fail": "v"}
+FAILURES = ("type_fail", "value_fail")
 
 LARGEST_FLOAT = 3.4028234663852886e38
 
 
-def quote(text: str) -> str:
-    """A string literal that is safe for any text."""
-    return "'" + re.sub(r"['\\$]", lambda found: f"\\u{ord(found[0]):04x}", text) + "'"
-
-
-def string_array(texts: Iterable[str]) -> str:
-    return f"array({', '.join(map(quote, texts))})"
-
-
 def stand_in(field: FieldSpec | DerivedField, text: str) -> str:
     """A default or missing value as a literal of the field's type."""
     if field.kind == "date":
@@ -37,12 +28,9 @@ def stand_in(field: FieldSpec | DerivedField, text: str) -> str:
     return str(int(text)) if field.kind == "int" else quote(text)
 
 
-def trimmed(field: FieldSpec) -> str:
-    return f"trim(`{field.name}`)"
-
-
-def is_blank(field: FieldSpec) -> str:
-    return f"(coalesce({trimmed(field)}, '') = '')"
+def trimmed(column: str) -> str:
+    """The text without its outer spaces; null counts as empty."""
+    return f"coalesce(trim(`{column}`), '')"
 
 
 def listed_column(field: FieldSpec) -> str:
@@ -57,22 +45,12 @@ def passes(field: FieldSpec, as_of: date) -> str:
     if field.kind == "code":
         return _is_legal_code(field)
     lo, hi = _limits(field, as_of)
-    tests = [_matches(field, CELL_PATTERNS[field.kind])]
-    tests += [f"{_number(field)} >= {float(lo)!r}d"] if lo > -math.inf else []
-    tests += [f"{_number(field)} <= {float(hi)!r}d"] if hi < math.inf else []
-    tests += [f"{_number(field)} IS NOT NULL"] if len(tests) == 1 else []
-    return f"({' AND '.join(tests)})"
+    return f"({_number(field)} >= {lo!r}d AND {_number(field)} <= {hi!r}d)"
 
 
 def passed_value(field: FieldSpec, as_of: date) -> str:
     """The typed value if the cell passes, else null."""
-    if field.kind in ("text", "code"):
-        value = f"coalesce({trimmed(field)}, '')"
-    elif field.kind == "date":
-        value = f"make_date(int({_number(field)} div 100), {_number(field)} % 100, 1)"
-    else:
-        value = _number(field)
-    return f"if({passes(field, as_of)}, {value}, NULL)" if field.can_fail else value
+    return f"if({passes(field, as_of)}, {_typed(field)}, NULL)"
 
 
 def accepted_value(field: FieldSpec, as_of: date) -> str:
@@ -80,52 +58,61 @@ def accepted_value(field: FieldSpec, as_of: date) -> str:
 
     A default is taken as it is, even where it lies outside the limits.
     """
-    if field.default is None:
-        return passed_value(field, as_of)
-    return f"if({is_blank(field)}, {stand_in(field, field.default)}, {passed_value(field, as_of)})"
+    values = {"pass": _typed(field)}
+    if field.default is not None:
+        values["default"] = stand_in(field, field.default)
+    return _by_status(field, as_of, values, otherwise="NULL")
 
 
 def status_letter(field: FieldSpec, as_of: date) -> str:
     """The letter of the cell's status."""
-    cases = {}
-    if field.default is not None:
-        cases["default"] = is_blank(field)
-    cases["pass"] = passes(field, as_of)
+    letters = {status: quote(letter) for status, letter in STATUS_LETTERS.items()}
+    return _by_status(field, as_of, letters, otherwise=letters["value_fail"])
+
+
+def _by_status(field: FieldSpec, as_of: date, results: dict[str, str], otherwise: str) -> str:
+    takes_default = {} if field.default is None else {"default": f"{trimmed(field.name)} = ''"}
     if field.kind in CELL_PATTERNS:
-        readable = f"{_matches(field, CELL_PATTERNS[field.kind])} AND {_number(field)} IS NOT NULL"
-        cases["type_fail"] = f"({readable}) IS NOT TRUE"
-    branches = " ".join(f"WHEN {test} THEN '{STATUS_LETTERS[s]}'" for s, test in cases.items())
-    return f"CASE {branches} ELSE '{STATUS_LETTERS['value_fail']}' END"
+        # Spark shares a repeated expression only if the first test uses it, so the parse leads.
+        unreadable = f"{_number(field)} IS NULL"
+        tests = {"pass": passes(field, as_of), **takes_default, "type_fail": unreadable}
+    else:
+        tests = {**takes_default, "pass": passes(field, as_of)}
+    cases = (f"WHEN {tests[status]} THEN {results[status]}" for status in tests if status in results)
+    return f"CASE {' '.join(cases)} ELSE {otherwise} END"
+
+
+def _typed(field: FieldSpec) -> str:
+    if field.kind == "date":
+        return f"make_date(int({_number(field)} div 100), {_number(field)} % 100, 1)"
+    return _number(field) if field.kind in CELL_PATTERNS else trimmed(field.name)
 
 
 def _matches(field: FieldSpec, pattern: str) -> str:
-    whole_cell = "^(?:" + pattern + r")\z"
-    return f"{trimmed(field)} RLIKE {quote(whole_cell)}"
+    whole_cell = rf"^ *+(?:{pattern}) *+\z"
+    return f"`{field.name}` RLIKE {quote(whole_cell)}"
 
 
 def _number(field: FieldSpec) -> str:
-    """The cell as a number; a date is the number yyyyMM."""
-    spark_type = "int" if field.kind == "date" else SPARK_TYPES[field.kind]
-    return f"try_cast({trimmed(field)} AS {spark_type})"
+    """The cell as a number, or null if it is not of its kind. A date is the number yyyyMM."""
+    number = f"try_cast(`{field.name}` AS {'float' if field.kind == 'float' else 'int'})"
+    return f"if({_matches(field, CELL_PATTERNS[field.kind])}, {number}, NULL)"
 
 
 def _is_legal_code(field: FieldSpec) -> str:
-    tests = []
-    if field.codes:
-        tests.append(f"coalesce({trimmed(field)}, '') IN ({', '.join(map(quote, field.codes))})")
+    tests = [one_of(trimmed(field.name), field.codes)]
     if field.code_pattern is not None:
         tests.append(_matches(field, field.code_pattern))
     if field.code_table is not None:
         tests.append(f"{listed_column(field)} IS NOT NULL")
-    return f"({' OR '.join(tests) or 'false'})"
+    return f"({' OR '.join(tests)})"
 
 
 def _limits(field: FieldSpec, as_of: date) -> tuple[float, float]:
+    """The inclusive limits. They are always finite, so a float that overflowed lies outside."""
     lo = -math.inf if field.lo is None else field.lo
     hi = math.inf if field.hi is None else field.hi
-    if field.kind == "float":
-        return max(lo, -LARGEST_FLOAT), min(hi, LARGEST_FLOAT)
     if field.kind == "date" and field.months_ahead is not None:
         year, month = divmod(as_of.year * 12 + as_of.month - 1 + field.months_ahead, 12)
         hi = min(hi, year * 100 + month + 1)
-    return lo, hi
+    return float(max(lo, -LARGEST_FLOAT)), float(min(hi, LARGEST_FLOAT))

@@ -11,11 +11,17 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from loanfold.functions import cells, paths
+
 FieldGetter = Callable[[str], Column]
 
-LOAN = ("batch", "ln_id")
+# The id leads because sorts look at a key's first bytes first, and all batches start alike.
+LOAN = ("ln_id", "batch")
 BUCKETS = 20
 
+# What orders the updates of a feed, oldest first.
+VERSION = ("sent_at", "update_id")
+
 # Zero-balance codes: why a loan ended.
 STILL_OPEN = "00"
 PREPAID = "01"
@@ -25,24 +31,33 @@ REMOVED = ("15", BOUGHT_BACK)
 
 STAGES = ("current", "d30", "d60", "d90", "reo")
 EXITS = ("prepaid", "liquidated", "removed")
+STATUSES = (*STAGES, *EXITS)
+STATUS_FIELDS = ("dq", "reo", "zb")
 
 
 def bucket(loan_id: str = "ln_id") -> Column:
     """A number from 0 to 19 that depends on the id alone, for samples and holdouts.
 
     Bytes 5 to 12 of the id are read as one little-endian word, and the places of its set bits are
-    summed. The binary digits of a bit's place within its byte are counted with three masks.
+    summed. A place has six binary digits, so six masked bit counts give that sum.
     """
-    padded = f"rpad(substr(binary({loan_id}), 5, 8), 8, x'00')"
-    word = f"transform(sequence(1, 8), i -> int(conv(hex(substr({padded}, i, 1)), 16, 10)))"
-    within_byte = "bit_count(b & 170) + 2 * bit_count(b & 204) + 4 * bit_count(b & 240)"
-    places = f"transform({word}, (b, i) -> 8 * i * bit_count(b) + {within_byte})"
-    return F.expr(f"aggregate({places}, 0, (total, n) -> total + n) % {BUCKETS}")
+    word = f"bigint(conv(rpad(hex(substr(binary({loan_id}), 5, 8)), 16, '0'), 16, -10))"
+    terms = []
+    for digit in (1, 2, 4, 8, 16, 32):
+        places = sum(1 << place for place in range(64) if place & digit)
+        mask = int.from_bytes(places.to_bytes(8, "little"), "big", signed=True)
+        terms.append(f"{digit} * bit_count({word} & {mask}L)")
+    return F.expr(f"({' + '.join(terms)}) % {BUCKETS}")
 
 
 def trimmed_text(column: str) -> Column:
     """Free text without its outer spaces; null counts as empty."""
-    return F.coalesce(F.trim(column), F.lit("")).alias(column)
+    return F.expr(f"{cells.trimmed(column)} AS `{column}`")
+
+
+def loan_key() -> list[Column]:
+    """``batch`` and ``ln_id`` of a raw row, for jobs that need no field specs."""
+    return [F.expr(f"{paths.batch()} AS batch"), trimmed_text("ln_id")]
 
 
 def known(column: str) -> Column:
@@ -54,6 +69,10 @@ def is_open(field: FieldGetter = F.col) -> Column:
     return (field("zb") == STILL_OPEN) & (field("upb") > 0)
 
 
+def has_ended(field: FieldGetter = F.col) -> Column:
+    return field("zb") != STILL_OPEN
+
+
 def is_delinquent(field: FieldGetter = F.col) -> Column:
     return (field("dq") >= 1) | (field("reo") == "Y")
 
@@ -73,15 +92,23 @@ def is_default(field: FieldGetter = F.col) -> Column:
 
 def status(field: FieldGetter = F.col) -> Column:
     """The exit that a month records, else its stage of delinquency, else ``unknown``."""
+    return _by_status(field, str).otherwise("unknown")
+
+
+def status_number(field: FieldGetter = F.col) -> Column:
+    """The place of a month's status in ``STATUSES``; null if it is unknown."""
+    return _by_status(field, STATUSES.index)
+
+
+def _by_status(field: FieldGetter, result: Callable[[str], str | int]) -> Column:
     zb, dq = field("zb"), field("dq")
     return (
-        F.when(zb == PREPAID, "prepaid")
-        .when(zb.isin(*LIQUIDATED), "liquidated")
-        .when(zb.isin(*REMOVED), "removed")
-        .when(field("reo") == "Y", "reo")
-        .when(dq == 0, "current")
-        .when(dq == 1, "d30")
-        .when(dq == 2, "d60")
-        .when(dq > 2, "d90")
-        .otherwise("unknown")
+        F.when(zb == PREPAID, result("prepaid"))
+        .when(zb.isin(*LIQUIDATED), result("liquidated"))
+        .when(zb.isin(*REMOVED), result("removed"))
+        .when(field("reo") == "Y", result("reo"))
+        .when(dq == 0, result("current"))
+        .when(dq == 1, result("d30"))
+        .when(dq == 2, result("d60"))
+        .when(dq > 2, result("d90"))
     )

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
+# What a subtotal shows in the columns that it sums over.
+MARGIN = "ALL"
+
 
 def total(amount: Column | str, where: Column | None = None) -> Column:
     """A sum over the rows that meet ``where``; 0 if there is nothing to add."""
@@ -20,3 +23,18 @@ def share(condition: Column) -> Column:
 def weighted_mean(value: Column, weight: Column) -> Column:
     """The mean over the rows that have both a value and a weight."""
     return F.try_divide(F.sum(value * weight), F.sum(F.when(value.isNotNull(), weight)))
+
+
+def report_total(amount: Column | str, *within: str) -> Column:
+    """A sum over all lines of a report, or over those that agree in the given columns.
+
+    The lines pass through one task. Use it only after aggregating by keys that the calendar or a
+    code list bounds.
+    """
+    return F.sum(amount).over(Window.partitionBy(*within))
+
+
+def distinct_sketch(*columns: str, where: Column | None = None) -> Column:
+    """A mergeable sketch of the distinct values. Its 2^14 registers err by under one percent."""
+    value = F.xxhash64(*columns)
+    return F.hll_sketch_agg(value if where is None else F.when(where, value), 14)

@@ -25,12 +25,13 @@ def payment_age(first_payment: Column | str, day: Column | str) -> Column:
     return month_number(day) - month_number(first_payment) + 1
 
 
-def age_or_missing(first_payment: Column | str, day: Column | str) -> Column:
-    """The payment age as the loan table holds it: -1000 if the first payment month is missing."""
-    age = F.when(F.year(first_payment) > 1990, payment_age(first_payment, day))
-    return age.otherwise(-1000).cast("bigint")
-
-
 def vintage(day: Column | str) -> Column:
     """Year and calendar quarter, like 2016Q3."""
     return F.concat(F.year(day).cast("string"), F.lit("Q"), F.quarter(day).cast("string"))
+
+
+def scheduled_share(rate: Column, term: Column, payments_made: Column) -> Column:
+    """The part of a level-payment loan still owed after some payments; the rate is in percent."""
+    growth = F.log1p(rate.cast("double") / 1200)
+    with_interest = F.try_divide(F.expm1((payments_made - term) * growth), F.expm1(-term * growth))
+    return F.abs(F.coalesce(with_interest, 1 - F.try_divide(payments_made, term)))

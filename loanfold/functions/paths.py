@@ -1,22 +1,44 @@
-"""What a file's path says about it, as Spark SQL expressions over the column ``src_path``.
+"""What a file's path says about it, as Spark SQL expressions over a column of paths.
 
 A *batch* is one quarter of one folder, such as ``/data/standard/2016Q3``: the pair of files that
 is loaded together. A loan id means one loan only within its batch.
 """
 
-FILE_NAME = "substring_index(src_path, '/', -1)"
 
-# Cut by bytes: this runs for every row, and counting characters would double its cost.
-FOLDER = f"string(substr(binary(src_path), 1, octet_length(src_path) - octet_length({FILE_NAME})))"
+def file_name(path: str = "src_path") -> str:
+    return f"substring_index({path}, '/', -1)"
 
-SUFFIX_AT = f"instr({FILE_NAME}, '.txt')"
-QUARTER = f"if({SUFFIX_AT} > 6, substr({FILE_NAME}, {SUFFIX_AT} - 6, 6), '')"
-KIND = f"if(instr({FILE_NAME}, 'time') > 1, 'monthly', 'static')"
 
-# Never null, so that joins on it do not push a second evaluation into the scan as a null check.
-BATCH = f"concat_ws('', {FOLDER}, {QUARTER})"
+def folder(path: str = "src_path") -> str:
+    """The path through its last slash. It is cut by bytes, which is cheaper than by characters."""
+    length = f"octet_length({path}) - octet_length({file_name(path)})"
+    return f"string(substr(binary({path}), 1, {length}))"
+
+
+def suffix_place(path: str = "src_path") -> str:
+    """Where the name's first ``.txt`` starts, counted from 1; 0 if it has none."""
+    return f"instr({file_name(path)}, '.txt')"
+
+
+def quarter(path: str = "src_path") -> str:
+    """The six characters before ``.txt``; empty if there are not six."""
+    place = suffix_place(path)
+    return f"if({place} > 6, substr({file_name(path)}, {place} - 6, 6), '')"
+
+
+def kind(path: str = "src_path") -> str:
+    return f"if(instr({file_name(path)}, 'time') > 1, 'monthly', 'static')"
+
+
+def batch(path: str = "src_path") -> str:
+    """Never null, so that a join on it adds no second evaluation to the scan as a null check."""
+    return f"concat_ws('', {folder(path)}, {quarter(path)})"
+
+
+def is_non_standard(path: str = "src_path") -> str:
+    return f"contains({path}, 'excl')"
 
 
 def standard_flag(path: str = "src_path") -> str:
     """N if the path belongs to the non-standard data set, else Y."""
-    return f"if(contains({path}, 'excl'), 'N', 'Y')"
+    return f"if({is_non_standard(path)}, 'N', 'Y')"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 # Dates are judged against a stated day and not the clock, so that a rerun gives the same table.
 DEFAULT_AS_OF = date(2024, 6, 30)
 
-SPARK_TYPES = {"int": "int", "float": "float", "date": "date", "code": "string", "text": "string"}
+KINDS = ("int", "float", "date", "code", "text")
 
 # What a cell of each kind looks like. Spark's casts alone would also take "12f", "NaN" or a tab.
 CELL_PATTERNS = {
@@ -53,7 +54,7 @@ class FieldSpec:
     def __post_init__(self) -> None:
         if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", self.name):
             raise SpecError(f"{self.name!r} is not a plain column name")
-        if self.kind not in SPARK_TYPES:
+        if self.kind not in KINDS:
             raise SpecError(f"{self.name}: unknown kind {self.kind!r}")
         if self.lo is not None and self.hi is not None and self.lo > self.hi:
             raise SpecError(f"{self.name}: lower limit {self.lo} is above upper limit {self.hi}")
@@ -65,6 +66,13 @@ class FieldSpec:
     def can_fail(self) -> bool:
         return self.kind != "text"
 
+    @property
+    def possible_codes(self) -> list[str]:
+        """Every value that the field can accept, sorted; none if they are not all listed here."""
+        if self.kind != "code" or self.code_pattern is not None or self.code_table is not None:
+            return []
+        return sorted({*self.codes, self.default} - {None})
+
 
 @dataclass(frozen=True)
 class DerivedField:
@@ -72,7 +80,7 @@ class DerivedField:
 
     ``sql`` is a Spark SQL expression over ``inputs``: raw fields, earlier derived fields or other
     columns of the rows. It sees a failed input as null. If the field has a ``missing`` value, a
-    null result counts as its failure.
+    null result counts as its failure. ``codes`` lists its results, if they are few.
     """
 
     name: str
@@ -81,11 +89,16 @@ class DerivedField:
     sql: str
     note: str
     missing: str | None = None
+    codes: tuple[str, ...] = ()
 
     @property
     def can_fail(self) -> bool:
         return self.missing is not None
 
+    @property
+    def possible_codes(self) -> list[str]:
+        return sorted(self.codes)
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -131,7 +144,7 @@ class Layouts:
     static: Layout
     monthly: Layout
 
-    def __iter__(self):
+    def __iter__(self) -> Iterator[Layout]:
         return iter((self.static, self.monthly))
 
 

@@ -151,7 +151,14 @@ MONTHLY_DERIVED = (
         "Number of payments behind",
         missing="-1",
     ),
-    DerivedField("reo", "code", ("dq_stat",), "if(dq_stat = 'RA', 'Y', 'N')", "Y if repossessed"),
+    DerivedField(
+        "reo",
+        "code",
+        ("dq_stat",),
+        "if(dq_stat = 'RA', 'Y', 'N')",
+        "Y if the home is repossessed",
+        codes=("Y", "N"),
+    ),
 )
 
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanfold.functions.loans import LOAN, FieldGetter
+from loanfold.functions.loans import LOAN, STATUS_FIELDS, FieldGetter, is_default
 from loanfold.layout import Layout
 from loanfold.operators.records import Records, failed_flag
 
@@ -31,16 +31,22 @@ FORECLOSURE_AMOUNTS = tuple(
 FORECLOSURE = ("fcl_month", *FORECLOSURE_AMOUNTS)
 MODIFICATIONS = ("mod_t_loss", "mod")
 
-# Proceeds are added up before they are tested, so proceeds that cancel make no event.
-IS_FORECLOSURE = (
-    "(fcl_loss != 0 OR fcl_exp != 0 OR double(fcl_pro_net) + fcl_pro_mi + fcl_pro_mw != 0)"
-)
-IS_MODIFICATION = "(mod_t_loss != 0 OR mod_c_loss != 0 OR step_mod = 'Y')"
+
+def is_foreclosure(value: Callable[[str], str] = str) -> str:
+    """SQL for a row with a loss, costs or net proceeds. Proceeds that cancel make no event."""
+    proceeds = f"double({value('fcl_pro_net')}) + {value('fcl_pro_mi')} + {value('fcl_pro_mw')}"
+    return f"({value('fcl_loss')} != 0 OR {value('fcl_exp')} != 0 OR {proceeds} != 0)"
+
+
+def is_modification(value: Callable[[str], str] = str) -> str:
+    """SQL for a row with a cost of changed terms or a stepped rate."""
+    return f"({value('mod_t_loss')} != 0 OR {value('mod_c_loss')} != 0 OR {value('step_mod')} = 'Y')"
+
 
 _FORECLOSURE_INPUTS = ("month", *FORECLOSURE_AMOUNTS)
-_LAST_FORECLOSURE = f"max(if({IS_FORECLOSURE}, struct({', '.join(_FORECLOSURE_INPUTS)}), NULL))"
+_LAST_FORECLOSURE = f"max(if({is_foreclosure()}, struct({', '.join(_FORECLOSURE_INPUTS)}), NULL))"
 _MODIFICATION_INPUTS = ("month", "mod_c_loss", "step_mod", "mod_t_loss")
-_MODIFICATION = f"if({IS_MODIFICATION}, struct({', '.join(_MODIFICATION_INPUTS)}), NULL)"
+_MODIFICATION = f"if({is_modification()}, struct({', '.join(_MODIFICATION_INPUTS)}), NULL)"
 _MODIFICATIONS = f"sort_array(collect_list({_MODIFICATION}))"
 _MOD_ENTRY = "struct(e.month AS mod_month, e.mod_c_loss AS mod_c_loss, e.step_mod AS step_mod)"
 
@@ -80,6 +86,11 @@ def any_entry(test: EntryTest, *members: str) -> HistoryFact:
     )
 
 
+def ever_defaulted() -> HistoryFact:
+    """Whether the loan was ever three payments behind, repossessed or liquidated."""
+    return any_entry(is_default, *STATUS_FIELDS)
+
+
 def last_entry(*members: str, where: EntryTest = lambda _: F.lit(True)) -> HistoryFact:
     """The last entry that passes ``where``, with at least the given members; null if none does.
 
@@ -111,7 +122,8 @@ def fold(
     aggregates += [fact.from_rows.alias(name) for name, fact in facts.items()]
     if count_failures:
         aggregates += _failure_counts(records.layout)
-    rows = records.cleaned(*LOAN, *inputs, flag_failures=count_failures)
+    flagged = records.layout.fallible_names if count_failures else []
+    rows = records.cleaned(*LOAN, *inputs, flagged=flagged)
     return rows.groupBy(*LOAN).agg(*aggregates) if aggregates else rows.distinct()
 
 

@@ -1,16 +1,12 @@
-"""Joins that hold up when one key has a large part of all rows."""
+"""Joins and per-key picks that hold up when one key has a large part of all rows."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
-from operator import and_
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanfold.functions.cells import quote
-
 
 def join_splittable(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -22,11 +18,23 @@ def join_splittable(
     shuffled once more and the join can be split, or broadcast if its measured size allows.
     """
     other = {key: f"other_{key}" for key in keys}
-    same_key = reduce(and_, (F.col(key).eqNullSafe(F.col(other[key])) for key in keys))
+    same_key = F.expr(" AND ".join(f"`{key}` <=> `{other[key]}`" for key in keys))
     return rows.join(per_key.withColumnsRenamed(other), same_key, how).drop(*other.values())
 
 
-def one_of(expression: str, texts: Iterable[str]) -> Column:
-    """Whether a text is in a list that is already at hand, such as the batches of a load."""
-    listed = ", ".join(map(quote, sorted(texts)))
-    return F.expr(f"{expression} IN ({listed})" if listed else "false")
+def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The row of each key that sorts last. A task passes on only its own winner per key."""
+    return _one_per_key(rows, keys, order, F.max_by)
+
+
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The row of each key that sorts first. A task passes on only its own winner per key."""
+    return _one_per_key(rows, keys, order, F.min_by)
+
+
+def _one_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[..., Column]
+) -> DataFrame:
+    values = F.struct(*(name for name in rows.columns if name not in keys))
+    winners = rows.groupBy(*keys).agg(pick(values, F.struct(*order)).alias("winner"))
+    return winners.select(*(name if name in keys else f"winner.{name}" for name in rows.columns))

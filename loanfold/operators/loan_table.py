@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from loanfold.functions import paths
-from loanfold.functions.cells import quote
+from loanfold.functions.literals import quote
 from loanfold.functions.loans import LOAN, bucket
-from loanfold.functions.months import age_or_missing
+from loanfold.functions.months import payment_age
 from loanfold.operators.fold import (
     FOLDED_COLUMNS,
     FORECLOSURE,
@@ -80,6 +80,14 @@ class LoanBook:
     def where(self, path_condition: Column | str) -> LoanBook:
         return LoanBook(self.static.where(path_condition), self.monthly.where(path_condition))
 
+    def for_both_layouts(self, report: Callable[[Records], DataFrame]) -> DataFrame:
+        """A report on the static rows followed by the same on the monthly ones, by ``layout``."""
+        static, monthly = (
+            report(records).selectExpr(f"'{records.layout.name}' AS layout", "*")
+            for records in (self.static, self.monthly)
+        )
+        return static.unionByName(monthly)
+
     @property
     def columns(self) -> list[str]:
         """The columns of the loan table, in order."""
@@ -109,7 +117,7 @@ class LoanBook:
                 "concat(static_qa, monthly_qa) AS qa",
                 f"concat(static_qa, {always}).field AS all_fail",
             )
-        return loans.selectExpr(*LOAN, *(f"`{name}`" for name in (*columns, *facts)))
+        return loans.selectExpr("batch", "ln_id", *(f"`{name}`" for name in (*columns, *facts)))
 
     def select(self, *columns: str, **facts: HistoryFact) -> DataFrame:
         shared = [column for column in columns if column in FOLDED_COLUMNS or column in QUALITY]
@@ -138,6 +146,12 @@ class LoanBook:
         return sizes.where(F.col("count") > CROWDED_LOAN).count() > 0
 
 
+def age_in_table(month: Column | str) -> Column:
+    """A table row's age in some month: -1000 if its first payment month is missing."""
+    age = F.when(F.year("fp_dt") > 1990, payment_age("fp_dt", month))
+    return age.otherwise(-1000).cast("bigint")
+
+
 def describe(table: DataFrame) -> DataFrame:
     """The data dictionary of a table: a list of records gives one row per member."""
     entries = ", ".join(
@@ -159,7 +173,7 @@ def _dictionary(schema: StructType) -> Iterator[tuple[str, str, str]]:
 
 def _history_with_ages() -> Column:
     """The history with ``age_fp_dt``, which needs the static row's first payment month."""
-    ages = F.transform("monthly.month", lambda month: age_or_missing("fp_dt", month))
+    ages = F.transform("monthly.month", age_in_table)
     members = [F.expr(f"monthly.`{name}` AS `{name}`") for name in HISTORY_MEMBERS]
     members.insert(HISTORY_MEMBERS.index("e_ltv"), ages.alias("age_fp_dt"))
     return F.arrays_zip(*members)

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanfold.functions import cells, paths
+from loanfold.functions.loans import LOAN, loan_key
 from loanfold.layout import FieldSpec, Layout
+from loanfold.operators.joins import join_splittable
 
 # Whole-stage code generation puts a whole projection into one method, and the JVM never compiles
-# a method of more than 8,000 bytes. Validating more fields than this would run five times slower.
-MAX_FUSED_FIELDS = 10
+# a method of more than 8,000 bytes. Validating more fields than this would run several times slower.
+MAX_FUSED_FIELDS = 12
+
+CellReader = Callable[[FieldSpec, date], str]
 
 
 def failed_flag(name: str) -> str:
@@ -26,52 +31,53 @@ class Records:
 
     The methods take the columns wanted: raw fields, derived fields, ``batch`` or any other column
     of the rows. Only the fields needed for those are read and validated.
+
+    Spark moves a filter on a validated column below the validation and then parses the cell again
+    for every test. On numbers and dates, a condition inside the aggregate is much cheaper.
     """
 
     rows: DataFrame
     layout: Layout
 
     def where(self, condition: Column | str) -> Records:
+        """The rows that meet a condition on their raw columns."""
         return replace(self, rows=self.rows.where(condition))
 
+    def of_loans(self, loans: DataFrame) -> Records:
+        """The rows of the given distinct loans. Other rows are dropped before any validation."""
+        others = [name for name in self.rows.columns if name not in LOAN]
+        keyed = self.rows.select(*loan_key(), *others)
+        rows = join_splittable(keyed, loans.select(*LOAN), LOAN, "left_semi")
+        return replace(self, rows=rows.drop("batch"))
+
+    def of_loans_with(self, field: str, *codes: str) -> Records:
+        """All rows of the loans that have one of the codes in some row."""
+        having = self.accepted(*LOAN, field).where(F.col(field).isin(*codes))
+        return self.of_loans(having.select(*LOAN).distinct())
+
     def accepted(self, *names: str) -> DataFrame:
         """Typed values and defaults, with null exactly where a field failed."""
-        needed, derived = dict.fromkeys(names), []
-        for field in reversed(self.layout.derived):
-            if field.name in needed:
-                del needed[field.name]
-                needed.update(dict.fromkeys(field.inputs))
-                derived.insert(0, field)
-        fields = [field for field in self.layout.fields if field.name in needed]
-        values = keep_compilable([cells.accepted_value(f, self.layout.as_of) for f in fields])
-        rows = self.with_code_tables(fields).selectExpr(
-            *(_passed_through(name) for name in needed if name not in self.layout.by_name),
-            *(f"{value} AS `{field.name}`" for field, value in zip(fields, values)),
-        )
-        if derived:
-            rows = rows.selectExpr("*", *(f"{field.sql} AS `{field.name}`" for field in derived))
-        return rows.selectExpr(*(f"`{name}`" for name in dict.fromkeys(names)))
+        return self._validated(names).selectExpr(*(f"`{name}`" for name in dict.fromkeys(names)))
 
-    def cleaned(self, *names: str, flag_failures: bool = False) -> DataFrame:
+    def cleaned(self, *names: str, flagged: Sequence[str] = ()) -> DataFrame:
         """Values that are never null: a failed field takes its missing value.
 
-        ``flag_failures`` adds the boolean ``<field>_failed`` for every field that can fail.
+        Each field in ``flagged`` adds the boolean ``<field>_failed``.
         """
-        flagged = self.layout.fallible_names if flag_failures else []
-        return self.accepted(*names, *flagged).selectExpr(
+        return self._validated([*names, *flagged]).selectExpr(
             *map(self._cleaned, dict.fromkeys(names)),
             *(f"`{name}` IS NULL AS {failed_flag(name)}" for name in flagged),
         )
 
     def checked(self, *names: str) -> DataFrame:
         """Values fit for arithmetic: null for a failed field and for the date 1970-01-01."""
-        return self.accepted(*names).selectExpr(*map(self._checked, dict.fromkeys(names)))
+        return self._validated(names).selectExpr(*map(self._checked, dict.fromkeys(names)))
 
     def staged(self, *leading: str) -> DataFrame:
         """All fields cleaned, and ``qa_<layout>``: the failed ones like ``:upb:dq:``, or empty."""
         names = [*leading, *self.layout.by_name]
-        failed = f"concat_ws(':', {self._failed_names()})"
-        return self.accepted(*names).selectExpr(
+        failed = self._failed_names()
+        return self._validated(names).selectExpr(
             *map(self._cleaned, names),
             f"if({failed} = '', '', concat(':', {failed}, ':')) AS qa_{self.layout.name}",
         )
@@ -79,31 +85,71 @@ class Records:
     def staged_with_nulls(self, *leading: str) -> DataFrame:
         """All fields checked, and ``failed``: the list of the failed ones."""
         names = [*leading, *self.layout.by_name]
-        failed = f"concat_ws(':', {self._failed_names()})"
-        return self.accepted(*names).selectExpr(
+        failed = self._failed_names()
+        return self._validated(names).selectExpr(
             *map(self._checked, names),
             f"if({failed} = '', array(), split({failed}, ':')) AS failed",
         )
 
-    def with_statuses(self) -> DataFrame:
-        """The raw rows with ``statuses``: one status letter per field, in layout order."""
-        fields = self.layout.fields
-        letters = keep_compilable([cells.status_letter(f, self.layout.as_of) for f in fields])
+    def passed(self, *fields: FieldSpec) -> DataFrame:
+        """The fields' values where the cell itself passes; null for defaults and failures."""
+        values = self._read(fields, cells.passed_value)
         return self.with_code_tables(fields).selectExpr(
+            *(f"{value} AS `{field.name}`" for field, value in zip(fields, values))
+        )
+
+    def with_statuses(self, *typed: str) -> DataFrame:
+        """The raw rows with ``statuses``: one status letter per field, in layout order.
+
+        Each field named in ``typed`` also comes as ``<field>_value``, null where it failed.
+        """
+        layout = self.layout
+        values = self._read([layout.by_name[name] for name in typed], cells.accepted_value)
+        return self.with_code_tables(layout.fields).selectExpr(
             *(f"`{name}`" for name in self.rows.columns),
-            f"concat({', '.join(letters)}) AS statuses",
+            *(f"{value} AS {name}_value" for name, value in zip(typed, values)),
+            f"concat({', '.join(self._read(layout.fields, cells.status_letter))}) AS statuses",
         )
 
-    def with_code_tables(self, fields: Iterable[FieldSpec]) -> DataFrame:
+    def with_code_tables(self, fields: Sequence[FieldSpec]) -> DataFrame:
         """The raw rows, joined with those of the fields' code lists that are kept as tables."""
         rows = self.rows
         for field in fields:
             if field.code_table is not None:
                 listed = cells.listed_column(field)
                 codes = field.code_table.selectExpr(f"code AS {listed}").distinct()
-                rows = rows.join(codes, F.expr(f"{cells.trimmed(field)} <=> {listed}"), "left")
+                rows = rows.join(codes, F.expr(f"{cells.trimmed(field.name)} <=> {listed}"), "left")
         return rows
 
+    def _validated(self, names: Sequence[str]) -> DataFrame:
+        """The accepted values of the named columns and of the inputs they are derived from."""
+        needed, derived = dict.fromkeys(names), []
+        for field in reversed(self.layout.derived):
+            if field.name in needed:
+                del needed[field.name]
+                needed.update(dict.fromkeys(field.inputs))
+                derived.insert(0, field)
+        fields = [field for field in self.layout.fields if field.name in needed]
+        values = self._read(fields, cells.accepted_value)
+        rows = self.with_code_tables(fields).selectExpr(
+            *(_passed_through(name) for name in needed if name not in self.layout.by_name),
+            *(f"{value} AS `{field.name}`" for field, value in zip(fields, values)),
+        )
+        if not derived:
+            return rows
+        return rows.selectExpr("*", *(f"{field.sql} AS `{field.name}`" for field in derived))
+
+    def _read(self, fields: Sequence[FieldSpec], reader: CellReader) -> list[str]:
+        """One expression per field, kept out of whole-stage code generation if they are many.
+
+        Spark compiles a projection that holds a lambda on its own, with one small method per
+        field. The lambda added here changes no value and needs no session setting.
+        """
+        values = [reader(field, self.layout.as_of) for field in fields]
+        if len(values) > MAX_FUSED_FIELDS:
+            values[-1] = f"if(exists(array(true), yes -> yes), {values[-1]}, NULL)"
+        return values
+
     def _cleaned(self, name: str) -> str:
         field = self.layout.by_name.get(name)
         if field is None or not field.can_fail:
@@ -118,19 +164,8 @@ class Records:
 
     def _failed_names(self) -> str:
         marks = [f"if(`{name}` IS NULL, '{name}', NULL)" for name in self.layout.fallible_names]
-        return ", ".join(marks) or "''"
-
-
-def keep_compilable(per_field: Sequence[str]) -> list[str]:
-    """Keep a projection of many per-field expressions out of whole-stage code generation.
-
-    Spark compiles a projection that holds a lambda on its own, with one small method per field.
-    The lambda added here changes no value and needs no session setting.
-    """
-    if len(per_field) <= MAX_FUSED_FIELDS:
-        return list(per_field)
-    return [*per_field[:-1], f"if(exists(array(true), yes -> yes), {per_field[-1]}, NULL)"]
+        return f"concat_ws(':', {', '.join(marks or ['NULL'])})"
 
 
 def _passed_through(name: str) -> str:
-    return f"{paths.BATCH} AS batch" if name == "batch" else f"`{name}`"
+    return f"{paths.batch()} AS batch" if name == "batch" else f"`{name}`"

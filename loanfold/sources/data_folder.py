@@ -7,7 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanfold.layout import DEFAULT_AS_OF, Layout, Layouts
+from loanfold.layout import DEFAULT_AS_OF, Layouts
 from loanfold.mortgage_layouts import mortgage_layouts
 from loanfold.operators.loan_table import LoanBook
 from loanfold.operators.records import Records
@@ -31,31 +31,44 @@ TABLES = {
 }
 
 
-def raw_schema(own_columns: str, layout: Layout) -> str:
-    return ", ".join([own_columns, *(f"`{name}` string" for name in layout.field_names)])
+def table_schema(name: str, layouts: Layouts | None = None) -> str:
+    """The declared schema of a table, by the built-in layouts unless others are given."""
+    own_columns, layout = TABLES[name]
+    fields = getattr(layouts or mortgage_layouts(), layout).field_names if layout else []
+    return ", ".join([own_columns, *(f"`{field}` string" for field in fields)])
 
 
 class DataFolder:
     """The tables ``<path>/<name>.parquet``, each a file or a folder of files.
 
-    Dates are judged as of the given day, else the day in the session setting
+    Unless ``layouts`` are given, they are read from the folder's spec tables when first needed.
+    Dates are then judged as of the given day, else the day in the session setting
     ``spark.loanfold.asOf``, else the library's default.
     """
 
-    def __init__(self, spark: SparkSession, path: str, as_of: date | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        as_of: date | None = None,
+        layouts: Layouts | None = None,
+    ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.as_of = as_of or date.fromisoformat(spark.conf.get(AS_OF_SETTING, str(DEFAULT_AS_OF)))
+        self._given_layouts = layouts
 
     @cached_property
     def layouts(self) -> Layouts:
-        return read_layouts(self.table("field_specs"), self.table("field_levels"), self.as_of)
+        return self._given_layouts or read_layouts(
+            self.table("field_specs"), self.table("field_levels"), self.as_of
+        )
 
-    @property
+    @cached_property
     def static(self) -> Records:
         return self.records("static_raw")
 
-    @property
+    @cached_property
     def monthly(self) -> Records:
         return self.records("monthly_raw")
 
@@ -64,23 +77,17 @@ class DataFolder:
         return LoanBook(self.static, self.monthly)
 
     def records(self, name: str) -> Records:
-        """A table of raw rows together with the folder's specs for them."""
+        """A table of raw rows together with the layout that reads them."""
         return Records(self.table(name, self.layouts), getattr(self.layouts, TABLES[name][1]))
 
     def table(self, name: str, layouts: Layouts | None = None) -> DataFrame:
-        return self.spark.read.schema(_schema(name, layouts)).parquet(f"{self.path}/{name}.parquet")
+        reader = self.spark.read.schema(table_schema(name, layouts))
+        return reader.parquet(f"{self.path}/{name}.parquet")
 
     def stream(self, name: str, layouts: Layouts | None = None) -> DataFrame:
-        """A table read as a stream of its files.
+        """A table read as a stream of its files, however old they are when they appear.
 
         A file stream wants a folder or a pattern, and the pattern also fits a table of one file.
         """
-        reader = self.spark.readStream.schema(_schema(name, layouts))
+        reader = self.spark.readStream.schema(table_schema(name, layouts))
         return reader.option("maxFileAge", "36500d").parquet(f"{self.path}/{{{name}}}.parquet")
-
-
-def _schema(name: str, layouts: Layouts | None) -> str:
-    own_columns, layout = TABLES[name]
-    if layout is None:
-        return own_columns
-    return raw_schema(own_columns, getattr(layouts or mortgage_layouts(), layout))

@@ -4,7 +4,17 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+
+MAX_LISTED = 200_000
+
+
+def listing(names: DataFrame) -> list[Row]:
+    """Fetch the names of source files, batches or days, which do not grow with the loans."""
+    rows = names.take(MAX_LISTED + 1)
+    if len(rows) > MAX_LISTED:
+        raise ValueError(f"one run cannot take more than {MAX_LISTED} files; split it by folder")
+    return rows
 
 
 class FileSystem:

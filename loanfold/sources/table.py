@@ -19,34 +19,45 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from loanfold.operators.joins import one_of
-from loanfold.sources.files import FileSystem
+from loanfold.functions.literals import one_of
+from loanfold.sources.files import FileSystem, listing
 
 Mode = Literal["reset", "append", "replace"]
 
 
+def mode_of(create: str) -> Mode:
+    """The create flag Y or y resets a table; any other value appends to it."""
+    return "reset" if create in ("Y", "y") else "append"
+
+
 @dataclass(frozen=True)
 class LedgerEntry:
-    """A finished write.
+    """A finished write, and the number of the run or micro-batch that made it.
 
-    ``reset`` supersedes everything before it, ``replace`` the earlier rows of its ``batches``, and
-    ``append`` nothing. ``batches`` is None if the writer did not say which the folder holds.
+    ``reset`` supersedes everything before it, ``replace`` the earlier rows of its ``parts``, and
+    ``append`` nothing. ``parts`` is None if the writer did not say which the folder holds.
     """
 
     folder: str
     mode: Mode
-    batches: list[str] | None
-    label: str | None
+    parts: list[str] | None
+    run: int
 
 
 class Table:
-    """A table at ``path``. Its rows need a ``batch`` column to be replaced or read by batch."""
+    """A table at ``path``.
+
+    ``part_of`` is the SQL expression that names the part a row belongs to, such as its batch or
+    its day. Parts can be read and replaced on their own.
+    """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, part_of: str = "batch") -> None:
         self.spark = spark
         self.path = path.rstrip("/")
+        self.part_of = part_of
         self._files = FileSystem(spark, path)
         self._ledger: list[LedgerEntry] = []
+        self._schemas: dict[str, StructType] = {}
 
     def ledger(self) -> list[LedgerEntry]:
         """All finished writes, oldest first."""
@@ -57,53 +68,65 @@ class Table:
     def exists(self) -> bool:
         return bool(self.ledger())
 
-    def has_label(self, label: str | None) -> bool:
-        return label is not None and any(entry.label == label for entry in self.ledger())
+    def last_run(self) -> int:
+        """The number of the last run that wrote; 0 for a new table."""
+        return self._ledger[-1].run if self.exists() else 0
 
-    def finished_batches(self) -> set[str]:
-        """The batches written since the last reset."""
-        return {batch for entry, _ in self._live() for batch in entry.batches or ()}
+    def has_run(self, run: int | None) -> bool:
+        """Whether a numbered run has written here, so that a repeat of it must not."""
+        return run is not None and self.exists() and self.last_run() >= run
+
+    def finished_parts(self) -> dict[str, int]:
+        """The parts written since the last reset, each with the run that wrote it last."""
+        oldest_first = reversed([entry for entry, _ in self._live()])
+        return {part: entry.run for entry in oldest_first for part in entry.parts or ()}
+
+    def parts_in(self, rows: DataFrame) -> list[str]:
+        """The parts to which some rows belong."""
+        return [part for (part,) in listing(rows.selectExpr(self.part_of).distinct())]
 
     def write(
         self,
         rows: DataFrame,
         mode: Mode = "append",
-        batches: Iterable[str] | None = None,
-        label: str | None = None,
+        parts: Iterable[str] | None = None,
+        run: int | None = None,
     ) -> None:
-        """Store the rows, unless a write with the same label has finished before."""
-        if mode == "replace" and batches is None:
-            raise ValueError("a replacing write must name its batches")
-        if self.has_label(label):
-            return
+        """Store the rows, as a run of their own unless ``run`` says otherwise."""
+        if mode == "replace" and parts is None:
+            raise ValueError("a replacing write must name its parts")
         number = len(self.ledger())
         if mode != "reset" and number:
             self._require_stored_schema(rows)
-        folder = f"{number:08d}-{uuid.uuid4().hex}"
-        rows.write.mode("errorifexists").parquet(self._data_path(folder))
-        entry = LedgerEntry(folder, mode, None if batches is None else sorted(batches), label)
+        entry = LedgerEntry(
+            folder=f"{number:08d}-{uuid.uuid4().hex}",
+            mode=mode,
+            parts=None if parts is None else sorted(parts),
+            run=self.last_run() + 1 if run is None else run,
+        )
+        self.write_files(rows, entry)
         self._files.publish_text(self._entry_path(number), json.dumps(asdict(entry)))
+        self._ledger.append(entry)
+        self._schemas = {entry.folder: rows.schema}
 
-    def read(self, batches: Iterable[str] | None = None) -> DataFrame:
-        """The current rows, or those of some batches; folders without them are not opened."""
-        wanted = None if batches is None else set(batches)
+    def write_files(self, rows: DataFrame, entry: LedgerEntry) -> None:
+        """Write the data of an entry that is not in the ledger yet."""
+        rows.write.mode("errorifexists").parquet(self._data_path(entry.folder))
+
+    def read(self, parts: Iterable[str] | None = None) -> DataFrame:
+        """The current rows, or those of some parts; folders without them are not opened."""
+        wanted = None if parts is None else set(parts)
         reader = self.spark.read.schema(self._stored_schema())
         folders = defaultdict(list)
         for entry, superseded in self._live():
-            if wanted is None or entry.batches is None or wanted.intersection(entry.batches):
+            if wanted is None or entry.parts is None or wanted & (set(entry.parts) - superseded):
                 folders[superseded].append(self._data_path(entry.folder))
-        parts = [
-            reader.parquet(*paths).where(~one_of("batch", superseded))
+        pieces = [
+            reader.parquet(*paths).where(f"NOT {one_of(self.part_of, superseded)}")
             for superseded, paths in folders.items()
         ]
-        rows = reduce(DataFrame.unionByName, parts) if parts else reader.parquet()
-        return rows if wanted is None else rows.where(one_of("batch", wanted))
-
-    def compact(self) -> None:
-        """Rewrite the current rows as one folder, for tables that a stream has long fed."""
-        entries = [entry for entry, _ in self._live()]
-        named = all(entry.batches is not None for entry in entries)
-        self.write(self.read(), "reset", self.finished_batches() if named else None)
+        rows = reduce(DataFrame.unionByName, pieces) if pieces else reader.parquet()
+        return rows if wanted is None else rows.where(one_of(self.part_of, wanted))
 
     def unused_folders(self) -> list[str]:
         """Superseded and unfinished writes, which may be cleared away while no job is running."""
@@ -113,22 +136,25 @@ class Table:
         return [self._data_path(name) for name in names if name not in live]
 
     def _live(self) -> Iterator[tuple[LedgerEntry, frozenset[str]]]:
-        """The writes that still count, newest first, each with its batches that no longer do."""
+        """The writes that still count, newest first, each with its parts that no longer do."""
         replaced: frozenset[str] = frozenset()
         for entry in reversed(self.ledger()):
-            if entry.batches is None:
+            if entry.parts is None:
                 yield entry, replaced
-            elif not replaced.issuperset(entry.batches):
-                yield entry, replaced.intersection(entry.batches)
+            elif not replaced.issuperset(entry.parts):
+                yield entry, replaced.intersection(entry.parts)
             if entry.mode == "reset":
                 return
             if entry.mode == "replace":
-                replaced = replaced.union(entry.batches)
+                replaced = replaced.union(entry.parts)
 
     def _stored_schema(self) -> StructType:
-        if not (ledger := self.ledger()):
+        if not self.exists():
             raise FileNotFoundError(f"no table at {self.path}")
-        return self.spark.read.parquet(self._data_path(ledger[-1].folder)).schema
+        folder = self._ledger[-1].folder
+        if folder not in self._schemas:
+            self._schemas = {folder: self.spark.read.parquet(self._data_path(folder)).schema}
+        return self._schemas[folder]
 
     def _require_stored_schema(self, rows: DataFrame) -> None:
         stored, offered = self._stored_schema().simpleString(), rows.schema.simpleString()
