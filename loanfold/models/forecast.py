@@ -30,13 +30,13 @@ FORECAST_SCHEMA = "batch string, ln_id string, last_month date, year_no int, " +
 def open_positions(static: Records, monthly: Records) -> DataFrame:
     """The loans that have not ended and still owe something, as they last reported a balance."""
     fields = ("month", "upb", *STATUS_FIELDS, "cur_rate", "r_term_lgl")
-    usable = F.col("month").isNotNull() & F.col("upb").isNotNull()
+    dated = F.col("month").isNotNull()
     latest = (
         monthly.checked(*LOAN, *fields)
         .groupBy(*LOAN)
         .agg(
-            F.max(F.when(usable, F.struct(*fields))).alias("latest"),
-            F.count_if(has_ended()).alias("endings"),
+            F.max(F.when(dated & F.col("upb").isNotNull(), F.struct(*fields))).alias("latest"),
+            F.count_if(dated & has_ended()).alias("endings"),
         )
         .where("endings = 0 AND latest.upb > 0")
         .select(*LOAN, "latest.*")

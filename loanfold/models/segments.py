@@ -15,7 +15,7 @@ from loanfold.sources.data_folder import DataFolder
 from loanfold.sources.table import Table
 
 AXES = ("fico", "ltv", "dti", "rate", "log_opb")
-LOANS_PER_TASK = 250_000
+POINTS_PER_TASK = 250_000
 
 
 def segment_loans(static: Records, centres: Table, segments: int = 20) -> DataFrame:
@@ -26,18 +26,19 @@ def segment_loans(static: Records, centres: Table, segments: int = 20) -> DataFr
     """
     terms = loan_terms(static, "fico", "ltv", "dti", "rate", "opb").dropna()
     loans = materialize(terms.where("opb > 0").withColumn("log_opb", F.log("opb")), "segment-terms")
-    n, *spreads = loans.agg(F.count("*"), *map(F.stddev_pop, AXES)).first()
+    n, *spreads = loans.agg(F.count_distinct(*AXES), *map(F.stddev_pop, AXES)).first()
     # Rounding hides the order of summing from the clustering, and a constant axis gets no weight.
     units = {axis: round(spread or 0, 11) for axis, spread in zip(AXES, spreads)}
     weights = {axis: 1 / unit if unit else 0.0 for axis, unit in units.items()}
     point = array_to_vector(F.array(*(F.col(axis) * weights[axis] for axis in AXES)))
 
     assigned = loans.withColumn("segment", F.lit(0))
-    if n:
+    if n > 1:
         # The seeded start depends on the order of the points, so that order depends on them alone.
-        distinct = loans.groupBy(*AXES).count().repartition(n // LOANS_PER_TASK + 1, *AXES)
+        distinct = loans.groupBy(*AXES).count().repartition(n // POINTS_PER_TASK + 1, *AXES)
         points = distinct.sortWithinPartitions(*AXES).select(point.alias("features"), "count")
-        model = KMeans(k=segments, seed=1, weightCol="count", predictionCol="segment").fit(points)
+        k_means = KMeans(k=min(segments, n), initMode="random", seed=1, weightCol="count")
+        model = k_means.fit(points).setPredictionCol("segment")
         assigned = model.transform(loans.withColumn("features", point))
 
     summary = assigned.groupBy("segment").agg(
