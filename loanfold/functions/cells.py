@@ -78,7 +78,7 @@ def _by_status(field: FieldSpec, as_of: date, results: dict[str, str], otherwise
         tests = {"pass": passes(field, as_of), **takes_default, "type_fail": unreadable}
     else:
         tests = {**takes_default, "pass": passes(field, as_of)}
-    cases = (f"WHEN {tests[status]} THEN {results[status]}" for status in tests if status in results)
+    cases = (f"WHEN {tests[name]} THEN {results[name]}" for name in tests if name in results)
     return f"CASE {' '.join(cases)} ELSE {otherwise} END"
 
 

@@ -19,8 +19,9 @@ FieldGetter = Callable[[str], Column]
 LOAN = ("ln_id", "batch")
 BUCKETS = 20
 
-# What orders the updates of a feed, oldest first.
+# What orders the updates of a feed, oldest first, and which of them set a row.
 VERSION = ("sent_at", "update_id")
+IS_NO_DELETION = "op != 'D'"
 
 # Zero-balance codes: why a loan ended.
 STILL_OPEN = "00"

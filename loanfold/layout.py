@@ -102,12 +102,16 @@ class DerivedField:
 
 @dataclass(frozen=True)
 class Layout:
-    """The fields of one kind of file in line order, and the fields derived from them."""
+    """The fields of one kind of file in line order, and the fields derived from them.
+
+    Without ``qa_derived``, quality lists name raw fields only.
+    """
 
     name: str
     fields: tuple[FieldSpec, ...]
     derived: tuple[DerivedField, ...] = ()
     as_of: date = DEFAULT_AS_OF
+    qa_derived: bool = True
 
     def __post_init__(self) -> None:
         if not self.fields:
@@ -128,7 +132,8 @@ class Layout:
     @property
     def fallible_names(self) -> list[str]:
         """The fields that can fail, in the order in which quality lists name them."""
-        return [name for name, field in self.by_name.items() if field.can_fail]
+        judged = self.by_name.values() if self.qa_derived else self.fields
+        return [field.name for field in judged if field.can_fail]
 
     def of_kind(self, *kinds: str) -> list[FieldSpec]:
         return [field for field in self.fields if field.kind in kinds]

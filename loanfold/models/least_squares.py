@@ -20,8 +20,8 @@ from loanfold.operators.records import Records
 from loanfold.operators.refinancing import with_prior
 from loanfold.sources.data_folder import DataFolder
 
-# Whole numbers, shifted to be small, so that their sums of products are exact.
-PRICING_INPUTS = ("fico - 740", "ltv - 75", "int(occ = 'I')", "int(term <= 180)")
+# Whole numbers, so that their sums of products are exact.
+PRICING_INPUTS = ("fico - 740L", "ltv - 75L", "int(occ = 'I')", "int(term <= 180)")
 
 INDEX_PENALTY = 0.01
 
@@ -33,11 +33,11 @@ def with_fitted(rows: DataFrame, group: str, target: str, inputs: Sequence[str])
     the pseudo-inverse gives the one fitted value there is. Groups must be few: they are broadcast.
     """
     terms = ["1L", *(f"bigint({sql})" for sql in inputs)]
-    products = ", ".join(f"sum({one} * {other})" for one in terms for other in terms)
+    products = ", ".join(f"sum(({a} * {b})::decimal(28))" for a in terms for b in terms)
     with_target = ", ".join(f"sum({term} * double({target}))" for term in terms)
 
     def solve(gram: np.ndarray, moments: np.ndarray) -> np.ndarray:
-        exact = gram.astype(object).reshape(len(terms), -1)
+        exact = np.array([int(cell) for cell in gram], dtype=object).reshape(len(terms), -1)
         n, sums = exact[0, 0], exact[0, 1:]
         scatter = (n * exact[1:, 1:] - np.outer(sums, sums)).astype(float) / n
         means = sums.astype(float) / n
@@ -57,7 +57,7 @@ def with_fitted(rows: DataFrame, group: str, target: str, inputs: Sequence[str])
 
 
 def usual_rates(static: Records) -> DataFrame:
-    """Each loan's rate beside the one that its score, leverage, use and term carry in its vintage."""
+    """Each loan's rate beside the one usual in its vintage for its score, ltv, use and term."""
     loans = loan_terms(static, "fp_dt", "rate", "fico", "ltv", "term", "occ").dropna()
     by_vintage = loans.withColumn("vintage", vintage("fp_dt"))
     return with_fitted(by_vintage, "vintage", "rate", PRICING_INPUTS).selectExpr(

@@ -1,4 +1,4 @@
-"""Folding a loan's monthly rows into one row, with one scan and one shuffle.
+"""Folding a loan's monthly rows into one row, with one shuffle.
 
 Everything is an aggregate that Spark combines on the map side. Only ``monthly`` and ``mod`` grow
 with the loan's rows, because they are those rows; all other columns take constant space, however
@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from loanfold.functions.loans import LOAN, STATUS_FIELDS, FieldGetter, is_default
 from loanfold.layout import Layout
+from loanfold.operators.joins import join_splittable
 from loanfold.operators.records import Records, failed_flag
+from loanfold.session import materialize
 
 # The members of a history entry. Entries sort by them in this order, so ties never depend on
 # the order of the input.
@@ -30,6 +32,12 @@ FORECLOSURE_AMOUNTS = tuple(
 )
 FORECLOSURE = ("fcl_month", *FORECLOSURE_AMOUNTS)
 MODIFICATIONS = ("mod_t_loss", "mod")
+LISTS = ("monthly", "mod")
+
+# An entry takes 200 bytes and a Spark row cannot exceed 2 GB. No true loan comes near this limit,
+# but a blank or garbled id can.
+MAX_ENTRIES = 2_000_000
+SLICE_ENTRIES = 100_000
 
 
 def is_foreclosure(value: Callable[[str], str] = str) -> str:
@@ -40,7 +48,8 @@ def is_foreclosure(value: Callable[[str], str] = str) -> str:
 
 def is_modification(value: Callable[[str], str] = str) -> str:
     """SQL for a row with a cost of changed terms or a stepped rate."""
-    return f"({value('mod_t_loss')} != 0 OR {value('mod_c_loss')} != 0 OR {value('step_mod')} = 'Y')"
+    has_cost = f"{value('mod_t_loss')} != 0 OR {value('mod_c_loss')} != 0"
+    return f"({has_cost} OR {value('step_mod')} = 'Y')"
 
 
 _FORECLOSURE_INPUTS = ("month", *FORECLOSURE_AMOUNTS)
@@ -114,8 +123,34 @@ def fold(
 
     ``count_failures`` adds ``<layout>_rows`` and ``<layout>_qa``, the list of the fields that
     failed with the number of rows in which they did.
+
+    A history too long for any one row is spread over several. Each has a slice of the lists, and
+    all have the whole loan's other columns.
     """
     facts = facts or {}
+    oversize = records.crowded_loans(MAX_ENTRIES) if "monthly" in columns else None
+    if oversize is None:
+        return _aggregate(records, LOAN, columns, facts, count_failures)
+
+    slice_no = F.expr(f"monotonically_increasing_id() div {SLICE_ENTRIES}")
+    # Written down, so that a task that is run again cannot number its rows differently.
+    numbered = materialize(records.of_loans(oversize).rows.withColumn("slice", slice_no), "slices")
+    long_loans = Records(numbered, records.layout)
+    slices = _aggregate(long_loans, (*LOAN, "slice"), [c for c in columns if c in LISTS], {}, False)
+    wholes = _aggregate(
+        long_loans, LOAN, [c for c in columns if c not in LISTS], facts, count_failures
+    )
+    usual = _aggregate(records.without_loans(oversize), LOAN, columns, facts, count_failures)
+    return usual.unionByName(join_splittable(slices, wholes, LOAN).drop("slice"))
+
+
+def _aggregate(
+    records: Records,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    facts: Mapping[str, HistoryFact],
+    count_failures: bool,
+) -> DataFrame:
     inputs = [name for column in columns for name in FOLDED_COLUMNS[column][0]]
     inputs += [name for fact in facts.values() for name in fact.members]
     aggregates = [F.expr(f"{FOLDED_COLUMNS[column][1]} AS `{column}`") for column in columns]
@@ -123,8 +158,8 @@ def fold(
     if count_failures:
         aggregates += _failure_counts(records.layout)
     flagged = records.layout.fallible_names if count_failures else []
-    rows = records.cleaned(*LOAN, *inputs, flagged=flagged)
-    return rows.groupBy(*LOAN).agg(*aggregates) if aggregates else rows.distinct()
+    rows = records.cleaned(*keys, *inputs, flagged=flagged)
+    return rows.groupBy(*keys).agg(*aggregates) if aggregates else rows.distinct()
 
 
 def _failure_counts(layout: Layout) -> list[Column]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -32,17 +32,25 @@ QUALITY = ("qa", "all_fail")
 # that the join can be split.
 CROWDED_LOAN = 10_000
 
+# The members and comment of each list of records. A stored history entry also has the loan's age,
+# which needs the static row.
+NESTED = {
+    "monthly": (
+        (*HISTORY_MEMBERS[:-2], "age_fp_dt", *HISTORY_MEMBERS[-2:]),
+        "The loan's monthly rows in month order",
+    ),
+    "mod": (("mod_month", "mod_c_loss", "step_mod"), "The loan's modifications in month order"),
+    "qa": (("field", "cnt_fail"), "The fields that failed validation"),
+}
+
 # Comments of the columns and members that no layout describes.
 NOTES = {
     "zip3": "First three digits of the postal code",
     "bucket": "Stable group from 0 to 19, from the loan id, for samples and holdouts",
     "standard": "Y for the standard data set, N for the non-standard one",
-    "monthly": "The loan's monthly rows in month order",
     "age_fp_dt": "Age in months, 1 at the first payment; -1000 if that month is missing",
     "fcl_month": "Month of the last foreclosure event; 1970-01-01 if there is none",
-    "mod": "The loan's modification events in month order",
     "mod_month": "Month of the modification event",
-    "qa": "The fields that failed validation",
     "field": "Name of a field that failed validation",
     "cnt_fail": "Number of the loan's rows in which the field failed",
     "all_fail": "Failed static fields, and monthly fields that failed in every month",
@@ -95,15 +103,33 @@ class LoanBook:
         static = [c for name in self.static.layout.by_name for c in swaps.get(name, [name])]
         return [*static, "standard", "monthly", *MAXIMA, *FORECLOSURE, *MODIFICATIONS, *QUALITY]
 
-    def table(self, *leading: str) -> DataFrame:
+    @property
+    def notes(self) -> dict[str, str]:
+        """The comment of every column and member. The monthly layout has the last word."""
+        layouts = (self.static.layout, self.monthly.layout)
+        return NOTES | {name: f.note for layout in layouts for name, f in layout.by_name.items()}
+
+    def table(self) -> DataFrame:
         """The whole loan table, with a comment on every column and member."""
-        notes = {
-            name: field.note
-            for layout in (self.static.layout, self.monthly.layout)
-            for name, field in layout.by_name.items()
-        }
-        rows = self.select(*leading, *self.columns)
-        return rows.select(*(_commented(field, notes) for field in rows.schema))
+        notes = self.notes
+
+        def commented(value: Column, name: str) -> Column:
+            return value.alias(name, metadata={"comment": notes[name]})
+
+        def entry(old: Column, members: Sequence[str]) -> Column:
+            values = {name: old[name] for name in members if name != "age_fp_dt"}
+            if "age_fp_dt" in members:
+                values["age_fp_dt"] = age_in_table(values["month"])
+            return F.struct(*(commented(values[name], name) for name in members))
+
+        def column(name: str) -> Column:
+            if name not in NESTED:
+                return commented(F.expr(f"`{name}`"), name)
+            members, note = NESTED[name]
+            entries = F.transform(name, lambda old: entry(old, members))
+            return entries.alias(name, metadata={"comment": note})
+
+        return self.select(*self.columns).select(*map(column, self.columns))
 
     def per_loan(self, *columns: str, **facts: HistoryFact) -> DataFrame:
         """One row per loan with the table's folded and quality columns."""
@@ -123,12 +149,10 @@ class LoanBook:
         shared = [column for column in columns if column in FOLDED_COLUMNS or column in QUALITY]
         static = self._static_rows([column for column in columns if column not in shared])
         loans = self.per_loan(*shared, **facts)
-        if "monthly" in columns and not self._has_crowded_loan():
+        if "monthly" in columns and self.static.crowded_loans(CROWDED_LOAN) is None:
             rows = static.join(loans, list(LOAN))
         else:
             rows = join_splittable(static, loans, LOAN)
-        if "monthly" in columns:
-            rows = rows.withColumn("monthly", _history_with_ages())
         return rows.selectExpr(*(f"`{name}`" for name in (*columns, *facts)))
 
     def _static_rows(self, columns: list[str]) -> DataFrame:
@@ -141,10 +165,6 @@ class LoanBook:
         added = {name: computed[name][1] for name in columns if name in computed}
         return self.static.cleaned(*LOAN, *inputs).withColumns(added)
 
-    def _has_crowded_loan(self) -> bool:
-        sizes = self.static.cleaned(*LOAN).groupBy(*LOAN).count()
-        return sizes.where(F.col("count") > CROWDED_LOAN).count() > 0
-
 
 def age_in_table(month: Column | str) -> Column:
     """A table row's age in some month: -1000 if its first payment month is missing."""
@@ -171,27 +191,6 @@ def _dictionary(schema: StructType) -> Iterator[tuple[str, str, str]]:
             yield f"{column.name}.{member.name}", data_type, member.metadata.get("comment", "")
 
 
-def _history_with_ages() -> Column:
-    """The history with ``age_fp_dt``, which needs the static row's first payment month."""
-    ages = F.transform("monthly.month", age_in_table)
-    members = [F.expr(f"monthly.`{name}` AS `{name}`") for name in HISTORY_MEMBERS]
-    members.insert(HISTORY_MEMBERS.index("e_ltv"), ages.alias("age_fp_dt"))
-    return F.arrays_zip(*members)
-
-
-def _commented(column: StructField, notes: dict[str, str]) -> Column:
-    value = F.col(column.name)
-    if members := _members(column.dataType):
-        of_member = NOTES | notes
-        fields = [
-            StructField(member.name, member.dataType, metadata={"comment": of_member[member.name]})
-            for member in members
-        ]
-        value = value.cast(ArrayType(StructType(fields)))
-    note = NOTES.get(column.name) or notes.get(column.name)
-    return value.alias(column.name, metadata={"comment": note}) if note else value
-
-
 def _members(data_type: DataType) -> list[StructField]:
     nested = isinstance(data_type, ArrayType) and isinstance(data_type.elementType, StructType)
     return data_type.elementType.fields if nested else []

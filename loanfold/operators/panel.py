@@ -22,7 +22,7 @@ from loanfold.functions.loans import (
     is_open,
     is_serious,
 )
-from loanfold.functions.months import month_number
+from loanfold.functions.months import NO_DATE, month_number
 from loanfold.operators.records import Records
 
 MAX_RANKED_CODES = 64
@@ -46,10 +46,10 @@ def event_months(monthly: Records, is_event: Column, *names: str) -> DataFrame:
     high value, which the uneventful rows of the same month cannot outrank.
     """
     rows = monthly.checked(*LOAN, "month", *names)
-    merged = rows.groupBy(*LOAN, F.when(is_event, F.col("month")).alias("slot")).agg(
-        *(_greatest(monthly, name) for name in ("month", *names))
-    )
-    return _reported(merged)
+    month = F.col("month")
+    slot = F.when(is_event | month.isNull(), month).otherwise(NO_DATE).alias("slot")
+    maxima = (_greatest(monthly, name) for name in ("month", *names))
+    return _reported(rows.groupBy(*LOAN, slot).agg(*maxima))
 
 
 def first_defaults(monthly: Records) -> DataFrame:

@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanfold.functions import cells, paths
+from loanfold.functions.literals import string_array
 from loanfold.functions.loans import LOAN, loan_key
 from loanfold.layout import FieldSpec, Layout
 from loanfold.operators.joins import join_splittable
+from loanfold.session import materialize
 
 # Whole-stage code generation puts a whole projection into one method, and the JVM never compiles
-# a method of more than 8,000 bytes. Validating more fields than this would run several times slower.
+# a method of more than 8,000 bytes. With more fields than this it would run several times slower.
 MAX_FUSED_FIELDS = 12
 
 CellReader = Callable[[FieldSpec, date], str]
@@ -30,7 +32,8 @@ class Records:
     """Raw rows, with ``src_path`` and one text column per field, and the layout that reads them.
 
     The methods take the columns wanted: raw fields, derived fields, ``batch`` or any other column
-    of the rows. Only the fields needed for those are read and validated.
+    of the rows. Only the fields needed for those are read and validated. ``files`` names the source
+    files where they are known without reading the rows.
 
     Spark moves a filter on a validated column below the validation and then parses the cell again
     for every test. On numbers and dates, a condition inside the aggregate is much cheaper.
@@ -38,17 +41,38 @@ class Records:
 
     rows: DataFrame
     layout: Layout
+    files: Sequence[str] | None = None
 
     def where(self, condition: Column | str) -> Records:
         """The rows that meet a condition on their raw columns."""
-        return replace(self, rows=self.rows.where(condition))
+        return Records(self.rows.where(condition), self.layout)
+
+    def source_paths(self) -> DataFrame:
+        """The ``src_path`` of every file that the rows come from, possibly repeated."""
+        if self.files is None:
+            return self.rows.select("src_path")
+        return self.rows.sparkSession.sql(f"SELECT explode({string_array(self.files)}) AS src_path")
+
+    def crowded_loans(self, limit: int) -> DataFrame | None:
+        """The loans with more than ``limit`` rows, or None if no loan comes near that.
+
+        A sample in which such a loan would show a thousand times spares the usual case a count.
+        """
+
+        def with_more_than(count: float, rows: DataFrame) -> DataFrame:
+            return rows.groupBy(*loan_key()).count().where(f"count > {count}")
+
+        fraction = min(1.0, 1000 / limit)
+        if with_more_than(fraction * limit / 2, self.rows.sample(fraction, seed=1)).isEmpty():
+            return None
+        return materialize(with_more_than(limit, self.rows), "crowded-loans")
 
     def of_loans(self, loans: DataFrame) -> Records:
         """The rows of the given distinct loans. Other rows are dropped before any validation."""
-        others = [name for name in self.rows.columns if name not in LOAN]
-        keyed = self.rows.select(*loan_key(), *others)
-        rows = join_splittable(keyed, loans.select(*LOAN), LOAN, "left_semi")
-        return replace(self, rows=rows.drop("batch"))
+        return self._joined(loans, "left_semi")
+
+    def without_loans(self, loans: DataFrame) -> Records:
+        return self._joined(loans, "left_anti")
 
     def of_loans_with(self, field: str, *codes: str) -> Records:
         """All rows of the loans that have one of the codes in some row."""
@@ -121,6 +145,12 @@ class Records:
                 rows = rows.join(codes, F.expr(f"{cells.trimmed(field.name)} <=> {listed}"), "left")
         return rows
 
+    def _joined(self, loans: DataFrame, how: str) -> Records:
+        others = [f"`{name}`" for name in self.rows.columns if name not in LOAN]
+        keyed = self.rows.select(*loan_key(), *others)
+        kept = join_splittable(keyed, loans.select(*LOAN), LOAN, how)
+        return Records(kept.drop("batch"), self.layout)
+
     def _validated(self, names: Sequence[str]) -> DataFrame:
         """The accepted values of the named columns and of the inputs they are derived from."""
         needed, derived = dict.fromkeys(names), []
@@ -147,7 +177,7 @@ class Records:
         """
         values = [reader(field, self.layout.as_of) for field in fields]
         if len(values) > MAX_FUSED_FIELDS:
-            values[-1] = f"if(exists(array(true), yes -> yes), {values[-1]}, NULL)"
+            values[-1] = f"coalesce({values[-1]}, transform(array(NULL), nothing -> nothing)[0])"
         return values
 
     def _cleaned(self, name: str) -> str:

@@ -16,8 +16,8 @@ def count_statuses(rows: DataFrame, layout: Layout, key: str) -> DataFrame:
     Rows fail in few different ways, so they are counted by their whole pattern first, and only
     those counts are spread out by field.
     """
-    patterns = rows.groupBy(key, "statuses").count()
-    cells = patterns.selectExpr("*", f"posexplode({string_array(layout.field_names)}) AS (i, field)")
+    each_field = f"posexplode({string_array(layout.field_names)}) AS (i, field)"
+    cells = rows.groupBy(key, "statuses").count().selectExpr("*", each_field)
     counts = (
         F.expr(f"sum(if(substr(statuses, i + 1, 1) = '{letter}', count, 0)) AS n_{status}")
         for status, letter in STATUS_LETTERS.items()

@@ -6,8 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanfold.mortgage_layouts import mortgage_layouts
-from loanfold.operators.lines import named_fields, parse_lines
-from loanfold.operators.loading import from_files, shared_batches
+from loanfold.operators.loading import (
+    batch_totals,
+    from_files,
+    load,
+    open_loan_table,
+    reload,
+    shared_batches,
+)
 from loanfold.operators.records import Records
 from loanfold.session import output_folder
 from loanfold.sources.data_folder import DataFolder
@@ -39,7 +45,7 @@ def changed_loans(old: Records, new: Records) -> DataFrame:
 
     Only the files of those batches are validated, so a small reissue costs little.
     """
-    reissued = from_files(shared_batches(old.rows, new.rows))
+    reissued = from_files(shared_batches(old, new))
     columns = ["src_path", *old.layout.field_names]
     sides = [
         records.rows.where(reissued).select(*columns, F.lit(records is new).alias("is_new"))
@@ -64,7 +70,21 @@ def changed_loans(old: Records, new: Records) -> DataFrame:
 def release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which loans a reissued file adds, withdraws or changes, before it replaces the old."""
     data = DataFolder(spark, data_dir)
-    lines = parse_lines(data.table("release_lines"), data.layouts)
+    release = data.release
     return data.book.for_both_layouts(
-        lambda old: changed_loans(old, Records(named_fields(lines, old.layout), old.layout))
+        lambda old: changed_loans(old, getattr(release, old.layout.name))
     )
+
+
+def release_apply(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Bring the loan table up to a release: reissued batches are replaced and new ones added.
+
+    A table that does not exist yet is first built from the raw tables. A batch of which the release
+    has only one file stays as it is. Gives each batch's control totals and the run that wrote it.
+    """
+    data = DataFolder(spark, data_dir)
+    table = open_loan_table(spark, output_folder(spark, output_dir, "loans"))
+    if not table.exists():
+        load(data.book, table)
+    reload(data.release, table)
+    return batch_totals(table)

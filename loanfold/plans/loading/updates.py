@@ -1,4 +1,4 @@
-"""Applying the feed of restated static rows."""
+"""Applying the feeds of restated static rows and corrected monthly rows in one go."""
 
 from __future__ import annotations
 
@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanfold.functions import paths
-from loanfold.functions.loans import LOAN, VERSION, loan_key, trimmed_text
+from loanfold.functions.loans import IS_NO_DELETION, LOAN, VERSION, loan_key, trimmed_text
 from loanfold.operators.joins import join_splittable, last_per_key
 from loanfold.operators.periods import periods
 from loanfold.operators.records import Records
 from loanfold.plans.loading.staging import clustered_by_loan
-from loanfold.session import output_folder
+from loanfold.session import materialize, output_folder
 from loanfold.sources.data_folder import DataFolder
 from loanfold.sources.table import Table
 
@@ -19,8 +19,8 @@ from loanfold.sources.table import Table
 def create_static_table(static: Records, path: str) -> Table:
     """Store the typed static rows with room for the version of a later restatement."""
     table = Table(static.rows.sparkSession, path, part_of=paths.batch("file_static"))
-    rows = static.staged().selectExpr("timestamp(NULL) AS sent_at", "bigint(NULL) AS update_id", "*")
-    table.write(clustered_by_loan(rows), "reset")
+    no_version = ("timestamp(NULL) AS sent_at", "bigint(NULL) AS update_id")
+    table.write(clustered_by_loan(static.staged().selectExpr(*no_version, "*")), "reset")
     return table
 
 
@@ -50,6 +50,30 @@ def static_update_upsert(
     return table.read().selectExpr("* EXCEPT (sent_at, update_id)", "update_id")
 
 
+def with_corrections(monthly: Records, updates: Records) -> DataFrame:
+    """The typed monthly rows after a feed, with the ``update_id`` of those that it set.
+
+    A loan-month's latest update replaces or deletes all its rows; one whose month fails is skipped.
+    """
+    loan_month = [*LOAN, "month"]
+    typed = updates.staged("batch", "op", *VERSION)
+    winners = materialize(last_per_key(typed, loan_month, VERSION), "corrections")
+    dated = winners.where("NOT contains(qa_monthly, ':month:')")
+    kept = join_splittable(monthly.staged("batch"), dated, loan_month, "left_anti")
+    changed = dated.where(IS_NO_DELETION).drop("op", "sent_at")
+    return kept.unionByName(changed, allowMissingColumns=True)
+
+
+def monthly_update_merge(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the typed monthly rows with the feed's new months, corrections and deletions."""
+    data = DataFolder(spark, data_dir)
+    table = Table(spark, output_folder(spark, output_dir, "monthly-corrected"))
+    table.write(with_corrections(data.monthly, data.records("monthly_updates")), "reset")
+    return table.read()
+
+
 def servicing_periods(static_rows: DataFrame, updates: DataFrame) -> DataFrame:
     """Who serviced each loan from when to when. The period from the static file has no start."""
     opening = (

@@ -125,5 +125,5 @@ def continuous_yield(price: Column, flows: Column) -> Column:
 
 
 def realized_yield(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Solve each loan's internal rate of return from its balances, interest and foreclosure loss."""
+    """Solve each loan's internal rate of return from its balances, interest and losses."""
     return yields(DataFolder(spark, data_dir).monthly)

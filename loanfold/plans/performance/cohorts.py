@@ -32,12 +32,12 @@ def default_curves(static: Records, monthly: Records) -> DataFrame:
             F.max(payment_age("fp_dt", "last_month")).alias("last_age"),
         )
     )
-    by_age = F.map_from_entries(F.collect_list(F.struct("age", F.struct("defaults", "default_opb"))))
+    step_at_age = F.struct("age", F.struct("defaults", "default_opb"))
     vintages = steps.groupBy("vintage").agg(
         F.sum("loans").alias("loans"),
         F.sum("opb").alias("opb"),
         F.max("last_age").alias("last_age"),
-        by_age.alias("steps"),
+        F.map_from_entries(F.collect_list(step_at_age)).alias("steps"),
     )
     ages = (
         vintages.where("last_age >= 1")

@@ -25,7 +25,7 @@ def market_rates(loans: DataFrame) -> DataFrame:
 
 
 def speeds(static: Records, monthly: Records) -> DataFrame:
-    """Per year of first payment and month, the prepaid share of the balance, and its yearly rate."""
+    """Per year of first payment and month, the share of the balance prepaid, also annualized."""
     years = loan_terms(static, "fp_dt").where("fp_dt IS NOT NULL")
     prepays = F.col("prepays")
     smm = total("upb", prepays) / total("upb")

@@ -17,7 +17,7 @@ from loanfold.sources.data_folder import DataFolder
 
 
 def canonical_names(static_rows: DataFrame) -> DataFrame:
-    """Map each spelling to the most used one that differs only in case, spacing, commas or stops."""
+    """Map each name to the most used one that differs only in case, spacing, commas or stops."""
     names = (
         static_rows.selectExpr("explode(array(trim(seller), trim(servicer))) AS name")
         .where("name != ''")
@@ -28,7 +28,8 @@ def canonical_names(static_rows: DataFrame) -> DataFrame:
     keyed = names.withColumn("name_key", F.trim(F.regexp_replace(plain, " +", " ")))
     most_used = F.min_by("name", F.struct(-F.col("uses"), "name"))
     firms = keyed.groupBy("name_key").agg(most_used.alias("canonical"))
-    return join_splittable(keyed, firms, ["name_key"]).select("name", "name_key", "canonical", "uses")
+    mapped = join_splittable(keyed, firms, ["name_key"])
+    return mapped.select("name", "name_key", "canonical", "uses")
 
 
 def lender_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,7 @@ def refinance_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trace_chains(static_rows: DataFrame) -> DataFrame:
-    """Every loan with the first loan of its chain. Only loans with a prior take part in the walk."""
+    """Every loan with the first loan of its chain. Only loans with a prior are walked."""
     loans = (
         static_rows.select(*loan_key(), trimmed_text("pre_harp_ln_id"))
         .groupBy(*LOAN)

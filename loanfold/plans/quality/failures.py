@@ -77,14 +77,11 @@ def unlisted_codes(records: Records) -> DataFrame:
         f"AND NOT {cells.passes(field, records.layout.as_of)})"
         for field in fields
     }
+    codes = (F.when(F.expr(test), F.trim(name)).alias(name) for name, test in unlisted.items())
     found = (
         records.with_code_tables(fields)
         .where(" OR ".join(unlisted.values()))
-        .select(
-            *loan_key(),
-            F.expr(paths.quarter()).alias("quarter"),
-            *(F.expr(f"if({test}, trim(`{name}`), NULL) `{name}`") for name, test in unlisted.items()),
-        )
+        .select(*loan_key(), F.expr(paths.quarter()).alias("quarter"), *codes)
         .unpivot([*LOAN, "quarter"], list(unlisted), "field", "code")
         .where("code IS NOT NULL")
     )
@@ -103,7 +100,7 @@ def unknown_codes_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def failures_by_vintage(loans: Loans) -> DataFrame:
-    """Per vintage and field, the loans in which it failed at all and those in which it always did."""
+    """Per vintage and field, the loans in which it ever failed and always did."""
     entries = loans.select("vintage", "qa", "all_fail").select(
         "vintage", "all_fail", F.posexplode_outer("qa").alias("place", "entry")
     )
@@ -126,7 +123,7 @@ def qa_summary_by_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def failures_by_month(monthly: Records) -> DataFrame:
-    """Each field's failure rate by reporting month, flagged where it jumps above the past year's."""
+    """Each field's failure rate by month, flagged where it jumps above the past year's."""
     counts = count_statuses(monthly.with_statuses("month"), monthly.layout, "month_value")
     past_year = (
         Window.partitionBy("field")

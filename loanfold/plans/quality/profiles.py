@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanfold.functions.literals import quote, string_array
+from loanfold.functions.literals import string_array
 from loanfold.functions.measures import distinct_sketch
 from loanfold.mortgage_layouts import mortgage_layouts
 from loanfold.operators.loan_table import LoanBook
@@ -48,7 +48,7 @@ def profile_numbers(book: LoanBook) -> DataFrame:
             F.max("median").alias("median_value"),
         )
     )
-    listed = ", ".join(f"({i}, '{layout}', {quote(name)})" for i, (layout, name) in enumerate(names))
+    listed = ", ".join(f"({i}, '{layout}', '{name}')" for i, (layout, name) in enumerate(names))
     all_fields = histogram.sparkSession.sql(f"VALUES {listed} AS t(field_no, layout, field)")
     return all_fields.join(statistics, "field_no", "left").drop("field_no").fillna(0, ["n"])
 

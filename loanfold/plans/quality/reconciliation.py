@@ -34,9 +34,9 @@ def rows_per_loan(static_rows: DataFrame, monthly_rows: DataFrame) -> DataFrame:
 def unmatched_loans(counts: DataFrame) -> DataFrame:
     """The loans in only one file of their pair, and whether another batch has the missing half."""
     same_id = Window.partitionBy("ln_id")
-    both_somewhere = F.least(F.max("static_rows").over(same_id), F.max("monthly_rows").over(same_id))
+    anywhere = (F.max(side).over(same_id) for side in ("static_rows", "monthly_rows"))
     return (
-        counts.withColumn("in_other_batch", both_somewhere > 0)
+        counts.withColumn("in_other_batch", F.least(*anywhere) > 0)
         .where("static_rows = 0 OR monthly_rows = 0")
         .selectExpr(
             "batch",

@@ -9,12 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanfold.layout import DEFAULT_AS_OF, Layouts
 from loanfold.mortgage_layouts import mortgage_layouts
+from loanfold.operators.lines import named_fields, parse_lines
 from loanfold.operators.loan_table import LoanBook
 from loanfold.operators.records import Records
 from loanfold.sources.specs import LEVEL_SCHEMA, SPEC_SCHEMA, read_layouts
 
 AS_OF_SETTING = "spark.loanfold.asOf"
 
+# A backlog is worked off in steps of this size, so that a stop loses little.
+MICRO_BATCH_BYTES = 64 * 2**30
+
 # Each table's own columns, and the layout whose fields follow them as untyped text.
 TABLES = {
     "field_specs": (SPEC_SCHEMA, None),
@@ -76,6 +80,12 @@ class DataFolder:
     def book(self) -> LoanBook:
         return LoanBook(self.static, self.monthly)
 
+    @property
+    def release(self) -> LoanBook:
+        """The loans in the well-formed lines of the next release."""
+        lines = parse_lines(self.table("release_lines"), self.layouts)
+        return LoanBook(*(Records(named_fields(lines, layout), layout) for layout in self.layouts))
+
     def records(self, name: str) -> Records:
         """A table of raw rows together with the layout that reads them."""
         return Records(self.table(name, self.layouts), getattr(self.layouts, TABLES[name][1]))
@@ -90,4 +100,5 @@ class DataFolder:
         A file stream wants a folder or a pattern, and the pattern also fits a table of one file.
         """
         reader = self.spark.readStream.schema(table_schema(name, layouts))
-        return reader.option("maxFileAge", "36500d").parquet(f"{self.path}/{{{name}}}.parquet")
+        limits = {"maxFileAge": "36500d", "maxBytesPerTrigger": MICRO_BATCH_BYTES}
+        return reader.options(**limits).parquet(f"{self.path}/{{{name}}}.parquet")

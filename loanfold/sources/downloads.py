@@ -28,7 +28,7 @@ class IncompleteDownload(ValueError):
 
 
 def list_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
-    """``src_path`` and ``modified_at`` of the folders' files. Empty and hidden ones are left out."""
+    """``src_path`` and ``modified_at`` of the folders' files, except empty and hidden ones."""
     files = spark.read.format("binaryFile").load([_literally(folder) for folder in folders])
     return files.selectExpr("path AS src_path", "modificationTime AS modified_at")
 
@@ -103,18 +103,20 @@ class Download:
 
     def book(self, strict: bool = True) -> LoanBook:
         """The loans of all pairs. A malformed line fails the job if ``strict``, else is skipped."""
-        static, monthly = (
-            Records(named_fields(self._parsed(layout.name), layout, strict), layout)
-            for layout in self.layouts
-        )
-        return LoanBook(static, monthly)
+        return LoanBook(*(self._records(layout, strict) for layout in self.layouts))
 
     def malformed_lines(self) -> DataFrame:
-        return malformed(self._parsed("static").union(self._parsed("monthly")))
+        return malformed(self._parsed(self._files("static") + self._files("monthly")))
+
+    def _files(self, kind: str) -> list[str]:
+        return [pair[f"{kind}_path"] for pair in self.pairs]
+
+    def _records(self, layout: Layout, strict: bool) -> Records:
+        files = self._files(layout.name)
+        return Records(named_fields(self._parsed(files), layout, strict), layout, files)
 
-    def _parsed(self, kind: str) -> DataFrame:
-        files = [_literally(pair[f"{kind}_path"]) for pair in self.pairs]
-        text = self.spark.read.text(files, lineSep="\n")
+    def _parsed(self, files: Sequence[str]) -> DataFrame:
+        text = self.spark.read.text(list(map(_literally, files)), lineSep="\n")
         lines = text.selectExpr(f"{_PLAIN_PATH} AS src_path", "value AS line_text")
         return parse_lines(lines, self.layouts)
 

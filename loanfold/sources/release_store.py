@@ -60,6 +60,6 @@ class ReleaseStore:
             )
             for layout in self.layouts
         ]
-        quarantine = self.tables["quarantine"].read()
-        refused = quarantine.selectExpr("line_id", "src_path", "layout", "reason", "n_fields", "NULL")
-        return reduce(DataFrame.union, [*accepted, refused])
+        refused = self.tables["quarantine"].read()
+        no_fields = ("line_id", "src_path", "layout", "reason", "n_fields", "NULL")
+        return reduce(DataFrame.union, [*accepted, refused.selectExpr(*no_fields)])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanfold.functions.loans import LOAN, VERSION, is_serious
+from loanfold.functions.loans import IS_NO_DELETION, LOAN, VERSION, is_serious
 from loanfold.layout import Layouts
 from loanfold.operators.joins import first_per_key
 from loanfold.operators.loan_table import LoanBook
@@ -14,7 +14,6 @@ from loanfold.operators.records import Records
 from loanfold.session import materialize, output_folder
 from loanfold.sources.data_folder import DataFolder
 from loanfold.streaming.consumer import FeedConsumer
-from loanfold.streaming.intake import IS_NO_DELETION
 
 FROM_UPDATE = ("batch", "ln_id", "update_id", "sent_at", "month", "upb", "dq")
 FROM_BOOK = ("state", "servicer")
@@ -34,7 +33,8 @@ class DelinquencyAlerts(FeedConsumer):
         self.loans = materialize(loans, "alert-lookup")
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        return Records(feed.where(IS_NO_DELETION), self.layouts.monthly).checked(*FROM_UPDATE, "reo")
+        updates = Records(feed.where(IS_NO_DELETION), self.layouts.monthly)
+        return updates.checked(*FROM_UPDATE, "reo")
 
     def apply(self, rows: DataFrame, run: int) -> None:
         serious = rows.where(is_serious())

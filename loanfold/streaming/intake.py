@@ -6,6 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanfold.functions.loans import IS_NO_DELETION
 from loanfold.operators.records import Records
 from loanfold.operators.statuses import count_statuses
 from loanfold.session import output_folder
@@ -15,7 +16,6 @@ from loanfold.streaming.consumer import FeedConsumer
 
 # The day of sending in UTC, whatever the session's time zone.
 SENT_DAY = "date_from_unix_date(int(floor(unix_seconds(sent_at) / 86400)))"
-IS_NO_DELETION = "op != 'D'"
 
 
 def append_unseen(table: Table, updates: DataFrame, run: int) -> list[str]:

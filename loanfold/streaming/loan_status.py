@@ -7,18 +7,20 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanfold.functions.loans import LOAN, VERSION
+from loanfold.functions.loans import IS_NO_DELETION, LOAN, VERSION
 from loanfold.operators.joins import join_splittable, last_per_key
 from loanfold.operators.records import Records, failed_flag
 from loanfold.session import output_folder
 from loanfold.sources.data_folder import DataFolder
 from loanfold.sources.table import Table
 from loanfold.streaming.consumer import FeedConsumer
-from loanfold.streaming.intake import IS_NO_DELETION
 
 LOAN_MONTH = (*LOAN, "month")
 REPORTED = ("update_id", "upb", "dq", "reo", "zb")
 
+# Appending versions is cheap, but they pile up; every so often the beaten ones are left behind.
+RUNS_PER_MERGE = 20
+
 
 class LoanStatus(FeedConsumer):
     """One row per loan that has a month left.
@@ -39,7 +41,7 @@ class LoanStatus(FeedConsumer):
         updates = rows.where(f"NOT {failed_flag('month')}").drop(failed_flag("month"))
         batches = self.result.parts_in(updates)
         if not self.versions.has_run(run):
-            self.versions.write(last_per_key(updates, LOAN_MONTH, VERSION), "append", batches, run)
+            self._record_versions(updates, batches, run)
 
         versions = self.versions.read(batches)
         if self.result.exists():
@@ -51,6 +53,12 @@ class LoanStatus(FeedConsumer):
             statuses = _statuses(versions)
         self.result.write(statuses, "replace", batches, run)
 
+    def _record_versions(self, updates: DataFrame, batches: list[str], run: int) -> None:
+        merges = run % RUNS_PER_MERGE == 0 and self.versions.exists()
+        rivals = updates.unionByName(self.versions.read(batches)) if merges else updates
+        winners = last_per_key(rivals, LOAN_MONTH, VERSION)
+        self.versions.write(winners, "replace" if merges else "append", batches, run)
+
 
 def _statuses(versions: DataFrame) -> DataFrame:
     months = last_per_key(versions, LOAN_MONTH, VERSION).where(IS_NO_DELETION)

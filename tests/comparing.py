@@ -8,7 +8,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    """Both have the same columns, types and rows. Only top-level doubles may differ, in rounding."""
+    """Both have the same columns, types and rows. Only doubles may differ, by rounding."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
     assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows

@@ -9,6 +9,9 @@ from tests.messy_data import write_messy_folder
 
 pytest.register_assert_rewrite("tests.comparing")
 
+# The optimizing compiler never pays off on jobs this short.
+QUICK_COMPILER_ONLY = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,8 +19,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[4]",
             "spark.driver.memory": "4g",
-            # The optimizing compiler never pays off on jobs this short.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_COMPILER_ONLY,
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
             SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),

@@ -23,5 +23,6 @@ class Expected:
 
     def query(self, sql: str) -> pa.Table:
         for name in statements.dependencies(sql):
-            self.connection.execute(f"CREATE TABLE IF NOT EXISTS {name} AS {statements.texts()[name]}")
+            definition = statements.texts()[name]
+            self.connection.execute(f"CREATE TABLE IF NOT EXISTS {name} AS {definition}")
         return pa.table(self.connection.sql(sql))

@@ -9,7 +9,7 @@ from tests.made_up import as_line, as_update, monthly_row, static_row, write_fol
 BATCHES = [("2010Q1", "/in/"), ("2010Q2", "/in/"), ("2010Q1", "/in/excl/"), ("2021Q3", "/prêts/")]
 LOAN_IDS = [f"F10Q1{number * 7919:07d}" for number in range(45)] + ["", "  ", None, "a", "F10Qé€1"]
 FIRMS = ["Elm, Inc.", "ELM INC", "elm  inc", 'Oak "|" Bank', "Crédit Ë", "CRÉDIT Ë", ".,", "", None]
-DIRT = [None, "", "  ", "abc", "12f", "NaN", "1e400", "-1", "9999999999", "\t5", "03", "201013", "٣"]
+DIRT = [None, "", "  ", "\t5", *"abc 12f NaN 1e400 -1 9999999999 03 201013 ٣".split()]
 BROKEN_LINES = [None, "", "   ", "\r", "a|b", 'a"b|c', '"a"b', '"open', "|" * 40, "a,b,c"]
 
 
@@ -20,15 +20,18 @@ def write_messy_folder(folder: Path, seed: int = 1) -> str:
     monthly = [row for loan in loans if dice.random() < 0.9 for row in _history(dice, *loan)]
     static += dice.sample(static, 8)
     monthly += dice.sample(monthly, 100) + [monthly[0]] * 600
+    monthly += [{**row, "month": None, "zb": "03"} for row in dice.sample(monthly, 20)]
     dice.shuffle(monthly)
 
     busy_loans = loans[:12] + [("2010Q1", "/in/", "NEW")]
     restated = [_static(dice, *dice.choice(busy_loans)) for _ in range(150)]
     corrected = [row for loan in dice.choices(loans, k=70) for row in _history(dice, *loan)[:5]]
     fresh = [("2022Q1", "/in/", ln_id) for ln_id in LOAN_IDS[-8:]]
-    release = [row for row in static + monthly if "2010Q2" in row["src_path"] and dice.random() < 0.9]
+    reissued = [row for row in static + monthly if "2010Q2" in row["src_path"]]
+    release = [row for row in reissued if dice.random() < 0.9]
     release += [_static(dice, *loan) for loan in [*fresh, ("2022Q2", "/in/", "A"), loans[31]]]
-    release += [row for loan in [*fresh, ("2010Q2", "/in/", "NEW")] for row in _history(dice, *loan)]
+    release += [row for loan in fresh for row in _history(dice, *loan)]
+    release += _history(dice, "2010Q2", "/in/", "NEW")
     lines = [(row["src_path"], as_line(row) + dice.choice(["", "", "\r"])) for row in release]
     lines += [(path, text) for path, _ in dice.sample(lines, 3) for text in BROKEN_LINES]
     lines += [("/in/loans_time_2022Q2.txt", "cut|off")]
@@ -54,7 +57,7 @@ def write_messy_folder(folder: Path, seed: int = 1) -> str:
 def _static(dice: Random, quarter: str, folder: str, ln_id: str | None) -> dict:
     options = {
         "fico": ["301", "619", "620", "700", "740", "779", "850"],
-        "fp_dt": [f"{int(quarter[:4]) + offset}{month:02d}" for offset in (0, 1) for month in (1, 5)],
+        "fp_dt": [f"{int(quarter[:4]) + years}{month:02d}" for years in (0, 1) for month in (1, 5)],
         "ltv": ["1", "60", "80", "81", "95"],
         "dti": ["20", "35", "50"],
         "opb": ["1000", "100000", "250000.5"],
@@ -87,7 +90,7 @@ def _history(dice: Random, quarter: str, folder: str, ln_id: str | None) -> list
         "dq_dis": [None, "Y"],
         "e_ltv": [None, "100", "101"],
         "defect_dt": [None] * 20 + ["201106"],
-        **dict.fromkeys(("fcl_pro_net", "fcl_pro_mi", "fcl_exp", "fcl_loss", "mod_t_loss"), amounts),
+        **dict.fromkeys("fcl_pro_net fcl_pro_mi fcl_exp fcl_loss mod_t_loss".split(), amounts),
     }
     rows, age = [], 0
     for _ in range(dice.choice([1, 3, 12, 30])):
@@ -101,11 +104,14 @@ def _history(dice: Random, quarter: str, folder: str, ln_id: str | None) -> list
 
 
 def _draw(dice: Random, options: dict) -> dict[str, str | None]:
-    cells = {name: dice.choice(DIRT if dice.random() < 0.04 else of) for name, of in options.items()}
+    cells = {key: dice.choice(DIRT if dice.random() < 0.04 else options[key]) for key in options}
     return {name: f" {c} " if c and dice.random() < 0.05 else c for name, c in cells.items()}
 
 
 def _feed(dice: Random, rows: list[dict], seconds: list[int]) -> list[dict]:
     ids = dice.sample(range(10_000), len(rows))
-    updates = [as_update(*sent, dice.choice(seconds), dice.choice("UUUDd")) for sent in zip(rows, ids)]
+    updates = [
+        as_update(row, update_id, dice.choice(seconds), dice.choice("UUUDd"))
+        for row, update_id in zip(rows, ids)
+    ]
     return dice.sample(updates + dice.sample(updates, 40), len(updates) + 40)

@@ -41,7 +41,9 @@ def test_rare_oddities_rank_first(spark):
 
 def test_every_loan_is_placed_by_its_score(spark, messy):
     ranked = history_anomaly_scores(spark, messy.folder)
-    loans = messy.query("SELECT batch, ln_id, count(*)::INT AS months FROM loan_months GROUP BY ALL")
+    loans = messy.query(
+        "SELECT batch, ln_id, count(*)::INT AS months FROM loan_months GROUP BY ALL"
+    )
     assert_same_rows(ranked.select(loans.column_names), loans)
     rows = ranked.toPandas()
     assert (rows.place == rows.score.rank(method="min", ascending=False)).all()

@@ -1,6 +1,7 @@
 """The sketched figures stay within their bounds of the exact ones."""
 
 from bisect import bisect_left, bisect_right
+from itertools import product
 
 import pytest
 
@@ -24,7 +25,7 @@ def near(count):
 def test_balance_quantiles(spark, data):
     exact = {row["month"]: row["balances"] for row in data.of("exact_balances").to_pylist()}
     rows = sorted(approx_balance_quantiles(spark, data.folder).collect())
-    assert [row[:2] for row in rows] == [(month, pct) for month in sorted(exact) for pct in PERCENTS]
+    assert [row[:2] for row in rows] == sorted(product(exact, PERCENTS))
     assert rows == sorted(rows, key=lambda row: (row.month, row.upb))
     for month, pct, n, upb in rows:
         first, last = bisect_left(exact[month], upb) + 1, bisect_right(exact[month], upb)

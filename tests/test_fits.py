@@ -12,6 +12,10 @@ from tests.made_up import static_records, static_row
 LOAN = ["batch", "ln_id"]
 
 
+def by_loan(rows: pd.DataFrame) -> pd.DataFrame:
+    return rows.set_index(LOAN).sort_index()
+
+
 @pytest.fixture(params=["messy", "medium"])
 def data(request):
     return request.getfixturevalue(request.param)
@@ -64,14 +68,15 @@ def test_segments_are_tight_and_stored(spark, medium, tmp_path):
     terms = medium.query(
         "SELECT batch, ln_id, fico, ltv, dti, rate::DOUBLE, ln(opb::DOUBLE) FROM loan_terms"
     )
-    points = terms.drop_null().to_pandas().set_index(LOAN).sort_index()
+    points = by_loan(terms.drop_null().to_pandas())
     points = (points - points.mean()) / points.std(ddof=0)
-    found = loan_segments(spark, medium.folder, str(tmp_path)).toPandas().set_index(LOAN).sort_index()
+    found = by_loan(loan_segments(spark, medium.folder, str(tmp_path)).toPandas())
     assert found.index.equals(points.index) and set(found.segment) == set(range(20))
 
     means = points.groupby(found.segment).mean().to_numpy()
     distances = np.linalg.norm(points.to_numpy()[:, None] - means, axis=2)
-    np.testing.assert_allclose(found.distance, distances[range(len(found)), found.segment], atol=1e-8)
+    to_own_mean = distances[range(len(found)), found.segment]
+    np.testing.assert_allclose(found.distance, to_own_mean, atol=1e-8)
     assert np.mean(distances.argmin(axis=1) == found.segment) >= 0.95
     assert np.sum(found.distance**2) <= np.sum(points.to_numpy() ** 2) / 2
 
@@ -80,7 +85,7 @@ def test_segments_are_tight_and_stored(spark, medium, tmp_path):
 
     other = spark.newSession()
     other.conf.set("spark.sql.adaptive.enabled", "false")
-    again = loan_segments(other, medium.folder).toPandas().set_index(LOAN).sort_index()
+    again = by_loan(loan_segments(other, medium.folder).toPandas())
     pd.testing.assert_frame_equal(again, found)
 
 

@@ -75,8 +75,9 @@ def test_every_open_balance_is_accounted_for(spark, messy):
 
 def test_a_forecast_from_the_past_comes_near_what_happened(spark, medium):
     data = DataFolder(spark, medium.folder)
-    known = data.static.where("trim(fp_dt) <= '202101'"), data.monthly.where("trim(month) <= '202012'")
-    first_year = forecast_losses(*known).where("year_no = 1").toPandas()
+    static = data.static.where("trim(fp_dt) <= '202101'")
+    monthly = data.monthly.where("trim(month) <= '202012'")
+    first_year = forecast_losses(static, monthly).where("year_no = 1").toPandas()
     payoffs = medium.query(
         "SELECT batch, ln_id, upb FROM month_pairs WHERE next.zb = '01' AND year(next.month) = 2021"
     )

@@ -28,7 +28,8 @@ def test_two_data_sets_load_into_one_table(spark, tmp_path, capsys):
     seller = 'Oak "|" Bank'
     standard = write_files(tmp_path / "a b+c [1]", pair(seller=seller) + pair("2010Q2"), "\r\n")
     main(["load", "--dir", standard, "--table", table])
-    main(["load", "--dir", write_files(tmp_path / "excl", pair()), "--table", table, "--create", "N"])
+    non_standard = write_files(tmp_path / "excl", pair())
+    main(["load", "--dir", non_standard, "--table", table, "--create", "N"])
 
     sql = "SELECT file_static, standard, seller, monthly.upb, all_fail FROM loans"
     main(["query", "--table", table, sql, "--out", str(tmp_path / "answer")])

@@ -51,7 +51,8 @@ def test_a_loan_needs_both_files_of_one_batch(rows):
 
 
 def test_history_is_in_month_order_with_ages(loans):
-    assert [(e.month, e.age_fp_dt) for e in loans["clean"].monthly] == [(JAN, 1), (FEB, 2), (MAR, 3)]
+    ages = [(entry.month, entry.age_fp_dt) for entry in loans["clean"].monthly]
+    assert ages == [(JAN, 1), (FEB, 2), (MAR, 3)]
     assert {entry.age_fp_dt for entry in loans["no start"].monthly} == {-1000}
 
 
@@ -104,6 +105,21 @@ def test_a_crowded_loan_takes_the_splittable_join(spark, messy, monkeypatch):
     assert_same_rows(loan_table_build(spark, messy.folder), messy.of("loan_table_build"))
 
 
+def test_a_history_too_long_for_a_row_is_spread_over_several(spark, monkeypatch):
+    monkeypatch.setattr("loanfold.operators.fold.MAX_ENTRIES", 50)
+    monkeypatch.setattr("loanfold.operators.fold.SLICE_ENTRIES", 20)
+    nameless = [monthly_row(ln_id="", upb=str(n % 40), step_mod="Y") for n in range(99)]
+    nameless += [monthly_row(ln_id="", upb="0", age="x", fcl_loss="-5")]
+    book = book_of(spark, [static_row(), static_row(ln_id="")], [monthly_row()] * 50 + nameless)
+    *slices, usual = book.table().orderBy("ln_id").collect()
+
+    assert len(usual.monthly) == 50 and max(len(row.monthly) for row in slices) <= 20
+    balances = sorted(entry.upb for row in slices for entry in row.monthly)
+    assert balances == sorted(float(row["upb"]) for row in nameless)
+    assert sum(len(row.mod) for row in slices) == 99
+    assert all((row.fcl_loss, row.qa) == (-5, [("age", 1)]) for row in slices)
+
+
 def test_the_stored_table_describes_itself(spark, small):
     described = describe_loan_table(spark, small.folder).collect()
     assert [row.pos for row in described] == list(range(1, 76))

@@ -49,7 +49,7 @@ def test_messy_rows_are_all_labelled_and_scored(spark, messy, job, statement, in
         (credit.failed_score_imputation, "fico", "predicted_fico", squared_error, 0.2),
     ],
 )
-def test_models_beat_a_constant_on_the_holdout(spark, large, job, truth, estimate, loss, least_gain):
+def test_holdout_loss_is_below_a_constants(spark, large, job, truth, estimate, loss, least_gain):
     rows = job(spark, large.folder).toArrow().to_pandas().dropna(subset=truth)
     assert holdout_gain(rows, truth, estimate, loss) > least_gain
 

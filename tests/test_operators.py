@@ -8,7 +8,6 @@ from statistics import median_low
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from loanfold import Records
 from loanfold.operators.periods import periods
@@ -94,8 +93,9 @@ def test_yields_are_found_from_the_ordinary_to_the_extreme(spark):
         "windfall": [("201001", "0.01", "0"), ("201002", "0", "2000000")],
         "total loss": [("201001", "1000", "0"), ("201002", "0", "-5000")],
     }
+    rates = {"par": "6"}
     rows = [
-        monthly_row(ln_id=name, month=month, upb=upb, fcl_loss=loss, cur_rate=str(6 * (name == "par")))
+        monthly_row(ln_id=name, month=month, upb=upb, fcl_loss=loss, cur_rate=rates.get(name, "0"))
         for name, history in histories.items()
         for month, upb, loss in history
     ]

@@ -54,7 +54,8 @@ def test_built_in_layouts_agree_with_the_sample_specs(spark, small):
 
 def test_long_code_lists_are_joined_with_the_same_result(spark, messy):
     data = DataFolder(spark, messy.folder)
-    layouts = read_layouts(data.table("field_specs"), data.table("field_levels"), max_inline_codes=10)
+    specs, levels = data.table("field_specs"), data.table("field_levels")
+    layouts = read_layouts(specs, levels, max_inline_codes=10)
     assert layouts.static.by_name["state"].code_table is not None
     assert layouts.static.by_name["occ"].code_table is None
 

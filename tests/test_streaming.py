@@ -55,10 +55,12 @@ def folder_awaiting(feed, source, folder):
 
 @pytest.mark.parametrize("job", FEEDS, ids=lambda job: job.__name__)
 def test_a_feed_in_pieces_with_stops_equals_the_whole(spark, messy, tmp_path, monkeypatch, job):
+    monkeypatch.setattr("loanfold.streaming.loan_status.RUNS_PER_MERGE", 2)
     feed = FEEDS[job]
     data = folder_awaiting(feed, messy.folder, tmp_path / "data")
     arguments = spark, str(data), str(tmp_path / "tables")
-    for number, piece in enumerate(in_three_pieces(pq.read_table(f"{messy.folder}/{feed}.parquet"))):
+    whole = pq.read_table(f"{messy.folder}/{feed}.parquet")
+    for number, piece in enumerate(in_three_pieces(whole)):
         pq.write_table(piece, data / f"{feed}.parquet" / f"piece-{number}.parquet")
         if number < 2:
             with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):

@@ -78,8 +78,8 @@ MONTHLY_CELLS = [
 def test_cells_get_their_value_and_status(spark, records_of, row_with, cases):
     records = records_of(spark, [row_with(**{field: text}) for field, text, _, _ in cases])
     layout = records.layout
-    outcomes = zip(cases, records.staged().collect(), records.with_statuses().collect(), strict=True)
-    for (field, text, value, status), staged, judged in outcomes:
+    outcomes = records.staged().collect(), records.with_statuses().collect()
+    for (field, text, value, status), staged, judged in zip(cases, *outcomes, strict=True):
         letter = judged.statuses[layout.field_names.index(field)]
         assert (staged[field], letter) == (value, STATUS_LETTERS[status]), (field, text)
         assert (f":{field}:" in staged[f"qa_{layout.name}"]) == status.endswith("fail")
@@ -108,6 +108,12 @@ def test_monthly_derived_fields(spark):
     ]
 
 
+def test_derived_fields_can_be_left_out_of_the_quality_list(spark):
+    rows = frame(spark, "monthly_raw", [monthly_row(dq_stat="RA")])
+    staged = Records(rows, replace(LAYOUTS.monthly, qa_derived=False)).staged()
+    assert staged.select("dq", "qa_monthly").collect() == [(-1, "")]
+
+
 def test_checked_values_keep_defaults_and_a_legal_minus_one(spark):
     records = monthly_records(spark, [monthly_row(upb="abc", fcl_loss="-1")])
     checked = records.checked("upb", "fcl_loss", "fcl_exp", "zb", "zb_dt")
@@ -132,10 +138,8 @@ def test_added_derived_fields_see_earlier_ones_and_can_fail(spark):
 
 def test_any_layout_can_be_validated(spark):
     codes = ("it's", "a\\b", "${x}", "")
-    layout = Layout(
-        "meters",
-        (FieldSpec("unit", "code", "?", "Unit", codes=codes), FieldSpec("kwh", "float", "0", "Use")),
-    )
+    unit = FieldSpec("unit", "code", "?", "Unit", codes=codes)
+    layout = Layout("meters", (unit, FieldSpec("kwh", "float", "0", "Energy used")))
     rows = [(code, "-3") for code in codes] + [("other", "1e39")]
     staged = Records(spark.createDataFrame(rows, "unit string, kwh string"), layout).staged()
     assert staged.collect() == [(code, -3, "") for code in codes] + [("?", 0, ":unit:kwh:")]
