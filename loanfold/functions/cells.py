@@ -94,9 +94,13 @@ def _matches(field: FieldSpec, pattern: str) -> str:
 
 
 def _number(field: FieldSpec) -> str:
-    """The cell as a number, or null if it is not of its kind. A date is the number yyyyMM."""
+    """The cell as a number, or null if it is not of its kind. A date is the number yyyyMM.
+
+    ``least`` changes no value. Without it Spark moves each comparison into the ``if``, and then
+    parses the cell once for every use.
+    """
     number = f"try_cast(`{field.name}` AS {'float' if field.kind == 'float' else 'int'})"
-    return f"if({_matches(field, CELL_PATTERNS[field.kind])}, {number}, NULL)"
+    return f"least(if({_matches(field, CELL_PATTERNS[field.kind])}, {number}, NULL), NULL)"
 
 
 def _is_legal_code(field: FieldSpec) -> str:

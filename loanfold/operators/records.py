@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from loanfold.functions import cells, paths
 from loanfold.functions.literals import string_array
 from loanfold.functions.loans import LOAN, loan_key
-from loanfold.layout import FieldSpec, Layout
+from loanfold.layout import CELL_PATTERNS, FieldSpec, Layout
 from loanfold.operators.joins import join_splittable
 from loanfold.session import materialize
 
@@ -117,22 +117,16 @@ class Records:
 
     def passed(self, *fields: FieldSpec) -> DataFrame:
         """The fields' values where the cell itself passes; null for defaults and failures."""
-        values = self._read(fields, cells.passed_value)
-        return self.with_code_tables(fields).selectExpr(
-            *(f"{value} AS `{field.name}`" for field, value in zip(fields, values))
-        )
-
-    def with_statuses(self, *typed: str) -> DataFrame:
-        """The raw rows with ``statuses``: one status letter per field, in layout order.
+        return self.with_code_tables(fields).selectExpr(*self._read(fields, cells.passed_value))
 
-        Each field named in ``typed`` also comes as ``<field>_value``, null where it failed.
-        """
+    def statuses(self, first: str, *others: str) -> DataFrame:
+        """Some columns of the raw rows, and ``statuses``: a status letter per field, in order."""
         layout = self.layout
-        values = self._read([layout.by_name[name] for name in typed], cells.accepted_value)
+        letters = (cells.status_letter(field, layout.as_of) for field in layout.fields)
         return self.with_code_tables(layout.fields).selectExpr(
-            *(f"`{name}`" for name in self.rows.columns),
-            *(f"{value} AS {name}_value" for name, value in zip(typed, values)),
-            f"concat({', '.join(self._read(layout.fields, cells.status_letter))}) AS statuses",
+            f"{_compiled_apart(f'`{first}`')} AS `{first}`",
+            *(f"`{name}`" for name in others),
+            f"concat({', '.join(letters)}) AS statuses",
         )
 
     def with_code_tables(self, fields: Sequence[FieldSpec]) -> DataFrame:
@@ -160,25 +154,21 @@ class Records:
                 needed.update(dict.fromkeys(field.inputs))
                 derived.insert(0, field)
         fields = [field for field in self.layout.fields if field.name in needed]
-        values = self._read(fields, cells.accepted_value)
         rows = self.with_code_tables(fields).selectExpr(
             *(_passed_through(name) for name in needed if name not in self.layout.by_name),
-            *(f"{value} AS `{field.name}`" for field, value in zip(fields, values)),
+            *self._read(fields, cells.accepted_value),
         )
         if not derived:
             return rows
         return rows.selectExpr("*", *(f"{field.sql} AS `{field.name}`" for field in derived))
 
     def _read(self, fields: Sequence[FieldSpec], reader: CellReader) -> list[str]:
-        """One expression per field, kept out of whole-stage code generation if they are many.
-
-        Spark compiles a projection that holds a lambda on its own, with one small method per
-        field. The lambda added here changes no value and needs no session setting.
-        """
-        values = [reader(field, self.layout.as_of) for field in fields]
-        if len(values) > MAX_FUSED_FIELDS:
-            values[-1] = f"coalesce({values[-1]}, transform(array(NULL), nothing -> nothing)[0])"
-        return values
+        """One named expression per field."""
+        values = {field.name: reader(field, self.layout.as_of) for field in fields}
+        if len(fields) > MAX_FUSED_FIELDS:
+            cheapest = min(fields, key=lambda f: (f.kind in CELL_PATTERNS, f.default is None))
+            values[cheapest.name] = _compiled_apart(values[cheapest.name])
+        return [f"{value} AS `{name}`" for name, value in values.items()]
 
     def _cleaned(self, name: str) -> str:
         field = self.layout.by_name.get(name)
@@ -199,3 +189,12 @@ class Records:
 
 def _passed_through(name: str) -> str:
     return f"{paths.batch()} AS batch" if name == "batch" else f"`{name}`"
+
+
+def _compiled_apart(value: str) -> str:
+    """The same value, written so that its projection is compiled into one small method per field.
+
+    Spark does that for a projection with a lambda, in any session. It also stops sharing repeated
+    parts within this one column, which should therefore be a cheap one.
+    """
+    return f"coalesce({value}, transform(array(NULL), nothing -> nothing)[0])"

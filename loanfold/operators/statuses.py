@@ -8,22 +8,26 @@ from pyspark.sql import functions as F
 from loanfold.functions.cells import STATUS_LETTERS
 from loanfold.functions.literals import string_array
 from loanfold.layout import Layout
+from loanfold.operators.records import Records
 
 
 def count_statuses(rows: DataFrame, layout: Layout, key: str) -> DataFrame:
     """One row per key and field with ``n_rows``, ``n_fail`` and a count ``n_<status>`` of each.
 
+    A key that is a field of the layout comes as raw text and leaves typed, null where it failed.
     Rows fail in few different ways, so they are counted by their whole pattern first, and only
     those counts are spread out by field.
     """
+    patterns = Records(rows.groupBy(key, "statuses").count(), layout)
     each_field = f"posexplode({string_array(layout.field_names)}) AS (i, field)"
-    cells = rows.groupBy(key, "statuses").count().selectExpr("*", each_field)
     counts = (
         F.expr(f"sum(if(substr(statuses, i + 1, 1) = '{letter}', count, 0)) AS n_{status}")
         for status, letter in STATUS_LETTERS.items()
     )
     return (
-        cells.groupBy(key, "field")
+        patterns.accepted(key, "statuses", "count")
+        .selectExpr("*", each_field)
+        .groupBy(key, "field")
         .agg(F.sum("count").alias("n_rows"), *counts)
         .withColumn("n_fail", F.col("n_type_fail") + F.col("n_value_fail"))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loanfold.functions import cells, paths
 from loanfold.functions.literals import string_array
-from loanfold.functions.loans import LOAN, loan_key, trimmed_text
+from loanfold.functions.loans import LOAN, loan_key
 from loanfold.functions.measures import report_total, total
 from loanfold.functions.months import NO_DATE, month_number
 from loanfold.operators.loan_table import Loans
@@ -24,7 +24,7 @@ MIN_SPIKE_FAILURES = 5
 
 def statuses_by_file(records: Records) -> DataFrame:
     """How many cells of each file and field passed, took the default, or failed either way."""
-    counts = count_statuses(records.with_statuses(), records.layout, "src_path")
+    counts = count_statuses(records.statuses("src_path"), records.layout, "src_path")
     return counts.drop("n_rows", "n_fail")
 
 
@@ -36,28 +36,25 @@ def field_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def failed_cells(records: Records) -> DataFrame:
     """One row per failed cell, with its untouched text and the loan and month it belongs to."""
     layout = records.layout
-    if month := layout.by_name.get("month"):
-        rows = records.with_statuses("month")
-        cleaned_month = F.expr(f"coalesce(month_value, {cells.stand_in(month, month.missing)})")
-    else:
-        rows, cleaned_month = records.with_statuses(), F.lit(NO_DATE)
-
+    keys = [name for name in ("src_path", "ln_id", "month") if name in records.rows.columns]
     type_fail, value_fail = (f"'{cells.STATUS_LETTERS[status]}'" for status in cells.FAILURES)
     any_failed = f"contains(statuses, {type_fail}) OR contains(statuses, {value_fail})"
     texts = f"array({', '.join(f'`{name}`' for name in layout.field_names)})"
     letter = "substr(statuses, place + 1, 1)"
-    return (
-        rows.selectExpr("*", f"posexplode(if({any_failed}, {texts}, NULL)) AS (place, raw_text)")
+    failures = (
+        records.statuses("src_path", *layout.field_names)
+        .selectExpr("*", f"posexplode(if({any_failed}, {texts}, NULL)) AS (place, raw_text)")
         .where(f"{letter} IN ({type_fail}, {value_fail})")
-        .select(
-            "src_path",
-            trimmed_text("ln_id"),
-            cleaned_month.alias("month"),
-            F.expr(f"{string_array(layout.field_names)}[place]").alias("field"),
+        .selectExpr(
+            *keys,
+            f"{string_array(layout.field_names)}[place] AS field",
             "raw_text",
-            F.expr(f"if({letter} = {type_fail}, 'type_fail', 'value_fail')").alias("status"),
+            f"if({letter} = {type_fail}, 'type_fail', 'value_fail') AS status",
         )
     )
+    month = F.col("month") if "month" in keys else F.lit(NO_DATE).alias("month")
+    typed = Records(failures, layout).cleaned(*failures.columns)
+    return typed.select("src_path", "ln_id", month, "field", "raw_text", "status")
 
 
 def failed_value_ledger(
@@ -124,10 +121,10 @@ def qa_summary_by_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failures_by_month(monthly: Records) -> DataFrame:
     """Each field's failure rate by month, flagged where it jumps above the past year's."""
-    counts = count_statuses(monthly.with_statuses("month"), monthly.layout, "month_value")
+    counts = count_statuses(monthly.statuses("month"), monthly.layout, "month")
     past_year = (
         Window.partitionBy("field")
-        .orderBy(month_number("month_value"))
+        .orderBy(month_number("month"))
         .rangeBetween(-BASELINE_MONTHS, -1)
     )
     with_baseline = counts.withColumns(
@@ -135,9 +132,9 @@ def failures_by_month(monthly: Records) -> DataFrame:
     )
     # The rates are compared as whole numbers, so that rounding cannot decide a tie.
     jumped = f"n_fail::decimal(18) * past_rows > past_fail::decimal(18) * n_rows * {SPIKE_FACTOR}"
-    return with_baseline.where("month_value IS NOT NULL").selectExpr(
+    return with_baseline.where("month IS NOT NULL").selectExpr(
         "field",
-        "month_value AS month",
+        "month",
         "n_rows",
         "n_fail",
         "n_fail / n_rows AS fail_rate",

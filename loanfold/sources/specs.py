@@ -17,7 +17,7 @@ SPEC_SCHEMA = (
 )
 LEVEL_SCHEMA = "spec_id string, code string"
 
-MAX_FIELDS = 10_000
+MAX_FIELDS = 500
 MAX_INLINE_CODES = 20_000
 
 

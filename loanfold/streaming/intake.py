@@ -65,7 +65,7 @@ class DailyQuality(FeedConsumer):
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         updates = Records(feed.where(IS_NO_DELETION), self.layouts.monthly)
-        return updates.with_statuses().select("update_id", "sent_at", "statuses")
+        return updates.statuses("update_id", "sent_at")
 
     def apply(self, rows: DataFrame, run: int) -> None:
         days = append_unseen(self.seen, rows, run)

@@ -78,7 +78,7 @@ MONTHLY_CELLS = [
 def test_cells_get_their_value_and_status(spark, records_of, row_with, cases):
     records = records_of(spark, [row_with(**{field: text}) for field, text, _, _ in cases])
     layout = records.layout
-    outcomes = records.staged().collect(), records.with_statuses().collect()
+    outcomes = records.staged().collect(), records.statuses("src_path").collect()
     for (field, text, value, status), staged, judged in zip(cases, *outcomes, strict=True):
         letter = judged.statuses[layout.field_names.index(field)]
         assert (staged[field], letter) == (value, STATUS_LETTERS[status]), (field, text)
