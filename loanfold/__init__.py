@@ -2,8 +2,9 @@
 
 from loanfold.layout import DerivedField, FieldSpec, Layout, Layouts, SpecError
 from loanfold.mortgage_layouts import mortgage_layouts
+from loanfold.operators.dictionary import describe
 from loanfold.operators.loading import load, open_loan_table, reload, resume
-from loanfold.operators.loan_table import LoanBook, StoredLoans, describe
+from loanfold.operators.loan_table import LoanBook, StoredLoans
 from loanfold.operators.records import Records
 from loanfold.session import build_session
 from loanfold.sources.data_folder import DataFolder

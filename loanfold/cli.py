@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 
 from loanfold.jobs import all_jobs
 from loanfold.mortgage_layouts import mortgage_layouts
+from loanfold.operators.dictionary import describe
 from loanfold.operators.loading import load, open_loan_table, reload, resume
-from loanfold.operators.loan_table import describe
 from loanfold.session import build_session
 from loanfold.sources.data_folder import AS_OF_SETTING, DataFolder
 from loanfold.sources.downloads import Download, IncompleteDownload
@@ -41,7 +41,7 @@ def _load(options: Namespace) -> None:
         layouts = DataFolder(spark, options.specs, options.as_of).layouts
     download = Download(spark, options.dir, layouts)
     if options.quarantine:
-        Table(spark, options.quarantine).write(download.malformed_lines(), "reset")
+        Table(spark, options.quarantine).write(download.malformed(), "reset")
     book = download.book(strict=not options.quarantine)
     table = open_loan_table(spark, options.table)
     if options.resume:

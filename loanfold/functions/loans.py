@@ -36,8 +36,8 @@ STATUSES = (*STAGES, *EXITS)
 STATUS_FIELDS = ("dq", "reo", "zb")
 
 
-def bucket(loan_id: str = "ln_id") -> Column:
-    """A number from 0 to 19 that depends on the id alone, for samples and holdouts.
+def bucket(loan_id: str = "ln_id") -> str:
+    """SQL for a number from 0 to 19 that depends on the id alone, for samples and holdouts.
 
     Bytes 5 to 12 of the id are read as one little-endian word, and the places of its set bits are
     summed. A place has six binary digits, so six masked bit counts give that sum.
@@ -48,7 +48,7 @@ def bucket(loan_id: str = "ln_id") -> Column:
         places = sum(1 << place for place in range(64) if place & digit)
         mask = int.from_bytes(places.to_bytes(8, "little"), "big", signed=True)
         terms.append(f"{digit} * bit_count({word} & {mask}L)")
-    return F.expr(f"({' + '.join(terms)}) % {BUCKETS}")
+    return f"({' + '.join(terms)}) % {BUCKETS}"
 
 
 def trimmed_text(column: str) -> Column:

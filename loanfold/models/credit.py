@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from loanfold.functions.loans import LIQUIDATED, LOAN, is_liquidated
 from loanfold.functions.months import payment_age
 from loanfold.models import inputs
-from loanfold.models.linear import fit_linear, fit_logistic
+from loanfold.models.linear import LinearModel, fit_linear, fit_logistic
 from loanfold.operators.panel import first_defaults, loan_months
 from loanfold.operators.records import Records
 from loanfold.session import materialize, output_folder
 from loanfold.sources.data_folder import DataFolder
 
 EARLY_PAYMENTS = 24
+DEFAULT_FIELDS = ("fico", "ltv", "dti", "num_borr", "occ", "purpose")
 DEFAULT_INPUTS = (
     inputs.CREDIT_SCORE,
     inputs.LEVERAGE,
@@ -49,9 +50,7 @@ SCORE_INPUTS = (
 
 def default_examples(static: Records, monthly: Records) -> DataFrame:
     """Each loan's terms, and ``label``: 1 if it defaulted within its first 24 payments."""
-    loans = inputs.loans_with_holdout(
-        static, "fp_dt", "fico", "ltv", "dti", "num_borr", "occ", "purpose"
-    )
+    loans = inputs.loans_with_holdout(static, "fp_dt", *DEFAULT_FIELDS)
     early = payment_age("fp_dt", "default_month") <= EARLY_PAYMENTS
     return (
         loans.where("fp_dt IS NOT NULL")
@@ -69,6 +68,12 @@ def default_model(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return loans.select("batch", "ln_id", "holdout", "label", model.chance().alias("score"))
 
 
+def default_chances(static: Records, model_dir: str) -> DataFrame:
+    """Score new loans, which need no history, with the default model saved in a folder."""
+    score = LinearModel.load(static.rows.sparkSession, model_dir).chance().alias("score")
+    return loan_terms(static, *DEFAULT_FIELDS).select("batch", "ln_id", score)
+
+
 def severity_examples(static: Records, monthly: Records) -> DataFrame:
     """Each liquidated loan's terms and history, and ``severity``: the share of its balance lost."""
     months = loan_months(

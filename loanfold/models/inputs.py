@@ -27,7 +27,8 @@ SOLE_BORROWER = "num_borr = 1"
 
 def loans_with_holdout(static: Records, *names: str) -> DataFrame:
     """Each loan's terms, and ``holdout``: whether it is kept out of every fit."""
-    return loan_terms(static, *names).withColumn("holdout", bucket() >= FIRST_HOLDOUT_BUCKET)
+    holdout = F.expr(bucket()) >= FIRST_HOLDOUT_BUCKET
+    return loan_terms(static, *names).withColumn("holdout", holdout)
 
 
 def with_offered_rate(rows: DataFrame, month: str, loans: DataFrame, until: date) -> DataFrame:

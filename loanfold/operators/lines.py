@@ -1,7 +1,8 @@
 """Splitting the raw lines of a release into fields, and telling malformed lines apart.
 
-Spark's CSV reader repairs stray quotes silently and overlooks short lines once columns are pruned,
-so lines are read as text and judged here.
+Lines are rows with ``src_path`` and ``line_text``. Spark's CSV reader repairs stray quotes silently
+and overlooks short lines once columns are pruned, so they are read as text and judged here. Most
+have no quotes, and are counted and split without a regular expression.
 """
 
 from __future__ import annotations
@@ -14,65 +15,72 @@ from loanfold.layout import Layout, Layouts
 
 # A field is wholly in double quotes, with inner ones doubled, or has none. The quantifiers are
 # possessive so that a line of any length is matched in one pass, without deep recursion.
-FIELD = r'(?:"(?:[^"]++|"")*+"|[^"|]*+)'
-WELL_QUOTED_LINE = quote(rf"^{FIELD}(?:\|{FIELD})*+\z")
-FIELD_AFTER_BAR = quote(rf"\|({FIELD})")
-BAR = quote(r"\|")
+INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+BARE = r'[^"|]*+'
+FIELD = rf'(?>"{INSIDE_QUOTES}"|{BARE})'
+CONTENT_AFTER_BAR = quote(rf'\|"?+((?<="){INSIDE_QUOTES}|{BARE})')
 
 _LINE = "if(endswith(line_text, chr(13)), substr(line_text, 1, length(line_text) - 1), line_text)"
-_IS_EMPTY = "coalesce(trim(line), '') = ''"
+_HAS_QUOTES = """contains(line_text, '"')"""
+_BARS = "octet_length(line_text) - octet_length(replace(line_text, '|'))"
+_PIECES = (
+    f"if({_HAS_QUOTES}, regexp_extract_all('|' || {_LINE}, {CONTENT_AFTER_BAR}), "
+    f"split({_LINE}, {quote(r'\|')}))"
+)
 
-# Most lines have no quotes and are split without a regular expression.
-_FIELD_COUNT = f"""CASE
-    WHEN {_IS_EMPTY} THEN NULL
-    WHEN NOT contains(line, '"') THEN octet_length(line) - octet_length(replace(line, '|')) + 1
-    WHEN line RLIKE {WELL_QUOTED_LINE} THEN regexp_count('|' || line, {FIELD_AFTER_BAR})
-END"""
-_UNQUOTED = """if(startswith(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), f)"""
-_FIELDS = f"""CASE
-    WHEN verdict != 'ok' THEN NULL
-    WHEN NOT contains(line, '"') THEN split(line, {BAR})
-    ELSE transform(regexp_extract_all('|' || line, {FIELD_AFTER_BAR}), f -> {_UNQUOTED})
-END"""
 
-PARSED_COLUMNS = ("layout", "verdict", "n_fields", "fields")
+def split_lines(lines: DataFrame, layout: Layout, strict: bool = False) -> DataFrame:
+    """The well-formed lines of the layout's files as raw rows, with a text column per field.
 
-
-def parse_lines(lines: DataFrame, layouts: Layouts) -> DataFrame:
-    """Add ``layout``, ``verdict``, ``n_fields`` and ``fields`` to ``src_path`` and ``line_text``.
-
-    The verdict is ``empty``, ``bad_quote``, ``too_few``, ``too_many`` or ``ok``; only lines that
-    are ok have fields. The values themselves are not validated.
+    With ``strict``, a malformed line fails the job that reads it instead of being left out.
     """
-    needed = f"if(layout = 'static', {len(layouts.static.fields)}, {len(layouts.monthly.fields)})"
-    verdict = f"""CASE
-        WHEN n_fields = {needed} THEN 'ok'
-        WHEN n_fields < {needed} THEN 'too_few'
-        WHEN n_fields IS NOT NULL THEN 'too_many'
-        WHEN {_IS_EMPTY} THEN 'empty'
-        ELSE 'bad_quote'
+    complaint = "raise_error(concat('malformed line in ', src_path, ': ', line_text)) IS NULL"
+    keep = f"""CASE
+        WHEN {paths.kind()} != '{layout.name}' THEN false
+        WHEN {_is_well_formed(layout)} THEN true
+        ELSE {complaint if strict else "false"}
     END"""
-    return (
-        lines.selectExpr("*", f"{paths.kind()} AS layout", f"{_LINE} AS line")
-        .selectExpr("*", f"{_FIELD_COUNT} AS n_fields")
-        .selectExpr("*", f"{verdict} AS verdict")
-        .selectExpr(*lines.columns, "layout", "verdict", "n_fields", f"{_FIELDS} AS fields")
+    others = [name for name in lines.columns if name != "line_text"]
+    fields = (
+        f"""replace(get(pieces, {place}), '""', '"') AS `{name}`"""
+        for place, name in enumerate(layout.field_names)
     )
+    pieces = lines.where(keep).selectExpr(*others, f"{_PIECES} AS pieces")
+    return pieces.selectExpr(*others, *fields)
 
 
-def named_fields(parsed: DataFrame, layout: Layout, strict: bool = False) -> DataFrame:
-    """The ok lines of one layout as raw rows, with a text column per field.
+def malformed_lines(lines: DataFrame, layouts: Layouts) -> DataFrame:
+    """All other lines as they came, with their ``layout``, ``n_fields`` and ``reason``.
 
-    With ``strict``, a malformed line fails the job that reads it instead of being left out.
+    The reason is ``empty`` or ``bad_quote``, which leave no fields to count, or else ``too_few``
+    or ``too_many``. The values themselves are not validated.
     """
-    complaint = "raise_error(concat('malformed line (', verdict, ') in ', src_path))"
-    keep = f"if(verdict = 'ok', true, {complaint} IS NULL)" if strict else "verdict = 'ok'"
-    return parsed.where(f"if(layout = '{layout.name}', {keep}, false)").selectExpr(
-        *(name for name in parsed.columns if name not in ("line_text", *PARSED_COLUMNS)),
-        *(f"get(fields, {place}) AS `{name}`" for place, name in enumerate(layout.field_names)),
+
+    def by_layout(static: str | int, monthly: str | int) -> str:
+        return f"if(layout = 'static', {static}, {monthly})"
+
+    is_empty = f"coalesce(trim({_LINE}), '') = ''"
+    countable = f"NOT {is_empty} AND {_has_fields('*+')}"
+    reason = f"""CASE
+        WHEN {is_empty} THEN 'empty'
+        WHEN n_fields IS NULL THEN 'bad_quote'
+        WHEN n_fields < {by_layout(*(len(layout.fields) for layout in layouts))} THEN 'too_few'
+        ELSE 'too_many'
+    END"""
+    return (
+        lines.selectExpr("*", f"{paths.kind()} AS layout")
+        .where(f"{by_layout(*map(_is_well_formed, layouts))} IS NOT TRUE")
+        .selectExpr("*", f"if({countable}, size({_PIECES}), NULL) AS n_fields")
+        .selectExpr("*", f"{reason} AS reason")
     )
 
 
-def malformed(parsed: DataFrame) -> DataFrame:
-    """The lines that are not ok, as they came, with the ``reason``."""
-    return parsed.where("verdict != 'ok'").drop("fields").withColumnRenamed("verdict", "reason")
+def _is_well_formed(layout: Layout) -> str:
+    bars = len(layout.fields) - 1
+    return f"if({_HAS_QUOTES}, {_has_fields(f'{{{bars}}}+')}, {_BARS} = {bars})"
+
+
+def _has_fields(after_first: str) -> str:
+    """Whether the line is a field and so many more, given as a quantifier, rightly quoted."""
+    whole_line = rf"^{FIELD}(?:\|{FIELD}){after_first}\r?\z"
+    return f"line_text RLIKE {quote(whole_line)}"

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from loanfold.functions import paths
-from loanfold.functions.literals import quote
 from loanfold.functions.loans import LOAN, bucket
 from loanfold.functions.months import payment_age
+from loanfold.operators.dictionary import commented
 from loanfold.operators.fold import (
     FOLDED_COLUMNS,
     FORECLOSURE,
@@ -32,15 +31,24 @@ QUALITY = ("qa", "all_fail")
 # that the join can be split.
 CROWDED_LOAN = 10_000
 
-# The members and comment of each list of records. A stored history entry also has the loan's age,
-# which needs the static row.
-NESTED = {
-    "monthly": (
-        (*HISTORY_MEMBERS[:-2], "age_fp_dt", *HISTORY_MEMBERS[-2:]),
-        "The loan's monthly rows in month order",
-    ),
-    "mod": (("mod_month", "mod_c_loss", "step_mod"), "The loan's modifications in month order"),
-    "qa": (("field", "cnt_fail"), "The fields that failed validation"),
+# The columns computed from a cleaned static row: the field each reads, and its expression.
+FROM_STATIC = {
+    "zip3": ("zip", "substr(zip, 1, 3)"),
+    "bucket": ("ln_id", bucket()),
+    "standard": ("file_static", paths.standard_flag("file_static")),
+}
+
+# The members of each list of records. A stored history entry also has the loan's age, which needs
+# the static row.
+MEMBERS = {
+    "monthly": (*HISTORY_MEMBERS[:-2], "age_fp_dt", *HISTORY_MEMBERS[-2:]),
+    "mod": ("mod_month", "mod_c_loss", "step_mod"),
+    "qa": ("field", "cnt_fail"),
+}
+LIST_NOTES = {
+    "monthly": "The loan's monthly rows in month order",
+    "mod": "The loan's modification events in month order",
+    "qa": "The fields that failed validation",
 }
 
 # Comments of the columns and members that no layout describes.
@@ -103,33 +111,17 @@ class LoanBook:
         static = [c for name in self.static.layout.by_name for c in swaps.get(name, [name])]
         return [*static, "standard", "monthly", *MAXIMA, *FORECLOSURE, *MODIFICATIONS, *QUALITY]
 
-    @property
-    def notes(self) -> dict[str, str]:
-        """The comment of every column and member. The monthly layout has the last word."""
-        layouts = (self.static.layout, self.monthly.layout)
-        return NOTES | {name: f.note for layout in layouts for name, f in layout.by_name.items()}
-
     def table(self) -> DataFrame:
         """The whole loan table, with a comment on every column and member."""
-        notes = self.notes
-
-        def commented(value: Column, name: str) -> Column:
-            return value.alias(name, metadata={"comment": notes[name]})
-
-        def entry(old: Column, members: Sequence[str]) -> Column:
-            values = {name: old[name] for name in members if name != "age_fp_dt"}
-            if "age_fp_dt" in members:
-                values["age_fp_dt"] = age_in_table(values["month"])
-            return F.struct(*(commented(values[name], name) for name in members))
-
-        def column(name: str) -> Column:
-            if name not in NESTED:
-                return commented(F.expr(f"`{name}`"), name)
-            members, note = NESTED[name]
-            entries = F.transform(name, lambda old: entry(old, members))
-            return entries.alias(name, metadata={"comment": note})
-
-        return self.select(*self.columns).select(*map(column, self.columns))
+        fields = self.static.layout.by_name | self.monthly.layout.by_name
+        notes = NOTES | {name: field.note for name, field in fields.items()}
+        columns = [
+            commented(_with_member_comments(name, notes), name, LIST_NOTES[name])
+            if name in MEMBERS
+            else commented(F.col(name), name, notes[name])
+            for name in self.columns
+        ]
+        return self.select(*self.columns).select(*columns)
 
     def per_loan(self, *columns: str, **facts: HistoryFact) -> DataFrame:
         """One row per loan with the table's folded and quality columns."""
@@ -156,14 +148,10 @@ class LoanBook:
         return rows.selectExpr(*(f"`{name}`" for name in (*columns, *facts)))
 
     def _static_rows(self, columns: list[str]) -> DataFrame:
-        computed = {
-            "zip3": ("zip", F.expr("substr(zip, 1, 3)")),
-            "bucket": ("ln_id", bucket()),
-            "standard": ("file_static", F.expr(paths.standard_flag("file_static"))),
-        }
-        inputs = [computed[name][0] if name in computed else name for name in columns]
-        added = {name: computed[name][1] for name in columns if name in computed}
-        return self.static.cleaned(*LOAN, *inputs).withColumns(added)
+        computed = {name: FROM_STATIC[name][1] for name in columns if name in FROM_STATIC}
+        inputs = [FROM_STATIC[name][0] if name in computed else name for name in columns]
+        rows = self.static.cleaned(*LOAN, *inputs)
+        return rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in computed.items()))
 
 
 def age_in_table(month: Column | str) -> Column:
@@ -172,25 +160,14 @@ def age_in_table(month: Column | str) -> Column:
     return age.otherwise(-1000).cast("bigint")
 
 
-def describe(table: DataFrame) -> DataFrame:
-    """The data dictionary of a table: a list of records gives one row per member."""
-    entries = ", ".join(
-        f"({pos}, {', '.join(map(quote, entry))})"
-        for pos, entry in enumerate(_dictionary(table.schema), start=1)
-    )
-    return table.sparkSession.sql(f"VALUES {entries} AS t(pos, column_name, data_type, comment)")
-
+def _with_member_comments(column: str, notes: dict[str, str]) -> Column:
+    """A list of records with its members commented, and the age added to a history's entries."""
 
-def _dictionary(schema: StructType) -> Iterator[tuple[str, str, str]]:
-    for column in schema:
-        members = _members(column.dataType)
-        if not members:
-            yield column.name, column.dataType.simpleString(), column.metadata.get("comment", "")
-        for member in members:
-            data_type = f"array<{member.dataType.simpleString()}>"
-            yield f"{column.name}.{member.name}", data_type, member.metadata.get("comment", "")
+    def stored(entry: Column) -> Column:
+        def member(name: str) -> Column:
+            value = age_in_table(entry["month"]) if name == "age_fp_dt" else entry[name]
+            return commented(value, name, notes[name])
 
+        return F.struct(*map(member, MEMBERS[column]))
 
-def _members(data_type: DataType) -> list[StructField]:
-    nested = isinstance(data_type, ArrayType) and isinstance(data_type.elementType, StructType)
-    return data_type.elementType.fields if nested else []
+    return F.transform(column, stored)

@@ -1,7 +1,7 @@
 SELECT
     batch, ln_id, month, upb,
     least(greatest(date_diff('month', fp_dt, month) + 1, 0), term)::INT AS payments_due,
-    opb * if(rate = 0, 1 - payments_due / term, (g ^ term - g ^ payments_due) / (g ^ term - 1))
+    opb * if(rate = 0, 1 - payments_due / term, (1 - g ^ (payments_due - term)) / (1 - g ^ (-term)))
         AS scheduled_upb,
     if(payments_due = term, NULL, upb / scheduled_upb) AS upb_ratio
 FROM (SELECT *, 1 + rate::DOUBLE / 1200 AS g FROM loan_terms) JOIN loan_months USING (batch, ln_id)

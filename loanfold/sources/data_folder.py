@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanfold.layout import DEFAULT_AS_OF, Layouts
 from loanfold.mortgage_layouts import mortgage_layouts
-from loanfold.operators.lines import named_fields, parse_lines
+from loanfold.operators.lines import split_lines
 from loanfold.operators.loan_table import LoanBook
 from loanfold.operators.records import Records
 from loanfold.sources.specs import LEVEL_SCHEMA, SPEC_SCHEMA, read_layouts
@@ -83,8 +83,8 @@ class DataFolder:
     @property
     def release(self) -> LoanBook:
         """The loans in the well-formed lines of the next release."""
-        lines = parse_lines(self.table("release_lines"), self.layouts)
-        return LoanBook(*(Records(named_fields(lines, layout), layout) for layout in self.layouts))
+        lines = self.table("release_lines")
+        return LoanBook(*(Records(split_lines(lines, layout), layout) for layout in self.layouts))
 
     def records(self, name: str) -> Records:
         """A table of raw rows together with the layout that reads them."""

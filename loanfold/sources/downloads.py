@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanfold.functions import paths
-from loanfold.layout import Layouts
+from loanfold.layout import Layout, Layouts
 from loanfold.operators.joins import join_splittable
-from loanfold.operators.lines import malformed, named_fields, parse_lines
+from loanfold.operators.lines import malformed_lines, split_lines
 from loanfold.operators.loan_table import LoanBook
 from loanfold.operators.records import Records
 from loanfold.sources.files import listing
@@ -105,20 +105,21 @@ class Download:
         """The loans of all pairs. A malformed line fails the job if ``strict``, else is skipped."""
         return LoanBook(*(self._records(layout, strict) for layout in self.layouts))
 
-    def malformed_lines(self) -> DataFrame:
-        return malformed(self._parsed(self._files("static") + self._files("monthly")))
+    def malformed(self) -> DataFrame:
+        """The lines that cannot be loaded, with the reason."""
+        files = self._files("static") + self._files("monthly")
+        return malformed_lines(self._lines(files), self.layouts)
 
     def _files(self, kind: str) -> list[str]:
         return [pair[f"{kind}_path"] for pair in self.pairs]
 
     def _records(self, layout: Layout, strict: bool) -> Records:
         files = self._files(layout.name)
-        return Records(named_fields(self._parsed(files), layout, strict), layout, files)
+        return Records(split_lines(self._lines(files), layout, strict), layout, files)
 
-    def _parsed(self, files: Sequence[str]) -> DataFrame:
+    def _lines(self, files: Sequence[str]) -> DataFrame:
         text = self.spark.read.text(list(map(_literally, files)), lineSep="\n")
-        lines = text.selectExpr(f"{_PLAIN_PATH} AS src_path", "value AS line_text")
-        return parse_lines(lines, self.layouts)
+        return text.selectExpr(f"{_PLAIN_PATH} AS src_path", "value AS line_text")
 
 
 def _literally(path: str) -> str:

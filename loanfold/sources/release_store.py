@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanfold.functions import paths
 from loanfold.layout import Layouts
-from loanfold.operators.lines import malformed, named_fields, parse_lines
+from loanfold.operators.lines import malformed_lines, split_lines
 from loanfold.operators.loan_table import LoanBook
 from loanfold.operators.records import Records
 from loanfold.sources.table import Table
@@ -31,9 +31,9 @@ class ReleaseStore:
         Repeating a numbered run fills only the tables that it did not reach the first time.
         """
         batches = self.tables["quarantine"].parts_in(lines.select("src_path").distinct())
-        parsed = parse_lines(lines, self.layouts)
-        outputs = {layout.name: named_fields(parsed, layout) for layout in self.layouts}
-        for name, rows in {**outputs, "quarantine": malformed(parsed)}.items():
+        outputs = {layout.name: split_lines(lines, layout) for layout in self.layouts}
+        outputs["quarantine"] = malformed_lines(lines, self.layouts)
+        for name, rows in outputs.items():
             if not self.tables[name].has_run(run):
                 self.tables[name].write(rows, "append", batches, run)
         return batches

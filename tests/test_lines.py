@@ -1,7 +1,9 @@
 """Splitting lines into fields."""
 
-from loanfold.operators.lines import parse_lines
-from tests.made_up import LAYOUTS, frame
+from random import Random
+
+from loanfold.sources.release_store import ReleaseStore
+from tests.made_up import LAYOUTS, as_line, frame
 
 REST = "|" * 30
 LONG_NAME = 'x|"' * 50_000
@@ -12,6 +14,7 @@ LINES = [
     (f" a {REST}", "ok", 31, " a "),
     (f'"a|""b"""{REST}\r', "ok", 31, 'a|"b"'),
     (f'""{REST}', "ok", 31, ""),
+    (f'""""{REST}"z"\r', "ok", 31, '"'),
     (f'"a\nb"{REST}\r\r', "ok", 31, "a\nb"),
     ('"' + LONG_NAME.replace('"', '""') + f'"{REST}', "ok", 31, LONG_NAME),
     (None, "empty", None, None),
@@ -24,12 +27,32 @@ LINES = [
     (f' "a"{REST}', "bad_quote", None, None),
     (f'"a"b"{REST}', "bad_quote", None, None),
     (f'{REST}"a"\n', "bad_quote", None, None),
+    (f'{REST}"a"\r\r', "bad_quote", None, None),
+    ('"a"' + "|" * 100_000, "too_many", 100_001, None),
     (f'{REST}"', "bad_quote", None, None),
 ]
 
 
-def test_each_line_gets_its_verdict_and_fields(spark):
-    rows = [{"src_path": "/in/loans_2010Q1.txt", "line_text": line[0]} for line in LINES]
-    parsed = parse_lines(frame(spark, "release_lines", rows), LAYOUTS)
-    assert parsed.selectExpr("line_text", "verdict", "n_fields", "fields[0]").collect() == LINES
-    assert parsed.where("size(fields) != n_fields").isEmpty()
+def stored_verdicts(spark, folder, texts):
+    rows = [
+        {"line_id": number, "src_path": "/in/loans_2010Q1.txt", "line_text": text}
+        for number, text in enumerate(texts)
+    ]
+    store = ReleaseStore(spark, str(folder), LAYOUTS)
+    store.add(frame(spark, "release_lines", rows))
+    return store.verdicts().orderBy("line_id")
+
+
+def test_each_line_lands_once_with_its_verdict(spark, tmp_path):
+    verdicts = stored_verdicts(spark, tmp_path, [line[0] for line in LINES])
+    found = verdicts.selectExpr("verdict", "n_fields", "fields[0]").collect()
+    assert found == [line[1:] for line in LINES]
+
+
+def test_any_fields_survive_the_round_trip(spark, tmp_path):
+    dice, names = Random(5), LAYOUTS.static.field_names
+    written = [
+        ["".join(dice.choices('"|\\ é', k=dice.randrange(4))) for _ in names] for _ in range(200)
+    ]
+    verdicts = stored_verdicts(spark, tmp_path, [as_line(dict(zip(names, row))) for row in written])
+    assert [row.fields for row in verdicts.collect()] == written

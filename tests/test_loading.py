@@ -71,7 +71,7 @@ def test_a_malformed_line_fails_the_load_unless_it_is_quarantined(spark, tmp_pat
     with open(tmp_path / "in" / "loans_time_2010Q1.txt", "a") as file:
         file.write("A|201002\n")
     command = ["load", "--dir", folder, "--table", str(tmp_path / "loans")]
-    with pytest.raises(PySparkException, match=r"too_few.*loans_time_2010Q1"):
+    with pytest.raises(PySparkException, match=r"loans_time_2010Q1.txt: A\|201002"):
         main(command)
 
     main([*command, "--quarantine", str(tmp_path / "bad")])

@@ -95,7 +95,7 @@ def test_bucket_sums_the_places_of_set_bits(spark):
         return sum(place for place in range(64) if word >> place & 1) % 20
 
     ids = ["F99Q10000001", "F10Q21234567", "A05Q49999999", "F99", "", "F21Q3000012", "F10Q€€€€€"]
-    found = spark.createDataFrame([(ln_id,) for ln_id in ids], "ln_id string").select(bucket())
+    found = spark.createDataFrame([(ln_id,) for ln_id in ids], "ln_id string").selectExpr(bucket())
     assert [row[0] for row in found.collect()] == list(map(by_hand, ids))
     assert list(map(by_hand, ids[:6])) == [16, 1, 11, 0, 0, 9]
 

@@ -56,15 +56,14 @@ def test_holdout_loss_is_below_a_constants(spark, large, job, truth, estimate, l
 
 def test_a_saved_model_scores_like_a_rerun_with_other_partitions(spark, messy, tmp_path):
     credit.default_model(spark, messy.folder, str(tmp_path))
-    data = DataFolder(spark, messy.folder)
-    score = LinearModel.load(spark, str(tmp_path)).chance().alias("score")
-    saved = credit.default_examples(data.static, data.monthly).select("batch", "ln_id", score)
+    saved = credit.default_chances(DataFolder(spark, messy.folder).static, str(tmp_path))
 
     other = spark.newSession()
     other.conf.set("spark.sql.shuffle.partitions", "3")
     other.conf.set("spark.sql.adaptive.enabled", "false")
     rerun = credit.default_model(other, messy.folder).select(saved.columns)
-    assert sorted(saved.collect()) == sorted(rerun.collect())
+    with_history = saved.join(rerun, ["batch", "ln_id"], "left_semi")
+    assert sorted(with_history.collect()) == sorted(rerun.collect())
 
 
 def test_imputation_keeps_valid_scores_and_learns_nothing_from_the_holdout(spark):

@@ -1,5 +1,7 @@
 """Every job that has a SQL statement returns what the statement says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from loanfold import statements
@@ -9,13 +11,27 @@ from tests.comparing import assert_same_rows
 STATED_JOBS = {name: job for name, job in all_jobs().items() if name in statements.texts()}
 
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_on_messy_rows(spark, messy, name):
-    expected = messy.of(name)
-    assert expected.num_rows > 0
-    assert_same_rows(STATED_JOBS[name](spark, messy.folder), expected)
+@pytest.fixture(scope="module")
+def folders(messy, medium):
+    return {"messy": messy, "sample": medium}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The selected jobs, run side by side because each one alone leaves most cores idle."""
+
+    def run(name, data):
+        return STATED_JOBS[name](spark, folders[data].folder).toArrow()
+
+    selected = [test.callspec.params for test in request.session.items if test.path == request.path]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {(case["name"], case["data"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_on_sample_tables(spark, medium, name):
-    assert_same_rows(STATED_JOBS[name](spark, medium.folder), medium.of(name))
+@pytest.mark.parametrize("data", ["messy", "sample"])
+def test_job_equals_its_statement(results, folders, name, data):
+    expected = folders[data].of(name)
+    assert expected.num_rows > 0
+    assert_same_rows(results[name, data].result(), expected)
