@@ -28,6 +28,11 @@ def stand_in(field: FieldSpec | DerivedField, text: str) -> str:
     return str(int(text)) if field.kind == "int" else quote(text)
 
 
+def or_missing(field: FieldSpec | DerivedField, value: str) -> str:
+    """The value, or the field's missing value where it is null."""
+    return f"coalesce({value}, {stand_in(field, field.missing)})"
+
+
 def trimmed(column: str) -> str:
     """The text without its outer spaces; null counts as empty."""
     return f"coalesce(trim(`{column}`), '')"
@@ -64,6 +69,12 @@ def accepted_value(field: FieldSpec, as_of: date) -> str:
     return _by_status(field, as_of, values, otherwise="NULL")
 
 
+def unlisted_code(field: FieldSpec, as_of: date) -> str:
+    """The trimmed text of a code that is neither blank nor legal, else null."""
+    text = trimmed(field.name)
+    return f"if({text} = '' OR {passes(field, as_of)}, NULL, {text})"
+
+
 def status_letter(field: FieldSpec, as_of: date) -> str:
     """The letter of the cell's status."""
     letters = {status: quote(letter) for status, letter in STATUS_LETTERS.items()}

@@ -35,6 +35,12 @@ def batch(path: str = "src_path") -> str:
     return f"concat_ws('', {folder(path)}, {quarter(path)})"
 
 
+def quarter_and_folder(batch_name: str) -> tuple[str, str]:
+    """The two parts of a batch's name that is already at hand."""
+    folder_name, slash, quarter_name = batch_name.rpartition("/")
+    return quarter_name, folder_name + slash
+
+
 def is_non_standard(path: str = "src_path") -> str:
     return f"contains({path}, 'excl')"
 

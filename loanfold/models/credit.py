@@ -9,7 +9,7 @@ from loanfold.functions.loans import LIQUIDATED, LOAN, is_liquidated
 from loanfold.functions.months import payment_age
 from loanfold.models import inputs
 from loanfold.models.linear import LinearModel, fit_linear, fit_logistic
-from loanfold.operators.panel import first_defaults, loan_months
+from loanfold.operators.panel import first_defaults, loan_months, loan_terms
 from loanfold.operators.records import Records
 from loanfold.session import materialize, output_folder
 from loanfold.sources.data_folder import DataFolder

@@ -9,7 +9,15 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanfold.functions.loans import LOAN, STAGES, STATUS_FIELDS, has_ended, status_number
+from loanfold.functions.loans import (
+    EXITS,
+    LOAN,
+    STAGES,
+    STATUS_FIELDS,
+    STATUSES,
+    has_ended,
+    status_number,
+)
 from loanfold.models import credit
 from loanfold.models.linear import fit_linear
 from loanfold.models.transitions import SEASONING_MONTHS, fit_transitions, with_traits
@@ -20,10 +28,12 @@ from loanfold.sources.data_folder import DataFolder
 ASSUMED_MONTHS_LEFT = 360
 MAX_MONTHS_LEFT = 1200
 
-# The first four leave the balance. A defaulted balance stays until it cures or is liquidated.
-FLOWS = ("amortized", "prepaid", "liquidated", "removed", "defaulted", "loss")
+POSITION = ("months_left", "young_months", "severity", "upb", "monthly_rate")
+
+# All but the last leave the balance. A defaulted balance stays until it cures or is liquidated.
+FLOWS = ("amortized", *EXITS, "defaulted")
 FORECAST_SCHEMA = "batch string, ln_id string, last_month date, year_no int, " + ", ".join(
-    f"{name} double" for name in ("start_upb", *FLOWS, "end_upb", "survival")
+    f"{name} double" for name in ("start_upb", *FLOWS, "loss", "end_upb", "survival")
 )
 
 
@@ -60,45 +70,42 @@ def project(positions: DataFrame, transitions: np.ndarray) -> DataFrame:
     were. The work is done for a whole Arrow batch of loans at a time.
     """
     stages, first_serious = len(STAGES), STAGES.index("d90")
+    in_default = [STATUSES.index(name) for name in ("d90", "reo", "liquidated")]
 
     def chances(traits: np.ndarray, young: bool) -> np.ndarray:
-        at_age = np.column_stack([traits[:, :-1], np.full(len(traits), young)])
-        odds = np.exp(np.einsum("nt,sto->nso", at_age, transitions))
-        return odds / odds.sum(axis=2, keepdims=True)
+        """Indexed by stage, next status and loan."""
+        at_age = np.vstack([traits[:-1], np.full(traits.shape[1], young)])
+        odds = np.exp(transitions.transpose(0, 2, 1) @ at_age)
+        return odds / odds.sum(axis=1, keepdims=True)
 
     def years_ahead(loans: pd.DataFrame) -> Iterator[pd.DataFrame]:
-        left, young_months, severity, owed, rate = (
-            loans[name].to_numpy(float)
-            for name in ("months_left", "young_months", "severity", "upb", "monthly_rate")
-        )
+        left, young_months, severity, owed, rate = (loans[n].to_numpy(float) for n in POSITION)
         rate = np.maximum(rate, 1e-12)
-        traits = np.stack(loans["traits"])
+        traits = np.column_stack(loans["traits"])
         moves, seasoned = chances(traits, young=True), chances(traits, young=False)
-        in_stage = np.eye(stages)[loans["stage"]]
+        in_stage = np.eye(stages).take(loans["stage"], axis=1)
         for year in range(int(np.ceil(left.max() / 12))):
-            start_upb = owed * in_stage.sum(axis=1)
-            flows = np.zeros((len(FLOWS), len(loans)))
+            flows = dict.fromkeys(FLOWS, 0.0) | {"start_upb": owed * in_stage.sum(axis=0)}
             for month in range(12 * year, 12 * year + 12):
                 coming_of_age = np.maximum(young_months, 0) == month
-                moves[coming_of_age] = seasoned[coming_of_age]
+                moves[..., coming_of_age] = seasoned[..., coming_of_age]
                 sound, serious = (
-                    np.einsum("ns,nso->no", in_stage[:, part], moves[:, part])
+                    np.einsum("sn,stn->tn", in_stage[part], moves[part])
                     for part in (slice(first_serious), slice(first_serious, None))
                 )
-                in_stage, exits = np.hsplit(sound + serious, [stages])
-                prepaid, liquidated, removed = owed * exits.T
-                defaulting = sound[:, first_serious:stages].sum(axis=1) + sound[:, stages + 1]
-                due = owed * rate / np.expm1(np.maximum(left - month, 1) * np.log1p(rate))
-                due = np.where(left - month <= 1, owed, due)
-                amortized = due * in_stage.sum(axis=1)
-                loss = liquidated * severity
-                flows += (amortized, prepaid, liquidated, removed, owed * defaulting, loss)
+                in_stage, exits = np.split(sound + serious, [stages])
+                for name, chance in zip(EXITS, exits):
+                    flows[name] += owed * chance
+                flows["defaulted"] += owed * sound[in_default].sum(axis=0)
+                share_due = rate / np.expm1(np.maximum(left - month, 1) * np.log1p(rate))
+                due = owed * np.where(left - month <= 1, 1, share_due)
+                flows["amortized"] += due * in_stage.sum(axis=0)
                 owed = owed - due
-            survival = in_stage.sum(axis=1) * (owed > 0)
+            survival = in_stage.sum(axis=0) * (owed > 0)
             rows = loans[["batch", "ln_id", "last_month"]].assign(
+                **flows,
                 year_no=year + 1,
-                start_upb=start_upb,
-                **dict(zip(FLOWS, flows)),
+                loss=flows["liquidated"] * severity,
                 end_upb=owed * survival,
                 survival=survival,
             )
@@ -107,9 +114,10 @@ def project(positions: DataFrame, transitions: np.ndarray) -> DataFrame:
     def each_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return (pd.concat(years_ahead(loans)) for loans in batches if len(loans))
 
-    needed = ("upb", "stage", "months_left", "monthly_rate", "young_months", "severity", "traits")
-    slim = positions.selectExpr(*LOAN, "month AS last_month", *needed)
-    return slim.mapInPandas(each_batch, FORECAST_SCHEMA)
+    # A position is small but costly, so the number of tasks must not follow from their bytes.
+    tasks = positions.sparkSession.sparkContext.defaultParallelism
+    slim = positions.selectExpr(*LOAN, "month AS last_month", "stage", "traits", *POSITION)
+    return slim.repartition(tasks, *LOAN).mapInPandas(each_batch, FORECAST_SCHEMA)
 
 
 def forecast_losses(static: Records, monthly: Records) -> DataFrame:

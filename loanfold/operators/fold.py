@@ -134,13 +134,13 @@ def fold(
 
     slice_no = F.expr(f"monotonically_increasing_id() div {SLICE_ENTRIES}")
     # Written down, so that a task that is run again cannot number its rows differently.
-    numbered = materialize(records.of_loans(oversize).rows.withColumn("slice", slice_no), "slices")
+    numbered = materialize(records.matching(oversize).rows.withColumn("slice", slice_no), "slices")
     long_loans = Records(numbered, records.layout)
     slices = _aggregate(long_loans, (*LOAN, "slice"), [c for c in columns if c in LISTS], {}, False)
     wholes = _aggregate(
         long_loans, LOAN, [c for c in columns if c not in LISTS], facts, count_failures
     )
-    usual = _aggregate(records.without_loans(oversize), LOAN, columns, facts, count_failures)
+    usual = _aggregate(records.not_matching(oversize), LOAN, columns, facts, count_failures)
     return usual.unionByName(join_splittable(slices, wholes, LOAN).drop("slice"))
 
 

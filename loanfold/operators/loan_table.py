@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -93,8 +93,15 @@ class LoanBook:
     static: Records
     monthly: Records
 
-    def where(self, path_condition: Column | str) -> LoanBook:
-        return LoanBook(self.static.where(path_condition), self.monthly.where(path_condition))
+    @property
+    def batches(self) -> list[str]:
+        """The batches that have both kinds of file, in order of quarter, then folder."""
+        complete = self.static.batches & self.monthly.batches
+        return sorted(complete, key=paths.quarter_and_folder)
+
+    def of_batches(self, batches: Iterable[str]) -> LoanBook:
+        wanted = set(batches)
+        return LoanBook(self.static.of_batches(wanted), self.monthly.of_batches(wanted))
 
     def for_both_layouts(self, report: Callable[[Records], DataFrame]) -> DataFrame:
         """A report on the static rows followed by the same on the monthly ones, by ``layout``."""

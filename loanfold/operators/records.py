@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanfold.functions import cells, paths
-from loanfold.functions.literals import string_array
+from loanfold.functions.literals import one_of
 from loanfold.functions.loans import LOAN, loan_key
 from loanfold.layout import CELL_PATTERNS, FieldSpec, Layout
 from loanfold.operators.joins import join_splittable
 from loanfold.session import materialize
+from loanfold.sources.files import listing
 
 # Whole-stage code generation puts a whole projection into one method, and the JVM never compiles
 # a method of more than 8,000 bytes. With more fields than this it would run several times slower.
@@ -27,13 +31,18 @@ def failed_flag(name: str) -> str:
     return f"{name}_failed"
 
 
+class SourceFile(NamedTuple):
+    path: str
+    batch: str
+    max_rows: float
+
+
 @dataclass(frozen=True)
 class Records:
     """Raw rows, with ``src_path`` and one text column per field, and the layout that reads them.
 
-    The methods take the columns wanted: raw fields, derived fields, ``batch`` or any other column
-    of the rows. Only the fields needed for those are read and validated. ``files`` names the source
-    files where they are known without reading the rows.
+    The validating methods take the columns wanted: raw fields, derived fields, ``batch`` or any
+    other column of the rows. Only the fields needed for those are read and validated.
 
     Spark moves a filter on a validated column below the validation and then parses the cell again
     for every test. On numbers and dates, a condition inside the aggregate is much cheaper.
@@ -41,43 +50,66 @@ class Records:
 
     rows: DataFrame
     layout: Layout
-    files: Sequence[str] | None = None
+    known_files: Sequence[SourceFile] | None = None
+
+    @cached_property
+    def files(self) -> Sequence[SourceFile]:
+        """The files that the rows come from. Unless they are known, this scans ``src_path``."""
+        if self.known_files is not None:
+            return self.known_files
+        sizes = self.rows.groupBy("src_path").count().selectExpr("src_path", paths.batch(), "count")
+        return [SourceFile(*row) for row in listing(sizes)]
+
+    @property
+    def batches(self) -> set[str]:
+        return {file.batch for file in self.files}
 
     def where(self, condition: Column | str) -> Records:
         """The rows that meet a condition on their raw columns."""
         return Records(self.rows.where(condition), self.layout)
 
-    def source_paths(self) -> DataFrame:
-        """The ``src_path`` of every file that the rows come from, possibly repeated."""
-        if self.files is None:
-            return self.rows.select("src_path")
-        return self.rows.sparkSession.sql(f"SELECT explode({string_array(self.files)}) AS src_path")
+    def of_batches(self, batches: Collection[str]) -> Records:
+        """The rows of some batches, by a filter that reaches the scan and skips the other files."""
+        files = [file for file in self.files if file.batch in batches]
+        if len(files) == len(self.files):
+            return self
+        wanted = one_of("src_path", (file.path for file in files))
+        return Records(self.rows.where(wanted), self.layout, files)
 
     def crowded_loans(self, limit: int) -> DataFrame | None:
         """The loans with more than ``limit`` rows, or None if no loan comes near that.
 
-        A sample in which such a loan would show a thousand times spares the usual case a count.
+        Only batches of that size are searched, and first by a sample in which such a loan would
+        show a thousand times.
         """
 
         def with_more_than(count: float, rows: DataFrame) -> DataFrame:
-            return rows.groupBy(*loan_key()).count().where(f"count > {count}")
+            return rows.groupBy(*loan_key()).count().where(f"count > {count}").select(*LOAN)
 
-        fraction = min(1.0, 1000 / limit)
-        if with_more_than(fraction * limit / 2, self.rows.sample(fraction, seed=1)).isEmpty():
+        sizes: Counter[str] = Counter()
+        for file in self.files:
+            sizes[file.batch] += file.max_rows
+        if not (large := {batch for batch, size in sizes.items() if size > limit}):
+            return None
+        rows, fraction = self.of_batches(large).rows, min(1.0, 1000 / limit)
+        if with_more_than(fraction * limit / 2, rows.sample(fraction, seed=1)).isEmpty():
             return None
-        return materialize(with_more_than(limit, self.rows), "crowded-loans")
+        return materialize(with_more_than(limit, rows), "crowded-loans")
 
-    def of_loans(self, loans: DataFrame) -> Records:
-        """The rows of the given distinct loans. Other rows are dropped before any validation."""
-        return self._joined(loans, "left_semi")
+    def matching(self, keys: DataFrame) -> Records:
+        """The rows whose cleaned key is in a table of distinct keys, such as loans or loan-months.
 
-    def without_loans(self, loans: DataFrame) -> Records:
-        return self._joined(loans, "left_anti")
+        The other rows are dropped before the rest of their fields is validated.
+        """
+        return self._joined(keys, "left_semi")
+
+    def not_matching(self, keys: DataFrame) -> Records:
+        return self._joined(keys, "left_anti")
 
     def of_loans_with(self, field: str, *codes: str) -> Records:
         """All rows of the loans that have one of the codes in some row."""
         having = self.accepted(*LOAN, field).where(F.col(field).isin(*codes))
-        return self.of_loans(having.select(*LOAN).distinct())
+        return self.matching(having.select(*LOAN).distinct())
 
     def accepted(self, *names: str) -> DataFrame:
         """Typed values and defaults, with null exactly where a field failed."""
@@ -115,21 +147,26 @@ class Records:
             f"if({failed} = '', array(), split({failed}, ':')) AS failed",
         )
 
-    def passed(self, *fields: FieldSpec) -> DataFrame:
-        """The fields' values where the cell itself passes; null for defaults and failures."""
-        return self.with_code_tables(fields).selectExpr(*self._read(fields, cells.passed_value))
+    def each_cell(self, reader: CellReader, fields: Sequence[FieldSpec], *raw: str) -> DataFrame:
+        """Some columns of the raw rows, and what a reader makes of each field's cell."""
+        values = {field.name: reader(field, self.layout.as_of) for field in fields}
+        if len(fields) > MAX_FUSED_FIELDS:
+            cheapest = min(fields, key=lambda f: (f.kind in CELL_PATTERNS, f.default is None))
+            values[cheapest.name] = _compiled_apart(values[cheapest.name])
+        named = (f"{value} AS `{name}`" for name, value in values.items())
+        return self._with_code_tables(fields).selectExpr(*raw, *named)
 
     def statuses(self, first: str, *others: str) -> DataFrame:
         """Some columns of the raw rows, and ``statuses``: a status letter per field, in order."""
         layout = self.layout
         letters = (cells.status_letter(field, layout.as_of) for field in layout.fields)
-        return self.with_code_tables(layout.fields).selectExpr(
+        return self._with_code_tables(layout.fields).selectExpr(
             f"{_compiled_apart(f'`{first}`')} AS `{first}`",
             *(f"`{name}`" for name in others),
             f"concat({', '.join(letters)}) AS statuses",
         )
 
-    def with_code_tables(self, fields: Sequence[FieldSpec]) -> DataFrame:
+    def _with_code_tables(self, fields: Sequence[FieldSpec]) -> DataFrame:
         """The raw rows, joined with those of the fields' code lists that are kept as tables."""
         rows = self.rows
         for field in fields:
@@ -139,11 +176,17 @@ class Records:
                 rows = rows.join(codes, F.expr(f"{cells.trimmed(field.name)} <=> {listed}"), "left")
         return rows
 
-    def _joined(self, loans: DataFrame, how: str) -> Records:
-        others = [f"`{name}`" for name in self.rows.columns if name not in LOAN]
-        keyed = self.rows.select(*loan_key(), *others)
-        kept = join_splittable(keyed, loans.select(*LOAN), LOAN, how)
-        return Records(kept.drop("batch"), self.layout)
+    def _joined(self, keys: DataFrame, how: str) -> Records:
+        def cleaned(name: str) -> str:
+            if name == "batch":
+                return paths.batch()
+            field = self.layout.by_name[name]
+            return cells.or_missing(field, cells.accepted_value(field, self.layout.as_of))
+
+        names = {f"key_{name}": cleaned(name) for name in keys.columns}
+        keyed = self.rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in names.items()))
+        kept = join_splittable(keyed, keys.toDF(*names), list(names), how)
+        return Records(kept.drop(*names), self.layout)
 
     def _validated(self, names: Sequence[str]) -> DataFrame:
         """The accepted values of the named columns and of the inputs they are derived from."""
@@ -154,27 +197,17 @@ class Records:
                 needed.update(dict.fromkeys(field.inputs))
                 derived.insert(0, field)
         fields = [field for field in self.layout.fields if field.name in needed]
-        rows = self.with_code_tables(fields).selectExpr(
-            *(_passed_through(name) for name in needed if name not in self.layout.by_name),
-            *self._read(fields, cells.accepted_value),
-        )
+        others = (_passed_through(name) for name in needed if name not in self.layout.by_name)
+        rows = self.each_cell(cells.accepted_value, fields, *others)
         if not derived:
             return rows
         return rows.selectExpr("*", *(f"{field.sql} AS `{field.name}`" for field in derived))
 
-    def _read(self, fields: Sequence[FieldSpec], reader: CellReader) -> list[str]:
-        """One named expression per field."""
-        values = {field.name: reader(field, self.layout.as_of) for field in fields}
-        if len(fields) > MAX_FUSED_FIELDS:
-            cheapest = min(fields, key=lambda f: (f.kind in CELL_PATTERNS, f.default is None))
-            values[cheapest.name] = _compiled_apart(values[cheapest.name])
-        return [f"{value} AS `{name}`" for name, value in values.items()]
-
     def _cleaned(self, name: str) -> str:
         field = self.layout.by_name.get(name)
         if field is None or not field.can_fail:
             return f"`{name}`"
-        return f"coalesce(`{name}`, {cells.stand_in(field, field.missing)}) AS `{name}`"
+        return f"{cells.or_missing(field, f'`{name}`')} AS `{name}`"
 
     def _checked(self, name: str) -> str:
         field = self.layout.by_name.get(name)

@@ -6,14 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanfold.mortgage_layouts import mortgage_layouts
-from loanfold.operators.loading import (
-    batch_totals,
-    from_files,
-    load,
-    open_loan_table,
-    reload,
-    shared_batches,
-)
+from loanfold.operators.loading import batch_totals, load, open_loan_table, reload
 from loanfold.operators.records import Records
 from loanfold.session import output_folder
 from loanfold.sources.data_folder import DataFolder
@@ -45,11 +38,11 @@ def changed_loans(old: Records, new: Records) -> DataFrame:
 
     Only the files of those batches are validated, so a small reissue costs little.
     """
-    reissued = from_files(shared_batches(old, new))
+    reissued = old.batches & new.batches
     columns = ["src_path", *old.layout.field_names]
     sides = [
-        records.rows.where(reissued).select(*columns, F.lit(records is new).alias("is_new"))
-        for records in (old, new)
+        records.of_batches(reissued).rows.select(*columns, F.lit(is_new).alias("is_new"))
+        for records, is_new in ((old, False), (new, True))
     ]
     values = ["batch", *old.layout.field_names]
     versions = (

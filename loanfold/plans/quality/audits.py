@@ -88,8 +88,7 @@ def phantom_events(monthly: Records) -> DataFrame:
     """Per loan and kind, the events that would be none if failed amounts counted as 0, not -1."""
 
     def as_stored(name: str) -> str:
-        field = monthly.layout.by_name[name]
-        return f"coalesce({name}, {cells.stand_in(field, field.missing)})"
+        return cells.or_missing(monthly.layout.by_name[name], name)
 
     def failures_as_zero(name: str) -> str:
         return f"coalesce({name}, 0f)" if name in EVENT_AMOUNTS else as_stored(name)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loanfold.functions import cells, paths
 from loanfold.functions.literals import string_array
-from loanfold.functions.loans import LOAN, loan_key
+from loanfold.functions.loans import loan_key
 from loanfold.functions.measures import report_total, total
 from loanfold.functions.months import NO_DATE, month_number
 from loanfold.operators.loan_table import Loans
@@ -69,20 +69,14 @@ def failed_value_ledger(
 def unlisted_codes(records: Records) -> DataFrame:
     """The codes in use that a field's list lacks, with how widely and since when they are used."""
     fields = records.layout.of_kind("code")
-    unlisted = {
-        field.name: f"({cells.trimmed(field.name)} != '' "
-        f"AND NOT {cells.passes(field, records.layout.as_of)})"
-        for field in fields
-    }
-    codes = (F.when(F.expr(test), F.trim(name)).alias(name) for name, test in unlisted.items())
-    found = (
-        records.with_code_tables(fields)
-        .where(" OR ".join(unlisted.values()))
-        .select(*loan_key(), F.expr(paths.quarter()).alias("quarter"), *codes)
-        .unpivot([*LOAN, "quarter"], list(unlisted), "field", "code")
+    names = [field.name for field in fields]
+    per_loan = (
+        records.each_cell(cells.unlisted_code, fields, "src_path", "ln_id")
+        .unpivot(["src_path", "ln_id"], names, "field", "code")
         .where("code IS NOT NULL")
+        .groupBy("field", "code", *loan_key(), F.expr(paths.quarter()).alias("quarter"))
+        .count()
     )
-    per_loan = found.groupBy("field", "code", *LOAN, "quarter").count()
     return per_loan.groupBy("field", "code").agg(
         F.sum("count").alias("n_rows"),
         F.count("*").alias("n_loans"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanfold.functions.cells import passed_value
 from loanfold.functions.literals import string_array
 from loanfold.functions.measures import distinct_sketch
 from loanfold.mortgage_layouts import mortgage_layouts
@@ -26,8 +27,10 @@ def profile_numbers(book: LoanBook) -> DataFrame:
     values = []
     for records in (book.static, book.monthly):
         fields = records.layout.of_kind(*NUMERIC)
-        cells = records.passed(*fields).selectExpr("posexplode(array(*)) AS (place, value)")
-        values.append(cells.selectExpr(f"place + {len(names)} AS field_no", "double(value) value"))
+        valid = records.each_cell(passed_value, fields)
+        as_doubles = ", ".join(f"double(`{field.name}`)" for field in fields)
+        cells = valid.selectExpr(f"posexplode(array({as_doubles})) AS (place, value)")
+        values.append(cells.selectExpr(f"place + {len(names)} AS field_no", "value"))
         names += [(records.layout.name, field.name) for field in fields]
     counts = values[0].union(values[1]).where("value IS NOT NULL").groupBy("field_no", "value")
     histogram = materialize(counts.count(), "value-counts")

@@ -79,13 +79,13 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_keys(records: Records) -> DataFrame:
     """The loans, or loan-months, with several rows: how many versions, and the fields that differ.
 
-    Repeats are rare, so they are found from the key columns alone, and only the loans that have
-    any are validated and shuffled in full.
+    Repeats are rare, so they are found from the key columns alone, and only their rows are
+    validated and shuffled in full.
     """
     fields = records.layout.field_names
     keys = [*LOAN, "month"] if "month" in fields else list(LOAN)
     repeated = records.cleaned(*keys).groupBy(*keys).count().where("count > 1")
-    suspects = records.of_loans(materialize(repeated.select(*LOAN).distinct(), "repeated-loans"))
+    suspects = records.matching(materialize(repeated.select(*keys), "repeated-keys"))
 
     others = [name for name in fields if name not in keys]
     versions = suspects.cleaned(*keys, *others).groupBy(*keys, *others).count()
@@ -98,7 +98,6 @@ def repeated_keys(records: Records) -> DataFrame:
             F.count("*").alias("n_versions"),
             F.expr(f"array_compact(array({marks}))").alias("differing"),
         )
-        .where("n_rows > 1")
         .select("batch", "ln_id", month, "n_rows", "n_versions", "differing")
     )
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanfold.functions import paths
@@ -13,7 +14,7 @@ from loanfold.layout import Layout, Layouts
 from loanfold.operators.joins import join_splittable
 from loanfold.operators.lines import malformed_lines, split_lines
 from loanfold.operators.loan_table import LoanBook
-from loanfold.operators.records import Records
+from loanfold.operators.records import Records, SourceFile
 from loanfold.sources.files import listing
 
 # Spark reports a row's file as a URI with escapes, which few paths need.
@@ -28,9 +29,9 @@ class IncompleteDownload(ValueError):
 
 
 def list_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
-    """``src_path`` and ``modified_at`` of the folders' files, except empty and hidden ones."""
+    """``src_path`` and ``bytes`` of the folders' files, except empty and hidden ones."""
     files = spark.read.format("binaryFile").load([_literally(folder) for folder in folders])
-    return files.selectExpr("path AS src_path", "modificationTime AS modified_at")
+    return files.selectExpr("path AS src_path", "length AS bytes")
 
 
 def classify_files(files: DataFrame) -> DataFrame:
@@ -93,13 +94,17 @@ class Download:
     def __init__(self, spark: SparkSession, folders: Sequence[str], layouts: Layouts) -> None:
         self.spark = spark
         self.layouts = layouts
-        self.pairs = listing(pair_files(list_files(spark, folders)))
-        if not self.pairs:
+        files = list_files(spark, folders)
+        pairs = listing(pair_files(files))
+        if not pairs:
             raise IncompleteDownload(f"no data files in {', '.join(folders)}")
-        broken = [pair for pair in self.pairs if pair.problem != "none"]
-        if broken:
+        if broken := [pair for pair in pairs if pair.problem != "none"]:
             problems = sorted(f"{pair.folder}{pair.quarter}: {pair.problem}" for pair in broken)
             raise IncompleteDownload("; ".join(problems))
+        sizes = dict(listing(files))
+        self.files = {
+            layout.name: [_source_file(pair, layout, sizes) for pair in pairs] for layout in layouts
+        }
 
     def book(self, strict: bool = True) -> LoanBook:
         """The loans of all pairs. A malformed line fails the job if ``strict``, else is skipped."""
@@ -107,21 +112,25 @@ class Download:
 
     def malformed(self) -> DataFrame:
         """The lines that cannot be loaded, with the reason."""
-        files = self._files("static") + self._files("monthly")
-        return malformed_lines(self._lines(files), self.layouts)
-
-    def _files(self, kind: str) -> list[str]:
-        return [pair[f"{kind}_path"] for pair in self.pairs]
+        lines = self._lines(self.files["static"] + self.files["monthly"])
+        return malformed_lines(lines, self.layouts)
 
     def _records(self, layout: Layout, strict: bool) -> Records:
-        files = self._files(layout.name)
+        files = self.files[layout.name]
         return Records(split_lines(self._lines(files), layout, strict), layout, files)
 
-    def _lines(self, files: Sequence[str]) -> DataFrame:
-        text = self.spark.read.text(list(map(_literally, files)), lineSep="\n")
+    def _lines(self, files: Sequence[SourceFile]) -> DataFrame:
+        text = self.spark.read.text([_literally(file.path) for file in files], lineSep="\n")
         return text.selectExpr(f"{_PLAIN_PATH} AS src_path", "value AS line_text")
 
 
+def _source_file(pair: Row, layout: Layout, sizes: Mapping[str, int]) -> SourceFile:
+    """One file of a pair. Unless it is compressed, a row takes at least a byte for each field."""
+    path = pair[f"{layout.name}_path"]
+    max_rows = sizes[path] // len(layout.fields) + 1 if path.endswith(".txt") else math.inf
+    return SourceFile(path, pair.folder + pair.quarter, max_rows)
+
+
 def _literally(path: str) -> str:
     """The path with the characters escaped that Spark would take for a pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -111,3 +111,11 @@ def test_named_jobs_run_from_the_command_line(spark, small, capsys):
     assert "roll_rate_matrix" in capsys.readouterr().out
     main(["run", "pair_check", "--data", small.folder, "--as-of", "2024-06-30"])
     assert "folder_loadable" in capsys.readouterr().out
+
+
+def test_files_of_other_batches_are_not_read(spark, tmp_path):
+    folder = write_files(tmp_path, pair() + pair("2010Q2"))
+    # Not a gzip stream at all, so opening it would fail.
+    (tmp_path / "loans_time_2010Q1.txt.gz").write_text("deliberately corrupted")
+    book = Download(spark, [folder], LAYOUTS).book()
+    assert book.of_batches(book.batches[1:]).monthly.rows.count() == 1

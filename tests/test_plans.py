@@ -7,7 +7,6 @@ import pytest
 from loanfold import DataFolder
 from loanfold.jobs import all_jobs
 from loanfold.operators.joins import join_splittable
-from loanfold.operators.loading import from_files
 
 
 @pytest.fixture
@@ -62,8 +61,9 @@ def test_reports_on_raw_rows_never_build_a_history(cluster_like, small, plan_of,
 
 def test_a_load_of_some_batches_skips_the_other_files(cluster_like, small, plan_of):
     monthly = DataFolder(cluster_like, small.folder).monthly
-    rows = monthly.where(from_files({"batch": ["/a.txt", "/b.txt"]})).staged()
-    assert "PushedFilters: [In(src_path, [/a.txt,/b.txt])]" in plan_of(rows, "formatted")
+    path, batch, _ = monthly.files[0]
+    plan = plan_of(monthly.of_batches([batch]).staged(), "formatted")
+    assert f"EqualTo(src_path,{path})" in re.search(r"PushedFilters: .*", plan)[0]
 
 
 def test_a_hot_key_is_split_over_several_tasks(cluster_like, plan_of):
