@@ -74,6 +74,10 @@ def rank_anomalies(static: Records, monthly: Records) -> DataFrame:
 
 
 def history_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank loans for review by how wrong their histories look although every field is legal."""
+    """A review queue of loans, the least plausible history first.
+
+    A mistyped balance or a swapped row passes validation, but not a comparison with the month
+    before. ``reasons`` and ``first_odd_month`` say where to look.
+    """
     data = DataFolder(spark, data_dir)
     return rank_anomalies(data.static, data.monthly)

@@ -60,7 +60,11 @@ def default_examples(static: Records, monthly: Records) -> DataFrame:
 
 
 def default_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn from origination data the chance of an early default, save it and score every loan."""
+    """Fit and save a model of default in the first two years, and score all loans.
+
+    It is a logistic regression on what is known at origination, so it can price new lending. Loans
+    in the ``holdout`` take no part in the fit and show how good it is.
+    """
     data = DataFolder(spark, data_dir)
     loans = materialize(default_examples(data.static, data.monthly), "default-examples")
     model = fit_logistic(loans.where("NOT holdout"), "label", DEFAULT_INPUTS)
@@ -98,7 +102,11 @@ def severity_examples(static: Records, monthly: Records) -> DataFrame:
 
 
 def severity_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn what share of the balance a liquidation loses, save it and score those loans."""
+    """Fit and save a model of the loss on liquidation, and score the liquidated loans.
+
+    It uses the loan's terms and history but none of the sale's figures, which would give the answer
+    away. Loans in the ``holdout`` take no part in the fit.
+    """
     data = DataFolder(spark, data_dir)
     loans = materialize(severity_examples(data.static, data.monthly), "severity-examples")
     model = fit_linear(loans.where("NOT holdout"), "severity", SEVERITY_INPUTS, ASSUMED_SEVERITY)
@@ -130,5 +138,9 @@ def impute_scores(static: Records) -> DataFrame:
 
 
 def failed_score_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the credit scores that validation threw away from each loan's other attributes."""
+    """Give every loan a credit score, estimating those that failed validation.
+
+    Analyses can then keep these loans. A valid score is never changed, and the estimates for the
+    ``holdout`` show how close the others are likely to be.
+    """
     return impute_scores(DataFolder(spark, data_dir).static)

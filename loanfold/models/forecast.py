@@ -131,6 +131,10 @@ def forecast_losses(static: Records, monthly: Records) -> DataFrame:
 
 
 def lifetime_loss_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each open loan's balance, prepayments, defaults and losses by year to maturity."""
+    """The expected cash flows and losses of each open loan, by year to maturity.
+
+    Summing ``loss`` gives the lifetime loss to reserve for. In every row, ``start_upb`` less the
+    amortized, prepaid, liquidated and removed amounts is ``end_upb``.
+    """
     data = DataFolder(spark, data_dir)
     return forecast_losses(data.static, data.monthly)

@@ -66,7 +66,11 @@ def usual_rates(static: Records) -> DataFrame:
 
 
 def rate_spread_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the rate that a loan's risk would normally carry, to show loans priced high or low."""
+    """Each loan's rate beside the going rate for its risk and vintage.
+
+    The difference is what the borrower paid over or under the market, which points to risk that the
+    fields do not show or to mispricing.
+    """
     return usual_rates(DataFolder(spark, data_dir).static)
 
 
@@ -106,5 +110,9 @@ def house_price_index(static: Records) -> DataFrame:
 
 
 def repeat_value_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate a yearly house price index per state from homes that were valued twice."""
+    """A repeat-valuation house price index by state and year.
+
+    A refinancing values the same home a second time, so the change is free of differences between
+    homes. Each state's first year is 100.
+    """
     return house_price_index(DataFolder(spark, data_dir).static)

@@ -44,7 +44,11 @@ def prepayment_examples(static: Records, monthly: Records) -> DataFrame:
 def prepayment_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Learn from all loan-months the chance of prepaying next month, save it and score each one."""
+    """Fit and save a model of next month's payoff, and score all open loan-months.
+
+    It is a logistic regression, mainly on what refinancing would save. Loans in the ``holdout``
+    take no part in the fit, and no input looks beyond the row's month.
+    """
     data = DataFolder(spark, data_dir)
     months = materialize(prepayment_examples(data.static, data.monthly), "prepayment-examples")
     model = fit_logistic(months.where("NOT holdout"), "label", PREPAYMENT_INPUTS)

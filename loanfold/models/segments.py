@@ -54,6 +54,9 @@ def segment_loans(static: Records, centres: Table, segments: int = 20) -> DataFr
 
 
 def loan_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Group loans into 20 segments of similar terms and credit, and store the segments."""
+    """Cluster the loans into 20 segments and store each segment's average loan.
+
+    A cash-flow model can then run on 20 representative lines instead of the whole book.
+    """
     centres = Table(spark, output_folder(spark, output_dir, "segments"))
     return segment_loans(DataFolder(spark, data_dir).static, centres)

@@ -10,27 +10,45 @@ from loanfold.sources.data_folder import DataFolder
 
 
 def history_nest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each loan's monthly rows in month order, as one list per member."""
+    """Turn each loan's months into parallel lists, oldest month first.
+
+    A whole history can then be read from one row. Repeated rows are kept, and rows of the same
+    month are ordered by their values, so the result never depends on the order of the input.
+    """
     loans = DataFolder(spark, data_dir).book.per_loan("monthly")
     lists = (f"monthly.`{member}` AS monthly_{member}" for member in HISTORY_MEMBERS)
     return loans.selectExpr("batch", "ln_id", *lists)
 
 
 def loan_maxima(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each loan's last paid month, defect month, closing month, closing balance and file."""
+    """The latest dates and the closing balance that each loan ever reported.
+
+    These are filled in only a few of a loan's months, so the loan table keeps the greatest of each.
+    """
     return DataFolder(spark, data_dir).book.per_loan(*MAXIMA)
 
 
 def last_foreclosure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each loan's last foreclosure event with its proceeds, costs and loss; zeros if none."""
+    """The final foreclosure figures of each loan, or zeros if it has none.
+
+    Servicers restate proceeds and costs after a sale, so only the latest such row counts, as a
+    whole.
+    """
     return DataFolder(spark, data_dir).book.per_loan(*FORECLOSURE)
 
 
 def modification_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each loan's modification events in order, and the total cost as of the last one."""
+    """The months in which a loan's changed terms cost something or stepped its rate.
+
+    ``mod_t_loss`` is a running total in the source, so it is taken from the last of those months.
+    """
     return DataFolder(spark, data_dir).book.per_loan(*MODIFICATIONS)
 
 
 def loan_qa_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each field of a loan failed validation, and which fields always did."""
+    """The validation record of each loan that is in both files.
+
+    ``qa`` counts the failed rows per field. ``all_fail`` names the fields that are unusable for the
+    loan: failed static ones, and monthly ones that failed in all its rows.
+    """
     return DataFolder(spark, data_dir).book.per_loan(*QUALITY)

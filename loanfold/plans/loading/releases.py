@@ -15,19 +15,31 @@ from loanfold.sources.release_store import ReleaseStore
 
 
 def source_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell from a listing which files to load, with their quarter, kind and data set."""
+    """Classify every file in a listing of the download folders.
+
+    Downloads hold guides, checksums and second copies beside the data. The verdict says whether a
+    load would read the file, and why not.
+    """
     return classify_files(DataFolder(spark, data_dir).table("source_files"))
 
 
 def pair_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report whether every quarter of a folder has both its files, and the order of loading."""
+    """Match up the static and monthly file of each quarter in a listing.
+
+    A load refuses a folder with half a pair. This shows beforehand which halves are missing, and
+    the order in which the quarters would go in.
+    """
     return pair_files(DataFolder(spark, data_dir).table("source_files"))
 
 
 def release_parse_quarantine(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store a release's lines as fields, set malformed ones aside, and give each line's verdict."""
+    """Append a release's lines to a table per layout, or to the quarantine.
+
+    One bad line should neither stop a release nor vanish. The result is read back from all three
+    tables: every line with its verdict, and its fields if it is well formed.
+    """
     store = ReleaseStore(spark, output_folder(spark, output_dir, "release"), mortgage_layouts())
     store.add(DataFolder(spark, data_dir).table("release_lines"))
     return store.verdicts()
@@ -61,7 +73,11 @@ def changed_loans(old: Records, new: Records) -> DataFrame:
 
 
 def release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which loans a reissued file adds, withdraws or changes, before it replaces the old."""
+    """Preview a reissue: the loans that it would add, remove or change.
+
+    Rows are compared after cleaning and as sets, so new padding, number formats, order or repeats
+    are not reported as changes.
+    """
     data = DataFolder(spark, data_dir)
     release = data.release
     return data.book.for_both_layouts(

@@ -26,7 +26,11 @@ def static_stage_load(
     create: str = "Y",
     as_of: date | None = None,
 ) -> DataFrame:
-    """Store the static rows typed, with file, vintage, property value and the failed fields."""
+    """Write a typed, validated copy of the static files and read it back.
+
+    Every input row stays. Failed cells hold their field's missing value and are named in
+    ``qa_static``, so later steps need no parsing and can still tell what was wrong.
+    """
     rows = DataFolder(spark, data_dir, as_of).static.staged()
     table = Table(spark, output_folder(spark, output_dir, "static-stage"))
     table.write(clustered_by_loan(rows), mode_of(create))
@@ -40,7 +44,11 @@ def monthly_stage_load(
     create: str = "Y",
     as_of: date | None = None,
 ) -> DataFrame:
-    """Store the monthly rows typed, with file, arrears, repossession and the failed fields."""
+    """Write a typed, validated copy of the monthly files and read it back.
+
+    Every input row stays. Failed cells hold their field's missing value and are named in
+    ``qa_monthly``. The arrears code also comes as the number ``dq`` and the flag ``reo``.
+    """
     rows = DataFolder(spark, data_dir, as_of).monthly.staged()
     table = Table(spark, output_folder(spark, output_dir, "monthly-stage"))
     table.write(clustered_by_loan(rows, "month"), mode_of(create))
@@ -54,7 +62,11 @@ def monthly_load_with_nulls(
     create: str = "Y",
     as_of: date | None = None,
 ) -> DataFrame:
-    """Store the monthly rows with nulls for failures, so that sums and means are not distorted."""
+    """Write the typed monthly rows with true nulls, for analysts and BI tools.
+
+    A stand-in such as -1 silently spoils a sum or a mean, while a null is skipped. The list
+    ``failed`` tells a failure from a date that was simply left blank.
+    """
     rows = DataFolder(spark, data_dir, as_of).monthly.staged_with_nulls()
     table = Table(spark, output_folder(spark, output_dir, "monthly-with-nulls"))
     table.write(rows, mode_of(create))

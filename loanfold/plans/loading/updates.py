@@ -43,7 +43,11 @@ def upsert_static(table: Table, updates: Records) -> None:
 def static_update_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the typed static table and upsert the restated rows; a loan's latest version wins."""
+    """Write the typed static table, then merge the feed of restatements into it.
+
+    A restated loan ends up with one row, from its newest update, which ``update_id`` names. All
+    other rows stay as they were loaded.
+    """
     data = DataFolder(spark, data_dir)
     table = create_static_table(data.static, output_folder(spark, output_dir, "static-stage"))
     upsert_static(table, data.records("static_updates"))
@@ -94,7 +98,11 @@ def servicing_periods(static_rows: DataFrame, updates: DataFrame) -> DataFrame:
 def servicer_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store dated periods of who serviced each loan, since the source keeps only the latest."""
+    """Write a table of who serviced each loan, from when to when.
+
+    Each restatement overwrites the servicer, so past performance could not be attributed without
+    it. The current period has no ``valid_to``.
+    """
     data = DataFolder(spark, data_dir)
     table = Table(spark, output_folder(spark, output_dir, "servicer-history"))
     table.write(servicing_periods(data.table("static_raw"), data.table("static_updates")), "reset")

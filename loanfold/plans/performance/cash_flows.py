@@ -48,7 +48,10 @@ def balance_against_schedule(static: Records, monthly: Records) -> DataFrame:
 
 
 def amortization_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare fixed-rate loans' balances with their schedules, to see who is ahead or behind."""
+    """How far each level-payment loan's balance is from its contractual schedule.
+
+    A ratio below 1 means extra principal was paid; one above 1 means arrears or changed terms.
+    """
     data = DataFolder(spark, data_dir)
     return balance_against_schedule(data.static, data.monthly)
 
@@ -125,5 +128,8 @@ def continuous_yield(price: Column, flows: Column) -> Column:
 
 
 def realized_yield(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Solve each loan's internal rate of return from its balances, interest and losses."""
+    """What each loan has earned its holder a year, after any foreclosure loss.
+
+    ``annual_factor`` is one plus that yield. A loan still open is valued at its last balance.
+    """
     return yields(DataFolder(spark, data_dir).monthly)

@@ -60,7 +60,10 @@ def default_curves(static: Records, monthly: Records) -> DataFrame:
 
 
 def vintage_default_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw each vintage's cumulative default curve by loan age."""
+    """The share of each vintage that had defaulted by every age, by count and amount.
+
+    Lining vintages up by age makes young and old lending comparable.
+    """
     data = DataFolder(spark, data_dir)
     return default_curves(data.static, data.monthly)
 
@@ -116,6 +119,9 @@ def survival_curves(static: Records, monthly: Records) -> DataFrame:
 
 
 def termination_survival(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate by loan age the chances of surviving, prepaying or being liquidated."""
+    """Life tables for each year of lending: still there, prepaid or liquidated.
+
+    Plain shares would understate both exits, because many loans have not had the time to end.
+    """
     data = DataFolder(spark, data_dir)
     return survival_curves(data.static, data.monthly)

@@ -51,7 +51,10 @@ def delinquency_by_month(monthly: Records) -> DataFrame:
 
 
 def monthly_delinquency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the open book month by month: balance and loans by stage of delinquency."""
+    """The monthly delinquency report: open loans and their balance, by stage.
+
+    ``serious_upb_share`` is the part of the balance that is three payments behind or repossessed.
+    """
     return delinquency_by_month(DataFolder(spark, data_dir).monthly)
 
 
@@ -84,7 +87,11 @@ def spells(monthly: Records) -> DataFrame:
 
 
 def delinquency_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut each history into spells of delinquency, with their length, depth and outcome."""
+    """Each stretch of months in which a loan was behind, and how it came out.
+
+    Counting stretches instead of months shows how often borrowers catch up, and how long that
+    takes.
+    """
     return spells(DataFolder(spark, data_dir).monthly)
 
 
@@ -121,5 +128,9 @@ def payment_strings(monthly: Records, length: int = 24) -> DataFrame:
 
 
 def payment_history_strings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Condense each loan's last 24 months into the payment string used on loan tapes."""
+    """A 24-character payment record for each loan, newest month last.
+
+    A digit is the payments behind, R a repossession, X an unreadable month and - a missing one.
+    Buyers of loans screen by this string, its late months and its closing run of zeros.
+    """
     return payment_strings(DataFolder(spark, data_dir).monthly)

@@ -31,7 +31,10 @@ def balance_quantiles(monthly: Records) -> DataFrame:
 
 
 def approx_balance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the spread of loan balances in every reporting month."""
+    """Seven percentiles of the outstanding balances in each month, from a sketch.
+
+    Each is a real balance whose rank is off by at most a thousandth of the month's rows.
+    """
     return balance_quantiles(DataFolder(spark, data_dir).monthly)
 
 
@@ -62,5 +65,8 @@ def trailing_delinquents(monthly: Records, months: int = 12) -> DataFrame:
 
 
 def approx_distinct_delinquents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate for every month how many different loans were delinquent in the past year."""
+    """About how many loans were behind at any point in each trailing year.
+
+    Monthly counts cannot be added up for this, since the same loans recur; sketches can be merged.
+    """
     return trailing_delinquents(DataFolder(spark, data_dir).monthly)

@@ -45,7 +45,10 @@ def speeds(static: Records, monthly: Records) -> DataFrame:
 
 
 def prepayment_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give monthly and annualized full-prepayment rates by year of first payment."""
+    """The single monthly mortality (``smm``) and its yearly form (``cpr``) by cohort.
+
+    These are the speeds by which mortgage pools are valued. Only payoffs in full count.
+    """
     data = DataFolder(spark, data_dir)
     return speeds(data.static, data.monthly)
 
@@ -68,6 +71,9 @@ def prepayment_by_incentive(static: Records, monthly: Records) -> DataFrame:
 
 
 def prepay_incentive_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how prepayment rises with the gap between a loan's rate and the rate on new loans."""
+    """The refinancing S-curve: payoffs by how much a new loan would save.
+
+    The market rate of a month is taken from the book itself, as the median rate of its new loans.
+    """
     data = DataFolder(spark, data_dir)
     return prepayment_by_incentive(data.static, data.monthly)

@@ -39,7 +39,10 @@ def roll_rates(monthly: Records) -> DataFrame:
 
 
 def roll_rate_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each year's month-to-month transition rates between delinquency stages and exits."""
+    """Roll rates: where loans in each stage were one month later, year by year.
+
+    Rising rates from one stage of delinquency to the next are the earliest sign of coming losses.
+    """
     return roll_rates(DataFolder(spark, data_dir).monthly)
 
 
@@ -83,5 +86,9 @@ def project_statuses(monthly: Records, months_ahead: int = 60) -> DataFrame:
 
 
 def roll_rate_projection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Project the open loans 60 months ahead by repeating the observed transition rates."""
+    """Where today's open loans will be in each of the next 60 months.
+
+    The observed roll rates are applied as a Markov chain. It is a quick baseline for the loan-level
+    forecast, and assumes that the future resembles the past.
+    """
     return project_statuses(DataFolder(spark, data_dir).monthly)

@@ -62,7 +62,10 @@ def time_to_liquidation(static: Records, monthly: Records) -> DataFrame:
 
 
 def foreclosure_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare states by how long a loan takes from last being current to liquidation."""
+    """The months from the last on-time payment to liquidation, state by state.
+
+    Foreclosure law differs between states, and every further month adds interest and costs.
+    """
     data = DataFolder(spark, data_dir)
     return time_to_liquidation(data.static, data.monthly)
 
@@ -90,7 +93,10 @@ def modification_outcomes(monthly: Records) -> DataFrame:
 
 
 def modification_redefault(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how each modification changed rate and balance, and whether the loan defaulted again."""
+    """Each modification's change of terms, and whether it held for a year.
+
+    ``months_seen`` tells a modification that held from one too recent to judge.
+    """
     return modification_outcomes(DataFolder(spark, data_dir).monthly)
 
 
@@ -122,5 +128,8 @@ def outcomes_of_help(monthly: Records) -> DataFrame:
 
 
 def assistance_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where borrowers stand a year after forbearance, a repayment plan or a trial began."""
+    """How well each kind of payment help works, judged twelve months after it starts.
+
+    Help after a disaster is kept apart, since those borrowers are otherwise sound.
+    """
     return outcomes_of_help(DataFolder(spark, data_dir).monthly)

@@ -34,7 +34,11 @@ def compare_buckets(loans: Loans) -> DataFrame:
 
 
 def bucket_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check whether the 20 buckets are alike enough to serve as samples and holdouts."""
+    """Compare the 20 buckets in size, credit and serious delinquency.
+
+    Buckets come from the bits of the loan id, not from a true hash, so it is worth seeing that they
+    are alike before one is used as a sample.
+    """
     return compare_buckets(DataFolder(spark, data_dir).book)
 
 
@@ -53,7 +57,10 @@ def profile_vintages(loans: Loans) -> DataFrame:
 
 
 def vintage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe lending by vintage and data set: volume, weighted credit quality and mix."""
+    """How much was lent in each vintage and data set, and on what terms.
+
+    Score, ltv, dti and rate are weighted by the amount lent, as is usual for a pool of loans.
+    """
     return profile_vintages(DataFolder(spark, data_dir).book)
 
 
@@ -79,5 +86,8 @@ def score_stability(loans: Loans) -> DataFrame:
 
 
 def vintage_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far each vintage's credit scores have drifted from the whole book's."""
+    """The population stability index of credit scores, vintage by vintage.
+
+    A high index warns that a model fitted on the whole book may not suit that vintage.
+    """
     return score_stability(DataFolder(spark, data_dir).book)

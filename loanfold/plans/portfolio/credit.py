@@ -37,7 +37,10 @@ def default_grid(loans: Loans) -> DataFrame:
 
 
 def fico_ltv_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross credit score with loan-to-value and give the default rate of every cell."""
+    """The default rate in each cell of the score by loan-to-value grid, with totals.
+
+    Lenders set prices and limits by this grid, so it shows whether they match the risk.
+    """
     return default_grid(DataFolder(spark, data_dir).book)
 
 
@@ -66,5 +69,8 @@ def losses_by_disposal(loans: Loans) -> DataFrame:
 
 
 def loss_severity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break foreclosure losses down by year and kind of disposal."""
+    """What liquidations brought in, cost and lost, by year and way of disposal.
+
+    ``severity`` is the loss per unit of balance, the figure by which a default is priced.
+    """
     return losses_by_disposal(DataFolder(spark, data_dir).book)

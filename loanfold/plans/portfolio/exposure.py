@@ -46,7 +46,11 @@ def loan_tape(loans: Loans, month: date) -> DataFrame:
 def portfolio_snapshot(
     spark: SparkSession, data_dir: str, month: date = DEFAULT_SNAPSHOT_MONTH
 ) -> DataFrame:
-    """Cut a loan tape: every open loan as it stood in a given month."""
+    """The loan tape of a past month, as it could have been drawn up at the time.
+
+    It has each loan that had not ended by then, with its latest report and that report's age in
+    ``months_stale``. Nothing reported later has any effect.
+    """
     return loan_tape(DataFolder(spark, data_dir).book, month)
 
 
@@ -68,5 +72,8 @@ def exposure_by_place(loans: Loans) -> DataFrame:
 
 
 def geographic_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll the open balance and its underwater part up by metro area, state and whole book."""
+    """Where the outstanding balance lies, with subtotals by state and in all.
+
+    ``underwater_upb`` is owed on homes worth less than the loan, where a default is likely to lose.
+    """
     return exposure_by_place(DataFolder(spark, data_dir).book)

@@ -33,7 +33,10 @@ def canonical_names(static_rows: DataFrame) -> DataFrame:
 
 
 def lender_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map the spellings of seller and servicer names to one name per firm."""
+    """A lookup from every spelling of a firm's name to its most common one.
+
+    Names are free text, so reports by seller or servicer split a firm unless they go through it.
+    """
     return canonical_names(DataFolder(spark, data_dir).table("static_raw"))
 
 
@@ -65,7 +68,11 @@ def score_servicers(loans: Loans) -> DataFrame:
 
 
 def servicer_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each servicer's defaults with what the age and credit mix of its loans suggests."""
+    """Each servicer's actual defaults over those expected of its loans.
+
+    A plain default rate punishes whoever services old or weak loans. A ``ratio`` above 1 is worse
+    than other loans of the same year, score and leverage.
+    """
     return score_servicers(DataFolder(spark, data_dir).book)
 
 
@@ -90,5 +97,8 @@ def worst_sellers(loans: Loans, top: int = 10) -> DataFrame:
 
 
 def seller_defect_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank each year's ten sellers with the most loans found defective or bought back."""
+    """The ten sellers per year of lending whose loans most often proved defective.
+
+    A loan counts if a defect was settled or the seller had to buy it back.
+    """
     return worst_sellers(DataFolder(spark, data_dir).book)

@@ -34,7 +34,11 @@ def compare_with_prior(static: Records) -> DataFrame:
 
 
 def refinance_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link each relief refinancing to the loan it replaced and compare their terms."""
+    """Each relief refinancing side by side with the loan that it paid off.
+
+    It shows how much rate the borrower saved and how leverage changed. The earlier loan may lie in
+    any batch, and its columns are null if it cannot be found.
+    """
     return compare_with_prior(DataFolder(spark, data_dir).static)
 
 
@@ -61,5 +65,9 @@ def trace_chains(static_rows: DataFrame) -> DataFrame:
 
 
 def refinance_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace every loan back through repeated refinancings to the first loan of its chain."""
+    """For every loan, the original loan behind it and the refinancings in between.
+
+    This lets one home be followed through all its loans. Links that run in a circle are an error in
+    the source and are reported as ``looped``.
+    """
     return trace_chains(DataFolder(spark, data_dir).table("static_raw"))

@@ -44,7 +44,10 @@ def missing_months(monthly: Records) -> DataFrame:
 
 
 def history_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the months that are missing inside loans' histories."""
+    """The stretches of months that a loan skips between two of its reports.
+
+    Month-to-month measures such as roll rates cannot see across a gap.
+    """
     return missing_months(DataFolder(spark, data_dir).monthly)
 
 
@@ -79,7 +82,11 @@ def contradictions(static: Records, monthly: Records) -> DataFrame:
 
 
 def consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find loans whose fields are each legal but contradict one another or their own history."""
+    """Cross-check each loan's fields against one another and against its past.
+
+    Validation sees one cell at a time. This finds a combined ltv below the ltv, a term that misses
+    the maturity, wrong ages, balances that do not add up or rise, and reports after the end.
+    """
     data = DataFolder(spark, data_dir)
     return contradictions(data.static, data.monthly)
 
@@ -117,5 +124,9 @@ def phantom_events(monthly: Records) -> DataFrame:
 
 
 def phantom_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find foreclosures and modifications that exist only because a failed amount became -1."""
+    """The loans with an event that is only an artefact of cleaning.
+
+    An unreadable amount is stored as -1, and any amount other than 0 makes a foreclosure or a
+    modification. This shows which events to distrust, and the last one that is real.
+    """
     return phantom_events(DataFolder(spark, data_dir).monthly)

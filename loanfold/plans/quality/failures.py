@@ -29,7 +29,10 @@ def statuses_by_file(records: Records) -> DataFrame:
 
 
 def field_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every source file by how the values of each field fared in validation."""
+    """Tally the validation statuses of every field in every source file.
+
+    A file with a shifted or reformatted column stands out at once against the others.
+    """
     return DataFolder(spark, data_dir).book.for_both_layouts(statuses_by_file)
 
 
@@ -60,7 +63,11 @@ def failed_cells(records: Records) -> DataFrame:
 def failed_value_ledger(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the original text of every failed value, which the load itself overwrites."""
+    """Write a table of every cell that failed, exactly as it was delivered.
+
+    Typed tables hold only a stand-in, so this is the evidence with which to go back to the
+    publisher.
+    """
     table = Table(spark, output_folder(spark, output_dir, "failed-values"))
     table.write(DataFolder(spark, data_dir).book.for_both_layouts(failed_cells), "reset")
     return table.read()
@@ -86,7 +93,11 @@ def unlisted_codes(records: Records) -> DataFrame:
 
 
 def unknown_codes_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the codes in use that the legal lists lack, to show where the lists need an update."""
+    """The codes that occur in the data but are missing from the specs.
+
+    One that many loans have used since some quarter is probably new and belongs in the list; one
+    that a single loan has is probably a typing error.
+    """
     return DataFolder(spark, data_dir).book.for_both_layouts(unlisted_codes)
 
 
@@ -109,7 +120,11 @@ def failures_by_vintage(loans: Loans) -> DataFrame:
 
 
 def qa_summary_by_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show from the loans' quality lists which fields can be trusted in which vintage."""
+    """How much of each vintage is affected by failures of each field.
+
+    Look here before building on a field: some are sound in recent vintages and unusable in older
+    ones.
+    """
     return failures_by_vintage(DataFolder(spark, data_dir).book)
 
 
@@ -138,5 +153,9 @@ def failures_by_month(monthly: Records) -> DataFrame:
 
 
 def qa_failure_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each monthly field's failure rate and flag the months in which a feed broke."""
+    """Find the reporting months in which a monthly field suddenly went bad.
+
+    A month is a ``spike`` if it has at least five failures and over five times the failure rate of
+    the twelve months before it, which usually means a faulty export.
+    """
     return failures_by_month(DataFolder(spark, data_dir).monthly)

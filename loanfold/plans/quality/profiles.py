@@ -57,7 +57,11 @@ def profile_numbers(book: LoanBook) -> DataFrame:
 
 
 def field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every numeric field over its valid values: count, range, mean, spread and median."""
+    """Summary statistics of each numeric field, with an exact median.
+
+    Only cells that passed validation count, since defaults and stand-ins would swamp the real
+    values.
+    """
     return profile_numbers(DataFolder(spark, data_dir).book)
 
 
@@ -76,6 +80,9 @@ def estimate_cardinalities(records: Records) -> DataFrame:
 
 
 def approx_field_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each field's number of different raw values, to spot shifted columns."""
+    """About how many different texts each raw column holds, from a sketch.
+
+    A code field with thousands, or an amount with a handful, means that columns have slipped.
+    """
     data = DataFolder(spark, data_dir, layouts=mortgage_layouts())
     return data.book.for_both_layouts(estimate_cardinalities)

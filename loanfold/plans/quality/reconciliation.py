@@ -49,7 +49,11 @@ def unmatched_loans(counts: DataFrame) -> DataFrame:
 
 
 def reconcile_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the loans that the load drops because only one file of their pair has them."""
+    """The loans that never reach the loan table, because one of the two files lacks them.
+
+    ``in_other_batch`` marks those whose missing half seems to have been filed under another
+    quarter.
+    """
     data = DataFolder(spark, data_dir)
     return unmatched_loans(rows_per_loan(data.table("static_raw"), data.table("monthly_raw")))
 
@@ -71,7 +75,11 @@ def reconcile_batches(counts: DataFrame) -> DataFrame:
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give control totals per file pair that explain the gap between source and loan table."""
+    """Account for every source row of each batch: loaded, or dropped as unmatched.
+
+    The publisher's check figures count the static rows, so the loan table falls short of them.
+    These totals show by how much and why.
+    """
     data = DataFolder(spark, data_dir)
     return reconcile_batches(rows_per_loan(data.table("static_raw"), data.table("monthly_raw")))
 
@@ -103,5 +111,9 @@ def repeated_keys(records: Records) -> DataFrame:
 
 
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find loans and loan-months that come more than once, and tell repeats from conflicts."""
+    """The loans with several static rows, and the loan-months with several rows.
+
+    The load keeps them all. Exact copies only inflate counts, while rows that disagree, in the
+    fields named by ``differing``, need a decision.
+    """
     return DataFolder(spark, data_dir).book.for_both_layouts(repeated_keys)

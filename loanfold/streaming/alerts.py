@@ -53,7 +53,11 @@ class DelinquencyAlerts(FeedConsumer):
 def stream_delinquency_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Raise one alert per loan when the feed first shows it seriously delinquent."""
+    """Bring the alerts on newly serious loans up to date with the feed.
+
+    An alert names the state and servicer so that it can be passed on. It is never withdrawn, and a
+    loan that was serious in the monthly files gets none.
+    """
     data = DataFolder(spark, data_dir)
     alerts = DelinquencyAlerts(spark, output_folder(spark, output_dir, "alerts"), data.book)
     return alerts.catch_up(data.stream("monthly_updates", data.layouts))

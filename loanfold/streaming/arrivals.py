@@ -54,7 +54,11 @@ class PairLoader(FeedConsumer):
 def stream_pair_arrival(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load each quarter of a release into a loan table once both of its files have arrived."""
+    """Take in the release files that have arrived, and load the complete pairs.
+
+    A large release downloads over hours, and no quarter need wait for the others. The result tells
+    of each batch whether it is loaded or still waiting.
+    """
     data = DataFolder(spark, data_dir)
     loader = PairLoader(spark, output_folder(spark, output_dir, "arrivals"), data.layouts)
     return loader.catch_up(data.stream("release_lines"))

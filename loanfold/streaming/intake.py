@@ -48,7 +48,11 @@ class MonthlyStage(FeedConsumer):
 def stream_monthly_stage(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Validate monthly rows as they arrive and append each exactly once to a typed table."""
+    """Bring the typed table of monthly updates up to date with the feed.
+
+    Each update is validated like a row of the monthly files and stored once, however often or late
+    it is delivered.
+    """
     data = DataFolder(spark, data_dir)
     stage = MonthlyStage(spark, output_folder(spark, output_dir, "monthly-feed"), data.layouts)
     return stage.catch_up(data.stream("monthly_updates", data.layouts))
@@ -77,7 +81,10 @@ class DailyQuality(FeedConsumer):
 
 
 def stream_qa_daily(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Watch the feed's quality: failures per field and day of sending."""
+    """Bring the feed's daily failure rates up to date.
+
+    A sender whose export breaks shows here on the same day, long before the next release.
+    """
     data = DataFolder(spark, data_dir)
     quality = DailyQuality(spark, output_folder(spark, output_dir, "feed-quality"), data.layouts)
     return quality.catch_up(data.stream("monthly_updates", data.layouts))

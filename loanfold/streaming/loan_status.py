@@ -73,7 +73,10 @@ def _statuses(versions: DataFrame) -> DataFrame:
 def stream_loan_status(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep a table of each loan's latest reported month up to date from the feed."""
+    """Bring the table of each loan's newest month up to date with the feed.
+
+    It answers "how is this loan doing now" without a rebuild of the loan table.
+    """
     data = DataFolder(spark, data_dir)
     status = LoanStatus(spark, output_folder(spark, output_dir, "loan-status"), data.layouts)
     return status.catch_up(data.stream("monthly_updates", data.layouts))
