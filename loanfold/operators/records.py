@@ -111,6 +111,17 @@ class Records:
         having = self.accepted(*LOAN, field).where(F.col(field).isin(*codes))
         return self.matching(having.select(*LOAN).distinct())
 
+    def keyed(self, *names: str) -> DataFrame:
+        """The raw rows, with the cleaned ``batch``, ``ln_id`` or ``month`` as ``key_<name>``."""
+
+        def cleaned(name: str) -> str:
+            if name == "batch":
+                return paths.batch()
+            field = self.layout.by_name[name]
+            return cells.or_missing(field, cells.accepted_value(field, self.layout.as_of))
+
+        return self.rows.selectExpr("*", *(f"{cleaned(name)} AS key_{name}" for name in names))
+
     def accepted(self, *names: str) -> DataFrame:
         """Typed values and defaults, with null exactly where a field failed."""
         return self._validated(names).selectExpr(*(f"`{name}`" for name in dict.fromkeys(names)))
@@ -177,15 +188,8 @@ class Records:
         return rows
 
     def _joined(self, keys: DataFrame, how: str) -> Records:
-        def cleaned(name: str) -> str:
-            if name == "batch":
-                return paths.batch()
-            field = self.layout.by_name[name]
-            return cells.or_missing(field, cells.accepted_value(field, self.layout.as_of))
-
-        names = {f"key_{name}": cleaned(name) for name in keys.columns}
-        keyed = self.rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in names.items()))
-        kept = join_splittable(keyed, keys.toDF(*names), list(names), how)
+        names = [f"key_{name}" for name in keys.columns]
+        kept = join_splittable(self.keyed(*keys.columns), keys.toDF(*names), names, how)
         return Records(kept.drop(*names), self.layout)
 
     def _validated(self, names: Sequence[str]) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loanfold.functions import paths
 from loanfold.functions.loans import IS_NO_DELETION, LOAN, VERSION, loan_key, trimmed_text
+from loanfold.functions.months import NO_DATE
 from loanfold.operators.joins import join_splittable, last_per_key
 from loanfold.operators.periods import periods
 from loanfold.operators.records import Records
@@ -54,27 +55,31 @@ def static_update_upsert(
     return table.read().selectExpr("* EXCEPT (sent_at, update_id)", "update_id")
 
 
-def with_corrections(monthly: Records, updates: Records) -> DataFrame:
-    """The typed monthly rows after a feed, with the ``update_id`` of those that it set.
+def corrected(monthly: Records, updates: Records) -> Records:
+    """The raw monthly rows as they stand after a feed, ready for any load or report.
 
-    A loan-month's latest update replaces or deletes all its rows; one whose month fails is skipped.
+    A loan-month's latest update replaces or deletes all its rows, and leaves its ``update_id`` on
+    the new one. An update without a usable month is skipped.
     """
-    loan_month = [*LOAN, "month"]
-    typed = updates.staged("batch", "op", *VERSION)
-    winners = materialize(last_per_key(typed, loan_month, VERSION), "corrections")
-    dated = winners.where("NOT contains(qa_monthly, ':month:')")
-    kept = join_splittable(monthly.staged("batch"), dated, loan_month, "left_anti")
-    changed = dated.where(IS_NO_DELETION).drop("op", "sent_at")
-    return kept.unionByName(changed, allowMissingColumns=True)
+    keys = {f"key_{name}": name for name in (*LOAN, "month")}
+    latest = last_per_key(updates.keyed(*keys.values()), list(keys), VERSION)
+    winners = materialize(latest, "corrections").where(F.col("key_month") != NO_DATE)
+    kept = monthly.not_matching(winners.select(*keys).withColumnsRenamed(keys))
+    new_rows = winners.where(IS_NO_DELETION).select("update_id", *monthly.rows.columns)
+    return Records(kept.rows.unionByName(new_rows, allowMissingColumns=True), monthly.layout)
 
 
 def monthly_update_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the typed monthly rows with the feed's new months, corrections and deletions."""
+    """Write the typed monthly rows with the feed's new months, corrections and deletions.
+
+    This is the best knowledge between two releases. ``update_id`` is null for untouched rows.
+    """
     data = DataFolder(spark, data_dir)
+    rows = corrected(data.monthly, data.records("monthly_updates")).staged("update_id", "batch")
     table = Table(spark, output_folder(spark, output_dir, "monthly-corrected"))
-    table.write(with_corrections(data.monthly, data.records("monthly_updates")), "reset")
+    table.write(rows, "reset")
     return table.read()
 
 

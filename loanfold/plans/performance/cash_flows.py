@@ -1,13 +1,22 @@
-"""What loans paid: against their schedule, and as a yield to the holder."""
+"""What loans paid: month by month, against their schedule, and as a yield to the holder."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanfold.functions.loans import LOAN
+from loanfold.functions.loans import (
+    LIQUIDATED,
+    LOAN,
+    PREPAID,
+    STILL_OPEN,
+    has_ended,
+    is_liquidated,
+    is_open,
+)
+from loanfold.functions.measures import total
 from loanfold.functions.months import payment_age, scheduled_share
-from loanfold.operators.panel import history, loan_months, loan_terms
+from loanfold.operators.panel import history, loan_months, loan_terms, month_steps, next_value
 from loanfold.operators.records import Records
 from loanfold.sources.data_folder import DataFolder
 
@@ -17,6 +26,53 @@ MAX_NEWTON_STEPS = 60
 LAST_STEP_SIZE = 1e-8
 
 
+def balance_movements(monthly: Records) -> DataFrame:
+    """Per month, what became of the balance that was open the month before, and what was added.
+
+    ``unreported`` left with loans that sent no usable row; it returns under ``entered``, with the
+    new loans, when they report again.
+    """
+    steps = month_steps(monthly, ["upb", "zb"], ["upb", "zb"]).where(is_open())
+    upb, next_upb, next_zb = F.col("upb").cast("double"), next_value("upb"), next_value("zb")
+    exits = {
+        "prepaid": next_zb == PREPAID,
+        "liquidated": is_liquidated(next_value),
+        "removed": has_ended(next_value) & ~next_zb.isin(PREPAID, *LIQUIDATED),
+    }
+    stays = ((next_zb == STILL_OPEN) & (next_upb >= 0)).eqNullSafe(True)
+    outflows = {
+        "principal_paid": total(upb - next_upb, stays),
+        **{name: total(upb, taken) for name, taken in exits.items()},
+        "unreported": total(upb, ~stays & ~has_ended(next_value).eqNullSafe(True)),
+    }
+    by_month = steps.groupBy("month").agg(
+        total(upb).alias("balance"),
+        total(next_upb, stays).alias("carried"),
+        *(amount.alias(name) for name, amount in outflows.items()),
+    )
+    # A month's balance closes that month, and with its outflows opens the next.
+    opens = F.col("later") == 1
+    return (
+        by_month.selectExpr("*", "explode(array(0, 1)) AS later")
+        .groupBy(F.add_months("month", F.col("later")).alias("month"))
+        .agg(
+            total("balance", opens).alias("opening_upb"),
+            *(total(name, opens).alias(name) for name in outflows),
+            (total("balance", ~opens) - total("carried", opens)).alias("entered"),
+            total("balance", ~opens).alias("closing_upb"),
+        )
+    )
+
+
+def balance_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each month's change in the open balance by its causes.
+
+    Opening balance less the outflows plus ``entered`` is the closing balance, which opens the next
+    month. Accounts are tied to the loan data by this statement.
+    """
+    return balance_movements(DataFolder(spark, data_dir).monthly)
+
+
 def balance_against_schedule(static: Records, monthly: Records) -> DataFrame:
     """Each amortizing fixed-rate loan's latest positive balance beside the scheduled one."""
     terms = loan_terms(static, "am_type", "io", "opb", "rate", "term", "fp_dt")

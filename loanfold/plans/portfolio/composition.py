@@ -11,8 +11,8 @@ from loanfold.operators.fold import any_entry
 from loanfold.operators.loan_table import Loans
 from loanfold.sources.data_folder import DataFolder
 
-# Where the bands of credit scores begin. Missing scores lie below the first edge.
-SCORE_BAND_EDGES = (0, 620, 660, 700, 740, 780)
+# Where the bands of credit scores meet. Missing scores are a band of their own.
+SCORE_BAND_EDGES = (620, 660, 700, 740, 780)
 
 
 def compare_buckets(loans: Loans) -> DataFrame:
@@ -69,8 +69,9 @@ def score_stability(loans: Loans) -> DataFrame:
 
     Half a loan is added to every band, so that an empty one does not make the index infinite.
     """
-    bands = range(len(SCORE_BAND_EDGES) + 1)
-    band = sum((F.col("fico") >= edge).cast("int") for edge in SCORE_BAND_EDGES)
+    bands = range(len(SCORE_BAND_EDGES) + 2)
+    edges_reached = sum((known("fico") >= edge).cast("int") for edge in SCORE_BAND_EDGES)
+    band = F.coalesce(edges_reached + 1, F.lit(0))
     vintages = (
         loans.select("vintage", "fico")
         .groupBy("vintage")

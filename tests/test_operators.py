@@ -10,10 +10,11 @@ import numpy as np
 import pytest
 
 from loanfold import Records
+from loanfold.operators.fold import fold
 from loanfold.operators.periods import periods
 from loanfold.operators.ranks import lower_median
-from loanfold.plans.loading.updates import create_static_table, upsert_static
-from loanfold.plans.performance.cash_flows import yields
+from loanfold.plans.loading.updates import corrected, create_static_table, upsert_static
+from loanfold.plans.performance.cash_flows import balance_rollforward, yields
 from loanfold.plans.portfolio.refinancing import trace_chains
 from tests.made_up import (
     LAYOUTS,
@@ -86,6 +87,32 @@ def test_restatements_may_come_in_any_order_and_twice(spark, tmp_path):
     assert rows.collect() == [("A", -1, 1), ("B", 740, None), ("C", 740, 2), ("A", 740, None)]
 
 
+def test_corrected_rows_fold_like_any_others(spark):
+    stored = [monthly_row(month=month) for month in ("201001", "201001", "201002", "201003", "x")]
+    feed = [
+        as_update(monthly_row(month="201001", upb="1"), 1, seconds=9),
+        as_update(monthly_row(month="201001", upb="2"), 2, seconds=5),
+        as_update(monthly_row(month=" 201002"), 3, op="D"),
+        as_update(monthly_row(month="201004", upb="4"), 4),
+        as_update(monthly_row(month="y"), 5, op="D"),
+    ]
+    updates = Records(frame(spark, "monthly_updates", feed), LAYOUTS.monthly)
+    history = fold(corrected(monthly_records(spark, stored), updates), ["monthly"]).first().monthly
+    assert [(f"{entry.month:%Y%m}", entry.upb) for entry in history] == [
+        ("197001", 100_000),
+        ("201001", 1),
+        ("201003", 100_000),
+        ("201004", 4),
+    ]
+
+
+def test_balance_movements_add_up_and_chain(spark, messy):
+    months = balance_rollforward(spark, messy.folder).orderBy("month").toPandas()
+    outflows = months.loc[:, "principal_paid":"unreported"].sum(axis=1)
+    np.testing.assert_allclose(months.opening_upb - outflows + months.entered, months.closing_upb)
+    np.testing.assert_allclose(months.opening_upb[1:], months.closing_upb[:-1])
+
+
 def test_yields_are_found_from_the_ordinary_to_the_extreme(spark):
     histories = {
         "par": [("201001", "1000", "0"), ("201002", "500", "0"), ("201003", "0", "0")],
