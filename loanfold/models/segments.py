@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +17,6 @@ from loanfold.sources.data_folder import DataFolder
 from loanfold.sources.table import Table
 
 AXES = ("fico", "ltv", "dti", "rate", "log_opb")
-POINTS_PER_TASK = 250_000
 
 
 def segment_loans(static: Records, centres: Table, segments: int = 20) -> DataFrame:
@@ -35,7 +36,8 @@ def segment_loans(static: Records, centres: Table, segments: int = 20) -> DataFr
     assigned = loans.withColumn("segment", F.lit(0))
     if n > 1:
         # The seeded start depends on the order of the points, so that order depends on them alone.
-        distinct = loans.groupBy(*AXES).count().repartition(n // POINTS_PER_TASK + 1, *AXES)
+        tasks = math.isqrt(n) // 25 + 1
+        distinct = loans.groupBy(*AXES).count().repartition(tasks, *AXES)
         points = distinct.sortWithinPartitions(*AXES).select(point.alias("features"), "count")
         k_means = KMeans(k=min(segments, n), initMode="random", seed=1, weightCol="count")
         model = k_means.fit(points).setPredictionCol("segment")

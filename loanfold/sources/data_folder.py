@@ -12,13 +12,11 @@ from loanfold.mortgage_layouts import mortgage_layouts
 from loanfold.operators.lines import split_lines
 from loanfold.operators.loan_table import LoanBook
 from loanfold.operators.records import Records
+from loanfold.sources.files import STREAM_OPTIONS
 from loanfold.sources.specs import LEVEL_SCHEMA, SPEC_SCHEMA, read_layouts
 
 AS_OF_SETTING = "spark.loanfold.asOf"
 
-# A backlog is worked off in steps of this size, so that a stop loses little.
-MICRO_BATCH_BYTES = 64 * 2**30
-
 # Each table's own columns, and the layout whose fields follow them as untyped text.
 TABLES = {
     "field_specs": (SPEC_SCHEMA, None),
@@ -95,10 +93,9 @@ class DataFolder:
         return reader.parquet(f"{self.path}/{name}.parquet")
 
     def stream(self, name: str, layouts: Layouts | None = None) -> DataFrame:
-        """A table read as a stream of its files, however old they are when they appear.
+        """A table read as a stream of its files.
 
         A file stream wants a folder or a pattern, and the pattern also fits a table of one file.
         """
-        reader = self.spark.readStream.schema(table_schema(name, layouts))
-        limits = {"maxFileAge": "36500d", "maxBytesPerTrigger": MICRO_BATCH_BYTES}
-        return reader.options(**limits).parquet(f"{self.path}/{{{name}}}.parquet")
+        reader = self.spark.readStream.schema(table_schema(name, layouts)).options(**STREAM_OPTIONS)
+        return reader.parquet(f"{self.path}/{{{name}}}.parquet")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
@@ -15,7 +14,7 @@ from loanfold.operators.joins import join_splittable
 from loanfold.operators.lines import malformed_lines, split_lines
 from loanfold.operators.loan_table import LoanBook
 from loanfold.operators.records import Records, SourceFile
-from loanfold.sources.files import listing
+from loanfold.sources.files import STREAM_OPTIONS, listing, literally
 
 # Spark reports a row's file as a URI with escapes, which few paths need.
 _FILE_URI = "_metadata.file_path"
@@ -30,7 +29,7 @@ class IncompleteDownload(ValueError):
 
 def list_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     """``src_path`` and ``bytes`` of the folders' files, except empty and hidden ones."""
-    files = spark.read.format("binaryFile").load([_literally(folder) for folder in folders])
+    files = spark.read.format("binaryFile").load([literally(folder) for folder in folders])
     return files.selectExpr("path AS src_path", "length AS bytes")
 
 
@@ -120,8 +119,21 @@ class Download:
         return Records(split_lines(self._lines(files), layout, strict), layout, files)
 
     def _lines(self, files: Sequence[SourceFile]) -> DataFrame:
-        text = self.spark.read.text([_literally(file.path) for file in files], lineSep="\n")
-        return text.selectExpr(f"{_PLAIN_PATH} AS src_path", "value AS line_text")
+        return _as_lines(self.spark.read.text([literally(f.path) for f in files], lineSep="\n"))
+
+
+def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the data files that appear in a folder, which must appear whole.
+
+    They have the columns of ``release_lines``, but ``line_id`` is null.
+    """
+    reader = spark.readStream.options(**STREAM_OPTIONS)
+    lines = _as_lines(reader.text(literally(folder), lineSep="\n", pathGlobFilter="*.txt*"))
+    return lines.where(f"{paths.quarter()} != ''").selectExpr("bigint(NULL) AS line_id", "*")
+
+
+def _as_lines(text: DataFrame) -> DataFrame:
+    return text.selectExpr(f"{_PLAIN_PATH} AS src_path", "value AS line_text")
 
 
 def _source_file(pair: Row, layout: Layout, sizes: Mapping[str, int]) -> SourceFile:
@@ -129,8 +141,3 @@ def _source_file(pair: Row, layout: Layout, sizes: Mapping[str, int]) -> SourceF
     path = pair[f"{layout.name}_path"]
     max_rows = sizes[path] // len(layout.fields) + 1 if path.endswith(".txt") else math.inf
     return SourceFile(path, pair.folder + pair.quarter, max_rows)
-
-
-def _literally(path: str) -> str:
-    """The path with the characters escaped that Spark would take for a pattern."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

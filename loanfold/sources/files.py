@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 MAX_LISTED = 200_000
 
+# A file stream takes files however old they are when they appear, and works off a backlog in steps,
+# so that a stop loses little.
+STREAM_OPTIONS = {"maxFileAge": "36500d", "maxBytesPerTrigger": str(64 * 2**30)}
+
+
+def literally(path: str) -> str:
+    """The path with the characters escaped that Spark's readers would take for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
 
 def listing(names: DataFrame) -> list[Row]:
     """Fetch the names of source files, batches or days, which do not grow with the loans."""

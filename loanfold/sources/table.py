@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from loanfold.functions.literals import one_of
-from loanfold.sources.files import FileSystem, listing
+from loanfold.sources.files import FileSystem, listing, literally
 
 Mode = Literal["reset", "append", "replace"]
 
@@ -120,7 +120,7 @@ class Table:
         folders = defaultdict(list)
         for entry, superseded in self._live():
             if wanted is None or entry.parts is None or wanted & (set(entry.parts) - superseded):
-                folders[superseded].append(self._data_path(entry.folder))
+                folders[superseded].append(literally(self._data_path(entry.folder)))
         pieces = [
             reader.parquet(*paths).where(f"NOT {one_of(self.part_of, superseded)}")
             for superseded, paths in folders.items()
@@ -153,7 +153,8 @@ class Table:
             raise FileNotFoundError(f"no table at {self.path}")
         folder = self._ledger[-1].folder
         if folder not in self._schemas:
-            self._schemas = {folder: self.spark.read.parquet(self._data_path(folder)).schema}
+            files = self.spark.read.parquet(literally(self._data_path(folder)))
+            self._schemas = {folder: files.schema}
         return self._schemas[folder]
 
     def _require_stored_schema(self, rows: DataFrame) -> None:

@@ -1,6 +1,7 @@
 """Feeds give the same tables however they are cut and ordered, and wherever a run stops."""
 
 import shutil
+from pathlib import Path
 from random import Random
 
 import pyarrow.compute as pc
@@ -9,11 +10,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from loanfold import Table
+from loanfold.sources.downloads import stream_lines
 from loanfold.streaming.alerts import stream_delinquency_alerts
-from loanfold.streaming.arrivals import stream_pair_arrival
+from loanfold.streaming.arrivals import PairLoader, stream_pair_arrival
 from loanfold.streaming.intake import stream_monthly_stage, stream_qa_daily
 from loanfold.streaming.loan_status import stream_loan_status
 from tests.comparing import assert_same_rows
+from tests.made_up import LAYOUTS, as_line, monthly_row, static_row
 
 FEEDS = {
     stream_monthly_stage: "monthly_updates",
@@ -83,3 +86,17 @@ def test_days_are_utc_in_any_session(spark, messy):
     elsewhere = spark.newSession()
     elsewhere.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
     assert_same_rows(stream_qa_daily(elsewhere, messy.folder), messy.of("stream_qa_daily"))
+
+
+def test_a_quarter_of_text_files_waits_for_its_second_file(spark, tmp_path):
+    downloads = tmp_path / "downloads"
+    downloads.mkdir()
+    (downloads / "notes.txt").write_text("no data")
+    loader = PairLoader(spark, str(tmp_path / "tables"), LAYOUTS)
+
+    def after_arrival_of(row):
+        (downloads / Path(row["src_path"]).name).write_text(as_line(row))
+        return loader.catch_up(stream_lines(spark, str(downloads))).drop("batch").collect()
+
+    assert after_arrival_of(monthly_row()) == [("waiting", 0, 1, 0, 0, 0)]
+    assert after_arrival_of(static_row()) == [("loaded", 1, 1, 0, 1, 1)]

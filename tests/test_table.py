@@ -11,7 +11,7 @@ from loanfold.sources.table import mode_of
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return Table(spark, str(tmp_path / "table"))
+    return Table(spark, str(tmp_path / "my table [1]"))
 
 
 def rows(table, *values):
