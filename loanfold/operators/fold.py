@@ -124,11 +124,11 @@ def fold(
     ``count_failures`` adds ``<layout>_rows`` and ``<layout>_qa``, the list of the fields that
     failed with the number of rows in which they did.
 
-    A history too long for any one row is spread over several. Each has a slice of the lists, and
-    all have the whole loan's other columns.
+    A loan too long for one row is spread over several. Each has a slice of the lists, and all have
+    the whole loan's other columns.
     """
     facts = facts or {}
-    oversize = records.crowded_loans(MAX_ENTRIES) if "monthly" in columns else None
+    oversize = _oversize_loans(records, columns)
     if oversize is None:
         return _aggregate(records, LOAN, columns, facts, count_failures)
 
@@ -136,14 +136,24 @@ def fold(
     # Written down, so that a task that is run again cannot number its rows differently.
     numbered = materialize(records.matching(oversize).rows.withColumn("slice", slice_no), "slices")
     long_loans = Records(numbered, records.layout)
-    slices = _aggregate(long_loans, (*LOAN, "slice"), [c for c in columns if c in LISTS], {}, False)
-    wholes = _aggregate(
-        long_loans, LOAN, [c for c in columns if c not in LISTS], facts, count_failures
-    )
+    lists = [column for column in columns if column in LISTS]
+    others = [column for column in columns if column not in LISTS]
+    slices = _aggregate(long_loans, (*LOAN, "slice"), lists, {}, count_failures=False)
+    wholes = _aggregate(long_loans, LOAN, others, facts, count_failures)
     usual = _aggregate(records.not_matching(oversize), LOAN, columns, facts, count_failures)
     return usual.unionByName(join_splittable(slices, wholes, LOAN).drop("slice"))
 
 
+def _oversize_loans(records: Records, columns: Sequence[str]) -> DataFrame | None:
+    """The loans with too many rows that would enter the lists among the columns."""
+    if not any(column in LISTS for column in columns):
+        return None
+    crowded = records.crowded_loans(MAX_ENTRIES)
+    if crowded is None or "monthly" in columns:
+        return crowded
+    return records.where(is_modification(records.cleaned_sql)).crowded_loans(MAX_ENTRIES)
+
+
 def _aggregate(
     records: Records,
     keys: Sequence[str],

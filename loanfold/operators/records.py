@@ -77,24 +77,15 @@ class Records:
         return Records(self.rows.where(wanted), self.layout, files)
 
     def crowded_loans(self, limit: int) -> DataFrame | None:
-        """The loans with more than ``limit`` rows, or None if no loan comes near that.
-
-        Only batches of that size are searched, and first by a sample in which such a loan would
-        show a thousand times.
-        """
-
-        def with_more_than(count: float, rows: DataFrame) -> DataFrame:
-            return rows.groupBy(*loan_key()).count().where(f"count > {count}").select(*LOAN)
-
+        """The loans with more than ``limit`` rows, or None. Smaller batches are not searched."""
         sizes: Counter[str] = Counter()
         for file in self.files:
             sizes[file.batch] += file.max_rows
         if not (large := {batch for batch, size in sizes.items() if size > limit}):
             return None
-        rows, fraction = self.of_batches(large).rows, min(1.0, 1000 / limit)
-        if with_more_than(fraction * limit / 2, rows.sample(fraction, seed=1)).isEmpty():
-            return None
-        return materialize(with_more_than(limit, rows), "crowded-loans")
+        counts = self.of_batches(large).rows.groupBy(*loan_key()).count()
+        crowded = materialize(counts.where(f"count > {limit}").select(*LOAN), "crowded-loans")
+        return None if crowded.isEmpty() else crowded
 
     def matching(self, keys: DataFrame) -> Records:
         """The rows whose cleaned key is in a table of distinct keys, such as loans or loan-months.
@@ -111,16 +102,16 @@ class Records:
         having = self.accepted(*LOAN, field).where(F.col(field).isin(*codes))
         return self.matching(having.select(*LOAN).distinct())
 
+    def cleaned_sql(self, name: str) -> str:
+        """SQL over a raw row for its ``batch``, or for the cleaned value of one raw field."""
+        if name == "batch":
+            return paths.batch()
+        field = self.layout.by_name[name]
+        return cells.or_missing(field, cells.accepted_value(field, self.layout.as_of))
+
     def keyed(self, *names: str) -> DataFrame:
         """The raw rows, with the cleaned ``batch``, ``ln_id`` or ``month`` as ``key_<name>``."""
-
-        def cleaned(name: str) -> str:
-            if name == "batch":
-                return paths.batch()
-            field = self.layout.by_name[name]
-            return cells.or_missing(field, cells.accepted_value(field, self.layout.as_of))
-
-        return self.rows.selectExpr("*", *(f"{cleaned(name)} AS key_{name}" for name in names))
+        return self.rows.selectExpr("*", *(f"{self.cleaned_sql(n)} AS key_{n}" for n in names))
 
     def accepted(self, *names: str) -> DataFrame:
         """Typed values and defaults, with null exactly where a field failed."""

@@ -1,4 +1,9 @@
-"""The input of the named jobs: a folder with one Parquet table per kind of raw data."""
+"""The input of the named jobs: a folder with one Parquet table per kind of raw data.
+
+Every row names the file that it comes from, or amends, in ``src_path``. Any cell may be blank or
+wrong, and any row may be repeated. The two feeds deliver late and more than once, but rows with the
+same ``update_id`` are copies. A monthly update whose ``op`` is D deletes its loan-month.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,9 @@
-"""Layouts kept as two tables: one row per field, and one row per legal code."""
+"""Layouts kept as two tables, so that limits and codes can change without a change of code.
+
+``field_specs`` has a row per field: its ``layout`` (static or monthly), its ``pos`` in a line,
+and the attributes of a :class:`~loanfold.layout.FieldSpec`. ``field_levels`` has a row per legal
+``code`` of the field with that ``spec_id``.
+"""
 
 from __future__ import annotations
 

@@ -119,6 +119,9 @@ def test_a_history_too_long_for_a_row_is_spread_over_several(spark, monkeypatch)
     assert sum(len(row.mod) for row in slices) == 99
     assert all((row.fcl_loss, row.qa) == (-5, [("age", 1)]) for row in slices)
 
+    events = [len(row.mod) for row in book.per_loan("mod").collect()]
+    assert sum(events) == 99 and max(events) <= 20
+
 
 def test_the_stored_table_describes_itself(spark, small):
     described = describe_loan_table(spark, small.folder).collect()
