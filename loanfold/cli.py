@@ -8,6 +8,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from loanfold.jobs import all_jobs
@@ -29,7 +30,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("loanfold").setLevel(logging.INFO)
     try:
         options.command(options)
-    except (IncompleteDownload, FileNotFoundError) as problem:
+    except (AnalysisException, FileNotFoundError, IncompleteDownload) as problem:
         parser.exit(1, f"{parser.prog}: {problem}\n")
 
 

@@ -13,7 +13,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanfold.sources.files import FileSystem
+from loanfold.files import FileSystem
 
 # The ridge penalty weighs as much as this many rows, so it steadies small fits and fades in large.
 PRIOR_ROWS = 5

@@ -12,13 +12,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanfold.files import listing
 from loanfold.functions import cells, paths
 from loanfold.functions.literals import one_of
 from loanfold.functions.loans import LOAN, loan_key
 from loanfold.layout import CELL_PATTERNS, FieldSpec, Layout
 from loanfold.operators.joins import join_splittable
 from loanfold.session import materialize
-from loanfold.sources.files import listing
 
 # Whole-stage code generation puts a whole projection into one method, and the JVM never compiles
 # a method of more than 8,000 bytes. With more fields than this it would run several times slower.

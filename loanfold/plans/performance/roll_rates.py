@@ -52,6 +52,25 @@ def project_statuses(monthly: Records, months_ahead: int = 60) -> DataFrame:
     Loans move by the observed chances; exits, and stages never seen to move, stay as they are.
     Spark reduces all histories to a few dozen counts, and only those are multiplied out.
     """
+    loans, moves = np.zeros(len(STATUSES)), np.zeros((len(STATUSES), len(STATUSES)))
+    for origin, target, count in _tally(monthly).collect():
+        if target is None:
+            loans[origin] = count
+        else:
+            moves[origin, target] = count
+    moves += np.diag(moves.sum(axis=1) == 0)
+    chances = moves / moves.sum(axis=1, keepdims=True)
+    lines = [
+        {"step": step, "status": name, "expected_loans": expected}
+        for step in range(months_ahead + 1)
+        for name, expected in zip(STATUSES, loans @ np.linalg.matrix_power(chances, step))
+    ]
+    schema = "step int, status string, expected_loans double"
+    return monthly.rows.sparkSession.createDataFrame(pa.Table.from_pylist(lines), schema)
+
+
+def _tally(monthly: Records) -> DataFrame:
+    """The moves from each stage to each status and, with a null target, the loans now in it."""
     steps = month_steps(monthly, STATUS_FIELDS, STATUS_FIELDS).select(
         *LOAN, "month", status_number().alias("origin"), status_number(next_value).alias("target")
     )
@@ -59,7 +78,7 @@ def project_statuses(monthly: Records, months_ahead: int = 60) -> DataFrame:
     # those alone stay apart by loan.
     no_move = F.col("target").isNull()
     own_loan = [F.when(no_move, F.col(key)) for key in LOAN]
-    tally = (
+    return (
         steps.where("origin IS NOT NULL")
         .groupBy(*own_loan, F.when(~no_move, F.col("origin")), "target")
         .agg(F.max_by("origin", "month").alias("origin"), F.count("*").alias("moves"))
@@ -68,22 +87,6 @@ def project_statuses(monthly: Records, months_ahead: int = 60) -> DataFrame:
         .where(F.col("origin") < len(STAGES))
     )
 
-    loans, moves = np.zeros(len(STATUSES)), np.zeros((len(STATUSES), len(STATUSES)))
-    for origin, target, count in tally.collect():
-        if target is None:
-            loans[origin] = count
-        else:
-            moves[origin, target] = count
-    moves += np.diag(moves.sum(axis=1) == 0)
-    chances = moves / moves.sum(axis=1, keepdims=True)
-    lines = [
-        {"step": step, "status": name, "expected_loans": expected}
-        for step in range(months_ahead + 1)
-        for name, expected in zip(STATUSES, loans @ np.linalg.matrix_power(chances, step))
-    ]
-    schema = "step int, status string, expected_loans double"
-    return tally.sparkSession.createDataFrame(pa.Table.from_pylist(lines), schema)
-
 
 def roll_rate_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where today's open loans will be in each of the next 60 months.

@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanfold.sources.files import FileSystem
+from loanfold.files import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

@@ -12,12 +12,12 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanfold.files import STREAM_OPTIONS
 from loanfold.layout import DEFAULT_AS_OF, Layouts
 from loanfold.mortgage_layouts import mortgage_layouts
 from loanfold.operators.lines import split_lines
 from loanfold.operators.loan_table import LoanBook
 from loanfold.operators.records import Records
-from loanfold.sources.files import STREAM_OPTIONS
 from loanfold.sources.specs import LEVEL_SCHEMA, SPEC_SCHEMA, read_layouts
 
 AS_OF_SETTING = "spark.loanfold.asOf"

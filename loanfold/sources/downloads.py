@@ -8,13 +8,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loanfold.files import STREAM_OPTIONS, listing, literally
 from loanfold.functions import paths
 from loanfold.layout import Layout, Layouts
 from loanfold.operators.joins import join_splittable
 from loanfold.operators.lines import malformed_lines, split_lines
 from loanfold.operators.loan_table import LoanBook
 from loanfold.operators.records import Records, SourceFile
-from loanfold.sources.files import STREAM_OPTIONS, listing, literally
 
 # Spark reports a row's file as a URI with escapes, which few paths need.
 _FILE_URI = "_metadata.file_path"

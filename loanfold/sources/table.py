@@ -19,8 +19,8 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from loanfold.files import FileSystem, listing, literally
 from loanfold.functions.literals import one_of
-from loanfold.sources.files import FileSystem, listing, literally
 
 Mode = Literal["reset", "append", "replace"]
 

@@ -53,6 +53,8 @@ class FeedConsumer(ABC):
 
     def _take_micro_batch(self, rows: DataFrame, number: int) -> None:
         run = number + 1
+        if self.result.last_run() > run:
+            raise RuntimeError(f"the checkpoint in {self.path} is older than the tables beside it")
         if self.result.has_run(run):
             return
         rows.persist()

@@ -2,7 +2,9 @@
 
 from dataclasses import replace
 from datetime import date
+from random import Random
 
+import pyarrow as pa
 import pytest
 
 from loanfold import DerivedField, FieldSpec, Layout, Records, mortgage_layouts
@@ -85,6 +87,23 @@ def test_cells_get_their_value_and_status(spark, records_of, row_with, cases):
         assert (f":{field}:" in staged[f"qa_{layout.name}"]) == status.endswith("fail")
 
 
+def test_random_cells_are_read_as_python_reads_them(spark):
+    def by_hand(text, parse, limit):
+        try:
+            value = parse(text.strip(" "))
+        except ValueError:
+            return None
+        return value if "\t" not in text and -limit <= value < limit else None
+
+    dice = Random(6)
+    texts = ["".join(dice.choices("00112599+-..eE \t", k=dice.randrange(13))) for _ in range(9000)]
+    layout = Layout("any", (FieldSpec("n", "int", "0", "n"), FieldSpec("x", "float", "0", "x")))
+    rows = spark.createDataFrame(pa.table({"n": texts, "x": texts}))
+    for text, (n, x) in zip(texts, Records(rows, layout).accepted("n", "x").collect(), strict=True):
+        assert n == by_hand(text, int, 2**31), text
+        assert x == pytest.approx(by_hand(text, float, 2**128), rel=1e-7, abs=1e-45), text
+
+
 def test_static_derived_fields(spark):
     rows = [
         static_row(fp_dt="201004"),
