@@ -101,7 +101,8 @@ def test_random_cells_are_read_as_python_reads_them(spark):
     rows = spark.createDataFrame(pa.table({"n": texts, "x": texts}))
     for text, (n, x) in zip(texts, Records(rows, layout).accepted("n", "x").collect(), strict=True):
         assert n == by_hand(text, int, 2**31), text
-        assert x == pytest.approx(by_hand(text, float, 2**128), rel=1e-7, abs=1e-45), text
+        exact = by_hand(text, float, 2**128)
+        assert x == (exact and pytest.approx(exact, rel=1e-7, abs=1e-45)), text
 
 
 def test_static_derived_fields(spark):
