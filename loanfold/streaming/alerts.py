@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,17 +22,19 @@ FROM_BOOK = ("state", "servicer")
 
 
 class DelinquencyAlerts(FeedConsumer):
-    """Alerts for loans that ``book`` never shows as serious. Only an earlier update replaces one.
-
-    The book is reduced to a row per loan at the start, so that no micro-batch scans it again.
-    """
+    """Alerts for loans that ``book`` never shows as serious. An earlier update replaces one."""
 
     def __init__(self, spark: SparkSession, path: str, book: LoanBook) -> None:
         super().__init__(spark, path, Layouts(book.static.layout, book.monthly.layout))
-        serious = book.monthly.checked(*LOAN, "dq", "reo").where(is_serious())
+        self.book = book
+
+    @cached_property
+    def loans(self) -> DataFrame:
+        """The book reduced to a row per loan, once, so that no micro-batch scans it again."""
+        serious = self.book.monthly.checked(*LOAN, "dq", "reo").where(is_serious())
         known = serious.select(*LOAN, F.lit(True).alias("was_serious")).distinct()
-        loans = loan_terms(book.static, *FROM_BOOK).join(known, list(LOAN), "full")
-        self.loans = materialize(loans, "alert-lookup")
+        terms = loan_terms(self.book.static, *FROM_BOOK)
+        return materialize(terms.join(known, list(LOAN), "full"), "alert-lookup")
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         updates = Records(feed.where(IS_NO_DELETION), self.layouts.monthly)
@@ -39,9 +43,11 @@ class DelinquencyAlerts(FeedConsumer):
     def apply(self, rows: DataFrame, run: int) -> None:
         serious = rows.where(is_serious())
         batches = self.result.parts_in(serious)
+        earliest = first_per_key(serious, LOAN, VERSION)
+        # Narrowed first, since an outer join could not broadcast a small micro-batch.
+        concerned = self.loans.join(earliest, list(LOAN), "left_semi")
         alerts = (
-            first_per_key(serious, LOAN, VERSION)
-            .join(self.loans, list(LOAN), "left")
+            earliest.join(concerned, list(LOAN), "left")
             .where("was_serious IS NULL")
             .select(*FROM_UPDATE, *FROM_BOOK)
         )

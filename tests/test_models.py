@@ -6,6 +6,7 @@ import pytest
 
 from loanfold import DataFolder
 from loanfold.models import credit
+from loanfold.models.calibration import calibration, default_model_calibration
 from loanfold.models.linear import LinearModel, fit_linear, fit_logistic
 from loanfold.models.prepayment import prepayment_model
 from tests.comparing import assert_same_rows
@@ -54,6 +55,21 @@ def test_holdout_loss_is_below_a_constants(spark, large, job, truth, estimate, l
     assert holdout_gain(rows, truth, estimate, loss) > least_gain
 
 
+def test_calibration_counts_each_band(spark):
+    rows = [(True, 1, 0.25)] * 3 + [(True, 0, 0.4), (True, 0, 0.5), (False, 0, 0.01)]
+    bands = calibration(spark.createDataFrame(rows, ["holdout", "label", "score"]))
+    assert sorted(bands.collect()) == [
+        (False, 1 / 128, 1, 0, 0.01, pytest.approx(-0.01 / 0.0099**0.5)),
+        (True, 0.25, 4, 3, pytest.approx(1.15), pytest.approx(1.85 / 0.8025**0.5)),
+        (True, 0.5, 1, 0, 0.5, -1),
+    ]
+
+
+def test_the_default_model_is_calibrated(spark, large):
+    bands = default_model_calibration(spark, large.folder).where("expected >= 5").collect()
+    assert len(bands) >= 8 and all(abs(band.z) < 3 for band in bands)
+
+
 def test_a_saved_model_scores_like_a_rerun_with_other_partitions(spark, messy, tmp_path):
     credit.default_model(spark, messy.folder, str(tmp_path))
     saved = credit.default_chances(DataFolder(spark, messy.folder).static, str(tmp_path))
