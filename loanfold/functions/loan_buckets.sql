@@ -4,4 +4,5 @@ WITH bits AS (
 ), bytes AS (
     SELECT *, ('0x0' || substr(hex(encode(ln_id)), 9 + 2 * (place // 8), 2))::INT AS octet FROM bits
 )
-SELECT ln_id, (sum(place * ((octet >> (place % 8)) & 1)) % 20)::INT AS bucket FROM bytes GROUP BY ALL
+SELECT ln_id, (sum(place * ((octet >> (place % 8)) & 1)) % 20)::INT AS bucket FROM bytes
+GROUP BY ALL

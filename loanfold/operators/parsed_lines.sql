@@ -15,5 +15,6 @@ SELECT
         ELSE 'ok'
     END AS verdict,
     if(verdict IN ('empty', 'bad_quote'), NULL, len(pieces))::INT AS n_fields,
-    if(verdict = 'ok', [if(p[1] = '"', replace(p[2:-2], '""', '"'), p) FOR p IN pieces], NULL) AS fields
+    if(verdict = 'ok', [if(p[1] = '"', replace(p[2:-2], '""', '"'), p) FOR p IN pieces], NULL)
+        AS fields
 FROM pieces

@@ -1,5 +1,6 @@
 WITH entries AS (
-    SELECT batch, ln_id, generate_subscripts(entries, 1) AS place, unnest(entries, recursive := true)
+    SELECT batch, ln_id, generate_subscripts(entries, 1) AS place,
+        unnest(entries, recursive := true)
     FROM loan_histories
 )
 SELECT batch, ln_id, list(COLUMNS(* EXCLUDE (batch, ln_id, place)) ORDER BY place) AS 'monthly_\0'

@@ -2,7 +2,8 @@ SELECT batch, 1 AS run, count(*) AS loans, sum(len(monthly))::BIGINT AS months,
     sum(if(opb = -1, 0, opb)) AS opb_total
 FROM loan_rows
 ANTI JOIN (
-    SELECT batch FROM parsed_lines WHERE verdict = 'ok' GROUP BY batch HAVING count(DISTINCT layout) = 2
+    SELECT batch FROM parsed_lines WHERE verdict = 'ok' GROUP BY batch
+    HAVING count(DISTINCT layout) = 2
 ) USING (batch)
 GROUP BY batch
 UNION ALL

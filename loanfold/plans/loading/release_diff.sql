@@ -1,6 +1,7 @@
 WITH versions AS (
     SELECT source, 'static' AS layout, batch, ln_id,
-        struct_pack(*COLUMNS(* EXCLUDE (source, row_no, file_static, failed, qa_static)))::VARCHAR AS content
+        struct_pack(*COLUMNS(* EXCLUDE (source, row_no, file_static, failed,
+            qa_static)))::VARCHAR AS content
     FROM static_rows WHERE form = 'cleaned' AND source != 'feed'
     UNION
     SELECT source, 'monthly', batch, ln_id,

@@ -1,6 +1,8 @@
 SELECT m.batch, m.ln_id, m.month AS mod_month, earlier.cur_rate AS rate_before,
-    m.cur_rate AS rate_after, earlier.upb AS upb_before, m.upb AS upb_after, earlier.dq AS dq_before,
-    count(later.n)::INT AS months_seen, min(later.month) FILTER (later.in_default) AS redefault_month
+    m.cur_rate AS rate_after, earlier.upb AS upb_before, m.upb AS upb_after,
+        earlier.dq AS dq_before,
+    count(later.n)::INT AS months_seen,
+        min(later.month) FILTER (later.in_default) AS redefault_month
 FROM loan_months m
 LEFT JOIN loan_months earlier
     ON earlier.batch = m.batch AND earlier.ln_id = m.ln_id AND earlier.n = m.n - 1

@@ -1,5 +1,6 @@
 WITH RECURSIVE statuses AS (
-    SELECT unnest(['current', 'd30', 'd60', 'd90', 'reo', 'prepaid', 'liquidated', 'removed']) AS status
+    SELECT unnest(['current', 'd30', 'd60', 'd90', 'reo', 'prepaid', 'liquidated', 'removed'])
+        AS status
 ), observed AS (
     SELECT status AS origin, next.status AS target,
         count(*) / sum(count(*)) OVER (PARTITION BY origin) AS chance
@@ -14,7 +15,8 @@ WITH RECURSIVE statuses AS (
     WHERE status != 'unknown' GROUP BY batch, ln_id
 ), projection AS (
     SELECT 0 AS step, status,
-        if(status IN ('prepaid', 'liquidated', 'removed'), 0, count(ln_id))::DOUBLE AS expected_loans
+        if(status IN ('prepaid', 'liquidated', 'removed'), 0, count(ln_id))::DOUBLE
+            AS expected_loans
     FROM statuses LEFT JOIN latest USING (status) GROUP BY status
     UNION ALL
     SELECT step + 1, target, sum(expected_loans * chance)

@@ -2,7 +2,8 @@ WITH kept AS (
     SELECT state, msa_d, latest.upb, latest.e_ltv FROM loan_outcomes
     WHERE latest.zb = '00' AND latest.upb > 0
 ), levels AS (
-    SELECT unnest([state, state, 'ALL']) AS state, unnest([msa_d, 'ALL', 'ALL']) AS msa_d, upb, e_ltv
+    SELECT unnest([state, state, 'ALL']) AS state, unnest([msa_d, 'ALL', 'ALL']) AS msa_d, upb,
+        e_ltv
     FROM kept
 )
 SELECT state, msa_d, count(*) AS loans, sum(upb) AS upb_total,

@@ -5,7 +5,8 @@ WITH spellings AS (
     GROUP BY ALL
 ), keyed AS (
     SELECT *, array_to_string(
-        [if(c BETWEEN 'A' AND 'Z', lower(c), c) FOR c IN string_split(name, '') IF c NOT IN (',', '.')],
+        [if(c BETWEEN 'A' AND 'Z', lower(c), c) FOR c IN string_split(name, '') IF c NOT IN (',',
+            '.')],
         '') AS plain
     FROM spellings
 )

@@ -1,5 +1,6 @@
 WITH so_far AS (
-    SELECT *, [e FOR e IN monthly IF e.month BETWEEN DATE '1970-01-02' AND DATE '2021-12-01'] AS seen
+    SELECT *, [e FOR e IN monthly IF e.month BETWEEN DATE '1970-01-02' AND DATE '2021-12-01']
+        AS seen
     FROM loan_rows
 )
 SELECT file_static, ln_id, vintage, state, fico, e.month, e.upb, e.dq, e.reo, e.cur_rate,

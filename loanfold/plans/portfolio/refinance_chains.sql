@@ -7,6 +7,7 @@ WITH RECURSIVE walks AS (
     WHERE NOT looped
 )
 SELECT batch, ln_id, if(looped, NULL, path[-1][1]) AS root_batch,
-    if(looped, NULL, path[-1][2]) AS root_ln_id, if(looped, NULL, len(path) - 1)::INT AS depth, looped
+    if(looped, NULL, path[-1][2]) AS root_ln_id, if(looped, NULL, len(path) - 1)::INT AS depth,
+        looped
 FROM walks
 QUALIFY len(path) = max(len(path)) OVER (PARTITION BY batch, ln_id)

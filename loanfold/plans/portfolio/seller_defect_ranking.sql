@@ -7,7 +7,8 @@ WITH judged AS (
         defects / loans AS defect_rate, sum(if(defective AND opb != -1, opb, 0)) AS defect_opb
     FROM judged GROUP BY fp_year, seller HAVING defects > 0
 )
-SELECT fp_year, (row_number() OVER (PARTITION BY fp_year ORDER BY defects DESC, seller))::INT AS place,
+SELECT fp_year,
+    (row_number() OVER (PARTITION BY fp_year ORDER BY defects DESC, seller))::INT AS place,
     * EXCLUDE (fp_year)
 FROM sellers
 QUALIFY place <= 10

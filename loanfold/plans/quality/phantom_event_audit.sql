@@ -4,7 +4,8 @@ WITH events AS (
         unnest(['foreclosure', 'modification']) AS event_kind,
         unnest([
             fcl_loss != 0 OR fcl_exp != 0
-                OR coalesce(fcl_pro_net, 0)::DOUBLE + coalesce(fcl_pro_mi, 0) + coalesce(fcl_pro_mw, 0) != 0,
+                OR coalesce(fcl_pro_net, 0)::DOUBLE + coalesce(fcl_pro_mi, 0)
+                    + coalesce(fcl_pro_mw, 0) != 0,
             mod_t_loss != 0 OR mod_c_loss != 0 OR step_mod = 'Y'
         ]) IS TRUE AS happened
     FROM monthly_rows

@@ -1,7 +1,8 @@
 WITH counts AS (
     SELECT field, month, count(*) AS n_rows, count(*) FILTER (failed) AS n_fail
     FROM keyed_cells
-    SEMI JOIN (SELECT * FROM keyed_cells WHERE field = 'month' AND NOT failed) USING (layout, row_no)
+    SEMI JOIN (SELECT * FROM keyed_cells WHERE field = 'month' AND NOT failed)
+        USING (layout, row_no)
     GROUP BY ALL
 )
 SELECT now.*, now.n_fail / now.n_rows AS fail_rate,

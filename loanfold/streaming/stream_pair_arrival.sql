@@ -11,5 +11,6 @@ WITH lines AS (
     GROUP BY batch
 )
 SELECT batch, if(static_lines > 0 AND monthly_lines > 0, 'loaded', 'waiting') AS status,
-    static_lines, monthly_lines, bad_lines, coalesce(loans, 0) AS loans, coalesce(months, 0) AS months
+    static_lines, monthly_lines, bad_lines, coalesce(loans, 0) AS loans,
+        coalesce(months, 0) AS months
 FROM lines LEFT JOIN loaded USING (batch)
