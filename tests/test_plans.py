@@ -59,6 +59,16 @@ def test_reports_on_raw_rows_never_build_a_history(cluster_like, small, plan_of,
     assert "collect_list" not in plan_of(all_jobs()[job](cluster_like, small.folder))
 
 
+def test_top_sellers_are_cut_before_the_shuffle(cluster_like, small, plan_of):
+    plan = plan_of(all_jobs()["seller_defect_ranking"](cluster_like, small.folder))
+    assert re.search(r"WindowGroupLimit .* Partial", plan)
+
+
+def test_a_number_is_parsed_once(cluster_like, small, plan_of):
+    rows = DataFolder(cluster_like, small.folder).monthly.checked("upb")
+    assert plan_of(rows, "codegen").count("Float.valueOf") == 1
+
+
 def test_a_load_of_some_batches_skips_the_other_files(cluster_like, small, plan_of):
     monthly = DataFolder(cluster_like, small.folder).monthly
     path, batch, _ = monthly.files[0]

@@ -100,3 +100,9 @@ def test_a_quarter_of_text_files_waits_for_its_second_file(spark, tmp_path):
 
     assert after_arrival_of(monthly_row()) == [("waiting", 0, 1, 0, 0, 0)]
     assert after_arrival_of(static_row()) == [("loaded", 1, 1, 0, 1, 1)]
+
+
+def test_tables_that_are_ahead_of_their_checkpoint_are_refused(spark, messy, tmp_path):
+    Table(spark, str(tmp_path / "result")).write(spark.range(1), run=5)
+    with pytest.raises(StreamingQueryException, match="older than the tables"):
+        stream_monthly_stage(spark, messy.folder, str(tmp_path))
