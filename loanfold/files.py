@@ -51,12 +51,19 @@ class FileSystem:
         finally:
             stream.close()
 
+    def uri(self, path: str) -> str:
+        """The path with its scheme and host, as programs outside Spark need it."""
+        return self._hadoop.makeQualified(self._path(path)).toUri().toString()
+
     def publish_text(self, path: str, text: str) -> None:
+        self.publish_bytes(path, text.encode())
+
+    def publish_bytes(self, path: str, content: bytes) -> None:
         """Make a new file that appears whole or not at all."""
         draft = self._path(f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
         stream = self._hadoop.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists(path) or not self._hadoop.rename(draft, self._path(path)):
