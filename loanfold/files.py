@@ -1,4 +1,4 @@
-"""Folder listings and small text files on whatever storage the cluster uses."""
+"""Folder listings and small files on whatever storage the cluster uses."""
 
 from __future__ import annotations
 
@@ -45,9 +45,12 @@ class FileSystem:
         return sorted(status.getPath().getName() for status in listing)
 
     def read_text(self, path: str) -> str:
+        return self.read_bytes(path).decode()
+
+    def read_bytes(self, path: str) -> bytes:
         stream = self._hadoop.open(self._path(path))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
