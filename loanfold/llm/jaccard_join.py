@@ -68,8 +68,8 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
 
     The component is named by the smallest id that links lead to. Whole texts are compared. One that
     is null or has no word has an empty set and links with nothing. Rows without an id are left out.
-    A repeated row is a copy like any other, and rows that share an id are in one component unless
-    they are empty. No rows give no rows.
+    A repeated row is a copy like any other. Different texts under one id each get a row, but may
+    pool their links. No rows give no rows.
     """
     ship_library(docs.sparkSession)
     documents = texts(docs)

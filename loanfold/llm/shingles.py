@@ -103,9 +103,11 @@ def ranked_sets(
 
         A counter is a part and 32 bits. Shingles that meet in one only seem more frequent.
         """
-        marks = block.filter(pc.is_valid(block["copies"]))
+        marks = block.filter(pc.is_valid(block["copies"])).sort_by("copies")
         copies = marks["copies"].take(pc.index_in(block["doc_id"], marks["doc_id"]))
         rows = block.select(["doc_id", "text"]).append_column("copies", copies).drop_null()
+        if len(rows["doc_id"].unique()) < len(rows):
+            rows = rows.group_by(rows.column_names, use_threads=False).aggregate([])
         sets = [shingle_sets(batch["text"], width) for batch in arrays.slices(rows.to_batches())]
         shingles = np.concatenate([np.empty(0, np.uint64), *(own for own, _ in sets)])
         sizes = np.concatenate([np.empty(0, np.int64), *(np.diff(bounds) for _, bounds in sets)])
