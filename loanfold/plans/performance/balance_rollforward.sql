@@ -19,5 +19,5 @@ SELECT
     sum(if(stayed, 0, now)) AS entered,
     sum(now) AS closing_upb
 FROM movements
-WHERE was + now > 0
+WHERE was + now > 0 AND month <= (SELECT max(month) FROM loan_months)
 GROUP BY month

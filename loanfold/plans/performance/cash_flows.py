@@ -30,16 +30,17 @@ def balance_movements(monthly: Records) -> DataFrame:
     """Per month, what became of the balance that was open the month before, and what was added.
 
     ``unreported`` left with loans that sent no usable row; it returns under ``entered``, with the
-    new loans, when they report again.
+    new loans, when they report again. The statement ends with the last month that anyone reports.
     """
-    steps = month_steps(monthly, ["upb", "zb"], ["upb", "zb"]).where(is_open())
-    upb, next_upb, next_zb = F.col("upb").cast("double"), next_value("upb"), next_value("zb")
+    steps = month_steps(monthly, ["upb", "zb"], ["upb", "zb"])
+    upb = F.when(is_open(), F.col("upb").cast("double"))
+    next_upb, next_zb = next_value("upb"), next_value("zb")
     exits = {
         "prepaid": next_zb == PREPAID,
         "liquidated": is_liquidated(next_value),
         "removed": has_ended(next_value) & ~next_zb.isin(PREPAID, *LIQUIDATED),
     }
-    stays = ((next_zb == STILL_OPEN) & (next_upb >= 0)).eqNullSafe(True)
+    stays = (is_open() & (next_zb == STILL_OPEN) & (next_upb >= 0)).eqNullSafe(True)
     outflows = {
         "principal_paid": total(upb - next_upb, stays),
         **{name: total(upb, taken) for name, taken in exits.items()},
@@ -53,7 +54,9 @@ def balance_movements(monthly: Records) -> DataFrame:
     # A month's balance closes that month, and with its outflows opens the next.
     opens = F.col("later") == 1
     return (
-        by_month.selectExpr("*", "explode(array(0, 1)) AS later")
+        by_month.withColumn("last_month", F.max("month").over(Window.partitionBy()))
+        .selectExpr("*", "explode(array(0, 1)) AS later")
+        .where("balance > 0 AND add_months(month, later) <= last_month")
         .groupBy(F.add_months("month", F.col("later")).alias("month"))
         .agg(
             total("balance", opens).alias("opening_upb"),
@@ -175,11 +178,12 @@ def continuous_yield(price: Column, flows: Column) -> Column:
 
         return F.aggregate(flows, F.lit([0.0, 0.0]), add, step)
 
+    unsolved = F.raise_error(f"a yield was not found in {MAX_NEWTON_STEPS} steps")
     return F.aggregate(
         F.array_repeat(F.lit(0), MAX_NEWTON_STEPS),
         F.lit([0.0, 1.0]),
         lambda guess, _: F.when(guess[1] > LAST_STEP_SIZE, improved(guess[0])).otherwise(guess),
-        lambda guess: guess[0],
+        lambda guess: F.when(guess[1] > LAST_STEP_SIZE, unsolved).otherwise(guess[0]),
     )
 
 

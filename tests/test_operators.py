@@ -8,6 +8,7 @@ from statistics import median_low
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from loanfold import Records
 from loanfold.operators.fold import fold
@@ -133,3 +134,10 @@ def test_yields_are_found_from_the_ordinary_to_the_extreme(spark):
         "windfall": pytest.approx((1 + 2e6 / float(np.float32(0.01))) ** 12),
         "total loss": None,
     }
+
+
+def test_a_yield_that_is_not_found_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr("loanfold.plans.performance.cash_flows.MAX_NEWTON_STEPS", 1)
+    rows = [monthly_row(month=month) for month in ("201001", "201002", "201003")]
+    with pytest.raises(PySparkException, match="not found in 1 steps"):
+        yields(monthly_records(spark, rows)).collect()
