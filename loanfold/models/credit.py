@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanfold.functions.loans import LIQUIDATED, LOAN, is_liquidated
@@ -27,6 +27,7 @@ DEFAULT_INPUTS = (
 
 SEVERITY_RANGE = (-0.5, 1.5)
 ASSUMED_SEVERITY = 0.3
+SEVERITY_FIELDS = ("fp_dt", "ltv", "mi", "opb", "rate")
 SEVERITY_INPUTS_AT_ORIGINATION = (inputs.LEVERAGE, inputs.INSURANCE, inputs.LOAN_SIZE, "rate - 4")
 SEVERITY_INPUTS = (
     *SEVERITY_INPUTS_AT_ORIGINATION,
@@ -78,6 +79,14 @@ def default_chances(static: Records, model_dir: str) -> DataFrame:
     return loan_terms(static, *DEFAULT_FIELDS).select("batch", "ln_id", score)
 
 
+def troubles() -> dict[str, Column]:
+    """What the severity model takes from a loan's months, as aggregates over them."""
+    return {
+        "latest_ltv": F.max_by("e_ltv", F.when(F.col("e_ltv") > 0, F.col("month"))),
+        "months_behind": F.count_if(F.col("dq") > 0),
+    }
+
+
 def severity_examples(static: Records, monthly: Records) -> DataFrame:
     """Each liquidated loan's terms and history, and ``severity``: the share of its balance lost."""
     months = loan_months(
@@ -86,10 +95,9 @@ def severity_examples(static: Records, monthly: Records) -> DataFrame:
     settled = is_liquidated() & (F.col("zb_upb") > 0) & F.col("fcl_loss").isNotNull()
     outcomes = months.groupBy(*LOAN).agg(
         F.max(F.when(settled, F.struct("month", "zb_upb", "fcl_loss"))).alias("sale"),
-        F.max_by("e_ltv", F.when(F.col("e_ltv") > 0, F.col("month"))).alias("latest_ltv"),
-        F.count_if(F.col("dq") > 0).alias("months_behind"),
+        *(measure.alias(name) for name, measure in troubles().items()),
     )
-    loans = inputs.loans_with_holdout(static, "fp_dt", "ltv", "mi", "opb", "rate")
+    loans = inputs.loans_with_holdout(static, *SEVERITY_FIELDS)
     lowest, highest = map(F.lit, SEVERITY_RANGE)
     lost = 0 - F.col("sale.fcl_loss") / F.col("sale.zb_upb")
     return loans.join(outcomes.where("sale IS NOT NULL"), list(LOAN)).select(
@@ -123,7 +131,8 @@ def impute_scores(static: Records) -> DataFrame:
     terms = ("fico", "fp_dt", "rate", "ltv", "dti", "mi", "occ", "purpose", "term")
     loans = inputs.loans_with_holdout(static, *terms)
     usable = "NOT holdout AND fico IS NOT NULL"
-    priced = inputs.with_offered_rate(loans, "fp_dt", loans.where(usable), static.layout.as_of)
+    rates = inputs.offered_rates(loans.where(usable))
+    priced = inputs.with_offered_rate(loans, "fp_dt", rates, static.layout.as_of)
     examples = materialize(priced, "score-examples")
     model = fit_linear(examples.where(usable), "fico", SCORE_INPUTS, TYPICAL_SCORE)
     predicted = model.estimate(*SCORE_RANGE)

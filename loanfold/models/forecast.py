@@ -26,13 +26,12 @@ from loanfold.session import materialize
 from loanfold.sources.data_folder import DataFolder
 
 ASSUMED_MONTHS_LEFT = 360
-MAX_MONTHS_LEFT = 1200
 
 POSITION = ("months_left", "young_months", "severity", "upb", "monthly_rate")
 
 # All but the last leave the balance. A defaulted balance stays until it cures or is liquidated.
 FLOWS = ("amortized", *EXITS, "defaulted")
-FORECAST_SCHEMA = "batch string, ln_id string, last_month date, year_no int, " + ", ".join(
+FORECAST_SCHEMA = "batch string, ln_id string, last_month date, year int, year_no int, " + ", ".join(
     f"{name} double" for name in ("start_upb", *FLOWS, "loss", "end_upb", "survival")
 )
 
@@ -55,7 +54,7 @@ def open_positions(static: Records, monthly: Records) -> DataFrame:
     return with_traits(latest, static).withColumns(
         {
             "stage": F.coalesce(status_number(), F.lit(STAGES.index("current"))),
-            "months_left": F.expr(f"least(greatest({months_left}, 1), {MAX_MONTHS_LEFT})"),
+            "months_left": F.expr(f"greatest({months_left}, 1)"),
             "monthly_rate": F.expr("coalesce(cur_rate, rate, offered_rate, 0) / 1200"),
             "young_months": F.expr(f"coalesce({SEASONING_MONTHS + 1} - loan_age, 0)"),
         }
@@ -63,7 +62,10 @@ def open_positions(static: Records, monthly: Records) -> DataFrame:
 
 
 def project(positions: DataFrame, transitions: np.ndarray) -> DataFrame:
-    """Run open positions with a ``severity`` to maturity: one row per loan and year ahead.
+    """Run open positions with a ``severity`` to maturity: one row per loan and calendar year.
+
+    The first, with ``year_no`` 1, is what is left of a year after the loan's last report. So the rows
+    of one ``year`` cover the same months and can be added up.
 
     A loan's chances of being in each stage move by the transition weights every month, while its
     balance follows the level-payment schedule. Rates on offer are taken to stay where they last
@@ -78,15 +80,16 @@ def project(positions: DataFrame, transitions: np.ndarray) -> DataFrame:
         odds = np.exp(transitions.transpose(0, 2, 1) @ at_age)
         return odds / odds.sum(axis=1, keepdims=True)
 
-    def years_ahead(loans: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    def years_ahead(loans: pd.DataFrame, months_gone: int) -> Iterator[pd.DataFrame]:
         left, young_months, severity, owed, rate = (loans[n].to_numpy(float) for n in POSITION)
         rate = np.maximum(rate, 1e-12)
         traits = np.column_stack(loans["traits"])
         moves, seasoned = chances(traits, young=True), chances(traits, young=False)
         in_stage = np.eye(stages).take(loans["stage"], axis=1)
-        for year in range(int(np.ceil(left.max() / 12))):
+        for year in range(int(np.ceil((months_gone + left.max()) / 12))):
+            months = range(max(12 * year - months_gone, 0), 12 * year + 12 - months_gone)
             flows = dict.fromkeys(FLOWS, 0.0) | {"start_upb": owed * in_stage.sum(axis=0)}
-            for month in range(12 * year, 12 * year + 12):
+            for month in months:
                 coming_of_age = np.maximum(young_months, 0) == month
                 moves[..., coming_of_age] = seasoned[..., coming_of_age]
                 sound, serious = (
@@ -104,19 +107,25 @@ def project(positions: DataFrame, transitions: np.ndarray) -> DataFrame:
             survival = in_stage.sum(axis=0) * (owed > 0)
             rows = loans[["batch", "ln_id", "last_month"]].assign(
                 **flows,
+                year=loans["first_year"] + year,
                 year_no=year + 1,
                 loss=flows["liquidated"] * severity,
                 end_upb=owed * survival,
                 survival=survival,
             )
-            yield rows[left > 12 * year]
+            yield rows[left > months.start]
 
     def each_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return (pd.concat(years_ahead(loans)) for loans in batches if len(loans))
+        for batch in batches:
+            for months_gone, loans in batch.groupby("months_gone"):
+                yield pd.concat(years_ahead(loans, months_gone))
 
     # A position is small but costly, so the number of tasks must not follow from their bytes.
-    tasks = positions.sparkSession.sparkContext.defaultParallelism
-    slim = positions.selectExpr(*LOAN, "month AS last_month", "stage", "traits", *POSITION)
+    tasks = int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    calendar = "year(add_months(month, 1)) AS first_year", "month(month) % 12 AS months_gone"
+    slim = positions.selectExpr(
+        *LOAN, "month AS last_month", *calendar, "stage", "traits", *POSITION
+    )
     return slim.repartition(tasks, *LOAN).mapInPandas(each_batch, FORECAST_SCHEMA)
 
 

@@ -31,13 +31,17 @@ def loans_with_holdout(static: Records, *names: str) -> DataFrame:
     return loan_terms(static, *names).withColumn("holdout", holdout)
 
 
-def with_offered_rate(rows: DataFrame, month: str, loans: DataFrame, until: date) -> DataFrame:
-    """Add ``offered_rate``: the mean rate of the ``loans`` that started paying in a row's month.
+def offered_rates(loans: DataFrame) -> DataFrame:
+    """Per ``fp_dt``, the ``offered_rate``: the mean rate of the loans that started paying then."""
+    return loans.groupBy("fp_dt").agg(F.round(F.avg("rate"), 6).alias("offered_rate")).dropna()
+
+
+def with_offered_rate(rows: DataFrame, month: str, means: DataFrame, until: date) -> DataFrame:
+    """Add the ``offered_rate`` of a row's month from a table of :func:`offered_rates`.
 
     A month without new loans takes the latest earlier one, so nothing is known ahead of its time.
     The rates have one row per calendar month, which bounds both their window and their broadcast.
     """
-    means = loans.groupBy("fp_dt").agg(F.round(F.avg("rate"), 6).alias("offered_rate")).dropna()
     before_next = F.add_months(F.lead("fp_dt").over(Window.orderBy("fp_dt")), -1)
     spans = means.withColumn("last", F.coalesce(before_next, F.greatest("fp_dt", F.lit(until))))
     rates = spans.selectExpr(

@@ -48,6 +48,10 @@ class LinearModel:
         path = f"{folder}/model-{len(_versions(files, folder)):06d}.json"
         files.publish_text(path, json.dumps(asdict(self), indent=2))
 
+    @staticmethod
+    def is_saved(spark: SparkSession, folder: str) -> bool:
+        return bool(_versions(FileSystem(spark, folder), folder))
+
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LinearModel:
         """The newest model in a folder."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,9 @@ from loanfold.operators.panel import months_at_risk
 from loanfold.operators.records import Records
 from loanfold.session import materialize, output_folder
 from loanfold.sources.data_folder import DataFolder
+from loanfold.sources.table import Table
+
+PREPAYMENT_FIELDS = ("fp_dt", "rate", "fico", "ltv", "harp")
 
 # Borrowers respond to a cheaper rate along an S-curve, made here of three overlapping steps.
 PREPAYMENT_INPUTS = (
@@ -27,16 +32,27 @@ PREPAYMENT_INPUTS = (
 )
 
 
-def prepayment_examples(static: Records, monthly: Records) -> DataFrame:
+def saved_rates(spark: SparkSession, model_dir: str) -> Table:
+    """The rates on offer that the model in a folder was fitted with, and scores with."""
+    return Table(spark, f"{model_dir}/offered-rates")
+
+
+def with_incentive(months: DataFrame, rates: DataFrame, until: date) -> DataFrame:
+    """To loan-months with their terms, add the ``loan_age`` and what refinancing would save."""
+    return inputs.with_offered_rate(months, "month", rates, until).withColumns(
+        {
+            "incentive": F.expr("coalesce(cur_rate, rate) - offered_rate"),
+            "loan_age": payment_age("fp_dt", "month"),
+        }
+    )
+
+
+def prepayment_examples(loans: DataFrame, monthly: Records, rates: DataFrame) -> DataFrame:
     """Each open loan-month with what was known by then, and ``label``: 1 if it prepaid next."""
-    loans = inputs.loans_with_holdout(static, "fp_dt", "rate", "fico", "ltv", "harp")
     months = months_at_risk(monthly, "cur_rate", "dq").join(loans, list(LOAN))
-    training_loans = loans.where("NOT holdout")
-    return inputs.with_offered_rate(months, "month", training_loans, monthly.layout.as_of).select(
+    return with_incentive(months, rates, monthly.layout.as_of).select(
         *LOAN,
-        *("month", "holdout", "upb", "dq", "fico", "ltv", "harp"),
-        F.expr("coalesce(cur_rate, rate) - offered_rate").alias("incentive"),
-        payment_age("fp_dt", "month").alias("loan_age"),
+        *("month", "holdout", "upb", "dq", "fico", "ltv", "harp", "incentive", "loan_age"),
         F.col("prepays").cast("int").alias("label"),
     )
 
@@ -50,8 +66,12 @@ def prepayment_model(
     take no part in the fit, and no input looks beyond the row's month.
     """
     data = DataFolder(spark, data_dir)
-    months = materialize(prepayment_examples(data.static, data.monthly), "prepayment-examples")
+    loans = inputs.loans_with_holdout(data.static, *PREPAYMENT_FIELDS)
+    rates = materialize(inputs.offered_rates(loans.where("NOT holdout")), "offered-rates")
+    months = materialize(prepayment_examples(loans, data.monthly, rates), "prepayment-examples")
     model = fit_logistic(months.where("NOT holdout"), "label", PREPAYMENT_INPUTS)
-    model.save(spark, output_folder(spark, output_dir, "prepayment-model"))
+    folder = output_folder(spark, output_dir, "prepayment-model")
+    saved_rates(spark, folder).write(rates, "reset")
+    model.save(spark, folder)
     score = model.chance().alias("score")
     return months.select("batch", "ln_id", "month", "holdout", "label", score)

@@ -23,18 +23,22 @@ BANDED_TRAITS = (
 SEASONING_MONTHS = 12
 
 SLOPE_PENALTY = 4.0
-NEWTON_STEPS = 30
+NEWTON_STEPS = 100
+LAST_LIKELIHOOD_GAIN = 1e-6
 NEVER = -50.0
 
 
 def with_traits(loan_months: DataFrame, static: Records) -> DataFrame:
     """Add the loan's terms, its ``loan_age`` and its ``traits`` to rows with month and rate.
 
-    The traits are a constant, the banded ones, and last a flag for loans in their first year.
+    The traits are a constant, the banded ones, and last a flag for loans in their first year. A
+    loan without a static row stays, with the traits of a typical loan.
     """
     loans = loan_terms(static, "fp_dt", "fico", "ltv", "dti", "rate", "term", "mi", "opb")
-    rows = loan_months.join(loans, list(LOAN)).withColumn("loan_age", payment_age("fp_dt", "month"))
-    priced = inputs.with_offered_rate(rows, "month", loans, static.layout.as_of)
+    rows = loan_months.join(loans, list(LOAN), "left")
+    rows = rows.withColumn("loan_age", payment_age("fp_dt", "month"))
+    rates = inputs.offered_rates(loans)
+    priced = inputs.with_offered_rate(rows, "month", rates, static.layout.as_of)
     return priced.withColumn("traits", _traits())
 
 
@@ -87,6 +91,6 @@ def _multinomial(traits: np.ndarray, counts: np.ndarray) -> np.ndarray:
         system = curvature.reshape(weights.size, -1) + np.diag(penalty)
         step = np.linalg.lstsq(system, gradient)[0].reshape(weights.shape)
         weights += step / max(1.0, np.abs(step).max())
-        if np.abs(step).max() < 1e-9:
-            break
-    return weights
+        if gradient @ step.ravel() < LAST_LIKELIHOOD_GAIN:
+            return weights
+    raise ArithmeticError(f"the transition model did not converge in {NEWTON_STEPS} steps")

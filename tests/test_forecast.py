@@ -18,7 +18,7 @@ def test_constant_hazards_give_the_textbook_cash_flows(spark):
     for status, chance in {"current": 0.97, "prepaid": 0.02, "liquidated": 0.01}.items():
         weights[:, 0, STATUSES.index(status)] = np.log(chance)
     positions = spark.sql(
-        """SELECT 'b' batch, string(months_left) ln_id, DATE '2020-01-01' month, 1000f upb, 0 stage,
+        """SELECT 'b' batch, string(months_left) ln_id, DATE '2019-12-01' month, 1000f upb, 0 stage,
             months_left, 0.005d monthly_rate, 3 young_months, 0.4d severity, array(1d, 1d) traits
         FROM VALUES (18), (1) AS t(months_left)"""
     )
@@ -56,6 +56,25 @@ def test_transitions_learn_that_weak_credit_falls_behind(spark):
     assert chances("reo", 0)["reo"] == pytest.approx(1)
 
 
+def test_a_loan_without_a_static_row_is_forecast_by_calendar_year(spark):
+    reports = [
+        monthly_row(ln_id="orphan", month=month, upb="1500", cur_rate="0", r_term_lgl="15")
+        for month in ("201009", "201010")
+    ]
+    book = book_of(spark, [static_row()], reports)
+    years = forecast_losses(book.static, book.monthly).orderBy("year").toPandas()
+    assert years[["year", "year_no"]].values.tolist() == [[2010, 1], [2011, 2], [2012, 3]]
+    np.testing.assert_allclose(years.amortized, [200, 1200, 100])
+    np.testing.assert_allclose(years.start_upb, [1500, 1300, 100])
+
+
+def test_a_fit_that_does_not_converge_is_an_error(spark, messy, monkeypatch):
+    monkeypatch.setattr("loanfold.models.transitions.NEWTON_STEPS", 1)
+    data = DataFolder(spark, messy.folder)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        fit_transitions(data.static, data.monthly)
+
+
 def test_every_open_balance_is_accounted_for(spark, messy):
     years = lifetime_loss_forecast(spark, messy.folder).toPandas().sort_values("year_no")
     assert (years.select_dtypes("number") >= 0).all(axis=None)
@@ -66,7 +85,7 @@ def test_every_open_balance_is_accounted_for(spark, messy):
     assert (loans.end_upb.last() == 0).all() and (years.loss <= years.liquidated).all()
     still_open = messy.query(
         """SELECT batch, ln_id, arg_max(upb, n) AS owed
-        FROM loan_months JOIN loan_terms USING (batch, ln_id)
+        FROM loan_months
         GROUP BY ALL HAVING count(*) FILTER (zb != '00') = 0 AND owed > 0"""
     ).to_pylist()
     balances = {(loan["batch"], loan["ln_id"]): loan["owed"] for loan in still_open}
@@ -77,7 +96,7 @@ def test_a_forecast_from_the_past_comes_near_what_happened(spark, medium):
     data = DataFolder(spark, medium.folder)
     static = data.static.where("trim(fp_dt) <= '202101'")
     monthly = data.monthly.where("trim(month) <= '202012'")
-    first_year = forecast_losses(static, monthly).where("year_no = 1").toPandas()
+    first_year = forecast_losses(static, monthly).where("year = 2021").toPandas()
     payoffs = medium.query(
         "SELECT batch, ln_id, upb FROM month_pairs WHERE next.zb = '01' AND year(next.month) = 2021"
     )
