@@ -1,10 +1,11 @@
 """Validated, nested loan tables from quarterly mortgage files, and analyses of them, on Spark."""
 
 from loanfold.layout import DerivedField, FieldSpec, Layout, Layouts, SpecError
-from loanfold.mortgage_layouts import mortgage_layouts
+from loanfold.mortgage_layouts import lenient_layouts, mortgage_layouts
 from loanfold.operators.dictionary import describe
 from loanfold.operators.loading import load, open_loan_table, reload, resume
 from loanfold.operators.loan_table import LoanBook, StoredLoans
+from loanfold.operators.lookup import LoanFinder
 from loanfold.operators.records import Records
 from loanfold.session import build_session
 from loanfold.sources.data_folder import DataFolder
@@ -20,12 +21,14 @@ __all__ = [
     "Layout",
     "Layouts",
     "LoanBook",
+    "LoanFinder",
     "Records",
     "SpecError",
     "StoredLoans",
     "Table",
     "build_session",
     "describe",
+    "lenient_layouts",
     "load",
     "mortgage_layouts",
     "open_loan_table",

@@ -9,16 +9,20 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from loanfold.files import listing
 from loanfold.jobs import all_jobs
-from loanfold.mortgage_layouts import mortgage_layouts
+from loanfold.layout import Layouts, SpecError
+from loanfold.mortgage_layouts import lenient_layouts
 from loanfold.operators.dictionary import describe
-from loanfold.operators.loading import load, open_loan_table, reload, resume
+from loanfold.operators.loading import open_loan_table
+from loanfold.operators.lookup import LoanFinder
 from loanfold.session import build_session
 from loanfold.sources.data_folder import AS_OF_SETTING, DataFolder
-from loanfold.sources.downloads import Download, IncompleteDownload
-from loanfold.sources.table import Table
+from loanfold.sources.downloads import Download, IncompleteDownload, open_quarantine
+from loanfold.sources.specs import layouts_with_areas
+from loanfold.sources.table import mode_of
 
 ROWS_SHOWN = 100
 
@@ -30,33 +34,44 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("loanfold").setLevel(logging.INFO)
     try:
         options.command(options)
-    except (AnalysisException, FileNotFoundError, IncompleteDownload) as problem:
+    except (AnalysisException, FileNotFoundError, IncompleteDownload, SpecError) as problem:
         parser.exit(1, f"{parser.prog}: {problem}\n")
 
 
 def _load(options: Namespace) -> None:
     """Load the file pairs of download folders into a loan table."""
     spark = build_session()
-    layouts = mortgage_layouts(options.as_of)
-    if options.specs:
-        layouts = DataFolder(spark, options.specs, options.as_of).layouts
-    download = Download(spark, options.dir, layouts)
-    if options.quarantine:
-        Table(spark, options.quarantine).write(download.malformed(), "reset")
-    book = download.book(strict=not options.quarantine)
+    download = Download(spark, options.dir, _layouts(spark, options), options.may_wait)
     table = open_loan_table(spark, options.table)
-    if options.resume:
-        batches = resume(book, table)
-    elif options.replace:
-        batches = reload(book, table)
-    else:
-        batches = load(book, table, options.create)
+    if options.name:
+        table.publish(options.name)
+    quarantine = open_quarantine(spark, options.quarantine) if options.quarantine else None
+    batches = download.load_into(table, options.mode or mode_of(options.create), quarantine)
+    LoanFinder(table).update_index()
+    for (path,) in sorted(listing(download.shadowed)):
+        print(f"skipped {path}: there is a later copy")
+    for batch in download.waiting:
+        print(f"{batch} waits for its other file")
     print(f"loaded {len(batches)} batches into {table.path}")
 
 
+def _layouts(spark: SparkSession, options: Namespace) -> Layouts:
+    if options.specs:
+        return DataFolder(spark, options.specs, options.as_of).layouts
+    if options.areas:
+        return layouts_with_areas(spark, options.areas, options.as_of)
+    return lenient_layouts(options.as_of)
+
+
 def _describe(options: Namespace) -> None:
-    """Give the name, type and comment of every column of a loan table."""
-    _deliver(describe(open_loan_table(build_session(), options.table).read()), options)
+    """Give each column of a loan table with its type, comment, legal values and missing value."""
+    loans = open_loan_table(build_session(), options.table).read()
+    _deliver(describe(loans, with_rules=True), options)
+
+
+def _find(options: Namespace) -> None:
+    """Fetch loans from a loan table by their ids."""
+    _deliver(LoanFinder(open_loan_table(build_session(), options.table)).find(options.ids), options)
 
 
 def _query(options: Namespace) -> None:
@@ -98,25 +113,32 @@ def _parser() -> ArgumentParser:
 
     loading = add("load", _load)
     describing = add("describe", _describe)
+    finding = add("find", _find)
     querying = add("query", _query)
     running = add("run", _run)
     add("jobs", _jobs)
 
     loading.add_argument("--dir", nargs="+", required=True, help="folders with the text files")
-    loading.add_argument("--specs", help="folder with the tables field_specs and field_levels")
     loading.add_argument("--quarantine", help="keep malformed lines here instead of failing")
+    loading.add_argument("--may-wait", action="store_true", help="skip quarters that lack a file")
+    loading.add_argument("--name", help="also show the table under this name in the catalog")
+    rules = loading.add_mutually_exclusive_group(required=True)
+    rules.add_argument("--specs", help="folder with the tables field_specs and field_levels")
+    rules.add_argument("--areas", help="JSON file with the legal codes of msa_d and zip")
+    rules.add_argument("--any-area", action="store_true", help="check those codes by shape only")
     how = loading.add_mutually_exclusive_group()
     how.add_argument("--create", default="Y", help="Y resets the table, anything else appends")
-    how.add_argument("--resume", action="store_true", help="load only the batches the table lacks")
-    how.add_argument("--replace", action="store_true", help="put reissued batches in place")
+    for mode, effect in (("resume", "load what the table lacks"), ("replace", "load reissues")):
+        how.add_argument(f"--{mode}", dest="mode", action="store_const", const=mode, help=effect)
+    finding.add_argument("ids", nargs="+", metavar="id")
     querying.add_argument("sql")
     running.add_argument("job", choices=sorted(all_jobs()), metavar="job")
     running.add_argument("--data", required=True, help="folder with the raw tables")
     running.add_argument("--store", help="where the job keeps its table, model or stream")
 
-    for subparser in (loading, describing, querying):
+    for subparser in (loading, describing, finding, querying):
         subparser.add_argument("--table", required=True, help="folder of the loan table")
-    for subparser in (describing, querying, running):
+    for subparser in (describing, finding, querying, running):
         subparser.add_argument("--out", help="write the result to this new Parquet folder")
     for subparser in (loading, running):
         subparser.add_argument(

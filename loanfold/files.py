@@ -54,6 +54,10 @@ class FileSystem:
         finally:
             stream.close()
 
+    def qualified(self, path: str) -> str:
+        """The path as Spark's listings spell it."""
+        return self._hadoop.makeQualified(self._path(path)).toString()
+
     def uri(self, path: str) -> str:
         """The path with its scheme and host, as programs outside Spark need it."""
         return self._hadoop.makeQualified(self._path(path)).toUri().toString()

@@ -11,6 +11,10 @@ def quote(text: str) -> str:
     return "'" + re.sub(r"['\\$]", lambda found: f"\\u{ord(found[0]):04x}", text) + "'"
 
 
+def identifier(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def string_array(texts: Iterable[str]) -> str:
     return f"array({', '.join(map(quote, texts))})"
 

@@ -1,12 +1,14 @@
 """The built-in layouts of the static and monthly mortgage files.
 
-They are enough to load a release with no further setup. Metro areas and postal areas are checked
-by their shape here; to check them against exact lists, keep the specs as tables and read them
-with :func:`loanfold.sources.specs.read_layouts`.
+The legal metro and postal areas are long lists that change with the publisher's releases, so they
+are data: pass them in, or keep all specs as tables and read those with
+:func:`loanfold.sources.specs.read_layouts`.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from dataclasses import replace
 from datetime import date
 
 from loanfold.layout import DEFAULT_AS_OF, DerivedField, FieldSpec, Layout, Layouts
@@ -21,6 +23,9 @@ STATES = (
 )
 ARREARS_CODES = " ".join([*map(str, range(1000)), "RA"])
 
+# What the codes of metro and postal areas look like.
+AREA_SHAPES = {"msa_d": "[0-9]{5}", "zip": "(?!000)[0-9]{3}00"}
+
 
 def _int(name, lo, hi, note, default=None):
     return FieldSpec(name, "int", "-1", note, lo=lo, hi=hi, default=default)
@@ -42,10 +47,6 @@ def _code(name, codes, note, missing="X", default=None):
     return FieldSpec(name, "code", missing, note, codes=tuple(codes.split()), default=default)
 
 
-def _shaped(name, pattern, note, missing, default=None):
-    return FieldSpec(name, "code", missing, note, code_pattern=pattern, default=default)
-
-
 def _text(name, missing, note):
     return FieldSpec(name, "text", missing, note)
 
@@ -56,7 +57,7 @@ STATIC_FIELDS = (
     _month("fp_dt", 199901, "Month of the first payment"),
     _code("first_time", "Y N", "Y for a first-time buyer"),
     _month("mat_dt", 199901, "Month of the last scheduled payment", ahead=480),
-    _shaped("msa_d", "[0-9]{5}", "Metro area or division, 00000 for none", "XXXXX", "00000"),
+    _code("msa_d", "", "Metro area or division, 00000 for none", "XXXXX", "00000"),
     _int("mi", 0, 55, "Percent of the loan covered by mortgage insurance"),
     _int("units", 1, 4, "Number of dwellings"),
     _code("occ", "P S I", "P main home, S second home, I investment"),
@@ -70,7 +71,7 @@ STATIC_FIELDS = (
     _code("am_type", "FRM ARM", "FRM fixed rate, ARM adjustable rate", "XXX"),
     _code("state", STATES, "State of the home", "XX"),
     _code("prop_type", "SF CO CP MH PU", "House, condo, co-op, manufactured or planned unit", "XX"),
-    _shaped("zip", "(?!000)[0-9]{3}00", "First three digits of the postal code, then 00", "00000"),
+    _code("zip", "", "First three digits of the postal code, then 00", "00000"),
     _text("ln_id", "error", "Loan id"),
     _code("purpose", "P C N R", "P purchase; refinancing with cash out C, without N, unstated R"),
     _int("term", 1, 700, "Number of scheduled payments"),
@@ -163,11 +164,23 @@ MONTHLY_DERIVED = (
 
 
 def mortgage_layouts(
-    as_of: date = DEFAULT_AS_OF,
-    static_fields: tuple[FieldSpec, ...] = STATIC_FIELDS,
-    monthly_fields: tuple[FieldSpec, ...] = MONTHLY_FIELDS,
+    metro_areas: Collection[str], postal_areas: Collection[str], as_of: date = DEFAULT_AS_OF
+) -> Layouts:
+    """Both layouts, with these legal ``msa_d`` and ``zip`` codes, judging dates as of a day."""
+    lists = {"msa_d": tuple(sorted(metro_areas)), "zip": tuple(sorted(postal_areas))}
+    static = (replace(field, codes=lists.get(field.name, field.codes)) for field in STATIC_FIELDS)
+    return with_derived_fields(tuple(static), MONTHLY_FIELDS, as_of)
+
+
+def lenient_layouts(as_of: date = DEFAULT_AS_OF) -> Layouts:
+    """Both layouts for want of area lists: any metro or postal code of the right shape passes."""
+    static = (replace(field, code_pattern=AREA_SHAPES.get(field.name)) for field in STATIC_FIELDS)
+    return with_derived_fields(tuple(static), MONTHLY_FIELDS, as_of)
+
+
+def with_derived_fields(
+    static_fields: tuple[FieldSpec, ...], monthly_fields: tuple[FieldSpec, ...], as_of: date
 ) -> Layouts:
-    """Both layouts with their derived fields, judging dates as of the given day."""
     return Layouts(
         Layout("static", static_fields, STATIC_DERIVED, as_of),
         Layout("monthly", monthly_fields, MONTHLY_DERIVED, as_of),

@@ -1,33 +1,59 @@
-"""Column comments, which Parquet files keep, and the data dictionary that is read from them."""
+"""What columns say about themselves, which Parquet files keep, and the dictionary read from it."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from loanfold.functions.literals import quote
+from loanfold.layout import DerivedField, FieldSpec
 
+MAX_CODES_SHOWN = 12
 
-def commented(value: Column, name: str, comment: str) -> Column:
-    return value.alias(name, metadata={"comment": comment})
 
+def field_metadata(field: FieldSpec | DerivedField) -> dict[str, str]:
+    """A field's ``comment``, what is ``legal`` in words, and the value that means ``missing``."""
+    missing = field.missing if field.can_fail else ""
+    return {"comment": field.note, "legal": _legal_values(field), "missing": missing}
 
-def describe(table: DataFrame) -> DataFrame:
-    """The place, name, type and comment of each column; a list of records gives its members."""
-    entries = (entry for column in table.schema for entry in _entries(column))
+
+def describe(table: DataFrame, with_rules: bool = False) -> DataFrame:
+    """The place, name, type and comment of each column; a list of records gives its members.
+
+    ``with_rules`` adds what is ``legal`` and what stands for ``missing``.
+    """
+    told = ("comment", "legal", "missing") if with_rules else ("comment",)
+    entries = (
+        (name, data_type, *(field.metadata.get(key, "") for key in told))
+        for column in table.schema
+        for name, data_type, field in _entries(column)
+    )
     rows = ", ".join(
         f"({pos}, {', '.join(map(quote, entry))})" for pos, entry in enumerate(entries, start=1)
     )
-    return table.sparkSession.sql(f"VALUES {rows} AS t(pos, column_name, data_type, comment)")
+    header = ", ".join(("pos", "column_name", "data_type", *told))
+    return table.sparkSession.sql(f"VALUES {rows} AS t({header})")
 
 
-def _entries(column: StructField) -> Iterator[tuple[str, str, str]]:
+def _entries(column: StructField) -> Iterator[tuple[str, str, StructField]]:
     data_type = column.dataType
     if isinstance(data_type, ArrayType) and isinstance(data_type.elementType, StructType):
         for member in data_type.elementType:
-            as_list = f"array<{member.dataType.simpleString()}>"
-            yield f"{column.name}.{member.name}", as_list, member.metadata.get("comment", "")
+            yield f"{column.name}.{member.name}", f"array<{member.dataType.simpleString()}>", member
     else:
-        yield column.name, data_type.simpleString(), column.metadata.get("comment", "")
+        yield column.name, data_type.simpleString(), column
+
+
+def _legal_values(field: FieldSpec | DerivedField) -> str:
+    if codes := sorted(field.codes):
+        return " ".join(codes) if len(codes) <= MAX_CODES_SHOWN else f"{len(codes)} listed codes"
+    if isinstance(field, DerivedField) or field.kind == "text":
+        return ""
+    if field.kind == "code":
+        return field.code_pattern or "listed codes"
+    lo, hi = ("any" if limit is None else f"{limit:.12g}" for limit in (field.lo, field.hi))
+    if field.months_ahead is not None:
+        hi = f"{field.months_ahead} months after the as-of date"
+    return f"{lo} to {hi}"

@@ -2,7 +2,8 @@
 
 Everything is an aggregate that Spark combines on the map side. Only ``monthly`` and ``mod`` grow
 with the loan's rows, because they are those rows; all other columns take constant space, however
-many rows share an id.
+many rows share an id. A loan is always one row. One whose history exceeds the 2 GB that a Spark
+row can hold, about ten million entries, fails the job.
 """
 
 from __future__ import annotations
@@ -15,9 +16,7 @@ from pyspark.sql import functions as F
 
 from loanfold.functions.loans import LOAN, STATUS_FIELDS, FieldGetter, is_default
 from loanfold.layout import Layout
-from loanfold.operators.joins import join_splittable
 from loanfold.operators.records import Records, failed_flag
-from loanfold.session import materialize
 
 # The members of a history entry. Entries sort by them in this order, so ties never depend on
 # the order of the input.
@@ -32,12 +31,6 @@ FORECLOSURE_AMOUNTS = tuple(
 )
 FORECLOSURE = ("fcl_month", *FORECLOSURE_AMOUNTS)
 MODIFICATIONS = ("mod_t_loss", "mod")
-LISTS = ("monthly", "mod")
-
-# An entry takes 200 bytes and a Spark row cannot exceed 2 GB. No true loan comes near this limit,
-# but a blank or garbled id can.
-MAX_ENTRIES = 2_000_000
-SLICE_ENTRIES = 100_000
 
 
 def is_foreclosure(value: Callable[[str], str] = str) -> str:
@@ -123,61 +116,41 @@ def fold(
 
     ``count_failures`` adds ``<layout>_rows`` and ``<layout>_qa``, the list of the fields that
     failed with the number of rows in which they did.
-
-    A loan too long for one row is spread over several. Each has a slice of the lists, and all have
-    the whole loan's other columns.
     """
     facts = facts or {}
-    oversize = _oversize_loans(records, columns)
-    if oversize is None:
-        return _aggregate(records, LOAN, columns, facts, count_failures)
-
-    slice_no = F.expr(f"monotonically_increasing_id() div {SLICE_ENTRIES}")
-    # Written down, so that a task that is run again cannot number its rows differently.
-    numbered = materialize(records.matching(oversize).rows.withColumn("slice", slice_no), "slices")
-    long_loans = Records(numbered, records.layout)
-    lists = [column for column in columns if column in LISTS]
-    others = [column for column in columns if column not in LISTS]
-    slices = _aggregate(long_loans, (*LOAN, "slice"), lists, {}, count_failures=False)
-    wholes = _aggregate(long_loans, LOAN, others, facts, count_failures)
-    usual = _aggregate(records.not_matching(oversize), LOAN, columns, facts, count_failures)
-    return usual.unionByName(join_splittable(slices, wholes, LOAN).drop("slice"))
-
-
-def _oversize_loans(records: Records, columns: Sequence[str]) -> DataFrame | None:
-    """The loans with too many rows that would enter the lists among the columns."""
-    if not any(column in LISTS for column in columns):
-        return None
-    crowded = records.crowded_loans(MAX_ENTRIES)
-    if crowded is None or "monthly" in columns:
-        return crowded
-    return records.where(is_modification(records.cleaned_sql)).crowded_loans(MAX_ENTRIES)
-
-
-def _aggregate(
-    records: Records,
-    keys: Sequence[str],
-    columns: Sequence[str],
-    facts: Mapping[str, HistoryFact],
-    count_failures: bool,
-) -> DataFrame:
     inputs = [name for column in columns for name in FOLDED_COLUMNS[column][0]]
     inputs += [name for fact in facts.values() for name in fact.members]
     aggregates = [F.expr(f"{FOLDED_COLUMNS[column][1]} AS `{column}`") for column in columns]
     aggregates += [fact.from_rows.alias(name) for name, fact in facts.items()]
     if count_failures:
-        aggregates += _failure_counts(records.layout)
+        n_rows = F.expr(f"count(*) AS {records.layout.name}_rows")
+        aggregates += [n_rows, failure_counts(records.layout)]
     flagged = records.layout.fallible_names if count_failures else []
-    rows = records.cleaned(*keys, *inputs, flagged=flagged)
-    return rows.groupBy(*keys).agg(*aggregates) if aggregates else rows.distinct()
+    rows = records.cleaned(*LOAN, *inputs, flagged=flagged)
+    if not aggregates:
+        return rows.distinct()
+    if not facts and not count_failures and set(columns) <= {*MAXIMA, *FORECLOSURE}:
+        rows = _without_routine_rows(rows)
+    return rows.groupBy(*LOAN).agg(*aggregates)
 
 
-def _failure_counts(layout: Layout) -> list[Column]:
+def failure_counts(layout: Layout, over: str = "") -> Column:
+    """``<layout>_qa`` from rows with failure flags, as an aggregate or ``over`` a window."""
     counts = ", ".join(
-        f"struct('{name}' AS field, int(count_if({failed_flag(name)})) AS cnt_fail)"
+        f"struct('{name}' AS field, int(count_if({failed_flag(name)}) {over}) AS cnt_fail)"
         for name in layout.fallible_names
     )
-    return [
-        F.expr(f"count(*) AS {layout.name}_rows"),
-        F.expr(f"filter(array({counts}), qa -> qa.cnt_fail > 0) AS {layout.name}_qa"),
-    ]
+    return F.expr(f"filter(array({counts}), qa -> qa.cnt_fail > 0) AS {layout.name}_qa")
+
+
+def _without_routine_rows(rows: DataFrame) -> DataFrame:
+    """Merge a loan's rows of one file, apart from its foreclosure events, to their maxima.
+
+    Spark sorts its input to find the greatest text or record. This merge needs no sort, and leaves
+    little more than a row per loan for the one that follows.
+    """
+    of_events = (name for name in _FORECLOSURE_INPUTS if name in rows.columns)
+    rows = rows.withColumns({n: F.expr(f"if({is_foreclosure()}, {n}, NULL)") for n in of_events})
+    keys = [name for name in rows.columns if name in (*LOAN, "file_monthly", *FORECLOSURE_AMOUNTS)]
+    maxima = (F.max(name).alias(name) for name in rows.columns if name not in keys)
+    return rows.groupBy(*keys).agg(F.count("*"), *maxima)

@@ -8,6 +8,7 @@ have no quotes, and are counted and split without a regular expression.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loanfold.functions import paths
 from loanfold.functions.literals import quote
@@ -55,26 +56,43 @@ def malformed_lines(lines: DataFrame, layouts: Layouts) -> DataFrame:
     The reason is ``empty`` or ``bad_quote``, which leave no fields to count, or else ``too_few``
     or ``too_many``. The values themselves are not validated.
     """
-
-    def by_layout(static: str | int, monthly: str | int) -> str:
-        return f"if(layout = 'static', {static}, {monthly})"
-
     is_empty = f"coalesce(trim({_LINE}), '') = ''"
     countable = f"NOT {is_empty} AND {_has_fields('*+')}"
     reason = f"""CASE
         WHEN {is_empty} THEN 'empty'
         WHEN n_fields IS NULL THEN 'bad_quote'
-        WHEN n_fields < {by_layout(*(len(layout.fields) for layout in layouts))} THEN 'too_few'
+        WHEN n_fields < {_by_layout(*(len(layout.fields) for layout in layouts))} THEN 'too_few'
         ELSE 'too_many'
     END"""
     return (
         lines.selectExpr("*", f"{paths.kind()} AS layout")
-        .where(f"{by_layout(*map(_is_well_formed, layouts))} IS NOT TRUE")
+        .where(f"{_by_layout(*map(_is_well_formed, layouts))} IS NOT TRUE")
         .selectExpr("*", f"if({countable}, size({_PIECES}), NULL) AS n_fields")
         .selectExpr("*", f"{reason} AS reason")
     )
 
 
+def judge_lines(lines: DataFrame, layouts: Layouts) -> DataFrame:
+    """Each line's file and ``layout``, and its ``verdict``: ``ok`` or ``malformed``."""
+    verdict = f"if({_by_layout(*map(_is_well_formed, layouts))}, 'ok', 'malformed') AS verdict"
+    return lines.selectExpr("*", f"{paths.kind()} AS layout").selectExpr(
+        "src_path", "layout", verdict
+    )
+
+
+def count_lines(judged: DataFrame) -> DataFrame:
+    """Per batch, its ok ``static_lines`` and ``monthly_lines``, and its ``bad_lines``."""
+    return judged.groupBy(F.expr(paths.batch()).alias("batch")).agg(
+        F.expr("count_if(verdict = 'ok' AND layout = 'static') AS static_lines"),
+        F.expr("count_if(verdict = 'ok' AND layout = 'monthly') AS monthly_lines"),
+        F.expr("count_if(verdict != 'ok') AS bad_lines"),
+    )
+
+
+def _by_layout(static: str | int, monthly: str | int) -> str:
+    return f"if(layout = 'static', {static}, {monthly})"
+
+
 def _is_well_formed(layout: Layout) -> str:
     bars = len(layout.fields) - 1
     return f"if({_HAS_QUOTES}, {_has_fields(f'{{{bars}}}+')}, {_BARS} = {bars})"

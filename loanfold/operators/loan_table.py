@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from loanfold.functions import paths
 from loanfold.functions.loans import LOAN, bucket
 from loanfold.functions.months import payment_age
-from loanfold.operators.dictionary import commented
+from loanfold.operators.dictionary import field_metadata
 from loanfold.operators.fold import (
     FOLDED_COLUMNS,
     FORECLOSURE,
@@ -20,6 +20,7 @@ from loanfold.operators.fold import (
     MAXIMA,
     MODIFICATIONS,
     HistoryFact,
+    failure_counts,
     fold,
 )
 from loanfold.operators.joins import join_splittable
@@ -27,10 +28,6 @@ from loanfold.operators.records import Records
 
 QUALITY = ("qa", "all_fail")
 
-# With more static rows than this under one id, it pays to shuffle the histories a second time so
-# that the join can be split.
-CROWDED_LOAN = 10_000
-
 # The columns computed from a cleaned static row: the field each reads, and its expression.
 FROM_STATIC = {
     "zip3": ("zip", "substr(zip, 1, 3)"),
@@ -119,45 +116,49 @@ class LoanBook:
         return [*static, "standard", "monthly", *MAXIMA, *FORECLOSURE, *MODIFICATIONS, *QUALITY]
 
     def table(self) -> DataFrame:
-        """The whole loan table, with a comment on every column and member."""
+        """The whole loan table. Every column and member carries its comment and its rules."""
         fields = self.static.layout.by_name | self.monthly.layout.by_name
-        notes = NOTES | {name: field.note for name, field in fields.items()}
+        metadata = {name: {"comment": note} for name, note in NOTES.items()}
+        metadata |= {name: field_metadata(field) for name, field in fields.items()}
         columns = [
-            commented(_with_member_comments(name, notes), name, LIST_NOTES[name])
+            _with_member_comments(name, metadata).alias(name, metadata={"comment": LIST_NOTES[name]})
             if name in MEMBERS
-            else commented(F.col(name), name, notes[name])
+            else F.col(name).alias(name, metadata=metadata[name])
             for name in self.columns
         ]
         return self.select(*self.columns).select(*columns)
 
     def per_loan(self, *columns: str, **facts: HistoryFact) -> DataFrame:
         """One row per loan with the table's folded and quality columns."""
-        with_quality = any(column in QUALITY for column in columns)
-        folded = [column for column in columns if column in FOLDED_COLUMNS]
-        loans = fold(self.monthly, folded, facts, count_failures=with_quality)
-        if with_quality:
-            always = "filter(monthly_qa, qa -> qa.cnt_fail = monthly_rows)"
-            loans = loans.join(fold(self.static, count_failures=True), list(LOAN)).selectExpr(
-                "*",
-                "concat(static_qa, monthly_qa) AS qa",
-                f"concat(static_qa, {always}).field AS all_fail",
-            )
+        loans = self._folded(columns, facts)
+        if _needs_quality(columns):
+            loans = _with_quality(loans.join(fold(self.static, count_failures=True), list(LOAN)))
         return loans.selectExpr("batch", "ln_id", *(f"`{name}`" for name in (*columns, *facts)))
 
     def select(self, *columns: str, **facts: HistoryFact) -> DataFrame:
         shared = [column for column in columns if column in FOLDED_COLUMNS or column in QUALITY]
-        static = self._static_rows([column for column in columns if column not in shared])
-        loans = self.per_loan(*shared, **facts)
-        if "monthly" in columns and self.static.crowded_loans(CROWDED_LOAN) is None:
-            rows = static.join(loans, list(LOAN))
+        own = [column for column in columns if column not in shared]
+        if "monthly" not in columns:
+            rows = join_splittable(self._static_rows(own), self.per_loan(*shared, **facts), LOAN)
+        elif not _needs_quality(columns):
+            rows = self._static_rows(own).join(self._folded(shared, facts), list(LOAN))
         else:
-            rows = join_splittable(static, loans, LOAN)
+            # A history brings its whole loan to one task anyway. So the static rows count their
+            # failures there, and both kinds of file are read and shuffled once.
+            layout = self.static.layout
+            failures = failure_counts(layout, over=f"OVER (PARTITION BY {', '.join(LOAN)})")
+            static = self._static_rows(own, layout.fallible_names).select("*", failures)
+            rows = _with_quality(static.join(self._folded(shared, facts), list(LOAN)))
         return rows.selectExpr(*(f"`{name}`" for name in (*columns, *facts)))
 
-    def _static_rows(self, columns: list[str]) -> DataFrame:
+    def _folded(self, columns: Sequence[str], facts: Mapping[str, HistoryFact]) -> DataFrame:
+        folded = [column for column in columns if column in FOLDED_COLUMNS]
+        return fold(self.monthly, folded, facts, count_failures=_needs_quality(columns))
+
+    def _static_rows(self, columns: list[str], flagged: Sequence[str] = ()) -> DataFrame:
         computed = {name: FROM_STATIC[name][1] for name in columns if name in FROM_STATIC}
         inputs = [FROM_STATIC[name][0] if name in computed else name for name in columns]
-        rows = self.static.cleaned(*LOAN, *inputs)
+        rows = self.static.cleaned(*LOAN, *inputs, flagged=flagged)
         return rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in computed.items()))
 
 
@@ -167,13 +168,24 @@ def age_in_table(month: Column | str) -> Column:
     return age.otherwise(-1000).cast("bigint")
 
 
-def _with_member_comments(column: str, notes: dict[str, str]) -> Column:
+def _needs_quality(columns: Sequence[str]) -> bool:
+    return any(column in QUALITY for column in columns)
+
+
+def _with_quality(loans: DataFrame) -> DataFrame:
+    always = "filter(monthly_qa, qa -> qa.cnt_fail = monthly_rows)"
+    return loans.selectExpr(
+        "*", "concat(static_qa, monthly_qa) AS qa", f"concat(static_qa, {always}).field AS all_fail"
+    )
+
+
+def _with_member_comments(column: str, metadata: dict[str, dict[str, str]]) -> Column:
     """A list of records with its members commented, and the age added to a history's entries."""
 
     def stored(entry: Column) -> Column:
         def member(name: str) -> Column:
             value = age_in_table(entry["month"]) if name == "age_fp_dt" else entry[name]
-            return commented(value, name, notes[name])
+            return value.alias(name, metadata=metadata[name])
 
         return F.struct(*map(member, MEMBERS[column]))
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -15,10 +14,9 @@ from pyspark.sql import functions as F
 from loanfold.files import listing
 from loanfold.functions import cells, paths
 from loanfold.functions.literals import one_of
-from loanfold.functions.loans import LOAN, loan_key
+from loanfold.functions.loans import LOAN
 from loanfold.layout import CELL_PATTERNS, FieldSpec, Layout
 from loanfold.operators.joins import join_splittable
-from loanfold.session import materialize
 
 # Whole-stage code generation puts a whole projection into one method, and the JVM never compiles
 # a method of more than 8,000 bytes. With more fields than this it would run several times slower.
@@ -34,7 +32,6 @@ def failed_flag(name: str) -> str:
 class SourceFile(NamedTuple):
     path: str
     batch: str
-    max_rows: float
 
 
 @dataclass(frozen=True)
@@ -57,8 +54,8 @@ class Records:
         """The files that the rows come from. Unless they are known, this scans ``src_path``."""
         if self.known_files is not None:
             return self.known_files
-        sizes = self.rows.groupBy("src_path").count().selectExpr("src_path", paths.batch(), "count")
-        return [SourceFile(*row) for row in listing(sizes)]
+        names = self.rows.select("src_path").distinct().selectExpr("src_path", paths.batch())
+        return [SourceFile(*row) for row in listing(names)]
 
     @property
     def batches(self) -> set[str]:
@@ -76,17 +73,6 @@ class Records:
         wanted = one_of("src_path", (file.path for file in files))
         return Records(self.rows.where(wanted), self.layout, files)
 
-    def crowded_loans(self, limit: int) -> DataFrame | None:
-        """The loans with more than ``limit`` rows, or None. Smaller batches are not searched."""
-        sizes: Counter[str] = Counter()
-        for file in self.files:
-            sizes[file.batch] += file.max_rows
-        if not (large := {batch for batch, size in sizes.items() if size > limit}):
-            return None
-        counts = self.of_batches(large).rows.groupBy(*loan_key()).count()
-        crowded = materialize(counts.where(f"count > {limit}").select(*LOAN), "crowded-loans")
-        return None if crowded.isEmpty() else crowded
-
     def matching(self, keys: DataFrame) -> Records:
         """The rows whose cleaned key is in a table of distinct keys, such as loans or loan-months.
 

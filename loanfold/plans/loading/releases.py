@@ -5,13 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanfold.mortgage_layouts import mortgage_layouts
+from loanfold.functions import paths
+from loanfold.functions.loans import LOAN, loan_key
+from loanfold.layout import Layouts
+from loanfold.mortgage_layouts import lenient_layouts
+from loanfold.operators.lines import count_lines
 from loanfold.operators.loading import batch_totals, load, open_loan_table, reload
 from loanfold.operators.records import Records
-from loanfold.session import output_folder
+from loanfold.session import materialize, output_folder
 from loanfold.sources.data_folder import DataFolder
 from loanfold.sources.downloads import classify_files, pair_files
 from loanfold.sources.release_store import ReleaseStore
+from loanfold.sources.table import Table
 
 
 def source_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +45,7 @@ def release_parse_quarantine(
     One bad line should neither stop a release nor vanish. The result is read back from all three
     tables: every line with its verdict, and its fields if it is well formed.
     """
-    store = ReleaseStore(spark, output_folder(spark, output_dir, "release"), mortgage_layouts())
+    store = ReleaseStore(spark, output_folder(spark, output_dir, "release"), lenient_layouts())
     store.add(DataFolder(spark, data_dir).table("release_lines"))
     return store.verdicts()
 
@@ -85,15 +90,65 @@ def release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def apply_release(lines: DataFrame, layouts: Layouts, table: Table) -> DataFrame:
+    """Put a release's complete batches in place of the table's, and account for every line.
+
+    The lines are kept under the table's folder ``releases``, the malformed ones in a quarantine.
+    Beside them, ``lost`` keeps the old rows of the loans that only a malformed line took away.
+    """
+    release = ReleaseStore.new(table.spark, f"{table.path}/releases", layouts)
+    release.add(lines)
+    book = release.book()
+    before = table.read(book.batches).withColumn("batch", F.expr(table.part_of))
+    vanished = _vanished_loans(before, release)
+    lost = before.join(vanished.where("lost"), list(LOAN), "left_semi").select(before.columns)
+    Table(table.spark, f"{release.path}/lost").write(lost)
+    reload(book, table)
+
+    departures = vanished.groupBy("batch").agg(
+        F.expr("count_if(NOT lost) AS withdrawn_loans"), F.expr("count_if(lost) AS lost_loans")
+    )
+    status = """CASE
+        WHEN bad_lines IS NULL THEN 'kept'
+        WHEN static_lines > 0 AND monthly_lines > 0 THEN 'loaded'
+        ELSE 'waiting'
+    END AS status"""
+    account = (
+        count_lines(release.verdicts())
+        .join(batch_totals(table), "batch", "full")
+        .join(departures, "batch", "left")
+        .selectExpr("batch", status, "run", "* EXCEPT (batch, run)")
+    )
+    return account.fillna(0, [name for name in account.columns if name != "run"])
+
+
+def _vanished_loans(stored: DataFrame, release: ReleaseStore) -> DataFrame:
+    """The stored loans that a release does not bring back, and whether each is ``lost``.
+
+    A loan is lost, and not withdrawn, if its batch has a malformed line and some line of the batch
+    still names it. Malformed lines have no fields, so any piece of one may be an id.
+    """
+    static, monthly, refused = (table.read() for table in release.tables.values())
+    static, monthly = (rows.select(*loan_key()).distinct() for rows in (static, monthly))
+    pieces = F.explode_outer(F.regexp_extract_all("line_text", F.lit(r'[^|,"\r]+'), 0))
+    guessed = refused.select(F.expr(paths.batch()).alias("batch"), pieces.alias("piece"))
+    guessed = guessed.select("batch", F.trim("piece").alias("ln_id"))
+    named = static.union(monthly).union(guessed).distinct().withColumn("lost", F.lit(True))
+    doubtful = named.join(guessed.select("batch").distinct(), "batch", "left_semi")
+    gone = stored.select("batch", "ln_id").subtract(static.intersect(monthly))
+    return materialize(gone.join(doubtful, list(LOAN), "left").fillna(False), "vanished-loans")
+
+
 def release_apply(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the loan table up to a release: reissued batches are replaced and new ones added.
 
-    A table that does not exist yet is first built from the raw tables. A batch of which the release
-    has only one file stays as it is. Gives each batch's control totals and the run that wrote it.
+    A table that does not exist yet is first built from the raw tables. Each batch is then
+    ``loaded``, ``waiting`` for its other file, or ``kept`` because the release does not have it. The
+    result gives its lines, its control totals and the run that wrote it. Loans that the publisher
+    has withdrawn are counted apart from those that were lost to a malformed line.
     """
     data = DataFolder(spark, data_dir)
     table = open_loan_table(spark, output_folder(spark, output_dir, "loans"))
     if not table.exists():
         load(data.book, table)
-    reload(data.release, table)
-    return batch_totals(table)
+    return apply_release(data.table("release_lines"), data.layouts, table)

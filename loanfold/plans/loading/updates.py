@@ -11,7 +11,6 @@ from loanfold.functions.months import NO_DATE
 from loanfold.operators.joins import join_splittable, last_per_key
 from loanfold.operators.periods import periods
 from loanfold.operators.records import Records
-from loanfold.plans.loading.staging import clustered_by_loan
 from loanfold.session import materialize, output_folder
 from loanfold.sources.data_folder import DataFolder
 from loanfold.sources.table import Table
@@ -19,9 +18,9 @@ from loanfold.sources.table import Table
 
 def create_static_table(static: Records, path: str) -> Table:
     """Store the typed static rows with room for the version of a later restatement."""
-    table = Table(static.rows.sparkSession, path, part_of=paths.batch("file_static"))
+    table = Table(static.rows.sparkSession, path, paths.batch("file_static"), order_by=["ln_id"])
     no_version = ("timestamp(NULL) AS sent_at", "bigint(NULL) AS update_id")
-    table.write(clustered_by_loan(static.staged().selectExpr(*no_version, "*")), "reset")
+    table.write(static.staged().selectExpr(*no_version, "*"), "reset")
     return table
 
 
@@ -35,10 +34,10 @@ def upsert_static(table: Table, updates: Records) -> None:
     batches = table.parts_in(files)
     stored = table.read(batches).withColumn("batch", F.expr(table.part_of))
     versions = stored.where("update_id IS NOT NULL").unionByName(updates.staged(*VERSION, "batch"))
-    restated = updates.accepted(*LOAN).distinct()
-    untouched = join_splittable(stored.where("update_id IS NULL"), restated, LOAN, "left_anti")
+    named = updates.accepted(*LOAN).distinct()
+    untouched = join_splittable(stored.where("update_id IS NULL"), named, LOAN, "left_anti")
     rows = untouched.unionByName(last_per_key(versions, LOAN, VERSION)).drop("batch")
-    table.write(clustered_by_loan(rows), "replace", batches)
+    table.write(rows, "replace", batches)
 
 
 def static_update_upsert(
@@ -55,6 +54,13 @@ def static_update_upsert(
     return table.read().selectExpr("* EXCEPT (sent_at, update_id)", "update_id")
 
 
+def restated(static: Records, updates: Records) -> Records:
+    """The raw static rows as they stand after a feed: a loan's latest update replaces its rows."""
+    latest = last_per_key(updates.keyed(*LOAN), [f"key_{name}" for name in LOAN], VERSION)
+    kept = static.not_matching(updates.accepted(*LOAN).distinct())
+    return Records(kept.rows.unionByName(latest.select(static.rows.columns)), static.layout)
+
+
 def corrected(monthly: Records, updates: Records) -> Records:
     """The raw monthly rows as they stand after a feed, ready for any load or report.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loanfold.functions.cells import passed_value
 from loanfold.functions.literals import string_array
 from loanfold.functions.measures import distinct_sketch
-from loanfold.mortgage_layouts import mortgage_layouts
+from loanfold.mortgage_layouts import lenient_layouts
 from loanfold.operators.loan_table import LoanBook
 from loanfold.operators.ranks import lower_median
 from loanfold.operators.records import Records
@@ -84,5 +84,5 @@ def approx_field_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A code field with thousands, or an amount with a handful, means that columns have slipped.
     """
-    data = DataFolder(spark, data_dir, layouts=mortgage_layouts())
+    data = DataFolder(spark, data_dir, layouts=lenient_layouts())
     return data.book.for_both_layouts(estimate_cardinalities)

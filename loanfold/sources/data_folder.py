@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanfold.files import STREAM_OPTIONS
 from loanfold.layout import DEFAULT_AS_OF, Layouts
-from loanfold.mortgage_layouts import mortgage_layouts
+from loanfold.mortgage_layouts import lenient_layouts
 from loanfold.operators.lines import split_lines
 from loanfold.operators.loan_table import LoanBook
 from loanfold.operators.records import Records
@@ -41,7 +41,7 @@ TABLES = {
 def table_schema(name: str, layouts: Layouts | None = None) -> str:
     """The declared schema of a table, by the built-in layouts unless others are given."""
     own_columns, layout = TABLES[name]
-    fields = getattr(layouts or mortgage_layouts(), layout).field_names if layout else []
+    fields = getattr(layouts or lenient_layouts(), layout).field_names if layout else []
     return ", ".join([own_columns, *(f"`{field}` string" for field in fields)])
 
 
@@ -85,7 +85,7 @@ class DataFolder:
 
     @property
     def release(self) -> LoanBook:
-        """The loans in the well-formed lines of the next release."""
+        """For a preview, the loans in the well-formed lines of the next release."""
         lines = self.table("release_lines")
         return LoanBook(*(Records(split_lines(lines, layout), layout) for layout in self.layouts))
 

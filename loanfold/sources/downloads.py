@@ -1,20 +1,28 @@
-"""Folders of downloaded text files: which files to load, whether they pair up, and their lines."""
+"""Folders of downloaded text files: which files to load, whether they pair up, and their lines.
+
+A large file may also be a folder of that name with ``part-*`` files in it, as Spark writes them.
+"""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanfold.files import STREAM_OPTIONS, listing, literally
+from loanfold.files import STREAM_OPTIONS, FileSystem, listing, literally
 from loanfold.functions import paths
+from loanfold.functions.literals import one_of, quote
 from loanfold.layout import Layout, Layouts
 from loanfold.operators.joins import join_splittable
-from loanfold.operators.lines import malformed_lines, split_lines
+from loanfold.operators.lines import count_lines, judge_lines, malformed_lines, split_lines
+from loanfold.operators.loading import batch_totals, load, reload, resume
 from loanfold.operators.loan_table import LoanBook
 from loanfold.operators.records import Records, SourceFile
+from loanfold.sources.table import Mode, Table
+
+_PART_OF_A_FILE = quote(r"(\.txt[^/]*)/part-[^/]*$")
 
 # Spark reports a row's file as a URI with escapes, which few paths need.
 _FILE_URI = "_metadata.file_path"
@@ -28,9 +36,11 @@ class IncompleteDownload(ValueError):
 
 
 def list_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
-    """``src_path`` and ``bytes`` of the folders' files, except empty and hidden ones."""
-    files = spark.read.format("binaryFile").load([literally(folder) for folder in folders])
-    return files.selectExpr("path AS src_path", "length AS bytes")
+    """The ``src_path`` of each of the folders' own files, except empty and hidden ones."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load(list(map(literally, folders))).selectExpr(f"{_whole('path')} AS src_path")
+    own = (f"{FileSystem(spark, folder).qualified(folder).rstrip('/')}/" for folder in folders)
+    return files.distinct().where(one_of(paths.folder(), own))
 
 
 def classify_files(files: DataFrame) -> DataFrame:
@@ -87,32 +97,72 @@ def pair_files(files: DataFrame) -> DataFrame:
     )
 
 
+def chosen_files(pairs: Sequence[Row], layout: Layout) -> list[SourceFile]:
+    """The files of one kind among the rows of :func:`pair_files`."""
+    named = ((pair[f"{layout.name}_path"], pair.folder + pair.quarter) for pair in pairs)
+    return [SourceFile(path, batch) for path, batch in named if path is not None]
+
+
 class Download:
-    """The file pairs in some folders. Opening it fails unless every quarter has both files."""
+    """The file pairs in some folders.
 
-    def __init__(self, spark: SparkSession, folders: Sequence[str], layouts: Layouts) -> None:
+    Opening it fails if a quarter lacks one of its files, unless such quarters ``may_wait``. They
+    are then named in ``waiting``. ``shadowed`` names the files that a second copy has replaced.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folders: Sequence[str], layouts: Layouts, may_wait: bool = False
+    ) -> None:
         self.spark = spark
         self.layouts = layouts
         files = list_files(spark, folders)
         pairs = listing(pair_files(files))
-        if not pairs:
+        if not pairs and not may_wait:
             raise IncompleteDownload(f"no data files in {', '.join(folders)}")
-        if broken := [pair for pair in pairs if pair.problem != "none"]:
-            problems = sorted(f"{pair.folder}{pair.quarter}: {pair.problem}" for pair in broken)
-            raise IncompleteDownload("; ".join(problems))
-        sizes = dict(listing(files))
-        self.files = {
-            layout.name: [_source_file(pair, layout, sizes) for pair in pairs] for layout in layouts
-        }
+        problems = {pair.folder + pair.quarter: pair.problem for pair in pairs}
+        self.waiting = sorted(batch for batch, problem in problems.items() if problem != "none")
+        if self.waiting and not may_wait:
+            raise IncompleteDownload("; ".join(f"{b}: {problems[b]}" for b in self.waiting))
+        self.batches = sorted(problems)
+        self.files = {layout.name: chosen_files(pairs, layout) for layout in layouts}
+        self.shadowed = classify_files(files).where("verdict = 'shadowed'").select("src_path")
 
     def book(self, strict: bool = True) -> LoanBook:
         """The loans of all pairs. A malformed line fails the job if ``strict``, else is skipped."""
-        return LoanBook(*(self._records(layout, strict) for layout in self.layouts))
-
-    def malformed(self) -> DataFrame:
-        """The lines that cannot be loaded, with the reason."""
-        lines = self._lines(self.files["static"] + self.files["monthly"])
-        return malformed_lines(lines, self.layouts)
+        book = LoanBook(*(self._records(layout, strict) for layout in self.layouts))
+        return book.of_batches(book.batches)
+
+    def lines(self, batches: Collection[str]) -> DataFrame:
+        """The lines of both kinds of file of some batches."""
+        files = (file for of_kind in self.files.values() for file in of_kind)
+        return self._lines([file for file in files if file.batch in batches])
+
+    def load_into(
+        self, table: Table, mode: Mode | Literal["resume"], quarantine: Table | None = None
+    ) -> list[str]:
+        """Write the loans, and return their batches. To resume is to add what the table lacks.
+
+        Without a quarantine the files are read once, and a malformed line fails the load. With one,
+        a first pass puts such lines there, and the quarantine is reset, added to or replaced batch
+        by batch just as the table is.
+        """
+        if quarantine is not None:
+            batches = set(self.batches) - set(table.finished_parts() if mode == "resume" else ())
+            refused = malformed_lines(self.lines(batches), self.layouts)
+            quarantine.write(refused, "replace" if mode == "resume" else mode, batches)
+        book = self.book(strict=quarantine is None)
+        if mode == "resume":
+            return resume(book, table)
+        if mode == "replace":
+            return reload(book, table)
+        return load(book, table, create="Y" if mode == "reset" else "N")
+
+    def account(self, table: Table) -> DataFrame:
+        """Per batch: whether it is loaded or waiting, its lines, and its rows in a loan table."""
+        lines = count_lines(judge_lines(self.lines(set(self.batches)), self.layouts))
+        status = f"if({one_of('batch', self.waiting)}, 'waiting', 'loaded') AS status"
+        both = lines.join(batch_totals(table).drop("run"), "batch", "left").fillna(0)
+        return both.selectExpr("batch", status, "* EXCEPT (batch)")
 
     def _records(self, layout: Layout, strict: bool) -> Records:
         files = self.files[layout.name]
@@ -122,8 +172,13 @@ class Download:
         return _as_lines(self.spark.read.text([literally(f.path) for f in files], lineSep="\n"))
 
 
+def open_quarantine(spark: SparkSession, path: str) -> Table:
+    """The table of malformed lines at ``path``, which need not exist yet. It is kept by batch."""
+    return Table(spark, path, paths.batch(), order_by=["src_path"])
+
+
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the data files that appear in a folder, which must appear whole.
+    """The lines of the data files that appear in a folder, each whole and as one file.
 
     They have the columns of ``release_lines``, but ``line_id`` is null.
     """
@@ -133,11 +188,9 @@ def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _as_lines(text: DataFrame) -> DataFrame:
-    return text.selectExpr(f"{_PLAIN_PATH} AS src_path", "value AS line_text")
+    return text.selectExpr(f"{_whole(_PLAIN_PATH)} AS src_path", "value AS line_text")
 
 
-def _source_file(pair: Row, layout: Layout, sizes: Mapping[str, int]) -> SourceFile:
-    """One file of a pair. Unless it is compressed, a row takes at least a byte for each field."""
-    path = pair[f"{layout.name}_path"]
-    max_rows = sizes[path] // len(layout.fields) + 1 if path.endswith(".txt") else math.inf
-    return SourceFile(path, pair.folder + pair.quarter, max_rows)
+def _whole(path: str) -> str:
+    """SQL for the file that a path is, or is a part of."""
+    return f"if(contains({path}, '/part-'), regexp_replace({path}, {_PART_OF_A_FILE}, '$1'), {path})"

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
+from datetime import UTC, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanfold.files import listing
 from loanfold.functions import paths
-from loanfold.layout import Layouts
+from loanfold.functions.literals import one_of
+from loanfold.layout import Layout, Layouts
 from loanfold.operators.lines import malformed_lines, split_lines
 from loanfold.operators.loan_table import LoanBook
 from loanfold.operators.records import Records
+from loanfold.sources.downloads import chosen_files, open_quarantine, pair_files
 from loanfold.sources.table import Table
 
 
@@ -19,11 +24,18 @@ class ReleaseStore:
     """The tables ``static``, ``monthly`` and ``quarantine`` under ``path``, each kept by batch."""
 
     def __init__(self, spark: SparkSession, path: str, layouts: Layouts) -> None:
+        self.path = path
         self.layouts = layouts
         self.tables = {
-            name: Table(spark, f"{path}/{name}", part_of=paths.batch())
-            for name in ("static", "monthly", "quarantine")
+            layout.name: Table(spark, f"{path}/{layout.name}", paths.batch()) for layout in layouts
         }
+        self.tables["quarantine"] = open_quarantine(spark, f"{path}/quarantine")
+
+    @classmethod
+    def new(cls, spark: SparkSession, folder: str, layouts: Layouts) -> ReleaseStore:
+        """An empty store in a subfolder that is named by the time, beside those of earlier runs."""
+        name = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        return cls(spark, f"{folder}/{name}", layouts)
 
     def add(self, lines: DataFrame, run: int | None = None) -> list[str]:
         """Append every line to exactly one table, and return the batches of the lines.
@@ -45,6 +57,18 @@ class ReleaseStore:
         )
         return LoanBook(static, monthly)
 
+    def book_of_chosen_files(self, batches: Sequence[str]) -> LoanBook:
+        """Like :meth:`book`, but of a batch's files of one kind only the last by name counts."""
+        names = (table.read(batches).select("src_path") for table in self.tables.values())
+        pairs = listing(pair_files(reduce(DataFrame.union, names).distinct()))
+
+        def records(layout: Layout) -> Records:
+            files = chosen_files(pairs, layout)
+            chosen = one_of("src_path", (file.path for file in files))
+            return Records(self.tables[layout.name].read(batches).where(chosen), layout, files)
+
+        return LoanBook(*map(records, self.layouts))
+
     def verdicts(self) -> DataFrame:
         """Every stored line with its verdict, its number of fields and, if it is ok, the fields."""
         accepted = [

@@ -7,14 +7,16 @@ and the attributes of a :class:`~loanfold.layout.FieldSpec`. ``field_levels`` ha
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
 from datetime import date
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from loanfold.files import FileSystem
 from loanfold.layout import DEFAULT_AS_OF, FieldSpec, Layouts, SpecError
-from loanfold.mortgage_layouts import mortgage_layouts
+from loanfold.mortgage_layouts import mortgage_layouts, with_derived_fields
 
 SPEC_SCHEMA = (
     "spec_id string, layout string, pos bigint, field string, kind string, lo double, hi double, "
@@ -63,7 +65,18 @@ def read_layouts(
             raise SpecError(f"two fields of layout {layout} share a place")
         return tuple(map(field, rows))
 
-    return mortgage_layouts(as_of, fields("static"), fields("monthly"))
+    return with_derived_fields(fields("static"), fields("monthly"), as_of)
+
+
+def layouts_with_areas(spark: SparkSession, path: str, as_of: date = DEFAULT_AS_OF) -> Layouts:
+    """The built-in layouts with the lists of a JSON file: ``{"msa_d": [...], "zip": [...]}``."""
+    files = FileSystem(spark, path)
+    if not files.exists(path):
+        raise FileNotFoundError(f"no list of areas at {path}")
+    match json.loads(files.read_text(path)):
+        case {"msa_d": [str(), *_] as metro_areas, "zip": [str(), *_] as postal_areas}:
+            return mortgage_layouts(metro_areas, postal_areas, as_of)
+    raise SpecError(f"{path} must list the codes of msa_d and of zip as texts")
 
 
 def _code_lists(

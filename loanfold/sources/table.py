@@ -1,29 +1,32 @@
 """Stored tables: plain Parquet folders and a ledger of the writes that finished.
 
-Every write goes to a new folder under ``data/`` and counts only once its entry is in ``ledger/``.
-So a job that dies leaves the table as it was, a restart can see what is done, and a job may read
-the table it is updating. Nothing is ever deleted, not even by a reset. A table takes one writer at
-a time.
+Every write goes to a new folder under ``data/``, with a subfolder per part, and counts only once its
+entry is in ``ledger/``. So a job that dies leaves the table as it was, a restart can see what is
+done, and a job may read the table it is updating. Nothing is ever deleted, not even by a reset. A
+table takes one writer at a time.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
-from dataclasses import asdict, dataclass
-from functools import reduce
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass, replace
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from loanfold.files import FileSystem, listing, literally
-from loanfold.functions.literals import one_of
+from loanfold.functions.literals import identifier
 
 Mode = Literal["reset", "append", "replace"]
 
+# A part's name can be any text, so its subfolder is named by a hash of it.
+PART = "part"
+UNDIVIDED = "rows"
+
 
 def mode_of(create: str) -> Mode:
     """The create flag Y or y resets a table; any other value appends to it."""
@@ -35,29 +38,40 @@ class LedgerEntry:
     """A finished write, and the number of the run or micro-batch that made it.
 
     ``reset`` supersedes everything before it, ``replace`` the earlier rows of its ``parts``, and
-    ``append`` nothing. ``parts`` is None if the writer did not say which the folder holds.
+    ``append`` nothing. A part without rows has none of the ``subfolders``.
     """
 
     folder: str
     mode: Mode
-    parts: list[str] | None
+    parts: Sequence[str]
     run: int
+    subfolders: Sequence[str] = ()
 
 
 class Table:
     """A table at ``path``.
 
     ``part_of`` is the SQL expression that names the part a row belongs to, such as its batch or
-    its day. Parts can be read and replaced on their own.
+    its day. Parts can be read and replaced on their own. Given ``order_by``, a part's rows are
+    gathered into large files and sorted within them. Without it every task writes a file for each
+    part that it holds, which suits rows that arrive part by part.
     """
 
-    def __init__(self, spark: SparkSession, path: str, part_of: str = "batch") -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        part_of: str | None = None,
+        order_by: Sequence[str] = (),
+    ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.part_of = part_of
+        self.order_by = order_by
         self._files = FileSystem(spark, path)
         self._ledger: list[LedgerEntry] = []
         self._schemas: dict[str, StructType] = {}
+        self._view: str | None = None
 
     def ledger(self) -> list[LedgerEntry]:
         """All finished writes, oldest first."""
@@ -78,8 +92,7 @@ class Table:
 
     def finished_parts(self) -> dict[str, int]:
         """The parts written since the last reset, each with the run that wrote it last."""
-        oldest_first = reversed([entry for entry, _ in self._live()])
-        return {part: entry.run for entry in oldest_first for part in entry.parts or ()}
+        return {part: entry.run for entry in self._since_reset() for part in entry.parts}
 
     def parts_in(self, rows: DataFrame) -> list[str]:
         """The parts to which some rows belong."""
@@ -91,71 +104,120 @@ class Table:
         mode: Mode = "append",
         parts: Iterable[str] | None = None,
         run: int | None = None,
-    ) -> None:
-        """Store the rows, as a run of their own unless ``run`` says otherwise."""
-        if mode == "replace" and parts is None:
-            raise ValueError("a replacing write must name its parts")
+    ) -> list[str]:
+        """Store the rows, as a run of their own unless ``run`` says otherwise.
+
+        Returns their parts. Unless these are given, they are read from what was written.
+        """
+        if mode == "replace" and (parts is None or self.part_of is None):
+            raise ValueError("a replacing write must name parts of a table that has them")
         number = len(self.ledger())
         if mode != "reset" and number:
             self._require_stored_schema(rows)
         entry = LedgerEntry(
             folder=f"{number:08d}-{uuid.uuid4().hex}",
             mode=mode,
-            parts=None if parts is None else sorted(parts),
+            parts=sorted(parts or ()),
             run=self.last_run() + 1 if run is None else run,
         )
         self.write_files(rows, entry)
+        entry = self._as_written(entry, rows.schema, find_parts=parts is None)
         self._files.publish_text(self._entry_path(number), json.dumps(asdict(entry)))
         self._ledger.append(entry)
         self._schemas = {entry.folder: rows.schema}
+        self._renew_view()
+        return list(entry.parts)
 
     def write_files(self, rows: DataFrame, entry: LedgerEntry) -> None:
         """Write the data of an entry that is not in the ledger yet."""
-        rows.write.mode("errorifexists").parquet(self._data_path(entry.folder))
+        folder = self._data_path(entry.folder)
+        if self.part_of is None:
+            rows.write.parquet(f"{folder}/{UNDIVIDED}")
+            return
+        rows = rows.selectExpr("*", f"md5({self.part_of}) AS {PART}")
+        if self.order_by:
+            rows = rows.hint("rebalance", PART).sortWithinPartitions(PART, *self.order_by)
+        rows.write.partitionBy(PART).parquet(folder)
 
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
-        """The current rows, or those of some parts; folders without them are not opened."""
-        wanted = None if parts is None else set(parts)
-        reader = self.spark.read.schema(self._stored_schema())
-        folders = defaultdict(list)
-        for entry, superseded in self._live():
-            if wanted is None or entry.parts is None or wanted & (set(entry.parts) - superseded):
-                folders[superseded].append(literally(self._data_path(entry.folder)))
-        pieces = [
-            reader.parquet(*paths).where(f"NOT {one_of(self.part_of, superseded)}")
-            for superseded, paths in folders.items()
-        ]
-        rows = reduce(DataFrame.unionByName, pieces) if pieces else reader.parquet()
-        return rows if wanted is None else rows.where(one_of(self.part_of, wanted))
-
-    def unused_folders(self) -> list[str]:
-        """Superseded and unfinished writes, which may be cleared away while no job is running."""
-        live = {entry.folder for entry, _ in self._live()}
-        live.update(entry.folder for entry in self.ledger()[-1:])
-        names = self._files.names(f"{self.path}/data")
-        return [self._data_path(name) for name in names if name not in live]
-
-    def _live(self) -> Iterator[tuple[LedgerEntry, frozenset[str]]]:
-        """The writes that still count, newest first, each with its parts that no longer do."""
-        replaced: frozenset[str] = frozenset()
-        for entry in reversed(self.ledger()):
-            if entry.parts is None:
-                yield entry, replaced
-            elif not replaced.issuperset(entry.parts):
-                yield entry, replaced.intersection(entry.parts)
-            if entry.mode == "reset":
-                return
+        """The current rows, or those of some parts. No file with other rows is opened."""
+        return self.open(self.live_folders(parts))
+
+    def open(self, places: Iterable[str], schema: StructType | None = None) -> DataFrame:
+        """The rows of some folders or files under ``data/``."""
+        paths = (literally(self._data_path(place)) for place in places)
+        return self.spark.read.schema(schema or self._stored_schema()).parquet(*paths)
+
+    def live_folders(self, parts: Iterable[str] | None = None) -> list[str]:
+        """The folders under ``data/`` that hold the current rows, of all parts or some."""
+        by_part: dict[str, list[str]] = {}
+        for entry in self._since_reset():
             if entry.mode == "replace":
-                replaced = replaced.union(entry.parts)
+                by_part.update((_subfolder(part), []) for part in entry.parts)
+            for name in entry.subfolders:
+                by_part.setdefault(name, []).append(f"{entry.folder}/{name}")
+        wanted = by_part if parts is None else set(map(_subfolder, parts))
+        return sorted(folder for name in wanted for folder in by_part.get(name, ()))
 
-    def _stored_schema(self) -> StructType:
+    def unused_folders(self) -> list[str]:
+        """Superseded and unfinished data, which may be cleared away while no job is running."""
+        live = set(self.live_folders())
+        in_use = {folder.partition("/")[0] for folder in live}
+        in_use.update(entry.folder for entry in self.ledger()[-1:])
+        unused = set(self._files.names(f"{self.path}/data")) - in_use
+        for entry in self.ledger():
+            if entry.folder in in_use:
+                unused |= {f"{entry.folder}/{name}" for name in entry.subfolders} - live
+        return [self._data_path(folder) for folder in sorted(unused)]
+
+    def publish(self, name: str) -> None:
+        """Show the current rows as a view in the catalog, now and after each write made here.
+
+        The view names plain Parquet folders, so SQL can read it without this library.
+        """
+        self._view = name
+        self._renew_view()
+
+    def _renew_view(self) -> None:
+        if self._view is None or not self.exists():
+            return
+        folders = ",".join(self.live_folders() or [self._newest_folder()])
+        files = identifier(f"{literally(self._files.qualified(self.path))}/data/{{{folders}}}")
+        view = ".".join(map(identifier, self._view.split(".")))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{files}")
+
+    def _as_written(self, entry: LedgerEntry, schema: StructType, find_parts: bool) -> LedgerEntry:
+        """The entry with what its folder holds. A write without rows gets a file for its schema."""
+        if self.part_of is None:
+            return replace(entry, subfolders=[UNDIVIDED])
+        folder = self._data_path(entry.folder)
+        subfolders = [name for name in self._files.names(folder) if name.startswith(f"{PART}=")]
+        if not subfolders:
+            self.open([], schema).write.parquet(f"{folder}/{UNDIVIDED}")
+        elif find_parts:
+            entry = replace(entry, parts=sorted(self.parts_in(self.open([entry.folder], schema))))
+        if not set(subfolders) <= set(map(_subfolder, entry.parts)):
+            raise ValueError(f"rows for {self.path} lie outside the parts that were named")
+        return replace(entry, subfolders=subfolders)
+
+    def _since_reset(self) -> list[LedgerEntry]:
+        ledger = self.ledger()
+        resets = [number for number, entry in enumerate(ledger) if entry.mode == "reset"]
+        return ledger[max(resets, default=0) :]
+
+    def _newest_folder(self) -> str:
         if not self.exists():
             raise FileNotFoundError(f"no table at {self.path}")
-        folder = self._ledger[-1].folder
-        if folder not in self._schemas:
+        newest = self._ledger[-1]
+        return f"{newest.folder}/{next(iter(newest.subfolders), UNDIVIDED)}"
+
+    def _stored_schema(self) -> StructType:
+        folder = self._newest_folder()
+        write = folder.partition("/")[0]
+        if write not in self._schemas:
             files = self.spark.read.parquet(literally(self._data_path(folder)))
-            self._schemas = {folder: files.schema}
-        return self._schemas[folder]
+            self._schemas = {write: files.schema}
+        return self._schemas[write]
 
     def _require_stored_schema(self, rows: DataFrame) -> None:
         stored, offered = self._stored_schema().simpleString(), rows.schema.simpleString()
@@ -167,3 +229,7 @@ class Table:
 
     def _data_path(self, folder: str) -> str:
         return f"{self.path}/data/{folder}"
+
+
+def _subfolder(part: str) -> str:
+    return f"{PART}={hashlib.md5(part.encode(), usedforsecurity=False).hexdigest()}"

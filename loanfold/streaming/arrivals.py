@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanfold.functions import paths
+from loanfold.operators.lines import count_lines
 from loanfold.operators.loading import control_totals, reload
 from loanfold.session import output_folder
 from loanfold.sources.data_folder import DataFolder
@@ -20,6 +21,9 @@ class PairLoader(FeedConsumer):
 
     Lines wait in a release store until their batch has both kinds. A further file for a batch that
     is already loaded has it rebuilt, so the order of the files never matters.
+
+    Numbered lines are a release's own, and all count. Lines without a ``line_id`` are read from a
+    download folder, where a second copy of a file replaces the first, just as in a batch load.
     """
 
     part_of = paths.batch("file_static")
@@ -29,16 +33,14 @@ class PairLoader(FeedConsumer):
         return ReleaseStore(self.spark, f"{self.path}/lines", self.layouts)
 
     def apply(self, rows: DataFrame, run: int) -> None:
-        reload(self.lines.book(self.lines.add(rows, run)), self.result, run)
+        batches = self.lines.add(rows, run)
+        from_folder = any(line_id is None for (line_id,) in rows.select("line_id").take(1))
+        book = self.lines.book_of_chosen_files(batches) if from_folder else self.lines.book(batches)
+        reload(book, self.result, run)
 
     def read(self) -> DataFrame:
         """Per batch: whether it is loaded or waiting, its lines, and its rows in the loan table."""
-        lines = self.lines.verdicts().groupBy(F.expr(paths.batch()).alias("batch"))
-        counts = lines.agg(
-            F.expr("count_if(verdict = 'ok' AND layout = 'static') AS static_lines"),
-            F.expr("count_if(verdict = 'ok' AND layout = 'monthly') AS monthly_lines"),
-            F.expr("count_if(verdict != 'ok') AS bad_lines"),
-        )
+        counts = count_lines(self.lines.verdicts())
         loaded = control_totals(self.result.read(), F.expr(self.part_of).alias("batch"))
         return counts.join(loaded, "batch", "left").selectExpr(
             "batch",

@@ -20,12 +20,13 @@ class FeedConsumer(ABC):
     """
 
     part_of = "batch"
+    order_by = ("ln_id",)
 
     def __init__(self, spark: SparkSession, path: str, layouts: Layouts) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.layouts = layouts
-        self.result = Table(spark, f"{self.path}/result", self.part_of)
+        self.result = Table(spark, f"{self.path}/result", self.part_of, self.order_by)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         """The work that needs nothing but the row itself."""

@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanfold.functions.loans import IS_NO_DELETION
+from loanfold.functions.loans import IS_NO_DELETION, SENT_DAY
 from loanfold.operators.records import Records
 from loanfold.operators.statuses import count_statuses
 from loanfold.session import output_folder
@@ -14,9 +14,6 @@ from loanfold.sources.data_folder import DataFolder
 from loanfold.sources.table import Table
 from loanfold.streaming.consumer import FeedConsumer
 
-# The day of sending in UTC, whatever the session's time zone.
-SENT_DAY = "date_from_unix_date(int(floor(unix_seconds(sent_at) / 86400)))"
-
 
 def append_unseen(table: Table, updates: DataFrame, run: int) -> list[str]:
     """Append the updates that a table kept by day lacks, and return the days of all of them.
@@ -62,10 +59,11 @@ class DailyQuality(FeedConsumer):
     """Failures per day of sending and field. A late update has its day counted again."""
 
     part_of = "string(sent_day)"
+    order_by = ("field",)
 
     @cached_property
     def seen(self) -> Table:
-        return Table(self.spark, f"{self.path}/seen", MonthlyStage.part_of)
+        return Table(self.spark, f"{self.path}/seen", MonthlyStage.part_of, ["update_id"])
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         updates = Records(feed.where(IS_NO_DELETION), self.layouts.monthly)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,20 +19,24 @@ from loanfold.streaming.consumer import FeedConsumer
 LOAN_MONTH = (*LOAN, "month")
 REPORTED = ("update_id", "upb", "dq", "reo", "zb")
 
-# Appending versions is cheap, but they pile up; every so often the beaten ones are left behind.
+# Appending is cheap, but superseded rows pile up; every so often they are left behind.
 RUNS_PER_MERGE = 20
 
 
 class LoanStatus(FeedConsumer):
     """One row per loan that has a month left.
 
+    A micro-batch only appends, in proportion to its own size: a new status, marked with its run,
+    for each loan it touches. A loan with no month left gets a status that holds none. Reading takes
+    each loan's newest.
+
     Deleting a month brings the one before it back, and a late update must lose to a newer
     deletion. So every micro-batch's winners, deletions too, are kept in ``versions``.
     """
 
     @cached_property
     def versions(self) -> Table:
-        return Table(self.spark, f"{self.path}/versions")
+        return Table(self.spark, f"{self.path}/versions", self.part_of, self.order_by)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         updates = Records(feed, self.layouts.monthly)
@@ -41,33 +46,45 @@ class LoanStatus(FeedConsumer):
         updates = rows.where(f"NOT {failed_flag('month')}").drop(failed_flag("month"))
         batches = self.result.parts_in(updates)
         if not self.versions.has_run(run):
-            self._record_versions(updates, batches, run)
+            _append(self.versions, _winners(updates), batches, run, merge=_winners)
+        touched = updates.select(*LOAN).distinct()
+        versions = join_splittable(self.versions.read(batches), touched, LOAN, "left_semi")
+        statuses = _statuses(versions).withColumn("run", F.lit(run))
+        _append(self.result, statuses, batches, run, merge=_newest)
+
+    def read(self) -> DataFrame:
+        return _newest(self.result.read()).drop("run")
+
+
+def _append(
+    table: Table,
+    rows: DataFrame,
+    batches: list[str],
+    run: int,
+    merge: Callable[[DataFrame], DataFrame],
+) -> None:
+    if run % RUNS_PER_MERGE == 0 and table.exists():
+        table.write(merge(rows.unionByName(table.read(batches))), "replace", batches, run)
+    else:
+        table.write(rows, "append", batches, run)
+
+
+def _winners(versions: DataFrame) -> DataFrame:
+    return last_per_key(versions, LOAN_MONTH, VERSION)
 
-        versions = self.versions.read(batches)
-        if self.result.exists():
-            touched = updates.select(*LOAN).distinct()
-            renewed = _statuses(join_splittable(versions, touched, LOAN, "left_semi"))
-            kept = self.result.read(batches).join(touched, list(LOAN), "left_anti")
-            statuses = renewed.unionByName(kept)
-        else:
-            statuses = _statuses(versions)
-        self.result.write(statuses, "replace", batches, run)
 
-    def _record_versions(self, updates: DataFrame, batches: list[str], run: int) -> None:
-        merges = run % RUNS_PER_MERGE == 0 and self.versions.exists()
-        rivals = updates.unionByName(self.versions.read(batches)) if merges else updates
-        winners = last_per_key(rivals, LOAN_MONTH, VERSION)
-        self.versions.write(winners, "replace" if merges else "append", batches, run)
+def _newest(statuses: DataFrame) -> DataFrame:
+    return last_per_key(statuses, LOAN, ["run"]).where("months_held > 0")
 
 
 def _statuses(versions: DataFrame) -> DataFrame:
-    months = last_per_key(versions, LOAN_MONTH, VERSION).where(IS_NO_DELETION)
-    loans = months.groupBy(*LOAN).agg(
-        F.max("month").alias("month"),
-        F.count("*").cast("int").alias("months_held"),
-        F.max_by(F.struct(*REPORTED), "month").alias("latest"),
-    )
-    return loans.select("batch", "ln_id", "month", "months_held", "latest.*")
+    held = F.when(F.expr(IS_NO_DELETION), F.col("month"))
+    loans = _winners(versions).groupBy(*LOAN)
+    return loans.agg(
+        F.max(held).alias("month"),
+        F.count(held).cast("int").alias("months_held"),
+        F.max_by(F.struct(*REPORTED), held).alias("latest"),
+    ).select("batch", "ln_id", "month", "months_held", "latest.*")
 
 
 def stream_loan_status(

@@ -22,6 +22,7 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": QUICK_COMPILER_ONLY,
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
         }
     )

@@ -7,10 +7,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from loanfold import LoanBook, Records, mortgage_layouts
+from loanfold import LoanBook, Records, lenient_layouts
 from loanfold.sources.data_folder import TABLES, table_schema
 
-LAYOUTS = mortgage_layouts()
+LAYOUTS = lenient_layouts()
 ARROW_TYPES = {
     "string": pa.string(),
     "bigint": pa.int64(),
@@ -59,6 +59,11 @@ def as_line(row: dict) -> str:
     return "|".join('"' + c.replace('"', '""') + '"' if {'"', "|"} & set(c) else c for c in cells)
 
 
+def release_of(rows: list[dict]) -> list[dict]:
+    """The rows as lines of a release. One that has a ``line_text`` of its own keeps it."""
+    return [{"line_id": n, "line_text": as_line(row), **row} for n, row in enumerate(rows)]
+
+
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     columns = (column.replace("`", "").split() for column in table_schema(name).split(","))
     return pa.Table.from_pylist(rows, pa.schema((name, ARROW_TYPES[t]) for name, t in columns))

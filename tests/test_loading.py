@@ -1,15 +1,22 @@
 """Loading text files into a loan table: the command line, restarts and reissues."""
 
 import gzip
+import json
+import re
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
 from loanfold import Download, IncompleteDownload, Table, open_loan_table, reload, resume
 from loanfold.cli import main
+from loanfold.sources.downloads import open_quarantine
+from tests.comparing import assert_same_rows
 from tests.made_up import LAYOUTS, as_line, book_of, monthly_row, static_row
 
+LOAD = ["load", "--any-area"]
+
 
 def write_files(folder: Path, rows: list[dict], line_end: str = "\n") -> str:
     folder.mkdir(exist_ok=True)
@@ -27,9 +34,9 @@ def test_two_data_sets_load_into_one_table(spark, tmp_path, capsys):
     table = str(tmp_path / "loans")
     seller = 'Oak "|" Bank'
     standard = write_files(tmp_path / "a b+c [1]", pair(seller=seller) + pair("2010Q2"), "\r\n")
-    main(["load", "--dir", standard, "--table", table])
+    main([*LOAD, "--dir", standard, "--table", table])
     non_standard = write_files(tmp_path / "excl", pair())
-    main(["load", "--dir", non_standard, "--table", table, "--create", "N"])
+    main([*LOAD, "--dir", non_standard, "--table", table, "--create", "N"])
 
     sql = "SELECT file_static, standard, seller, monthly.upb, all_fail FROM loans"
     main(["query", "--table", table, sql, "--out", str(tmp_path / "answer")])
@@ -39,16 +46,86 @@ def test_two_data_sets_load_into_one_table(spark, tmp_path, capsys):
         (f"file:{tmp_path}/excl/loans_2010Q1.txt", "N", "Elm Lending", [100_000], []),
     ]
 
-    main(["load", "--dir", standard, "--table", table, "--resume"])
+    main([*LOAD, "--dir", standard, "--table", table, "--resume"])
     main(["describe", "--table", table])
     printed = capsys.readouterr().out
     assert "loaded 0 batches" in printed and "monthly.age_fp_dt" in printed
+    assert re.search(r"\|fico +\|int .*\|301 to 850 +\|-1 ", printed)
+
+    main(["find", "--table", table, "A", "B", "--out", str(tmp_path / "found")])
+    assert spark.read.parquet(str(tmp_path / "found")).count() == 3
+
+
+def test_a_load_must_be_told_which_areas_are_legal(tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["load", "--dir", str(tmp_path), "--table", str(tmp_path / "loans")])
+    assert "--specs --areas --any-area" in capsys.readouterr().err
+
+
+def test_the_command_line_fails_the_same_cells_as_the_stage_load(spark, medium, tmp_path):
+    levels = medium.query("FROM field_levels").to_pandas().groupby("spec_id").code.agg(list)
+    areas = tmp_path / "areas.json"
+    areas.write_text(json.dumps({name: levels[f"static.{name}"] for name in ("msa_d", "zip")}))
+    static = pq.read_table(f"{medium.folder}/static_raw.parquet").drop("src_path").to_pylist()
+    rows = [static_row(**row | {"ln_id": str(number)}) for number, row in enumerate(static)]
+    folder = write_files(tmp_path / "in", rows + [monthly_row(ln_id=row["ln_id"]) for row in rows])
+    table = str(tmp_path / "loans")
+    main(["load", "--dir", folder, "--table", table, "--areas", str(areas), "--as-of", "2024-06-30"])
+
+    failed = open_loan_table(spark, table).read().selectExpr("msa_d", "all_fail AS failed")
+    assert failed.where("array_contains(failed, 'msa_d')").count() > 0
+    assert_same_rows(failed, medium.query("SELECT msa_d, failed FROM cleaned_static"))
+
+
+def test_all_jobs_of_a_load_together_read_the_files_once(spark, tmp_path):
+    def bytes_read():
+        counters = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(of_one_scheme.getBytesRead() for of_one_scheme in counters)
+
+    padding = " " * 20_000
+    rows = [static_row(ln_id=f"{number}{padding}") for number in range(200)]
+    folder = write_files(tmp_path / "in", rows + [monthly_row(ln_id=row["ln_id"]) for row in rows])
+    before = bytes_read()
+    table = open_loan_table(spark, str(tmp_path / "loans"))
+    Download(spark, [folder], LAYOUTS).load_into(table, "reset")
+    size = sum(file.stat().st_size for file in Path(folder).iterdir())
+    assert size <= bytes_read() - before < 1.25 * size
+
+
+def test_a_quarter_may_wait_and_a_file_may_be_a_folder_of_parts(spark, tmp_path):
+    folder = write_files(tmp_path / "in", [static_row(), static_row("2010Q2")])
+    write_files(tmp_path / "in" / "older", pair("2009Q4"))
+    parts = tmp_path / "in" / "loans_time_2010Q1.txt"
+    parts.mkdir()
+    for number, line in enumerate([as_line(monthly_row()), as_line(monthly_row()), "cut|off"]):
+        (parts / f"part-{number}.txt").write_text(line)
+    download = Download(spark, [folder], LAYOUTS, may_wait=True)
+    table = open_loan_table(spark, str(tmp_path / "loans"))
+    download.load_into(table, "reset", open_quarantine(spark, str(tmp_path / "bad")))
+    assert sorted(download.account(table).collect()) == [
+        (f"file:{folder}/2010Q1", "loaded", 1, 2, 1, 1, 2, 100_000),
+        (f"file:{folder}/2010Q2", "waiting", 1, 0, 0, 0, 0, 0),
+    ]
+
+
+def test_runs_that_share_a_quarantine_keep_it_in_step_with_the_table(spark, tmp_path):
+    def quarantined_after(name, bad_line, *how):
+        folder = tmp_path / name
+        write_files(folder, [static_row()])
+        (folder / "loans_time_2010Q1.txt").write_text(f"{as_line(monthly_row())}\n{bad_line}\n")
+        places = ["--table", str(tmp_path / "loans"), "--quarantine", str(tmp_path / "bad")]
+        main([*LOAD, "--dir", str(folder), *places, *how])
+        return sorted(row.line_text for row in open_quarantine(spark, places[-1]).read().collect())
+
+    assert quarantined_after("standard", "one") == ["one"]
+    assert quarantined_after("excl", "two", "--create", "N") == ["one", "two"]
+    assert quarantined_after("standard", "three", "--replace") == ["three", "two"]
 
 
 def test_a_quarter_with_one_file_stops_the_load(spark, tmp_path, capsys):
     folder = write_files(tmp_path / "in", [*pair(), static_row("2010Q2")])
     with pytest.raises(SystemExit):
-        main(["load", "--dir", folder, "--table", str(tmp_path / "loans")])
+        main([*LOAD, "--dir", folder, "--table", str(tmp_path / "loans")])
     assert "2010Q2: no_monthly" in capsys.readouterr().err
     assert not (tmp_path / "loans").exists()
 
@@ -70,7 +147,7 @@ def test_a_malformed_line_fails_the_load_unless_it_is_quarantined(spark, tmp_pat
     folder = write_files(tmp_path / "in", pair())
     with open(tmp_path / "in" / "loans_time_2010Q1.txt", "a") as file:
         file.write("A|201002\n")
-    command = ["load", "--dir", folder, "--table", str(tmp_path / "loans")]
+    command = [*LOAD, "--dir", folder, "--table", str(tmp_path / "loans")]
     with pytest.raises(PySparkException, match=r"loans_time_2010Q1.txt: A\|201002"):
         main(command)
 

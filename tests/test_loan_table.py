@@ -3,9 +3,11 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from loanfold import DataFolder, StoredLoans
+from loanfold import DataFolder, LoanBook, Records, StoredLoans, load, open_loan_table
 from loanfold.functions.loans import bucket
+from loanfold.operators.loading import batch_totals
 from loanfold.plans.loading.loan_table import describe_loan_table, loan_table_build
 from loanfold.plans.portfolio import composition, credit, exposure, lenders
 from loanfold.plans.quality.failures import failures_by_vintage
@@ -100,27 +102,25 @@ def test_bucket_sums_the_places_of_set_bits(spark):
     assert list(map(by_hand, ids[:6])) == [16, 1, 11, 0, 0, 9]
 
 
-def test_a_crowded_loan_takes_the_splittable_join(spark, messy, monkeypatch):
-    monkeypatch.setattr("loanfold.operators.loan_table.CROWDED_LOAN", 1)
-    assert_same_rows(loan_table_build(spark, messy.folder), messy.of("loan_table_build"))
-
-
-def test_a_history_too_long_for_a_row_is_spread_over_several(spark, monkeypatch):
-    monkeypatch.setattr("loanfold.operators.fold.MAX_ENTRIES", 50)
-    monkeypatch.setattr("loanfold.operators.fold.SLICE_ENTRIES", 20)
-    nameless = [monthly_row(ln_id="", upb=str(n % 40), step_mod="Y") for n in range(99)]
-    nameless += [monthly_row(ln_id="", upb="0", age="x", fcl_loss="-5")]
-    book = book_of(spark, [static_row(), static_row(ln_id="")], [monthly_row()] * 50 + nameless)
-    *slices, usual = book.table().orderBy("ln_id").collect()
-
-    assert len(usual.monthly) == 50 and max(len(row.monthly) for row in slices) <= 20
-    balances = sorted(entry.upb for row in slices for entry in row.monthly)
-    assert balances == sorted(float(row["upb"]) for row in nameless)
-    assert sum(len(row.mod) for row in slices) == 99
-    assert all((row.fcl_loss, row.qa) == (-5, [("age", 1)]) for row in slices)
-
-    events = [len(row.mod) for row in book.per_loan("mod").collect()]
-    assert sum(events) == 99 and max(events) <= 20
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_a_very_long_nameless_loan_is_one_ordered_row(spark, tmp_path, partitions):
+    n_rows = 120_000
+    book = book_of(spark, [static_row(ln_id="")], [monthly_row(ln_id=" ")])
+    scattered = {
+        "month": F.expr("string(201001 + id * 7 % 12)"),
+        "upb": F.expr(f"string(id * 7919 % {n_rows})"),
+        "step_mod": F.lit("Y"),
+    }
+    sound = book.monthly.rows.first().asDict()
+    cells = {name: F.lit(cell).cast("string") for name, cell in sound.items()}
+    raw = spark.range(0, n_rows, 1, partitions).withColumns(cells | scattered).drop("id")
+    table = open_loan_table(spark, str(tmp_path))
+    load(LoanBook(book.static, Records(raw, book.monthly.layout)), table)
+
+    (loan,) = table.read().selectExpr("monthly.month", "monthly.upb", "size(mod) events").collect()
+    expected = sorted((date(2010, 1 + n * 7 % 12, 1), n * 7919 % n_rows) for n in range(n_rows))
+    assert list(zip(loan.month, loan.upb)) == expected and loan.events == n_rows
+    assert batch_totals(table).collect() == [("/in/2010Q1", 1, 1, n_rows, 100_000)]
 
 
 def test_the_stored_table_describes_itself(spark, small):

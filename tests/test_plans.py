@@ -26,18 +26,17 @@ def plan_of(capsys):
     return explained
 
 
-def test_the_loan_table_shuffles_the_monthly_rows_once(cluster_like, small, plan_of):
+def test_the_loan_table_reads_and_shuffles_each_kind_of_row_once(cluster_like, small, plan_of):
     plan = plan_of(DataFolder(cluster_like, small.folder).book.table(), "formatted")
-    assert plan.count("monthly_raw.parquet") == 1
-    # The other two shuffle the static rows and their failure counts.
-    assert len(re.findall(r"\(\d+\) Exchange", plan)) == 3
+    assert plan.count("monthly_raw.parquet") == plan.count("static_raw.parquet") == 1
+    assert len(re.findall(r"\(\d+\) Exchange", plan)) == 2
     assert "Python" not in plan
 
 
 @pytest.mark.parametrize(
     ("job", "columns", "shuffles_by_loan"),
     [
-        ("loan_maxima", {"lp_dt", "defect_dt", "zb_dt", "zb_upb"}, 1),
+        ("loan_maxima", {"lp_dt", "defect_dt", "zb_dt", "zb_upb"}, 2),
         ("history_gap_audit", {"month"}, 1),
         ("payment_history_strings", {"month", "dq_stat"}, 1),
         ("monthly_delinquency", {"month", "upb", "dq_stat", "zb"}, 1),
@@ -59,6 +58,12 @@ def test_reports_on_raw_rows_never_build_a_history(cluster_like, small, plan_of,
     assert "collect_list" not in plan_of(all_jobs()[job](cluster_like, small.folder))
 
 
+@pytest.mark.parametrize("job", ["last_foreclosure", "loan_maxima"])
+def test_monthly_rows_are_merged_before_anything_is_sorted(cluster_like, small, plan_of, job):
+    reading_stage = plan_of(all_jobs()[job](cluster_like, small.folder)).rpartition("Exchange")[2]
+    assert " HashAggregate" in reading_stage and "Sort" not in reading_stage
+
+
 def test_top_sellers_are_cut_before_the_shuffle(cluster_like, small, plan_of):
     plan = plan_of(all_jobs()["seller_defect_ranking"](cluster_like, small.folder))
     assert re.search(r"WindowGroupLimit .* Partial", plan)
@@ -71,7 +76,7 @@ def test_a_number_is_parsed_once(cluster_like, small, plan_of):
 
 def test_a_load_of_some_batches_skips_the_other_files(cluster_like, small, plan_of):
     monthly = DataFolder(cluster_like, small.folder).monthly
-    path, batch, _ = monthly.files[0]
+    path, batch = monthly.files[0]
     plan = plan_of(monthly.of_batches([batch]).staged(), "formatted")
     assert f"EqualTo(src_path,{path})" in re.search(r"PushedFilters: .*", plan)[0]
 

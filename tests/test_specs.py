@@ -4,11 +4,11 @@ from dataclasses import replace
 
 import pytest
 
-from loanfold import DataFolder, FieldSpec, Layout, Records, SpecError
+from loanfold import DataFolder, FieldSpec, Layout, Records, SpecError, mortgage_layouts
 from loanfold.plans.quality.failures import unlisted_codes
-from loanfold.sources.specs import read_layouts
+from loanfold.sources.specs import layouts_with_areas, read_layouts
 from tests.comparing import assert_same_rows
-from tests.made_up import LAYOUTS, frame, spec_tables
+from tests.made_up import frame, spec_tables
 
 SCORE = FieldSpec("score", "int", "-1", "Score", lo=1, hi=9)
 
@@ -45,13 +45,20 @@ def test_two_fields_cannot_share_a_place(spark):
 
 def test_built_in_layouts_agree_with_the_sample_specs(spark, small):
     def rules(field):
-        codes = () if field.name in ("msa_d", "zip") else tuple(sorted(field.codes))
-        return replace(field, note="", codes=codes, code_pattern=None)
+        return replace(field, note="", codes=tuple(sorted(field.codes)))
 
-    for built_in, from_tables in zip(LAYOUTS, DataFolder(spark, small.folder).layouts):
+    sample = DataFolder(spark, small.folder).layouts
+    areas = (sample.static.by_name[name].codes for name in ("msa_d", "zip"))
+    for built_in, from_tables in zip(mortgage_layouts(*areas), sample):
         assert list(map(rules, built_in.fields)) == list(map(rules, from_tables.fields))
 
 
+def test_a_list_of_areas_must_have_both_kinds(spark, tmp_path):
+    (tmp_path / "areas.json").write_text('{"msa_d": ["10180"], "zip": []}')
+    with pytest.raises(SpecError, match="must list"):
+        layouts_with_areas(spark, str(tmp_path / "areas.json"))
+
+
 def test_long_code_lists_are_joined_with_the_same_result(spark, messy):
     data = DataFolder(spark, messy.folder)
     specs, levels = data.table("field_specs"), data.table("field_levels")

@@ -9,14 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from loanfold import Table
+from loanfold import Download, Table
 from loanfold.sources.downloads import stream_lines
 from loanfold.streaming.alerts import stream_delinquency_alerts
 from loanfold.streaming.arrivals import PairLoader, stream_pair_arrival
 from loanfold.streaming.intake import stream_monthly_stage, stream_qa_daily
-from loanfold.streaming.loan_status import stream_loan_status
+from loanfold.streaming.loan_status import LoanStatus, stream_loan_status
 from tests.comparing import assert_same_rows
-from tests.made_up import LAYOUTS, as_line, monthly_row, static_row
+from tests.made_up import LAYOUTS, as_line, as_update, frame, monthly_row, static_row
 
 FEEDS = {
     stream_monthly_stage: "monthly_updates",
@@ -102,6 +102,34 @@ def test_a_quarter_of_text_files_waits_for_its_second_file(spark, tmp_path):
     assert after_arrival_of(static_row()) == [("loaded", 1, 1, 0, 1, 1)]
 
 
+@pytest.mark.parametrize("arrivals", [("loans", "new"), ("new", "loans")])
+def test_a_second_copy_of_a_file_counts_as_in_a_batch_load(spark, tmp_path, arrivals):
+    downloads = tmp_path / "downloads"
+    downloads.mkdir()
+    (downloads / "loans_time_2010Q1.txt").write_text(as_line(monthly_row()))
+    loader = PairLoader(spark, str(tmp_path / "tables"), LAYOUTS)
+    for name in arrivals:
+        (downloads / f"{name}_2010Q1.txt").write_text(as_line(static_row(seller=name)))
+        loader.catch_up(stream_lines(spark, str(downloads)))
+    assert loader.result.read().select("seller").collect() == [("new",)]
+    assert_same_rows(loader.result.read(), Download(spark, [str(downloads)], LAYOUTS).book().table())
+
+
+def test_a_micro_batch_writes_only_the_statuses_it_touches(spark, tmp_path):
+    status = LoanStatus(spark, str(tmp_path), LAYOUTS)
+    first = [as_update(monthly_row(ln_id=str(number)), number) for number in range(50)]
+    second = [
+        as_update(monthly_row(ln_id="1", month="201002"), 50),
+        as_update(monthly_row(ln_id="2"), 51, op="D"),
+    ]
+    for run, updates in enumerate((first, second), start=1):
+        status.apply(status.prepare(frame(spark, "monthly_updates", updates)), run)
+    for table in (status.result, status.versions):
+        assert [table.open([entry.folder]).count() for entry in table.ledger()] == [50, 2]
+    held = dict(status.read().select("ln_id", "months_held").collect())
+    assert (len(held), held["0"], held["1"], "2" in held) == (49, 1, 2, False)
+
+
 def test_tables_that_are_ahead_of_their_checkpoint_are_refused(spark, messy, tmp_path):
     Table(spark, str(tmp_path / "result")).write(spark.range(1), run=5)
     with pytest.raises(StreamingQueryException, match="older than the tables"):

@@ -1,7 +1,9 @@
 """Stored tables: what each kind of write does, and what a failed one does not."""
 
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -11,7 +13,7 @@ from loanfold.sources.table import mode_of
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return Table(spark, str(tmp_path / "my table [1]"))
+    return Table(spark, str(tmp_path / "my table [1]"), "batch", order_by=["value"])
 
 
 def rows(table, *values):
@@ -20,7 +22,7 @@ def rows(table, *values):
 
 
 def stored(table, parts=None):
-    reopened = Table(table.spark, table.path)
+    reopened = Table(table.spark, table.path, "batch")
     return sorted(row.value for row in reopened.read(parts).collect())
 
 
@@ -51,17 +53,48 @@ def test_replace_supersedes_only_its_parts(table):
     table.write(rows(table, "a3"), "append", ["a"])
     assert stored(table) == ["a2", "a3", "b1"]
     assert stored(table, ["b", "c"]) == ["b1"]
-    assert table.finished_parts() == {"a": 3, "c": 2}
+    assert table.finished_parts() == {"a": 3, "b": 1, "c": 2}
 
 
-def test_reading_parts_opens_only_their_folders(table):
-    table.write(rows(table, "a1"), parts=["a"])
-    table.write(rows(table, "b1"), parts=["b"])
-    folders = {Path(file).parent.name for file in table.read(["b"]).inputFiles()}
-    assert folders == {table.ledger()[1].folder}
+def values_in_files(files):
+    opened = (pq.ParquetFile(unquote(urlparse(file).path)).read() for file in files)
+    return sorted(value for file in opened for value in file["value"].to_pylist())
+
+
+def test_reading_one_part_of_a_larger_write_opens_only_its_files(table):
+    assert table.write(rows(table, "a1", "b1", "/1")) == ["/", "a", "b"]
+    assert values_in_files(table.read(["b"]).inputFiles()) == ["b1"]
     assert stored(table, ["z"]) == []
 
 
+def test_replaced_parts_are_never_opened_again(table):
+    table.write(rows(table, "a1", "b1"))
+    untouched = set(table.read(["b"]).inputFiles())
+    table.write(rows(table, "a2"), "replace", ["a"])
+    assert values_in_files(table.read().inputFiles()) == ["a2", "b1"]
+    assert untouched < set(table.read().inputFiles()) and len(table.unused_folders()) == 1
+
+
+def test_rows_outside_the_named_parts_are_refused(table):
+    with pytest.raises(ValueError, match="outside the parts"):
+        table.write(rows(table, "a1", "b1"), "replace", ["a"])
+    assert not table.exists()
+
+
+def test_sql_sees_the_current_rows_by_name_from_any_session(table):
+    def by_name():
+        return sorted(row.value for row in table.spark.newSession().sql("FROM letters").collect())
+
+    table.publish("letters")
+    table.write(rows(table, "a1").limit(0))
+    assert by_name() == []
+    table.write(rows(table, "a1", "b1"))
+    table.write(rows(table, "c1"))
+    assert by_name() == ["a1", "b1", "c1"]
+    table.write(rows(table, "a2"), "replace", ["a", "c"])
+    assert by_name() == ["a2", "b1"]
+
+
 def test_a_failed_write_changes_nothing(table):
     table.write(rows(table, "a1"))
     failing = table.spark.range(2).selectExpr("'b' batch", "string(raise_error('lost')) value")

@@ -7,7 +7,7 @@ from random import Random
 import pyarrow as pa
 import pytest
 
-from loanfold import DerivedField, FieldSpec, Layout, Records, mortgage_layouts
+from loanfold import DerivedField, FieldSpec, Layout, Records, lenient_layouts
 from loanfold.functions.cells import STATUS_LETTERS
 from tests.made_up import LAYOUTS, frame, monthly_records, monthly_row, static_records, static_row
 
@@ -142,7 +142,7 @@ def test_checked_values_keep_defaults_and_a_legal_minus_one(spark):
 
 def test_dates_are_judged_as_of_the_given_day(spark):
     rows = frame(spark, "monthly_raw", [monthly_row(month="201002"), monthly_row(month="201003")])
-    records = Records(rows, mortgage_layouts(as_of=date(2010, 2, 1)).monthly)
+    records = Records(rows, lenient_layouts(as_of=date(2010, 2, 1)).monthly)
     assert records.checked("month").collect() == [(date(2010, 2, 1),), (None,)]
 
 
