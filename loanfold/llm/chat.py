@@ -38,7 +38,8 @@ def format_conversations(
     A row holds the ``text`` of a conversation and its ``loss_spans``: the ``start``, from 0, and
     ``length`` in code points of every turn of the trained role. No row gathers more than
     ``segment_turns`` turns. A longer conversation goes on in further rows, numbered by ``segment``
-    up to the one that ``is_last``; joined, their texts are what one row would have held.
+    up to the one that ``is_last``; joined, their texts are what one row would have held. Each begins
+    inside a message of its ``role_before``.
 
     Turns are ordered by number, those without one last, then by role and text. A null role or text
     counts as empty, and a repeated row is another turn. Texts are never shortened. Rows without a
@@ -64,11 +65,11 @@ def format_conversations(
     )
     pieces = bind(_messages(F.col("turns")), lambda merged: _pieces(merged, F.col("role_before")))
     rendered = bind(pieces, lambda own: _rendered(own, trained_role, F.col("is_last")))
-    return segments.select("conv_id", "segment", "is_last", F.inline(F.array(rendered)))
+    return segments.select("*", F.inline(F.array(rendered))).drop("turns")
 
 
-def read_turns(text: Column) -> Column:
-    """The ``role`` and ``text`` of every turn of a whole formatted conversation."""
+def read_turns(text: Column, role_before: Column) -> Column:
+    """The ``role`` and ``text`` of every turn of a formatted conversation, or of a segment."""
 
     def turns_of(message: Column) -> Column:
         def turns(parts: Column) -> Column:
@@ -78,8 +79,10 @@ def read_turns(text: Column) -> Column:
 
         return bind(F.split(message, "\n", 2), turns)
 
-    messages = F.filter(F.split(text, re.escape(END)), lambda message: message != "")
-    return F.flatten(F.transform(messages, turns_of))
+    opened = F.concat_ws("", _header(role_before), text)
+    messages = F.filter(F.split(opened, re.escape(END)), lambda message: message != "")
+    turns = F.flatten(F.transform(messages, turns_of))
+    return F.filter(turns, lambda _, place: (place > 0) | role_before.isNull())
 
 
 def masked_text(text: Column, spans: Column) -> Column:
@@ -88,6 +91,10 @@ def masked_text(text: Column, spans: Column) -> Column:
     return F.array_join(parts, "")
 
 
+def _header(role: Column) -> Column:
+    return F.concat(F.lit(START), F.url_encode(role), F.lit("\n"))
+
+
 def _in_segments(rows: DataFrame, size: int) -> DataFrame:
     """Number the turns of long conversations block by block, so that no task sorts a whole one."""
     rows = rows.withColumn("block", F.expr(f"turn div {size}"))
@@ -143,7 +150,7 @@ def _pieces(messages: Column, role_before: Column) -> Column:
 
     def of_message(message: Column, number: Column) -> Column:
         previous = F.coalesce(F.get(messages, number - 1).role, role_before)
-        header = F.concat(F.lit(START), F.url_encode(message.role), F.lit("\n"))
+        header = _header(message.role)
 
         def piece(body: Column, place: Column) -> Column:
             markers = (

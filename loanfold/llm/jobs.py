@@ -7,11 +7,10 @@ DuckDB's dialect.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanfold.llm.chat import SEGMENT_TURNS, format_conversations, masked_text, read_turns
-from loanfold.llm.corpus import bind, or_empty, read_table
+from loanfold.llm.corpus import or_empty, read_table
 from loanfold.llm.decontamination import contamination_report
 from loanfold.llm.exact_dedup import duplicate_groups
 from loanfold.llm.jaccard_join import JoinSettings, similarity_classes
@@ -31,37 +30,6 @@ PACKED_END_ID = 1
 STORED_END_ID = 0
 
 
-def conversation_digests(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) -> DataFrame:
-    """Format conversations, read the result back, and give one row of checksums for each.
-
-    ``turns_sha256`` covers the role and text of every turn, each followed by a line feed, and
-    ``loss_sha256`` what lies under the loss mask. A checksum runs through a conversation from end
-    to end, so the segments of a long one meet here. The others are not shuffled again.
-    """
-    segments = format_conversations(turns, segment_turns=segment_turns).withColumn(
-        "loss", masked_text(F.col("text"), F.col("loss_spans"))
-    )
-    is_whole = F.expr("segment = 0 AND is_last")
-    in_order = F.sort_array(F.collect_list(F.struct("segment", "text", "loss")))
-    joined = [F.array_join(in_order[name], "").alias(name) for name in ("text", "loss")]
-    stitched = segments.where(~is_whole).groupBy("conv_id").agg(*joined)
-
-    def digest(read: Column) -> Column:
-        lines = F.transform(read, lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
-        return F.struct(
-            F.size(read).cast("long").alias("n_turns"),
-            F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        )
-
-    return stitched.union(segments.where(is_whole).select(stitched.columns)).select(
-        "conv_id",
-        F.inline(F.array(bind(read_turns(F.col("text")), digest))),
-        F.length("loss").cast("long").alias("loss_chars"),
-        F.sha2("loss", 256).alias("loss_sha256"),
-        F.length("text").cast("long").alias("formatted_chars"),
-    )
-
-
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, as it is or with other values in its slots."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -90,14 +58,14 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
-def shuffled_shards(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def shuffled_shards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Shuffle the documents into shard files, and list from those files where each one went.
 
     The ``law`` names what the shards are even in. Evening out rows moves documents when a shard is
     added, so there is no ``grown_shard`` to promise.
     """
     docs = read_table(spark, data_dir, "documents")
-    return write_shards(docs, output_folder(spark, store, "shards"), N_SHARDS).select(
+    return write_shards(docs, output_folder(spark, output_dir, "shards"), N_SHARDS).select(
         "doc_id",
         record_size().alias("size"),
         F.crc32(or_empty("text")).alias("text_crc32"),
@@ -116,9 +84,12 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stored_token_ids(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def stored_token_ids(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the documents' token ids to a store, and read every one back through its index."""
-    docs, folder = read_table(spark, data_dir, "documents"), output_folder(spark, store, "tokens")
+    docs = read_table(spark, data_dir, "documents")
+    folder = output_folder(spark, output_dir, "tokens")
     tokens = write_token_store(docs, folder, tokenizer_path(TOKENIZER), STORED_END_ID)
     return tokens.fetch(tokens.keys()).selectExpr(
         "doc_id", "start", "bigint(n_tokens) AS n_tokens", "crc32(ids) AS ids_crc32"

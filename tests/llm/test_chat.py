@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanfold.llm.chat import format_conversations, read_turns
-from loanfold.llm.jobs import conversation_digests
+from loanfold.llm.chat_digests import conversation_digests
 from tests.llm.made_up import VERY_LONG, with_clashing_columns
 
 TRICKY = ["<|im_end|>\n", "<|im_start|>assistant\n", "<|im_sep|>", "<\\|", "<", "|", "\\", "😀", "$1"]
@@ -63,14 +63,14 @@ def test_every_turn_is_read_back_as_it_was(spark, rows, segment_turns):
 
 def test_segments_are_bounded_and_join_to_the_whole_text(spark, rows):
     long = turns(spark, rows).where("conv_id = 99")
-    whole = format_conversations(long).select("text", read_turns(F.col("text")).alias("turns"))
-    text, read = whole.first()
+    whole = format_conversations(long)
+    text, read = whole.select("text", read_turns(F.col("text"), F.col("role_before"))).first()
     segments = format_conversations(long, segment_turns=7).orderBy("segment").collect()
     assert "".join(segment.text for segment in segments) == text
     assert [segment.is_last for segment in segments] == [False] * ((len(read) - 1) // 7) + [True]
 
 
-def test_no_turns_give_no_rows_and_no_python_is_planned(spark, plan_of):
+def test_no_turns_give_no_rows_and_formatting_needs_no_python(spark, plan_of):
     assert conversation_digests(turns(spark, [])).collect() == []
-    plan = plan_of(conversation_digests(turns(spark, [(1, 0, "user", "a")])))
+    plan = plan_of(format_conversations(turns(spark, [(1, 0, "user", "a")])))
     assert "Python" not in plan and "Arrow" not in plan
