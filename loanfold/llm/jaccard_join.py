@@ -180,7 +180,8 @@ class _Members:
                 for side in (self, others)
             )
             overlap += (own @ theirs.T).astype(np.int64)
-        return overlap >= at_least(threshold, self.sizes[:, None] + others.sizes - overlap)
+        union = self.sizes[:, None] + others.sizes - overlap
+        return overlap * threshold.denominator >= union * threshold.numerator
 
 
 def _compare(group: dict, other: dict | None, threshold: Fraction) -> np.ndarray:
@@ -190,12 +191,27 @@ def _compare(group: dict, other: dict | None, threshold: Fraction) -> np.ndarray
         return np.empty((0, 3), np.int64)
     members = _Members.qualifying(other, group, threshold) if other else queries
     linked = queries.linked_with(members, threshold)
-    query, member = np.nonzero(linked if other else np.triu(linked, 1))
-    ends = np.concatenate([queries.doc_ids[query], members.doc_ids[member]])
-    doc_ids, node = np.unique(ends, return_inverse=True)
-    n_links = np.bincount(node, np.concatenate([members.copies[member], queries.copies[query]]))
-    roots = doc_ids[local_roots(len(doc_ids), *np.split(node, 2))]
-    return np.column_stack([doc_ids, roots, n_links.astype(np.int64)])
+    if other is None:
+        linked = np.triu(linked, 1)
+    doc_ids, node = np.unique(np.append(queries.doc_ids, members.doc_ids), return_inverse=True)
+    n_links = np.bincount(node, np.append(linked @ members.copies, queries.copies @ linked))
+    roots = doc_ids[_roots(linked, *np.split(node, [len(linked)]))]
+    return np.column_stack([doc_ids, roots, n_links.astype(np.int64)])[n_links > 0]
+
+
+def _roots(linked: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """The smallest node that each reaches, given the nodes of a link matrix's rows and columns.
+
+    Each round joins every row and column to one partner that it is not yet joined with. So a crowd
+    in which all are alike takes a round or two, and its pairs are never listed.
+    """
+    roots = np.arange(max(rows.max(), columns.max(initial=0)) + 1)
+    while (apart := linked & (roots[rows, None] != roots[columns])).any():
+        row, column = np.flatnonzero(apart.any(axis=1)), np.flatnonzero(apart.any(axis=0))
+        ones = rows[np.append(row, apart.argmax(axis=0)[column])]
+        others = columns[np.append(apart.argmax(axis=1)[row], column)]
+        roots = local_roots(len(roots), roots[ones], roots[others])[roots]
+    return roots
 
 
 def _links(matrix: DataFrame, threshold: Fraction) -> DataFrame:
