@@ -38,8 +38,8 @@ def format_conversations(
     A row holds the ``text`` of a conversation and its ``loss_spans``: the ``start``, from 0, and
     ``length`` in code points of every turn of the trained role. No row gathers more than
     ``segment_turns`` turns. A longer conversation goes on in further rows, numbered by ``segment``
-    up to the one that ``is_last``; joined, their texts are what one row would have held. Each begins
-    inside a message of its ``role_before``.
+    up to the one that ``is_last``; joined, their texts are what one row would have held. Each
+    begins inside a message of its ``role_before``.
 
     Turns are ordered by number, those without one last, then by role and text. A null role or text
     counts as empty, and a repeated row is another turn. Texts are never shortened. Rows without a
@@ -158,7 +158,8 @@ def _pieces(messages: Column, role_before: Column) -> Column:
                 .when(previous.isNull(), header)
                 .otherwise(F.concat(F.lit(END), header))
             )
-            return F.struct(markers.alias("markers"), message.role.alias("role"), body.alias("body"))
+            role = message.role.alias("role")
+            return F.struct(markers.alias("markers"), role, body.alias("body"))
 
         return F.transform(message.bodies, piece)
 
@@ -171,8 +172,9 @@ def _rendered(pieces: Column, trained_role: str, is_last: Column) -> Column:
 
     def advance(so_far: Column, piece: Column) -> Column:
         start, length = so_far.chars + F.length(piece.markers), F.length(piece.body)
-        more = F.concat(so_far.spans, F.array(F.struct(start.alias("start"), length.alias("length"))))
-        return state(start + length, F.when(piece.role == trained_role, more).otherwise(so_far.spans))
+        span = F.struct(start.alias("start"), length.alias("length"))
+        more = F.when(piece.role == trained_role, F.concat(so_far.spans, F.array(span)))
+        return state(start + length, F.coalesce(more, so_far.spans))
 
     begin = state(F.lit(0), F.array()).cast(
         "struct<chars: int, spans: array<struct<start: int, length: int>>>"

@@ -17,7 +17,7 @@ from loanfold.session import materialize
 
 
 def smallest_reachable(edges: DataFrame) -> DataFrame:
-    """Given edges as two columns of ids, each ``node`` that can reach a smaller one, and its ``root``."""
+    """From edges as two columns of ids, each ``node`` with a smaller ``root`` that it reaches."""
     ends = edges.toDF("one", "other").where("one != other")
     edges = ends.selectExpr("greatest(one, other) AS node", "least(one, other) AS root")
     while True:
@@ -63,5 +63,6 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other."""
-    nodes = _both_ways(edges).groupBy("node").agg(F.expr("count(*) n"), F.expr("min(neighbour) low"))
+    neighbours = _both_ways(edges).groupBy("node")
+    nodes = neighbours.agg(F.count("*").alias("n"), F.min("neighbour").alias("low"))
     return nodes.where("n > 1 AND low < node").count() == 0

@@ -74,9 +74,9 @@ def benchmark_matches(
     occurrences = hits.groupBy("doc_id", "item_id", "item_tokens", "occurrence").agg(
         _n_distinct(covered).alias("matched_tokens"),
         _n_distinct(F.when(F.expr("words = doc_words"), covered)).alias("verbatim_tokens"),
-        _n_distinct(F.expr("transform(slots, i -> words[i])")).alias("old_values"),
-        _n_distinct(F.expr("transform(slots, i -> doc_words[i])")).alias("new_values"),
-        _n_distinct(F.expr("transform(slots, i -> xxhash64(words[i], doc_words[i]))")).alias("swaps"),
+        _n_in_slots("words[slot]").alias("old_values"),
+        _n_in_slots("doc_words[slot]").alias("new_values"),
+        _n_in_slots("xxhash64(words[slot], doc_words[slot])").alias("swaps"),
     )
     share = F.col("item_tokens") * rules.min_share
     verbatim = F.col("verbatim_tokens") >= F.least(share, F.lit(rules.min_verbatim))
@@ -138,6 +138,10 @@ def _n_distinct(values: Column) -> Column:
     return F.size(F.array_distinct(F.flatten(F.collect_set(values)))).cast("long")
 
 
+def _n_in_slots(value: str) -> Column:
+    return _n_distinct(F.expr(f"transform(slots, slot -> {value})"))
+
+
 def _item_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
     """Every telling window of every item, with its ``words`` and which of them are ``slots``."""
 

@@ -89,13 +89,13 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
     per_set = (
         distinct.join(roots, "doc_id", "left")
         .join(degrees, "doc_id", "left")
-        .selectExpr("digest", "nvl(root, doc_id) AS root", "nvl(n_links, 0) + copies - 1 AS n_links")
+        .selectExpr("digest", "nvl(root, doc_id) AS root", "nvl(n_links, 0) + copies - 1 AS links")
     )
     return sets.join(per_set, "digest", "left").selectExpr(
         "doc_id",
         "size AS n_shingles",
         "nvl(root, doc_id) AS component_id",
-        "nvl(n_links, 0) AS n_links",
+        "nvl(links, 0) AS n_links",
     )
 
 
@@ -215,7 +215,7 @@ def _roots(linked: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndar
 
 
 def _links(matrix: DataFrame, threshold: Fraction) -> DataFrame:
-    """Per comparison, each linked ``doc_id`` with its ``n_links`` and the smallest id it reaches."""
+    """Per comparison, each linked ``doc_id`` with its ``n_links`` and its ``root`` there."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pairs in _row_lists(batches):
@@ -224,16 +224,18 @@ def _links(matrix: DataFrame, threshold: Fraction) -> DataFrame:
 
     def postings(column: str) -> DataFrame:
         size_range = "array_min(sizes) AS smallest", "array_max(sizes) AS largest"
-        return matrix.selectExpr("group", *size_range, f"explode({column}) AS shingle").alias(column)
+        rows = matrix.selectExpr("group", *size_range, f"explode({column}) AS shingle")
+        return rows.alias(column)
 
     def contents(name: str) -> DataFrame:
         return matrix.select(F.col("group").alias(f"{name}_id"), F.struct(*CONTENT).alias(name))
 
+    numerator, denominator = threshold.as_integer_ratio()
     worth_asking = (
         postings("seeks")
         .join(postings("offers"), "shingle")
         .where("seeks.group != offers.group AND offers.smallest <= seeks.largest")
-        .where(f"offers.largest * {threshold.denominator} >= seeks.smallest * {threshold.numerator}")
+        .where(f"offers.largest * {denominator} >= seeks.smallest * {numerator}")
         .selectExpr(
             "least(seeks.group, offers.group) AS one_id",
             "greatest(seeks.group, offers.group) AS other_id",

@@ -79,8 +79,9 @@ def shuffled_shards(spark: SparkSession, data_dir: str, output_dir: str | None =
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the documents into training sequences, and list where each piece of each one lies."""
     docs = read_table(spark, data_dir, "documents")
-    return pack_documents(docs, tokenizer_path(TOKENIZER), PACKED_END_ID).selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+    pieces = pack_documents(docs, tokenizer_path(TOKENIZER), PACKED_END_ID)
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
 
 
@@ -104,7 +105,7 @@ WITH RECURSIVE words AS (
     FROM documents
 ), shingles AS MATERIALIZED (
     SELECT DISTINCT doc_id,
-           unnest([array_to_string(w[i:i + 3], ' ') FOR i IN range(1, greatest(len(w) - 2, 2))]) AS s
+           unnest([array_to_string(w[i:i + 3], ' ') FOR i IN range(1, greatest(len(w) - 2, 2))]) s
     FROM words WHERE len(w) > 0
 ), sizes AS (
     SELECT doc_id, count(s) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL

@@ -75,7 +75,7 @@ def surprisals(models: Sequence[CharacterModel], grams: np.ndarray) -> np.ndarra
 
 
 def character_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct grams of some texts, which of them ends at each character, and the texts' bounds.
+    """The texts' distinct grams, which of them ends at each character, and the texts' bounds.
 
     A text is reduced to its words in lower case, each followed by one space, and is thought of as
     following spaces. One without a letter has no characters.

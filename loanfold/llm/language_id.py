@@ -1,8 +1,8 @@
 """Language identification by character language models, with calibrated rejection.
 
-Each language has a Kneser-Ney model, and a text goes to the one under which it costs the fewest bits
-per character. It is rejected if even that cost is too far above what the language's own texts cost.
-How far is too far is measured on labelled texts that the models were not fitted on.
+Each language has a Kneser-Ney model, and a text goes to the one under which it costs the fewest
+bits per character. It is rejected if even that cost is too far above what the language's own texts
+cost. How far is too far is measured on labelled texts that the models were not fitted on.
 """
 
 from __future__ import annotations
@@ -41,7 +41,7 @@ VERDICT_SCHEMA = (
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """Per language: its model, the ``usual_bits`` per character and the ``allowance`` above them."""
+    """Per language: a model, its ``usual_bits`` per character and the ``allowance`` above them."""
 
     languages: tuple[str, ...]
     models: tuple[CharacterModel, ...]
@@ -52,12 +52,13 @@ class LanguageIdentifier:
     def identify(self, docs: DataFrame) -> DataFrame:
         """Add the verdict on each row's whole ``text``; nothing else is read and nothing shuffled.
 
-        ``lang_pred`` is the best language, also if the text is ``rejected``. ``score`` is its chance
-        among the known languages, and ``bits_per_char`` its cost over ``n_scored`` characters.
+        ``lang_pred`` is the best language, also if the text is ``rejected``. ``score`` is its
+        chance among the known languages, and ``bits_per_char`` its cost over ``n_scored``
+        characters.
 
-        A text that is null or has no letter is ``und``, scores 0 and is rejected. If no language was
-        learned, all other texts are ``und`` too, but are not rejected. Ties go to the language that
-        sorts first. Every row is kept, and columns with the verdict's names are replaced.
+        A text that is null or has no letter is ``und``, scores 0 and is rejected. If no language
+        was learned, all other texts are ``und`` too, but are not rejected. Ties go to the language
+        that sorts first. Every row is kept, and columns with the verdict's names are replaced.
         """
         names = [field.split()[0] for field in VERDICT_SCHEMA.split(",")]
         row = F.struct("*").dropFields(*names).alias("row")
@@ -169,9 +170,10 @@ def _sample(labelled: DataFrame, limit: int) -> DataFrame:
     if sizes.count() > MAX_LANGUAGES:
         raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
     lot = F.pmod(F.xxhash64("text"), "count")
-    drawn = rows.join(F.broadcast(sizes), "lang").where((lot < limit) & F.col("text").rlike(r"\p{L}"))
+    has_letter = F.col("text").rlike(r"\p{L}")
+    drawn = rows.join(F.broadcast(sizes), "lang").where((lot < limit) & has_letter).drop("count")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text"))
-    return drawn.select("lang", "text").distinct().withColumn("rank", rank).where(f"rank <= {limit}")
+    return drawn.distinct().withColumn("rank", rank).where(F.col("rank") <= limit)
 
 
 def _count_grams(sample: DataFrame, order: int, per_language: int) -> DataFrame:

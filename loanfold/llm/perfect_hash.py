@@ -1,8 +1,8 @@
 """A minimal perfect hash function over 64-bit keys, built by hash and displace.
 
-Keys fall into buckets of two on average. Each bucket has a *pilot*: a seed under which its keys hash
-to free slots, or, for a lone key, the slot itself as a negative number. So n keys fill exactly n
-slots, at 16 bits a key, and finding a key's slot reads one pilot.
+Keys fall into buckets of two on average. Each bucket has a *pilot*: a seed under which its keys
+hash to free slots, or, for a lone key, the slot itself as a negative number. So n keys fill exactly
+n slots, at 16 bits a key, and finding a key's slot reads one pilot.
 """
 
 from __future__ import annotations

@@ -102,13 +102,14 @@ def shuffle_into_shards(
         "record.doc_id", F.xxhash64("record.text")
     )
     total = max(n_rows, 1)
+    shard_start = F.expr(f"(shard * {total}L + {n_shards - 1}) div {n_shards}")
     placed = (
         records.repartitionById(n_buckets, "bucket")
         .withColumn("item", F.row_number().over(arrival_order) - 1)
         .join(buckets.hint("merge"), "bucket")
         .selectExpr("record", "first + places[item] AS position")
         .withColumn("shard", F.expr(f"int(position * {n_shards} div {total})"))
-        .withColumn("slot", F.expr(f"position - (shard * {total}L + {n_shards - 1}) div {n_shards}"))
+        .withColumn("slot", F.col("position") - shard_start)
     )
     record = F.col("record").dropFields("shard", "slot").alias("record")
     return placed.select(record, "slot", "shard").select("record.*", "slot", "shard")

@@ -2,8 +2,8 @@
 
 A shingle is known by a 64-bit hash. Counting in how many documents each occurs is the one step of a
 similarity join that touches every shingle of the corpus, so it moves packed arrays instead of rows.
-Documents are dealt into blocks. A block sends each of its distinct shingles once, with its count, to
-the part of the hash space that adds it up, and gets one byte back. No shingle is a hot key.
+Documents are dealt into blocks. A block sends each of its distinct shingles once, with its count,
+to the part of the hash space that adds it up, and gets one byte back. No shingle is a hot key.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ BLOCKS_PER_PART = 2
 ASCII_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 IN_WORD = ~np.isin(np.arange(256), list(string.whitespace.encode()))
 
+TALLY_SCHEMA = "part bigint, block bigint, counters binary, counts binary"
+ANSWER_SCHEMA = "part bigint, block bigint, bands binary"
 RANKED_SCHEMA = "doc_id bigint, size bigint, copies bigint, kin bigint, shared binary"
 
 
@@ -162,6 +164,6 @@ def ranked_sets(
     # The chosen ids travel to the blocks as rows without a text, which saves joining the texts.
     rows = documents.unionByName(chosen.select("doc_id", "copies"), allowMissingColumns=True)
     blocks = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), n_blocks)).groupBy("block")
-    tallies = blocks.applyInArrow(tally, "part bigint, block bigint, counters binary, counts binary")
-    answers = tallies.groupBy("part").applyInArrow(add_up, "part bigint, block bigint, bands binary")
+    tallies = blocks.applyInArrow(tally, TALLY_SCHEMA)
+    answers = tallies.groupBy("part").applyInArrow(add_up, ANSWER_SCHEMA)
     return blocks.cogroup(answers.groupBy("block")).applyInArrow(rank, RANKED_SCHEMA)

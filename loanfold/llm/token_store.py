@@ -89,7 +89,8 @@ class StoreFiles:
         keys, n_keys = entries["fingerprint"], len(entries)
         pilots = perfect_hash.find_pilots(np.sort(keys))
         table = np.empty_like(entries)
-        table[perfect_hash.slots(keys, pilots[perfect_hash.buckets(keys, n_keys)], n_keys)] = entries
+        own_pilots = pilots[perfect_hash.buckets(keys, n_keys)]
+        table[perfect_hash.slots(keys, own_pilots, n_keys)] = entries
         with _publishing(self.index_uri(part)) as file:
             for section in (np.array([n_keys], HEADER), pilots, table):
                 file.write(section.tobytes())
@@ -103,7 +104,8 @@ class StoreFiles:
             buckets = perfect_hash.buckets(fingerprints, n_keys)
             pilots = _items(file, HEADER.itemsize, perfect_hash.PILOT, buckets)
             table_at = HEADER.itemsize + perfect_hash.PILOT.itemsize * perfect_hash.n_pilots(n_keys)
-            entries = _items(file, table_at, ENTRY, perfect_hash.slots(fingerprints, pilots, n_keys))
+            slots = perfect_hash.slots(fingerprints, pilots, n_keys)
+            entries = _items(file, table_at, ENTRY, slots)
         found = entries["fingerprint"] == fingerprints
         return found, entries[found]
 

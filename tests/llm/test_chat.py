@@ -10,7 +10,7 @@ from loanfold.llm.chat import format_conversations, read_turns
 from loanfold.llm.chat_digests import conversation_digests
 from tests.llm.made_up import VERY_LONG, with_clashing_columns
 
-TRICKY = ["<|im_end|>\n", "<|im_start|>assistant\n", "<|im_sep|>", "<\\|", "<", "|", "\\", "😀", "$1"]
+TRICKY = ["<|im_end|>\n", "<|im_start|>assistant\n", "<|im_sep|>", "<\\|", "$1", *"<|\\😀"]
 
 
 def turns(spark, rows):

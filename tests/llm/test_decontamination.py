@@ -31,7 +31,7 @@ CASES = [
     (QUESTION.replace("How much", "How very much"), 1, False),
     (f"{VERY_LONG} {QUESTION}", 1, False),
     (TEMPLATE.format("Zoë", "Imran", "1,200.5", "twelve", "miles", "Zoë"), 1, True),
-    (" ".join(TEMPLATE.format(a, b, 9, 4, "m", a) for a, b in (("Ann", "Bo"), ("Bo", "Cy"))), 1, True),
+    (" ".join(TEMPLATE.format(name, "Bo", 9, 4, "m", name) for name in ("Ann", "Cy")), 1, True),
     ("DIE STRASSE FÜHRT ÜBER DEN GROSSEN FLUSS", 2, False),
     ("so 12+34*56-78/90 = 11+22*33-44", 3, False),
     ("問題。太郎は毎朝学校まで歩いて行きます。", 4, False),

@@ -17,7 +17,8 @@ from tests.llm.made_up import ODD_ROWS, VERY_LONG, WITH_IDS, documents, words
 def by_all_pairs(rows, width, threshold):
     def shingles(text):
         found = re.findall(rb"[^\x20\x09-\x0D]+", text.encode().lower())
-        return {tuple(found[at : at + width]) for at in range(max(len(found) - width, 0) + 1)} - {()}
+        starts = range(max(len(found) - width, 0) + 1)
+        return {tuple(found[start : start + width]) for start in starts} - {()}
 
     ids, sets = [doc_id for doc_id, _ in rows], [shingles(text) for _, text in rows]
     roots, links = {doc_id: doc_id for doc_id in ids}, [0] * len(rows)

@@ -80,7 +80,7 @@ def test_odd_rows_all_get_a_verdict(spark, identifier):
     docs = documents(spark, [*ODD_ROWS, (8, "12 + ́ 3"), (9, text_in(SYLLABLES["aa"], 5))])
     found = identifier.identify(docs).collect()
     assert len(found) == docs.count() and all(0 <= row.score <= 1 for row in found)
-    undetermined = [(row.doc_id, row.score, row.rejected) for row in found if row.lang_pred == "und"]
+    undetermined = [(r.doc_id, r.score, r.rejected) for r in found if r.lang_pred == "und"]
     assert sorted(undetermined) == [(doc_id, 0, True) for doc_id in (1, 2, 3, 8)]
     assert_same_rows(identifier.drop_rejected(docs), docs.where("doc_id = 9"))
 

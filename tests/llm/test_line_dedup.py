@@ -71,7 +71,8 @@ def test_a_passage_goes_wherever_it_stands_and_nothing_else_does(spark):
     assert (first.text, first.removed) == (rows[0][1], [])
     for row in others:
         assert row.n_removed_lines >= 48
-        assert [line for line in row.text.split("\n") if line not in passage] == sum(own[row[0]], [])
+        before, after = own[row.doc_id]
+        assert [line for line in row.text.split("\n") if line not in passage] == before + after
 
 
 def test_no_rows_give_no_rows(spark):
@@ -79,7 +80,7 @@ def test_no_rows_give_no_rows(spark):
 
 
 def test_the_job_cleans_the_sample_without_python(spark, sample, sample_sql, plan_of):
-    rows = [tuple(row.values()) for row in sample_sql("SELECT doc_id, text FROM documents").to_pylist()]
+    rows = list(zip(*sample_sql("SELECT doc_id, text FROM documents").to_pydict().values()))
     cleaned = texts_without_repeated_lines(spark, sample).drop("removed")
     plan = plan_of(cleaned)
     assert "Python" not in plan and "Arrow" not in plan

@@ -64,7 +64,8 @@ def test_the_job_packs_the_sample_with_little_padding(spark, sample, sample_sql,
     ids = {row["doc_id"]: np.array([*library_ids(row["text"]), 1], "<u4") for row in rows}
     filled = defaultdict(int)
     for piece in packed_pieces(spark, sample).orderBy("offset").collect():
-        assert (piece.offset, piece.doc_tokens) == (filled[piece.sequence_id], len(ids[piece.doc_id]))
+        assert piece.offset == filled[piece.sequence_id]
+        assert piece.doc_tokens == len(ids[piece.doc_id])
         assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][piece.start :][: piece.length])
         filled[piece.sequence_id] += piece.length
     assert sum(filled.values()) == sum(map(len, ids.values())) > 0.95 * 2048 * len(filled)

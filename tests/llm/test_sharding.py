@@ -56,7 +56,7 @@ def test_files_hold_even_shards_in_slot_order(spark, tmp_path):
     docs = documents(spark, prose(500, longest=5))
     write_shards(docs, str(tmp_path / "shards"), 7, bucket_bytes=1500)
     slots = [
-        [slot for file in sorted(shard.glob("part-*")) for slot in pq.read_table(file)["slot"].to_pylist()]
+        sum((pq.read_table(file)["slot"].to_pylist() for file in sorted(shard.glob("part-*"))), [])
         for shard in tmp_path.glob("shards/shard=*")
     ]
     assert sorted(slots) == [list(range(71))] * 4 + [list(range(72))] * 3

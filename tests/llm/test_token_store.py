@@ -58,7 +58,8 @@ def test_spark_fetches_the_keys_it_is_given(spark, store, encoded):
     starts = dict(zip(encoded, accumulate(map(len, encoded.values()), initial=0)))
     wanted = sorted([*list(encoded)[::3], 6, 6])
     fetched = store.fetch(documents(spark, [(doc_id, "") for doc_id in [*wanted, None, -99]]))
-    assert sorted((*row[:3], np.frombuffer(row.ids, "<u4").tolist()) for row in fetched.collect()) == [
+    rows = [(*row[:3], np.frombuffer(row.ids, "<u4").tolist()) for row in fetched.collect()]
+    assert sorted(rows) == [
         (doc_id, starts[doc_id], len(encoded[doc_id]), encoded[doc_id]) for doc_id in wanted
     ]
 

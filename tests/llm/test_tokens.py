@@ -15,11 +15,9 @@ from loanfold.llm.token_counts import count_tokens
 from loanfold.llm.tokenizer import RARE_SPACES, Encoder, tokenizer_path
 from tests.llm.made_up import ODD_ROWS, WITH_IDS, documents, prose
 
-FRAGMENTS = [*" \n\t\r\x0b'.<|>_1aé", "  ", "\n\n", "'s", "'ll", "the", "42", "<|endoftext|>", "..."]
-TEXTS = st.lists(
-    st.sampled_from(FRAGMENTS) | st.sampled_from(FRAGMENTS + list(RARE_SPACES)) | st.text(max_size=2),
-    max_size=30,
-).map("".join)
+FRAGMENTS = [*" \n\t\r\x0b'.<|>_1aé", "  ", "\n\n", *"'s 'll the 42 <|endoftext|> ...".split()]
+COMMON, RARE = st.sampled_from(FRAGMENTS), st.sampled_from([*FRAGMENTS, *RARE_SPACES])
+TEXTS = st.lists(COMMON | RARE | st.text(max_size=2), max_size=30).map("".join)
 
 
 @cache
@@ -63,6 +61,6 @@ def test_tables_without_any_text_are_counted(spark, tokenizer_file):
 
 def test_the_job_counts_the_sample(spark, sample, sample_sql, library_ids):
     rows = sample_sql("SELECT doc_id, text FROM documents ORDER BY doc_id").to_pylist()
-    counts = [(row["doc_id"], len(row["text"].encode()), len(library_ids(row["text"]))) for row in rows]
+    counts = [(r["doc_id"], len(r["text"].encode()), len(library_ids(r["text"]))) for r in rows]
     expected = [(*count, count[2] > 1024) for count in counts]
     assert sorted(document_token_counts(spark, sample).collect()) == expected
