@@ -31,8 +31,10 @@ POSITION = ("months_left", "young_months", "severity", "upb", "monthly_rate")
 
 # All but the last leave the balance. A defaulted balance stays until it cures or is liquidated.
 FLOWS = ("amortized", *EXITS, "defaulted")
-FORECAST_SCHEMA = "batch string, ln_id string, last_month date, year int, year_no int, " + ", ".join(
-    f"{name} double" for name in ("start_upb", *FLOWS, "loss", "end_upb", "survival")
+MEASURES = ("start_upb", *FLOWS, "loss", "end_upb", "survival")
+FORECAST_SCHEMA = (
+    "batch string, ln_id string, last_month date, year int, year_no int, "
+    + ", ".join(f"{name} double" for name in MEASURES)
 )
 
 
@@ -64,8 +66,8 @@ def open_positions(static: Records, monthly: Records) -> DataFrame:
 def project(positions: DataFrame, transitions: np.ndarray) -> DataFrame:
     """Run open positions with a ``severity`` to maturity: one row per loan and calendar year.
 
-    The first, with ``year_no`` 1, is what is left of a year after the loan's last report. So the rows
-    of one ``year`` cover the same months and can be added up.
+    The first, with ``year_no`` 1, is what is left of a year after the loan's last report. So the
+    rows of one ``year`` cover the same months and can be added up.
 
     A loan's chances of being in each stage move by the transition weights every month, while its
     balance follows the level-payment schedule. Rates on offer are taken to stay where they last

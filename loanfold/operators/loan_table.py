@@ -120,12 +120,9 @@ class LoanBook:
         fields = self.static.layout.by_name | self.monthly.layout.by_name
         metadata = {name: {"comment": note} for name, note in NOTES.items()}
         metadata |= {name: field_metadata(field) for name, field in fields.items()}
-        columns = [
-            _with_member_comments(name, metadata).alias(name, metadata={"comment": LIST_NOTES[name]})
-            if name in MEMBERS
-            else F.col(name).alias(name, metadata=metadata[name])
-            for name in self.columns
-        ]
+        lists = {name: _with_member_comments(name, metadata) for name in MEMBERS}
+        metadata |= {name: {"comment": note} for name, note in LIST_NOTES.items()}
+        columns = (lists.get(n, F.col(n)).alias(n, metadata=metadata[n]) for n in self.columns)
         return self.select(*self.columns).select(*columns)
 
     def per_loan(self, *columns: str, **facts: HistoryFact) -> DataFrame:

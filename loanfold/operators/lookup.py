@@ -37,7 +37,8 @@ class LoanFinder:
     def find(self, ids: LoanIds) -> DataFrame:
         """The whole table rows with one id, one of several, or one in a table's ``ln_id`` column.
 
-        Writes that the index has not seen yet are searched in full, so the answer is always current.
+        Writes that the index has not seen yet are searched in full, so the answer is always
+        current.
         """
         places = self._unindexed_folders()
         if self.index.exists():

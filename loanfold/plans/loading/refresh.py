@@ -74,5 +74,6 @@ def loan_table_refresh(
     return table.read().selectExpr(
         *("file_static", "ln_id", "fico", "servicer", "vintage"),
         *(f"monthly.{member} AS monthly_{member}" for member in members),
-        *("lp_dt", "zb_dt", "zb_upb", "fcl_month", "fcl_loss", "mod_t_loss", "mod", "qa", "all_fail"),
+        *("lp_dt", "zb_dt", "zb_upb", "fcl_month", "fcl_loss"),
+        *("mod_t_loss", "mod", "qa", "all_fail"),
     )

@@ -143,9 +143,9 @@ def release_apply(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Bring the loan table up to a release: reissued batches are replaced and new ones added.
 
     A table that does not exist yet is first built from the raw tables. Each batch is then
-    ``loaded``, ``waiting`` for its other file, or ``kept`` because the release does not have it. The
-    result gives its lines, its control totals and the run that wrote it. Loans that the publisher
-    has withdrawn are counted apart from those that were lost to a malformed line.
+    ``loaded``, ``waiting`` for its other file, or ``kept`` because the release does not have it.
+    The result gives its lines, its control totals and the run that wrote it. Loans that the
+    publisher has withdrawn are counted apart from those that were lost to a malformed line.
     """
     data = DataFolder(spark, data_dir)
     table = open_loan_table(spark, output_folder(spark, output_dir, "loans"))

@@ -61,7 +61,7 @@ def codebook(loans: DataFrame, specs: DataFrame, levels: DataFrame) -> DataFrame
 
     Where both layouts have a field, the monthly one describes it.
     """
-    columns = describe(loans).selectExpr("column_name", "substring_index(column_name, '.', -1) field")
+    columns = describe(loans).withColumn("field", F.substring_index("column_name", ".", -1))
     codes = levels.groupBy("spec_id").agg(F.sort_array(F.collect_set("code")).alias("codes"))
     return (
         columns.join(first_per_key(specs, ["field"], ["layout"]), "field")
@@ -89,7 +89,8 @@ def missing_counts(loans: DataFrame, layouts: Layouts) -> DataFrame:
             if "." in name:
                 values = f"nvl(sum(size({name})), 0)"
                 absent = f"{values} - nvl(sum(size(array_remove({name}, {missing}))), 0)"
-            counts.append(f"struct({quote(name)} column_name, {values} n_values, {absent} n_missing)")
+            measures = f"{values} AS n_values, {absent} AS n_missing"
+            counts.append(f"struct({quote(name)} AS column_name, {measures})")
     return loans.selectExpr(f"array({', '.join(counts)}) AS counts").selectExpr("inline(counts)")
 
 

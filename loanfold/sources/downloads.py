@@ -193,4 +193,5 @@ def _as_lines(text: DataFrame) -> DataFrame:
 
 def _whole(path: str) -> str:
     """SQL for the file that a path is, or is a part of."""
-    return f"if(contains({path}, '/part-'), regexp_replace({path}, {_PART_OF_A_FILE}, '$1'), {path})"
+    whole = f"regexp_replace({path}, {_PART_OF_A_FILE}, '$1')"
+    return f"if(contains({path}, '/part-'), {whole}, {path})"

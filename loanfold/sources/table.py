@@ -1,9 +1,9 @@
 """Stored tables: plain Parquet folders and a ledger of the writes that finished.
 
-Every write goes to a new folder under ``data/``, with a subfolder per part, and counts only once its
-entry is in ``ledger/``. So a job that dies leaves the table as it was, a restart can see what is
-done, and a job may read the table it is updating. Nothing is ever deleted, not even by a reset. A
-table takes one writer at a time.
+Every write goes to a new folder under ``data/``, with a subfolder per part, and counts only once
+its entry is in ``ledger/``. So a job that dies leaves the table as it was, a restart can see what
+is done, and a job may read the table it is updating. Nothing is ever deleted, not even by a reset.
+A table takes one writer at a time.
 """
 
 from __future__ import annotations

@@ -70,7 +70,8 @@ def test_the_command_line_fails_the_same_cells_as_the_stage_load(spark, medium,
     rows = [static_row(**row | {"ln_id": str(number)}) for number, row in enumerate(static)]
     folder = write_files(tmp_path / "in", rows + [monthly_row(ln_id=row["ln_id"]) for row in rows])
     table = str(tmp_path / "loans")
-    main(["load", "--dir", folder, "--table", table, "--areas", str(areas), "--as-of", "2024-06-30"])
+    rules = ["--areas", str(areas), "--as-of", "2024-06-30"]
+    main(["load", "--dir", folder, "--table", table, *rules])
 
     failed = open_loan_table(spark, table).read().selectExpr("msa_d", "all_fail AS failed")
     assert failed.where("array_contains(failed, 'msa_d')").count() > 0

@@ -213,8 +213,8 @@ def test_timelines_run_from_the_last_current_month_to_the_first_sale(run):
 
 
 def test_a_reissue_differs_only_where_cleaned_rows_do(run):
-    new = [static_row(ln_id=" a", opb="1e5"), static_row(ln_id="b", fico="1"), static_row(ln_id="d")]
-    new += [report("a", 1), report("a", 2), static_row("2022Q1")]
+    new = [static_row(ln_id=" a", opb="1e5"), static_row(ln_id="b", fico="1")]
+    new += [static_row(ln_id="d"), report("a", 1), report("a", 2), static_row("2022Q1")]
     changes = run(
         "release_diff",
         static_raw=[static_row(ln_id=name) for name in "abc"],

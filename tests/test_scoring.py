@@ -41,7 +41,8 @@ def scores(spark, medium, store, fitted):
     def rows(name):
         return pq.read_table(f"{medium.folder}/{name}.parquet").to_pylist()
 
-    reissued = [row for row in rows("static_raw") + rows("monthly_raw") if "2016" in row["src_path"]]
+    raw = rows("static_raw") + rows("monthly_raw")
+    reissued = [row for row in raw if "2016" in row["src_path"]]
     specs = {name: rows(name) for name in ("field_specs", "field_levels")}
     data = write_folder(store / "in", release_lines=release_of(reissued + LATER_QUARTER), **specs)
     return release_scoring(spark, data, str(store)).toPandas()
@@ -51,7 +52,8 @@ def test_a_reissued_loan_scores_as_it_did_in_the_fit(scores, fitted):
     loans = scores.merge(fitted["default"], on=LOAN)
     months = scores.merge(fitted["prepayment"], on=[*LOAN, "month"])
     assert len(months) > 1000
-    assert (loans.default_score == loans.score).all() and (months.prepay_score == months.score).all()
+    assert (loans.default_score == loans.score).all()
+    assert (months.prepay_score == months.score).all()
 
 
 def test_a_later_quarter_is_scored_through_its_newest_month(scores):

@@ -23,14 +23,15 @@ def test_a_loan_lost_to_a_malformed_line_is_no_withdrawal(spark, tmp_path):
     # Deliberately corrupted: both lines of one loan have a field too many.
     garbled = [row | {"line_text": as_line(row) + "|"} for row in (static[1], monthly[1])]
     lines = release_of([static[0], monthly[0], *garbled, static_row("2022Q1")])
-    data = write_folder(tmp_path / "in", static_raw=static, monthly_raw=monthly, release_lines=lines)
+    data = write_folder(tmp_path, static_raw=static, monthly_raw=monthly, release_lines=lines)
 
     assert sorted(release_apply(spark, data, str(tmp_path / "loans")).collect()) == [
         ("/in/2010Q1", "loaded", 2, 1, 1, 2, 1, 1, 100_000, 1, 1),
         ("/in/2022Q1", "waiting", None, 1, 0, 0, 0, 0, 0, 0, 0),
     ]
     (kept,) = (tmp_path / "loans" / "releases").iterdir()
-    assert Table(spark, f"{kept}/lost").read().select("ln_id", "opb").collect() == [("garbled", 1e5)]
+    (lost,) = Table(spark, f"{kept}/lost").read().collect()
+    assert (lost.ln_id, lost.opb) == ("garbled", 100_000)
     assert Table(spark, f"{kept}/quarantine").read().where("reason = 'too_many'").count() == 2
 
 

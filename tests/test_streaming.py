@@ -112,7 +112,8 @@ def test_a_second_copy_of_a_file_counts_as_in_a_batch_load(spark, tmp_path, arri
         (downloads / f"{name}_2010Q1.txt").write_text(as_line(static_row(seller=name)))
         loader.catch_up(stream_lines(spark, str(downloads)))
     assert loader.result.read().select("seller").collect() == [("new",)]
-    assert_same_rows(loader.result.read(), Download(spark, [str(downloads)], LAYOUTS).book().table())
+    in_one_go = Download(spark, [str(downloads)], LAYOUTS).book().table()
+    assert_same_rows(loader.result.read(), in_one_go)
 
 
 def test_a_micro_batch_writes_only_the_statuses_it_touches(spark, tmp_path):
