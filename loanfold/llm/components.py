@@ -1,9 +1,9 @@
 """Connected components of a graph of ids.
 
-Rounds of the large-star and small-star steps turn every component into a star around its smallest
+In turn, the large-star and small-star steps turn every component into a star around its smallest
 id (Kiveris et al., "Connected components in MapReduce and beyond", 2014). Long chains take only
-logarithmically many rounds. Each round is written to the shared folder, so a lost executor costs
-one round at most.
+logarithmically many passes. Each pass is written to the shared folder, so a lost executor costs
+one pass at most.
 """
 
 from __future__ import annotations

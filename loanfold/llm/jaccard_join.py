@@ -23,14 +23,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanfold.llm.arrays import bounds_of, owners
+from loanfold.llm.arrays import MEGABYTE, bounds_of, owners
 from loanfold.llm.components import local_roots, smallest_reachable
-from loanfold.llm.corpus import split_by_ids, texts
-from loanfold.llm.shingles import SHINGLES_PER_BLOCK, at_least, ranked_sets, set_digests
+from loanfold.llm.corpus import parts_for, split_by_ids, texts
+from loanfold.llm.shingles import at_least, ranked_sets, set_digests
 from loanfold.llm.workers import ship_library
 from loanfold.operators.joins import join_splittable
 from loanfold.session import materialize
 
+ROW_OVERHEAD = 32
 ROWS_AT_A_TIME = 64
 SHINGLES_AT_A_TIME = 8192
 
@@ -46,13 +47,15 @@ class JoinSettings:
     """Documents link if the Jaccard similarity of their sets of shingles reaches the ``threshold``.
 
     A shingle has ``width`` words. The other two settings size the work and never change the result:
-    a group has about ``group_docs`` members at most, and fewer if they are long.
+    a group has about ``group_docs`` members at most, and fewer if they are long. Shingles are
+    counted in blocks of ``block_bytes`` of text. A task needs about forty times that in memory, and
+    larger blocks shuffle less on a very large corpus.
     """
 
     width: int = 5
     threshold: float = 0.8
     group_docs: int = 256
-    shingles_per_block: int = SHINGLES_PER_BLOCK
+    block_bytes: int = 4 * MEGABYTE
 
     def __post_init__(self) -> None:
         if self.width < 1 or not 0 < self.threshold <= 1:
@@ -78,9 +81,9 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
     distinct = distinct.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     distinct = materialize(distinct, "distinct-sets")
 
-    ranked = ranked_sets(
-        documents, distinct, settings.width, settings.ratio, settings.shingles_per_block
-    )
+    (n_bytes,) = sets.agg(F.sum(F.col("n_bytes") + ROW_OVERHEAD)).first()
+    n_blocks = parts_for(n_bytes, settings.block_bytes)
+    ranked = ranked_sets(documents, distinct, settings.width, settings.ratio, n_blocks)
     matrix = token_group_matrix(materialize(ranked, "ranked-sets"), settings)
     links = materialize(_links(materialize(matrix, "token-groups"), settings.ratio), "links")
     roots = smallest_reachable(links.select("doc_id", "root")).toDF("doc_id", "root")
@@ -100,7 +103,10 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """The rows, with all their columns, whose id names a class of :func:`similarity_classes`."""
+    """The rows, with all their columns, whose id names a class of :func:`similarity_classes`.
+
+    So texts without words all stay, a repeated row stays or goes as one, and rows without an id go.
+    """
     followers = similarity_classes(docs, settings).where("doc_id != component_id")
     _, leaders = split_by_ids(docs, followers.select("doc_id"))
     return leaders
@@ -202,8 +208,8 @@ def _compare(group: dict, other: dict | None, threshold: Fraction) -> np.ndarray
 def _roots(linked: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
     """The smallest node that each reaches, given the nodes of a link matrix's rows and columns.
 
-    Each round joins every row and column to one partner that it is not yet joined with. So a crowd
-    in which all are alike takes a round or two, and its pairs are never listed.
+    Each pass joins every row and column to one partner that it is not yet joined with. So a crowd
+    in which all are alike takes a pass or two, and its pairs are never listed.
     """
     roots = np.arange(max(rows.max(), columns.max(initial=0)) + 1)
     while (apart := linked & (roots[rows, None] != roots[columns])).any():

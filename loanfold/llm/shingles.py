@@ -3,7 +3,8 @@
 A shingle is known by a 64-bit hash. Counting in how many documents each occurs is the one step of a
 similarity join that touches every shingle of the corpus, so it moves packed arrays instead of rows.
 Documents are dealt into blocks. A block sends each of its distinct shingles once, with its count,
-to the part of the hash space that adds it up, and gets one byte back. No shingle is a hot key.
+to the part of the hash space that adds it up, and gets one byte back. So even a shingle that all
+documents have costs its part only one entry per block.
 """
 
 from __future__ import annotations
@@ -23,8 +24,7 @@ from pyspark.sql import functions as F
 from loanfold.llm import arrays
 from loanfold.llm.corpus import parts_for
 
-SHINGLES_PER_BLOCK = 1_000_000
-BLOCKS_PER_PART = 2
+BLOCKS_PER_PART = 3
 
 ASCII_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 IN_WORD = ~np.isin(np.arange(256), list(string.whitespace.encode()))
@@ -64,18 +64,18 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def set_digests(documents: DataFrame, width: int) -> DataFrame:
-    """The ``size`` of each document's set, and a 128-bit ``digest`` that equal sets share."""
+    """Each document's ``n_bytes``, and the ``size`` and a 128-bit ``digest`` of its set."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.slices(batches):
             shingles, bounds = shingle_sets(batch["text"], width)
             sets = (shingles[first:end] for first, end in pairwise(bounds.tolist()))
             digests = [hashlib.blake2b(one, digest_size=16).digest() for one in sets]
-            yield pa.record_batch(
-                {"doc_id": batch["doc_id"], "size": np.diff(bounds), "digest": digests}
-            )
+            n_bytes = pc.binary_length(batch["text"])
+            columns = [batch["doc_id"], n_bytes, np.diff(bounds), digests]
+            yield pa.record_batch(columns, names=["doc_id", "n_bytes", "size", "digest"])
 
-    return documents.mapInArrow(digest, "doc_id bigint, size bigint, digest binary")
+    return documents.mapInArrow(digest, "doc_id bigint, n_bytes int, size bigint, digest binary")
 
 
 def at_least(share: Fraction, sizes: np.ndarray) -> np.ndarray:
@@ -84,11 +84,7 @@ def at_least(share: Fraction, sizes: np.ndarray) -> np.ndarray:
 
 
 def ranked_sets(
-    documents: DataFrame,
-    chosen: DataFrame,
-    width: int,
-    threshold: Fraction,
-    shingles_per_block: int = SHINGLES_PER_BLOCK,
+    documents: DataFrame, chosen: DataFrame, width: int, threshold: Fraction, n_blocks: int
 ) -> DataFrame:
     """The chosen documents that share enough of their shingles with others to reach the threshold.
 
@@ -97,7 +93,6 @@ def ranked_sets(
     to all documents. The others can be in no intersection, so they only count toward the ``size``.
     ``kin`` is a min-hash of the most frequent shingles that a search for partners has to use.
     """
-    n_blocks = parts_for(chosen.agg(F.sum("size")).first()[0], shingles_per_block)
     n_parts = parts_for(n_blocks, BLOCKS_PER_PART)
 
     def read(block: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]:

@@ -54,7 +54,7 @@ def related_texts():
     "settings",
     [
         JoinSettings(),
-        JoinSettings(4, 0.85, group_docs=24, shingles_per_block=30_000),
+        JoinSettings(4, 0.85, group_docs=24, block_bytes=200_000),
         JoinSettings(1, 0.5, group_docs=24),
         JoinSettings(2, 1.0),
     ],
