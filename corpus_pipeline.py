@@ -2,8 +2,8 @@
 
 Each stage takes all that the one before it kept. Its result is written as Parquet to the shared
 folder and read again, so a lost executor never sends the work back to an earlier stage. The four
-filters hand on whole rows, with whatever columns they came with. The operators' docstrings say what
-becomes of nulls, repeated rows and empty tables.
+filters hand on whole rows, with whatever columns they came with. Every stage reads whole texts, and
+gives no rows for no rows.
 """
 
 from __future__ import annotations
@@ -22,27 +22,45 @@ from loanfold.session import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the labelled languages, and drop texts that have no letter or fit none of them."""
+    """Learn the labelled languages, and drop texts that have no letter or fit none of them.
+
+    A null text has no letter. Rows without a label or an id, and repeated ones, are judged like
+    any. If no row has a label, every text with a letter stays.
+    """
     return fit_language_identifier(docs).drop_rejected(docs)
 
 
 def keep_one_per_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of identical texts keep the one with the smallest id, once. Rows without an id go."""
+    """Of identical texts keep the one with the smallest id, once.
+
+    A null text equals an empty one. Rows without an id go.
+    """
     return drop_exact_duplicates(docs)
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by 80 percent of their five-word shingles keep the smallest id."""
+    """Of documents linked by 80 percent of their five-word shingles keep the smallest id.
+
+    Null and empty texts link with nothing and stay. A repeated row stays or goes as one, and rows
+    without an id go.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the folder's benchmark, even with other values."""
+    """Drop documents that hold an item of the folder's benchmark, even with other values.
+
+    Null and empty texts hold none. A repeated row stays or goes as one, and rows without an id go.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of every document, with their token ids and their places in the sequences."""
+    """The pieces of every document, with their token ids and their places in the sequences.
+
+    A null or empty text is the end id alone. A repeated row is packed again, and one without an id
+    is not packed.
+    """
     return pack_documents(docs, tokenizer_path(TOKENIZER), PACKED_END_ID)
 
 

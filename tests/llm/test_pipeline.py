@@ -1,5 +1,6 @@
 """The pipeline, stage by stage, on a made-up corpus with one planted case for each filter."""
 
+from collections import Counter
 from random import Random
 
 import pyarrow as pa
@@ -50,3 +51,19 @@ def test_each_stage_drops_just_its_own_cases(spark, tmp_path):
 def test_empty_and_odd_tables_pass_through(spark, tmp_path, rows, packed):
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     assert ids(run(spark, write_benchmark(tmp_path))) == packed
+
+
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("language_id", [4, 5, 6, 6, None, -7]),
+        ("exact_dedup", [1, 3, 4, 6, -7]),
+        ("near_dedup", [1, 2, 3, 4, 6, 6, -7]),
+        ("decontamination", [1, 2, 3, 4, 5, 6, 6, -7]),
+        ("packing", [1, 2, 3, 4, 5, 6, 6, -7]),
+    ],
+)
+def test_each_stage_takes_odd_rows_on_its_own(spark, tmp_path, name, kept):
+    docs = documents(spark, ODD_ROWS[:-1]).withColumn("lang", F.lit(None).cast("string"))
+    rows = dict(STAGES)[name](spark, docs, write_benchmark(tmp_path)).collect()
+    assert Counter(row.doc_id for row in rows) == Counter(kept)
