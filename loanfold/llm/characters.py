@@ -18,7 +18,7 @@ DESCRIBED = 0x40000
 
 def decoded(texts: pa.Array) -> list[str]:
     """The texts as strings; bytes that are not UTF-8 become the replacement character."""
-    return [raw.decode(errors="replace") for raw in texts.cast(pa.large_binary()).to_pylist()]
+    return [raw.decode(errors="replace") for raw in texts.cast(pa.binary()).to_pylist()]
 
 
 def code_points(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:

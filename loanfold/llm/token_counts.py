@@ -37,7 +37,7 @@ def piece_counts(docs: DataFrame, tokenizer: SharedTokenizer) -> DataFrame:
 
     @F.arrow_udf("bigint")
     def n_pieces(pre_tokens: pa.Array) -> pa.Array:
-        return pa.array(map(tokenizer.open().count_pieces, pre_tokens.to_pylist()), pa.int64())
+        return pa.array(tokenizer.open().count_pieces(pre_tokens))
 
     tallies = texts(docs).select("text").mapInArrow(tally, "pre_token binary, occurrences bigint")
     distinct = tallies.groupBy("pre_token").agg(F.sum("occurrences").alias("occurrences"))

@@ -11,6 +11,7 @@ import json
 import os
 import re
 import string
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
@@ -18,15 +19,18 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Encoding, Tokenizer
 
 from loanfold.files import FileSystem
 from loanfold.llm.arrays import MEGABYTE, binaries, bounds_of, flat_bytes, ranges, sums
+from loanfold.llm.characters import decoded
 from loanfold.llm.workers import ship_library
 
 SLICE_BYTES = 4 * MEGABYTE
-REMEMBERED_PRE_TOKENS = 300_000
+PRE_TOKENS_PER_CALL = 500
+REMEMBERED_PRE_TOKENS = 600_000
 SHORT_PRE_TOKEN_BYTES = 64
 
 # What some version of Unicode or of a pattern engine takes for white space, beyond plain ASCII's.
@@ -71,10 +75,12 @@ class Encoder:
         self._library.no_padding()
         self.largest_id = max(self._library.get_vocab().values())
         self._cuts_between = _sure_cuts(json.loads(definition))
-        self._remembered_ids = lru_cache(REMEMBERED_PRE_TOKENS)(self._ids)
+        self._recent = pa.record_batch([pa.array([], pa.binary())] * 2, ["pre_token", "ids"])
 
     def pre_tokens(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """The distinct pre-tokens, which of them stands at each place, and the texts' bounds."""
+        # Arrow would otherwise hold on to the hash tables of the texts before.
+        pa.default_memory_pool().release_unused()
         data, bounds = flat_bytes(texts)
         cut = np.zeros(len(data) + 1, bool)
         cut[1:-1] = self._cuts_between.take(data[:-1].astype(np.uint16) << 8 | data[1:])
@@ -88,36 +94,46 @@ class Encoder:
         coded = binaries(data, cuts).dictionary_encode()
         return coded.dictionary, coded.indices.to_numpy(), np.searchsorted(cuts, bounds)
 
-    def count_pieces(self, pre_token: bytes) -> int:
-        return len(self._encoding(pre_token))
+    def count_pieces(self, pre_tokens: pa.Array) -> np.ndarray:
+        return np.concatenate([counts for _, counts in self._encodings(pre_tokens)])
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts, each followed by the end id, and their bounds."""
         distinct, which, bounds = self.pre_tokens(texts)
-        encoded = [
-            self._remembered_ids(part) if len(part) <= SHORT_PRE_TOKEN_BYTES else self._ids(part)
-            for part in distinct.to_numpy(zero_copy_only=False)
-        ]
-        raw, raw_bounds = flat_bytes(pa.array([*encoded, _as_bytes([end_id])], pa.large_binary()))
+        end = pa.array([end_id.to_bytes(4, "little")])
+        raw, raw_bounds = flat_bytes(pa.concat_arrays([self._ids(distinct), end]))
         which = np.insert(which, bounds[1:], len(distinct))
         starts, lengths = (raw_bounds // 4).take(which), (np.diff(raw_bounds) // 4).take(which)
         per_text = sums(lengths, bounds + np.arange(len(bounds)))
         return raw.view("<u4").take(ranges(starts, lengths)), bounds_of(per_text)
 
-    def _encoding(self, pre_token: bytes) -> Encoding:
-        return self._library.encode(pre_token.decode(errors="replace"), add_special_tokens=False)
-
-    def _ids(self, pre_token: bytes) -> bytes:
-        return _as_bytes(self._encoding(pre_token).ids)
+    def _ids(self, distinct: pa.Array) -> pa.Array:
+        """The 32-bit ids of each pre-token. The most recently used ones are not encoded again."""
+        places = pc.index_in(self._recent["pre_token"], distinct)
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(distinct)), known)
+        parts = [self._recent["ids"].filter(places.is_valid())]
+        for encoding, counts in self._encodings(distinct.take(new)):
+            parts.append(binaries(np.array(encoding.ids, "<u4"), bounds_of(counts)))
+        ids = pa.concat_arrays(parts).take(np.argsort(np.concatenate([known, new])))
+
+        used = pa.record_batch({"pre_token": distinct, "ids": ids})
+        used = used.filter(pc.binary_length(distinct).to_numpy() <= SHORT_PRE_TOKEN_BYTES)
+        unused = self._recent.filter(places.is_null())
+        self._recent = pa.concat_batches([used, unused])[:REMEMBERED_PRE_TOKENS]
+        return ids
+
+    def _encodings(self, pre_tokens: pa.Array) -> Iterator[tuple[Encoding, np.ndarray]]:
+        """The library's encodings of some pre-tokens at a time, and how many pieces each has."""
+        for first in range(0, len(pre_tokens), PRE_TOKENS_PER_CALL):
+            parts = decoded(pre_tokens.slice(first, PRE_TOKENS_PER_CALL))
+            encoding = self._library.encode(parts, is_pretokenized=True, add_special_tokens=False)
+            yield encoding, np.bincount(np.array(encoding.word_ids, int), minlength=len(parts))
 
 
 _encoder = lru_cache(maxsize=1)(Encoder)
 
 
-def _as_bytes(ids: list[int]) -> bytes:
-    return np.array(ids, "<u4").tobytes()
-
-
 def _sure_cuts(definition: dict) -> np.ndarray:
     """For each pair of bytes, whether the tokenizer always splits between them.
 
