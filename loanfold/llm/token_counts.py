@@ -1,9 +1,9 @@
 """Exact token counts without token ids.
 
 The corpus's distinct pre-tokens are gathered, and the pieces of each are counted once. A document's
-count is then the sum, over its pre-tokens, of frequency times pieces. Word frequencies are as skewed
-as keys get, so that join has two halves: a bounded number of the most frequent pre-tokens are
-broadcast and joined where the text is read, and only the rare ones are shuffled.
+count is then the sum, over its pre-tokens, of frequency times pieces. Word frequencies are as
+skewed as keys get, so that join has two halves: a bounded number of the most frequent pre-tokens
+are broadcast and joined where the text is read, and only the rare ones are shuffled.
 """
 
 from __future__ import annotations
@@ -74,8 +74,9 @@ def count_tokens(
 
     # Settled sums need no partner. Keyed by their id, they spread over all tasks of the join.
     key = F.coalesce("pre_token", F.col("doc_id").cast("string").cast("binary"))
-    pieces = vocabulary.selectExpr("pre_token AS counted", "n_pieces").hint("shuffle_hash")
-    joined = texts(docs).mapInArrow(terms, TERM_SCHEMA).join(pieces, key == F.col("counted"), "left")
+    pieces = vocabulary.selectExpr("pre_token AS counted", "n_pieces")
+    amounts = texts(docs).mapInArrow(terms, TERM_SCHEMA)
+    joined = amounts.join(pieces, key == F.col("counted"), "left")
     return joined.groupBy("doc_id").agg(
         F.sum("n_bytes").alias("n_bytes"),
         F.sum(F.expr("amount * if(pre_token IS NULL, 1, n_pieces)")).alias("n_tokens"),
@@ -87,7 +88,7 @@ def _terms(*columns: pa.Array | np.ndarray) -> pa.RecordBatch:
 
 
 def _most_frequent(vocabulary: DataFrame, limit: int) -> pa.Table:
-    """At most ``limit`` short pre-tokens, chosen from a histogram of at most 256 frequency bands."""
+    """At most ``limit`` short pre-tokens, chosen from a histogram of up to 256 frequency bands."""
     short = vocabulary.where(F.length("pre_token") <= SHORT_PRE_TOKEN_BYTES)
     banded = short.withColumn("band", F.floor(4 * F.log2("occurrences")))
     bands = sorted(banded.groupBy("band").count().collect(), reverse=True)
