@@ -65,6 +65,13 @@ def slices(
     for batch in batches:
         sizes = pc.binary_length(batch[column]).to_numpy()
         yield from (batch[cut] for cut in size_cuts(sizes, limit))
+        release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back. A worker serves one operator after another, and would keep it all."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def flat_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:

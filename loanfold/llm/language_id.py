@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanfold.files import FileSystem
-from loanfold.llm.arrays import MEGABYTE, binaries, flat_bytes, size_cuts, slices, sums
+from loanfold.llm.arrays import binaries, flat_bytes, slices, sums
 from loanfold.llm.corpus import or_empty
 from loanfold.llm.kneser_ney import CharacterModel, HashArray, character_grams, surprisals
 from loanfold.llm.workers import ship_library
@@ -120,8 +120,8 @@ class LanguageIdentifier:
 
         @F.arrow_udf(VERDICT_SCHEMA)
         def verdict(texts: pa.Array) -> pa.Array:
-            cuts = size_cuts(pc.binary_length(texts).to_numpy(), MEGABYTE)
-            return pa.concat_arrays([shared.value.judge(texts[cut]) for cut in cuts])
+            parts = slices([pa.record_batch({"text": texts})])
+            return pa.concat_arrays([shared.value.judge(part["text"]) for part in parts])
 
         return verdict(or_empty("text"))
 
