@@ -137,15 +137,13 @@ class LoanBook:
         own = [column for column in columns if column not in shared]
         if "monthly" not in columns:
             rows = join_splittable(self._static_rows(own), self.per_loan(*shared, **facts), LOAN)
-        elif not _needs_quality(columns):
-            rows = self._static_rows(own).join(self._folded(shared, facts), list(LOAN))
         else:
             # A history brings its whole loan to one task anyway. So the static rows count their
             # failures there, and both kinds of file are read and shuffled once.
             layout = self.static.layout
             failures = failure_counts(layout, over=f"OVER (PARTITION BY {', '.join(LOAN)})")
             static = self._static_rows(own, layout.fallible_names).select("*", failures)
-            rows = _with_quality(static.join(self._folded(shared, facts), list(LOAN)))
+            rows = _with_quality(static.join(self._folded([*shared, *QUALITY], facts), list(LOAN)))
         return rows.selectExpr(*(f"`{name}`" for name in (*columns, *facts)))
 
     def _folded(self, columns: Sequence[str], facts: Mapping[str, HistoryFact]) -> DataFrame:
