@@ -2,8 +2,12 @@
 
 A rolling hash runs over the hashes of a text's lines, and a chunk ends where it is lower than at
 both neighbouring lines. A boundary thus depends on the four lines around it and on nothing else, so
-a passage is cut alike wherever it stands. Chunks hold three lines on average and never fewer than
-two. A repeated passage goes but for the few lines at its ends that share a chunk with other text.
+a passage is cut alike wherever it stands. Chunks hold three lines on average.
+
+Two limits keep chunks small. A stretch without a boundary, such as one line said over and over, is
+cut every few lines. And a paragraph, a line of more than fifty words, is a chunk of its own.
+
+A passage seldom begins or ends on a boundary, so a chunk's head or tail may also match by itself.
 """
 
 from __future__ import annotations
@@ -20,6 +24,10 @@ from loanfold.session import materialize
 # The hash of the text tells apart rows that share an id.
 DOCUMENT = ["doc_id", "version"]
 
+LINES_PER_FORCED_CUT = 4
+PARAGRAPH = r"^\s*+(?:\S++\s++){50}\S"
+TWO_FILLED_LINES = r"^\s*+\S[^\n]*+\n\s*+\S"
+
 
 def chunk_spans(lines: Column) -> Column:
     """The chunks of some lines, each by its ``first`` and ``last`` line, counted from 0."""
@@ -33,22 +41,29 @@ def chunk_spans(lines: Column) -> Column:
 
         return F.transform(hashes, with_previous)
 
-    def ends(rolling: Column) -> Column:
-        def is_end(line: Column) -> Column:
-            before, here, after = (F.get(rolling, line + step) for step in (-1, 0, 1))
-            lowest = (here < before) & (here < after) & (line < last_line - 1)
-            return lowest | (line == last_line)
+    def starts(rolling: Column, is_paragraph: Column) -> Column:
+        def is_start(line: Column) -> Column:
+            before, end, after = (F.get(rolling, line + step) for step in (-2, -1, 0))
+            follows_low = (end < before) & (end < after) & (line < last_line)
+            at_paragraph = F.get(is_paragraph, line - 1) | F.get(is_paragraph, line)
+            return (line == 0) | follows_low | at_paragraph
 
-        return F.filter(F.sequence(F.lit(0), last_line), is_end)
+        return F.filter(F.sequence(F.lit(0), last_line), is_start)
 
-    def spans(lasts: Column) -> Column:
-        def span(last: Column, number: Column) -> Column:
-            first = F.coalesce(F.get(lasts, number - 1) + 1, F.lit(0))
-            return F.struct(first.alias("first"), last.alias("last"))
+    def spans(firsts: Column) -> Column:
+        def span(first: Column, number: Column) -> Column:
+            return _span(first, F.coalesce(F.get(firsts, number + 1) - 1, last_line))
 
-        return F.transform(lasts, span)
+        return F.transform(firsts, span)
 
-    return bind(bind(bind(F.transform(lines, lambda line: F.xxhash64(line)), rolled), ends), spans)
+    def forced_starts(span: Column) -> Column:
+        latest = F.greatest(span["first"], span["last"] - 1)
+        return F.sequence(span["first"], latest, F.lit(LINES_PER_FORCED_CUT))
+
+    rolling = bind(F.transform(lines, lambda line: F.xxhash64(line)), rolled)
+    is_paragraph = F.transform(lines, lambda line: line.rlike(PARAGRAPH))
+    by_content = bind(rolling, lambda own: bind(is_paragraph, lambda marks: starts(own, marks)))
+    return bind(F.flatten(F.transform(bind(by_content, spans), forced_starts)), spans)
 
 
 def remove_repeated_chunks(
@@ -57,26 +72,30 @@ def remove_repeated_chunks(
     """Each document's ``text`` without the chunks of lines that occur more than once in the corpus.
 
     The first occurrence, by id and line, stays unless ``keep_first`` is off. ``removed`` lists the
-    chunks taken out, and ``n_lines`` and ``n_removed_lines`` count lines of the original. Chunks
-    are matched by hash and then compared byte by byte; only those whose hash repeats are moved.
-
-    Lines end at a line feed. A chunk with fewer than two lines that are not blank always stays, so
-    a text of one line does, however long. A null text comes out empty. Rows without an id are left
-    out. Repeated rows are one document: they come out alike and do not count as repeats of each
-    other. No rows give no rows.
+    numbers of the lines taken out, and ``n_lines`` and ``n_removed_lines`` count lines of the
+    original. Chunks are matched by hash and then compared byte by byte; only those whose hash
+    repeats are moved.
+
+    Lines end at a line feed. What has fewer than two lines that are not blank always stays, unless
+    it is a paragraph; so a text of one very long line goes or stays whole. A null text comes out
+    empty. Rows without an id are left out. Repeated rows are one document: they come out alike and
+    do not count as repeats of each other. Other columns are ignored. No rows give no rows.
     """
     lines = F.split("text", "\n")
     documents = texts(docs).withColumn("version", F.xxhash64("text"))
 
-    chunks = documents.select(*DOCUMENT, F.inline(bind(lines, lambda own: _chunks(own, None))))
-    chunks = chunks.where(F.col("body").rlike(r"(?s)^\s*+\S[^\n]*+\n\s*+\S"))
+    def every_chunk(own: Column) -> Column:
+        return _with_bodies(own, F.flatten(F.transform(chunk_spans(own), _with_heads_and_tails)))
+
+    chunks = documents.select(*DOCUMENT, F.inline(bind(lines, every_chunk)))
+    chunks = chunks.where(F.col("body").rlike(TWO_FILLED_LINES) | F.col("body").rlike(PARAGRAPH))
     chunks = chunks.select(*DOCUMENT, "span", chunk_hash(F.col("body")).alias("hash"))
     chunks = materialize(chunks, "line-chunks")
     repeated = chunks.groupBy("hash").count().where("count > 1").select("hash")
     suspects = _by_document(join_splittable(chunks, repeated, ["hash"], "left_semi"))
 
     bodies = documents.join(suspects, DOCUMENT).select(
-        *DOCUMENT, F.inline(bind(lines, lambda own: _chunks(own, F.col("spans"))))
+        *DOCUMENT, F.inline(bind(lines, lambda own: _with_bodies(own, F.col("spans"))))
     )
     place = F.struct(*DOCUMENT, "span")
     extremes = bodies.groupBy("body").agg(
@@ -85,44 +104,48 @@ def remove_repeated_chunks(
     repeats = join_splittable(bodies, extremes.where("earliest != latest"), ["body"])
     removals = _by_document(repeats.where(place != F.col("earliest")) if keep_first else repeats)
 
-    removed = F.coalesce("spans", F.array())
-    cleaned = bind(lines, lambda own: _without(own, F.col("spans")))
-    return documents.join(removals, DOCUMENT, "left").select(
+    removed = F.array_distinct(F.flatten(F.transform("spans", _line_numbers)))
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
+    cleaned = bind(lines, lambda own: _joined(own, kept))
+    marked = documents.join(removals, DOCUMENT, "left")
+    return marked.withColumn("removed", F.coalesce(removed, F.array())).select(
         "doc_id",
-        F.when(F.col("spans").isNull(), F.col("text")).otherwise(cleaned).alias("text"),
+        F.when(F.size("removed") == 0, F.col("text")).otherwise(cleaned).alias("text"),
         F.size(lines).cast("long").alias("n_lines"),
-        F.aggregate(removed, F.lit(0), lambda n, span: n + span["last"] - span["first"] + 1)
-        .cast("long")
-        .alias("n_removed_lines"),
-        removed.alias("removed"),
+        F.size("removed").cast("long").alias("n_removed_lines"),
+        "removed",
     )
 
 
-def _chunks(lines: Column, spans: Column | None) -> Column:
-    """The ``span`` and ``body`` of the given chunks, or else of all."""
+def _span(first: Column, last: Column) -> Column:
+    return F.struct(first.alias("first"), last.alias("last"))
 
-    def chunk(span: Column) -> Column:
-        body = F.array_join(_between(lines, span["first"], span["last"]), "\n")
-        return F.struct(span.alias("span"), body.alias("body"))
 
-    return F.transform(chunk_spans(lines) if spans is None else spans, chunk)
+def _line_numbers(span: Column) -> Column:
+    return F.sequence(span["first"], span["last"])
 
 
-def _by_document(chunks: DataFrame) -> DataFrame:
-    """Each document's ``spans`` in order, set up to be joined without sorting any text."""
-    spans = F.sort_array(F.collect_set("span")).alias("spans")
-    return chunks.groupBy(*DOCUMENT).agg(spans).hint("shuffle_hash")
+def _with_heads_and_tails(span: Column) -> Column:
+    """A span, and its parts of two lines or more that begin or end with it."""
+    first, last = span["first"], span["last"]
+    inner = F.filter(_line_numbers(span), lambda line: (first < line) & (line < last))
+    heads = F.transform(inner, lambda line: _span(first, line))
+    tails = F.transform(inner, lambda line: _span(line, last))
+    return F.concat(F.array(span), heads, tails)
+
+
+def _with_bodies(lines: Column, spans: Column) -> Column:
+    def chunk(span: Column) -> Column:
+        return F.struct(span.alias("span"), _joined(lines, _line_numbers(span)).alias("body"))
 
+    return F.transform(spans, chunk)
 
-def _between(lines: Column, first: Column, last: Column) -> Column:
-    chosen = F.transform(F.sequence(first, last), lambda line: F.get(lines, line))
-    return F.when(first <= last, chosen).otherwise(F.array())
 
+def _joined(lines: Column, numbers: Column) -> Column:
+    return F.array_join(F.transform(numbers, lambda line: F.get(lines, line)), "\n")
 
-def _without(lines: Column, spans: Column) -> Column:
-    def gap(number: Column) -> Column:
-        first = F.coalesce(F.get(spans, number - 1)["last"] + 1, F.lit(0))
-        last = F.coalesce(F.get(spans, number)["first"], F.size(lines)) - 1
-        return _between(lines, first, last)
 
-    return F.array_join(F.flatten(F.transform(F.sequence(F.lit(0), F.size(spans)), gap)), "\n")
+def _by_document(chunks: DataFrame) -> DataFrame:
+    """Each document's ``spans`` in order, set up to be joined without sorting any text."""
+    spans = F.sort_array(F.collect_set("span")).alias("spans")
+    return chunks.groupBy(*DOCUMENT).agg(spans).hint("shuffle_hash")

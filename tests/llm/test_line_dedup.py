@@ -13,28 +13,44 @@ from loanfold.llm.line_dedup import remove_repeated_chunks
 from tests.llm.made_up import ODD_ROWS, VERY_LONG, WITH_IDS, documents, words
 
 
-def chunks_of(text):
-    lines = text.split("\n")
+def chunks_of(lines):
     hashes = [xxhash.xxh64_intdigest(line.encode(), 42) for line in lines]
     rolled = [this ^ (before << 1 | before >> 63) for before, this in pairwise([0, *hashes])]
     signed = [(value + 2**63) % 2**64 for value in rolled]
-    cuts = [n + 1 for n in range(1, len(lines) - 2) if signed[n - 1] > signed[n] < signed[n + 1]]
-    return [tuple(lines[first:end]) for first, end in pairwise([0, *cuts, len(lines)])]
+    cuts = {n + 1 for n in range(1, len(lines) - 2) if signed[n - 1] > signed[n] < signed[n + 1]}
+    cuts |= {n + side for n, line in enumerate(lines) if is_paragraph(line) for side in (0, 1)}
+    for first, end in pairwise(sorted({0, *cuts, len(lines)})):
+        yield from pairwise([first, *range(first + 4, end - 1, 4), end])
+
+
+def is_paragraph(line):
+    return len(line.split()) > 50
+
+
+def candidates_of(text):
+    """The line numbers and the lines of all that may go, in order."""
+    lines = text.split("\n")
+    for first, end in chunks_of(lines):
+        parts = {part for n in range(first, end) for part in ((first, n + 1), (n, end))}
+        for part in sorted(parts):
+            body = tuple(lines[slice(*part)])
+            if sum(bool(line.strip()) for line in body) > 1 or is_paragraph(body[0]):
+                yield range(*part), body
 
 
 def one_by_one(rows, keep_first):
-    chunked = {row: chunks_of(row[1]) for row in sorted(rows)}
-    counts = Counter(chunk for chunks in chunked.values() for chunk in chunks)
-    seen = set() if keep_first else {chunk for chunk in counts if counts[chunk] > 1}
+    candidates = {row: list(candidates_of(row[1])) for row in sorted(rows)}
+    counts = Counter(body for own in candidates.values() for _, body in own)
+    seen = set() if keep_first else {body for body in counts if counts[body] > 1}
     results = {}
-    for (doc_id, text), chunks in chunked.items():
-        kept = []
-        for chunk in chunks:
-            if chunk not in seen or sum(bool(line.strip()) for line in chunk) < 2:
-                kept += chunk
-            seen.add(chunk)
-        n_lines = text.count("\n") + 1
-        results[doc_id, text] = (doc_id, "\n".join(kept), n_lines, n_lines - len(kept))
+    for (doc_id, text), own in candidates.items():
+        removed = set()
+        for numbers, body in own:
+            if body in seen:
+                removed.update(numbers)
+            seen.add(body)
+        kept = "\n".join(line for n, line in enumerate(text.split("\n")) if n not in removed)
+        results[doc_id, text] = (doc_id, kept, text.count("\n") + 1, len(removed), sorted(removed))
     return sorted(results[row] for row in rows)
 
 
@@ -45,6 +61,7 @@ def lines(dice, count):
 def sharing_texts():
     dice = Random(8)
     passages = [lines(dice, count) for count in (1, 2, 5, 12, 30)] + [["", " ", "", "x"], ["y"] * 9]
+    passages += [[" ".join(words(dice, count))] for count in (50, 51)]
     texts = [
         sum((dice.choice([*passages, lines(dice, 3)]) for _ in range(dice.randint(1, 4))), [])
         for _ in range(90)
@@ -58,7 +75,7 @@ def sharing_texts():
 )
 def test_the_same_lines_go_as_in_a_sequential_pass(spark, keep_first, chunk_hash):
     docs = documents(spark, ODD_ROWS + sharing_texts())
-    cleaned = remove_repeated_chunks(docs, keep_first, chunk_hash).drop("removed")
+    cleaned = remove_repeated_chunks(docs, keep_first, chunk_hash)
     assert sorted(cleaned.collect()) == one_by_one(WITH_IDS + sharing_texts(), keep_first)
 
 
@@ -70,18 +87,40 @@ def test_a_passage_goes_wherever_it_stands_and_nothing_else_does(spark):
     first, *others = remove_repeated_chunks(documents(spark, rows)).orderBy("doc_id").collect()
     assert (first.text, first.removed) == (rows[0][1], [])
     for row in others:
-        assert row.n_removed_lines >= 48
+        assert row.n_removed_lines >= 57
         before, after = own[row.doc_id]
         assert [line for line in row.text.split("\n") if line not in passage] == before + after
 
 
+def test_short_passages_are_caught_between_other_lines(spark):
+    dice = Random(10)
+    passages = [lines(dice, 7) for _ in range(100)]
+    texts = [lines(dice, dice.randint(1, 6)) + own + lines(dice, 3) for own in passages * 2]
+    cleaned = remove_repeated_chunks(documents(spark, list(enumerate(map("\n".join, texts)))))
+    removed = [row.n_removed_lines for row in cleaned.orderBy("doc_id").collect()]
+    assert not any(removed[:100])
+    assert all(removed[100:]) and sum(removed) > 500
+
+
+def test_a_single_line_goes_only_if_it_has_over_fifty_words(spark):
+    line, paragraph = (" ".join(words(Random(count), count)) for count in (50, 51))
+    rows = [(n, f"top {n}\n{line}\nmiddle {n}\n{paragraph}\nend {n}") for n in (1, 2)]
+    cleaned = remove_repeated_chunks(documents(spark, rows))
+    assert dict(cleaned.select("doc_id", "removed").collect()) == {1: [], 2: [3]}
+
+
+def test_a_line_said_over_and_over_stays_once(spark):
+    (row,) = remove_repeated_chunks(documents(spark, [(1, "\n".join(["again"] * 1001))])).collect()
+    assert row.text == "again"
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_repeated_chunks(documents(spark, [])).isEmpty()
 
 
 def test_the_job_cleans_the_sample_without_python(spark, sample, sample_sql, plan_of):
     rows = list(zip(*sample_sql("SELECT doc_id, text FROM documents").to_pydict().values()))
-    cleaned = texts_without_repeated_lines(spark, sample).drop("removed")
+    cleaned = texts_without_repeated_lines(spark, sample)
     plan = plan_of(cleaned)
     assert "Python" not in plan and "Arrow" not in plan
     assert sorted(cleaned.collect()) == one_by_one(rows, keep_first=True)
