@@ -9,7 +9,8 @@
    opened and are its members compared.
 5. Comparisons give each document's number of links and a spanning forest of them, never the pairs.
 
-Every filter is a proven bound, so no link is lost.
+Every filter is a proven bound, so no link is lost. Where only the classes are wanted, groups that
+are already known to be of one class are not compared with each other.
 """
 
 from __future__ import annotations
@@ -39,6 +40,7 @@ MATRIX_SCHEMA = (
     "group bigint, shingles binary, holds binary, doc_ids array<bigint>, sizes array<bigint>, "
     "copies array<bigint>, seeks array<bigint>, offers array<bigint>"
 )
+LINK_SCHEMA = "doc_id bigint, root bigint, n_links bigint"
 CONTENT = ["shingles", "holds", "doc_ids", "sizes", "copies"]
 
 
@@ -66,13 +68,18 @@ class JoinSettings:
         return Fraction(self.threshold).limit_denominator(10**6)
 
 
-def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
+def similarity_classes(
+    docs: DataFrame, settings: JoinSettings = JoinSettings(), count_links: bool = True
+) -> DataFrame:
     """Each document's ``n_shingles``, its ``n_links`` to other documents and its ``component_id``.
 
     The component is named by the smallest id that links lead to. Whole texts are compared. One that
     is null or has no word has an empty set and links with nothing. Rows without an id are left out.
     A repeated row is a copy like any other. Different texts under one id each get a row, but may
     pool their links. No rows give no rows.
+
+    Without ``count_links`` there is no ``n_links``. The components are the same, and a crowd of
+    near copies costs work in proportion to its size rather than to its number of links.
     """
     ship_library(docs.sparkSession)
     documents = texts(docs)
@@ -84,8 +91,8 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
     (n_bytes,) = sets.agg(F.sum(F.col("n_bytes") + ROW_OVERHEAD)).first()
     n_blocks = parts_for(n_bytes, settings.block_bytes)
     ranked = ranked_sets(documents, distinct, settings.width, settings.ratio, n_blocks)
-    matrix = token_group_matrix(materialize(ranked, "ranked-sets"), settings)
-    links = materialize(_links(materialize(matrix, "token-groups"), settings.ratio), "links")
+    find_links = _all_links if count_links else _spanning_links
+    links = find_links(materialize(ranked, "ranked-sets"), settings)
     roots = smallest_reachable(links.select("doc_id", "root")).toDF("doc_id", "root")
     degrees = links.groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))
 
@@ -94,12 +101,13 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
         .join(degrees, "doc_id", "left")
         .selectExpr("digest", "nvl(root, doc_id) AS root", "nvl(n_links, 0) + copies - 1 AS links")
     )
-    return sets.join(per_set, "digest", "left").selectExpr(
+    classes = sets.join(per_set, "digest", "left").selectExpr(
         "doc_id",
         "size AS n_shingles",
         "nvl(root, doc_id) AS component_id",
         "nvl(links, 0) AS n_links",
     )
+    return classes if count_links else classes.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
@@ -107,8 +115,8 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
 
     So texts without words all stay, a repeated row stays or goes as one, and rows without an id go.
     """
-    followers = similarity_classes(docs, settings).where("doc_id != component_id")
-    _, leaders = split_by_ids(docs, followers.select("doc_id"))
+    classes = similarity_classes(docs, settings, count_links=False)
+    _, leaders = split_by_ids(docs, classes.where("doc_id != component_id").select("doc_id"))
     return leaders
 
 
@@ -147,14 +155,73 @@ def token_group_matrix(ranked: DataFrame, settings: JoinSettings) -> DataFrame:
         for groups in _row_lists(batches):
             yield pa.RecordBatch.from_pylist([row_of(**group) for group in groups])
 
-    load = F.sum(F.greatest("size", F.lit(settings.group_docs))) / settings.group_docs**2
-    crowded = ranked.groupBy("kin").agg(F.ceil(load).alias("splits")).where("splits > 1")
+    crowded = _crowded_kins(ranked, settings)
     group = F.expr("xxhash64(kin, pmod(xxhash64(doc_id), nvl(splits, 1))) AS group")
     members = F.collect_list(F.struct("doc_id", "size", "copies", "shared")).alias("members")
     groups = join_splittable(ranked, crowded, ["kin"], "left").groupBy(group).agg(members)
     return groups.mapInArrow(build, MATRIX_SCHEMA)
 
 
+def _crowded_kins(ranked: DataFrame, settings: JoinSettings) -> DataFrame:
+    load = F.sum(F.greatest("size", F.lit(settings.group_docs))) / settings.group_docs**2
+    return ranked.groupBy("kin").agg(F.ceil(load).alias("splits")).where("splits > 1")
+
+
+def _all_links(ranked: DataFrame, settings: JoinSettings) -> DataFrame:
+    matrix = materialize(token_group_matrix(ranked, settings), "token-groups")
+    pairs = _worth_opening(_postings(matrix, "seeks"), _postings(matrix, "offers"), settings.ratio)
+    return _links(matrix, pairs, settings.ratio)
+
+
+def _spanning_links(ranked: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Enough links to give the components: all but those within a crowd, which has a star instead.
+
+    A crowd gets groups of its own, and these offer their shingles under the crowd's name. Only
+    groups outside the crowd seek by that name, so the pairs within it are never formed.
+    """
+    crowds = _crowds(ranked, settings)
+    apart = ranked.join(crowds, "doc_id", "left").withColumn("kin", F.xxhash64("kin", "crowd"))
+    matrix = materialize(token_group_matrix(apart, settings), "token-groups")
+    labelled = matrix.join(crowds, F.expr("doc_ids[0] = doc_id"), "left")
+    seeks, offers = (_postings(labelled, column, "crowd") for column in ("seeks", "offers"))
+
+    named = F.expr("if(crowd IS NULL, shingle, xxhash64(shingle, crowd))")
+    by_crowds = offers.selectExpr("shingle", "crowd AS offering").dropna().distinct()
+    from_outside = (
+        seeks.join(materialize(by_crowds, "crowd-shingles"), "shingle")
+        .where("crowd IS DISTINCT FROM offering")
+        .withColumn("crowd", F.col("offering"))
+        .withColumn("shingle", named)
+    )
+    seeks = seeks.unionByName(from_outside.drop("offering"))
+    pairs = _worth_opening(seeks, offers.withColumn("shingle", named), settings.ratio)
+    stars = crowds.toDF("doc_id", "root")
+    return _links(matrix, pairs, settings.ratio).unionByName(stars, allowMissingColumns=True)
+
+
+def _crowds(ranked: DataFrame, settings: JoinSettings) -> DataFrame:
+    """The ``doc_id`` and ``crowd`` of documents that are proven connected, in sets above a group.
+
+    Each part of a split group is compared with a single partner: the fullest that it could ask.
+    A document that this misses is only searched for in the ordinary way.
+    """
+    crowded = join_splittable(ranked, _crowded_kins(ranked, settings), ["kin"], "left_semi")
+    matrix = materialize(token_group_matrix(crowded, settings), "crowded-groups")
+    offers = _postings(matrix, "offers", "struct(size(doc_ids), group) AS partner")
+    fullest = offers.groupBy("shingle").agg(F.max("partner").alias("partner"))
+    pairs = (
+        join_splittable(_postings(matrix, "seeks"), fullest, ["shingle"])
+        .groupBy(F.col("group").alias("one_id"))
+        .agg(F.max("partner")["group"].alias("other_id"))
+        .where("one_id != other_id")
+    )
+    roots = smallest_reachable(_links(matrix, pairs, settings.ratio).select("doc_id", "root"))
+    large = roots.groupBy("root").count().where(F.col("count") >= settings.group_docs)
+    followers = join_splittable(roots, large, ["root"], "left_semi").select("node", "root")
+    members = followers.union(large.select("root", "root"))
+    return materialize(members.toDF("doc_id", "crowd"), "crowds")
+
+
 @dataclass(frozen=True)
 class _Members:
     """Documents of one group, with a row of ``holds`` each."""
@@ -220,26 +287,17 @@ def _roots(linked: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndar
     return roots
 
 
-def _links(matrix: DataFrame, threshold: Fraction) -> DataFrame:
-    """Per comparison, each linked ``doc_id`` with its ``n_links`` and its ``root`` there."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for pairs in _row_lists(batches):
-            found = np.concatenate([_compare(p["one"], p["other"], threshold) for p in pairs])
-            yield pa.record_batch(list(found.T.copy()), names=["doc_id", "root", "n_links"])
-
-    def postings(column: str) -> DataFrame:
-        size_range = "array_min(sizes) AS smallest", "array_max(sizes) AS largest"
-        rows = matrix.selectExpr("group", *size_range, f"explode({column}) AS shingle")
-        return rows.alias(column)
+def _postings(matrix: DataFrame, column: str, *others: str) -> DataFrame:
+    size_range = "array_min(sizes) AS smallest", "array_max(sizes) AS largest"
+    return matrix.selectExpr("group", *size_range, *others, f"explode({column}) AS shingle")
 
-    def contents(name: str) -> DataFrame:
-        return matrix.select(F.col("group").alias(f"{name}_id"), F.struct(*CONTENT).alias(name))
 
+def _worth_opening(seeks: DataFrame, offers: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs of groups of which one seeks what the other offers, and whose sizes fit."""
     numerator, denominator = threshold.as_integer_ratio()
-    worth_asking = (
-        postings("seeks")
-        .join(postings("offers"), "shingle")
+    return (
+        seeks.alias("seeks")
+        .join(offers.alias("offers"), "shingle")
         .where("seeks.group != offers.group AND offers.smallest <= seeks.largest")
         .where(f"offers.largest * {denominator} >= seeks.smallest * {numerator}")
         .selectExpr(
@@ -248,10 +306,26 @@ def _links(matrix: DataFrame, threshold: Fraction) -> DataFrame:
         )
         .distinct()
     )
-    between = worth_asking.join(contents("one"), "one_id").join(contents("other"), "other_id")
+
+
+def _links(matrix: DataFrame, group_pairs: DataFrame, threshold: Fraction) -> DataFrame:
+    """Compare within every group and between the given pairs.
+
+    Per comparison, each linked ``doc_id`` has a row with its ``n_links`` and its ``root`` there.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pairs in _row_lists(batches):
+            found = np.concatenate([_compare(p["one"], p["other"], threshold) for p in pairs])
+            yield pa.record_batch(list(found.T.copy()), names=["doc_id", "root", "n_links"])
+
+    def contents(name: str) -> DataFrame:
+        return matrix.select(F.col("group").alias(f"{name}_id"), F.struct(*CONTENT).alias(name))
+
+    between = group_pairs.join(contents("one"), "one_id").join(contents("other"), "other_id")
     within = contents("one").where("size(one.doc_ids) > 1").select("one")
     pairs = between.select("one", "other").unionByName(within, allowMissingColumns=True)
-    return pairs.mapInArrow(compare, "doc_id bigint, root bigint, n_links bigint")
+    return materialize(pairs.mapInArrow(compare, LINK_SCHEMA), "links")
 
 
 def _row_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:

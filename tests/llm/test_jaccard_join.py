@@ -7,6 +7,7 @@ from random import Random
 
 import pytest
 
+from loanfold.llm import jaccard_join
 from loanfold.llm.components import smallest_reachable
 from loanfold.llm.jaccard_join import JoinSettings, drop_near_duplicates, similarity_classes
 from loanfold.llm.jobs import NEAR_DUPLICATE_CLASSES_SQL, near_duplicate_classes
@@ -68,6 +69,35 @@ def test_classes_and_links_equal_those_of_all_pairs(spark, settings):
     )
 
 
+def crowd(text, first_id, count):
+    return [(n, " ".join([*text, f"own{n}"])) for n in range(first_id, first_id + count)]
+
+
+def test_classes_alone_equal_those_of_all_pairs(spark):
+    """Of three crowds of overlapping texts, the first two are joined through one document."""
+    text = words(Random(6), 140)
+    crowds = [crowd(text[n : n + 100], 20_000 + 100 * n, 40) for n in (0, 16, 32)]
+    rows = sum(crowds, related_texts()) + crowd(text[8:108], 30_000, 1)
+    docs = documents(spark, ODD_ROWS + rows)
+    found = sorted(similarity_classes(docs, JoinSettings(group_docs=16), False).collect())
+    assert found == [row[:3] for row in by_all_pairs(WITH_IDS + rows, 5, Fraction(4, 5))]
+    assert {row.component_id for row in found if 20_000 <= row.doc_id <= 30_000} == {20_000, 23_200}
+
+
+def test_a_crowd_is_dropped_without_pairing_its_groups(spark, monkeypatch):
+    sizes, links = [], jaccard_join._links
+
+    def counting(matrix, pairs, threshold):
+        sizes.append((matrix.count(), pairs.count()))
+        return links(matrix, pairs, threshold)
+
+    monkeypatch.setattr(jaccard_join, "_links", counting)
+    docs = documents(spark, crowd(words(Random(7), 40), 1, 1000))
+    kept = drop_near_duplicates(docs, JoinSettings(group_docs=24))
+    assert [row.doc_id for row in kept.collect()] == [1]
+    assert sizes and all(n_groups > max(n_pairs, 50) for n_groups, n_pairs in sizes)
+
+
 def test_one_document_of_each_class_stays_with_its_columns(spark):
     text = " ".join(words(Random(1), 60))
     docs = documents(spark, [(3, text), (1, f"{text} more"), (2, "other"), (4, None), (5, "")])
