@@ -120,11 +120,14 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
     return leaders
 
 
-def token_group_matrix(ranked: DataFrame, settings: JoinSettings) -> DataFrame:
+def token_group_matrix(
+    ranked: DataFrame, settings: JoinSettings, split_only: bool = False
+) -> DataFrame:
     """One row per group: the union of its ``shingles``, and which of them each member ``holds``.
 
     If two documents link, the smaller ``offers`` a shingle that the larger ``seeks``. Both lists
     are the members' rarest shingles: one more than a partner of that size can lack.
+    ``split_only`` leaves out the groups that were not crowded enough to be split.
     """
     sought_share = settings.ratio
     offered_share = 2 * settings.ratio / (1 + settings.ratio)
@@ -155,16 +158,12 @@ def token_group_matrix(ranked: DataFrame, settings: JoinSettings) -> DataFrame:
         for groups in _row_lists(batches):
             yield pa.RecordBatch.from_pylist([row_of(**group) for group in groups])
 
-    crowded = _crowded_kins(ranked, settings)
+    load = F.sum(F.greatest("size", F.lit(settings.group_docs))) / settings.group_docs**2
+    crowded = ranked.groupBy("kin").agg(F.ceil(load).alias("splits")).where("splits > 1")
+    rows = join_splittable(ranked, crowded, ["kin"], "inner" if split_only else "left")
     group = F.expr("xxhash64(kin, pmod(xxhash64(doc_id), nvl(splits, 1))) AS group")
     members = F.collect_list(F.struct("doc_id", "size", "copies", "shared")).alias("members")
-    groups = join_splittable(ranked, crowded, ["kin"], "left").groupBy(group).agg(members)
-    return groups.mapInArrow(build, MATRIX_SCHEMA)
-
-
-def _crowded_kins(ranked: DataFrame, settings: JoinSettings) -> DataFrame:
-    load = F.sum(F.greatest("size", F.lit(settings.group_docs))) / settings.group_docs**2
-    return ranked.groupBy("kin").agg(F.ceil(load).alias("splits")).where("splits > 1")
+    return rows.groupBy(group).agg(members).mapInArrow(build, MATRIX_SCHEMA)
 
 
 def _all_links(ranked: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -205,8 +204,7 @@ def _crowds(ranked: DataFrame, settings: JoinSettings) -> DataFrame:
     Each part of a split group is compared with a single partner: the fullest that it could ask.
     A document that this misses is only searched for in the ordinary way.
     """
-    crowded = join_splittable(ranked, _crowded_kins(ranked, settings), ["kin"], "left_semi")
-    matrix = materialize(token_group_matrix(crowded, settings), "crowded-groups")
+    matrix = materialize(token_group_matrix(ranked, settings, split_only=True), "split-groups")
     offers = _postings(matrix, "offers", "struct(size(doc_ids), group) AS partner")
     fullest = offers.groupBy("shingle").agg(F.max("partner").alias("partner"))
     pairs = (
