@@ -26,16 +26,22 @@ def md5_bytes(text: Column) -> Column:
 
 
 def duplicate_groups(
-    docs: DataFrame, keep: str = "smallest", content_hash: ContentHash = md5_bytes
+    docs: DataFrame,
+    keep: str = "smallest",
+    content_hash: ContentHash = md5_bytes,
+    checksum: ContentHash | None = None,
 ) -> DataFrame:
     """For each document, the ``keep_id`` and ``group_size`` of the documents with its text.
 
     ``keep`` says whether the ``smallest`` or the ``largest`` id of a group stays. A null text
     equals an empty one, and texts are compared whole. Rows without an id are left out. A repeated
     row comes out, and counts, as often as it went in. No rows give no rows.
+
+    A ``checksum`` of each text, if one is given, is taken in the same scan and comes out last.
     """
     group = [KEPT_ID[keep]("doc_id").alias("keep_id"), F.count("*").alias("group_size")]
-    hashed = _hashed(docs, content_hash)
+    extra = {"checksum": checksum(F.col("text"))} if checksum else {}
+    hashed = _hashed(docs, content_hash).withColumns(extra)
     hashes = materialize(hashed.drop("text"), "content-hashes")
     suspects, _ = split_by_ids(hashed, _ids_sharing_a_hash(hashes))
     by_bytes = suspects.groupBy("hash", "text").agg(*group)
@@ -45,10 +51,9 @@ def duplicate_groups(
     )
     by_hash = materialize(by_hash, "duplicate-groups")
 
-    settled = (
-        hashes.join(by_hash, "hash", "left")
-        .where("collided IS NOT TRUE")
-        .selectExpr("doc_id", "nvl(keep_id, doc_id) AS keep_id", "nvl(group_size, 1) AS group_size")
+    settled = hashes.join(by_hash, "hash", "left").where("collided IS NOT TRUE")
+    settled = settled.selectExpr(
+        "doc_id", "nvl(keep_id, doc_id) AS keep_id", "nvl(group_size, 1) AS group_size", *extra
     )
     collisions = by_hash.where("collided").select("hash")
     if collisions.isEmpty():

@@ -40,16 +40,21 @@ EXACT_DUPLICATES_SQL = """
 SELECT doc_id, max(doc_id) OVER same_text AS keep_id, count(*) OVER same_text AS group_size,
        doc_id = max(doc_id) OVER same_text AS kept, sha256(coalesce(text, '')) AS text_sha256
 FROM documents
+WHERE doc_id IS NOT NULL
 WINDOW same_text AS (PARTITION BY coalesce(text, ''))
 """
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of identical texts, of which the one with the largest id stays."""
+    """Each document's group of identical texts, of which the one with the largest id stays.
+
+    There is one row for each row with an id, also where rows or ids repeat.
+    """
     docs = read_table(spark, data_dir, "documents")
-    checksums = docs.select("doc_id", F.sha2(or_empty("text"), 256).alias("text_sha256"))
-    groups = duplicate_groups(docs, keep="largest").withColumn("kept", F.expr("doc_id = keep_id"))
-    return groups.join(checksums, "doc_id")
+    groups = duplicate_groups(docs, keep="largest", checksum=lambda text: F.sha2(text, 256))
+    return groups.selectExpr(
+        "doc_id", "keep_id", "group_size", "doc_id = keep_id AS kept", "checksum AS text_sha256"
+    )
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

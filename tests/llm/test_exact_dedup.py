@@ -1,5 +1,7 @@
 """Exact deduplication, also with a hash so weak that different texts collide."""
 
+import duckdb
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,6 +39,24 @@ def test_one_whole_row_stays_per_text(spark, monkeypatch, content_hash, broadcas
     assert_same_rows(kept, docs.where(F.col("doc_id").isin(leaders)).distinct())
 
 
+@HASHES
+def test_each_row_gets_the_checksum_of_its_own_text(spark, content_hash):
+    rows = [(1, "ab"), (1, "ba"), (2, "ab"), (2, "ab"), (3, "other")]
+    groups = duplicate_groups(documents(spark, rows), content_hash=content_hash, checksum=F.upper)
+    found = groups.select("doc_id", "checksum").collect()
+    assert sorted(found) == [(doc_id, text.upper()) for doc_id, text in rows]
+
+
+def test_the_job_does_not_multiply_repeated_rows_or_ids(spark, tmp_path):
+    docs = documents(spark, [*ODD_ROWS, (4, "another text under a used id")])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    connection = duckdb.connect()
+    connection.register("documents", docs.toArrow())
+    expected = pa.table(connection.sql(EXACT_DUPLICATES_SQL))
+    assert len(expected) == len(WITH_IDS) + 1
+    assert_same_rows(exact_duplicates(spark, str(tmp_path)), expected)
+
+
 def test_no_rows_give_no_rows(spark):
     empty = documents(spark, [])
     assert duplicate_groups(empty).isEmpty() and drop_exact_duplicates(empty).isEmpty()
