@@ -6,6 +6,7 @@ counts if enough of it is there word for word, or if enough of its template is t
 are filled consistently: a value of the item always became the same value, and no two became one.
 
 A Bloom filter of bounded size stands before the join, so only windows that may match are shuffled.
+A stock phrase that many items share is joined last, and only where more of an item was found.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from loanfold.llm.arrays import bounds_of, ranges, slices
 from loanfold.llm.corpus import split_by_ids, texts
 from loanfold.llm.templates import tokenize
 from loanfold.llm.workers import ship_library
+from loanfold.operators.joins import join_splittable
 from loanfold.session import materialize
 
 FILTER_BITS_PER_WINDOW = 128
@@ -48,6 +50,28 @@ class MatchRules:
     min_verbatim: int = 13
     min_consistency: float = 0.9
 
+    def fewest_tokens(self, item_tokens: Column) -> Column:
+        """How much of an item any occurrence must cover, even one that is word for word."""
+        return F.least(item_tokens * self.min_share, F.lit(self.min_verbatim))
+
+
+def common_windows(docs: DataFrame, benchmark: DataFrame, rules: MatchRules) -> DataFrame:
+    """The template windows that a document and an item have in common, if they may be enough.
+
+    A join on a stock phrase would pair every document that has it with every item that has it. So
+    each item sets aside its most widely shared stretch, kept too short to be an occurrence by
+    itself. That stretch is looked up only in documents that hold another window of the item, which
+    loses no match and changes none.
+    """
+    ship_library(docs.sparkSession)
+    sought = _with_stock_phrases(_item_windows(benchmark, rules), rules)
+    sought = materialize(sought, "benchmark-windows")
+    seen = materialize(_document_windows(docs, sought), "document-windows")
+    leads = seen.join(sought.where("NOT stock"), "key")
+    asked = leads.select("doc_id", "item_id").distinct().join(sought.where("stock"), "item_id")
+    # Repeated windows compress so well that their size on disk could pass for one to broadcast.
+    return leads.unionByName(asked.join(seen.hint("merge"), ["doc_id", "key"])).drop("stock")
+
 
 def benchmark_matches(
     docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()
@@ -60,10 +84,7 @@ def benchmark_matches(
     Null and empty texts match nothing, and neither do rows without an id. Rows that share an id
     are searched as one document, or sought as one item. If either table is empty, so is the result.
     """
-    ship_library(docs.sparkSession)
-    sought = materialize(_item_windows(benchmark, rules), "benchmark-windows")
-    hits = _document_windows(docs, sought).join(sought, "key")
-
+    hits = common_windows(docs, benchmark, rules)
     shift = F.col("doc_place") - F.col("place")
     by_shift = Window.partitionBy("doc_id", "item_id").orderBy("shift")
     jumps = F.col("shift") - F.lag("shift").over(by_shift) > MAX_DRIFT
@@ -79,7 +100,7 @@ def benchmark_matches(
         _n_in_slots("xxhash64(words[slot], doc_words[slot])").alias("swaps"),
     )
     share = F.col("item_tokens") * rules.min_share
-    verbatim = F.col("verbatim_tokens") >= F.least(share, F.lit(rules.min_verbatim))
+    verbatim = F.col("verbatim_tokens") >= rules.fewest_tokens(F.col("item_tokens"))
     consistent = F.least("old_values", "new_values") >= F.col("swaps") * rules.min_consistency
     found = occurrences.where(verbatim | (consistent & (F.col("matched_tokens") >= share)))
     best = F.max(F.struct("matched_tokens", "verbatim_tokens", "item_tokens")).alias("best")
@@ -178,6 +199,17 @@ def _item_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
     return texts(benchmark, "item_id").mapInArrow(windows, schema).distinct()
 
 
+def _with_stock_phrases(windows: DataFrame, rules: MatchRules) -> DataFrame:
+    """Mark as ``stock`` each item's most repeated window and those after it, short of a match."""
+    item = ["item_id", "item_tokens"]
+    repeated = windows.groupBy("key").count().where("count > 1")
+    start = F.min_by("place", F.struct(-F.col("count"), "place")).alias("start")
+    phrases = join_splittable(windows, repeated, ["key"]).groupBy(*item).agg(start)
+    too_little = F.expr("place + size(words) - start") < rules.fewest_tokens(F.col("item_tokens"))
+    stock = F.coalesce(F.expr("place >= start") & too_little, F.lit(False))
+    return windows.join(phrases, item, "left").withColumn("stock", stock).drop("start")
+
+
 def _document_windows(docs: DataFrame, sought: DataFrame) -> DataFrame:
     """The windows of the documents that the Bloom filter of the sought ones lets through."""
     per_width = dict(sought.groupBy(F.size("words")).count().collect())
