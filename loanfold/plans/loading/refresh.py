@@ -43,11 +43,11 @@ def refresh_loans(table: Table, source: LoanBook, updates: LoanBook) -> list[str
     concerned = source.of_batches(batches)
     rebuilt = LoanBook(
         restated(concerned.static.matching(named), so_far(updates.static)),
-        corrected(concerned.monthly.matching(named), so_far(updates.monthly)),
+        corrected(concerned.monthly, so_far(updates.monthly), named),
     )
     is_named = F.expr(f"ln_id = named_id AND {table.part_of} = named_batch")
     others = table.read(batches).join(named.toDF("named_id", "named_batch"), is_named, "left_anti")
-    return table.write(others.unionByName(rebuilt.table()).to(others.schema), "replace", batches)
+    return table.write(others.unionByName(rebuilt.table()), "replace", batches)
 
 
 def loan_table_refresh(

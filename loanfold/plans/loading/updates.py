@@ -61,18 +61,33 @@ def restated(static: Records, updates: Records) -> Records:
     return Records(kept.rows.unionByName(latest.select(static.rows.columns)), static.layout)
 
 
-def corrected(monthly: Records, updates: Records) -> Records:
+def corrected(monthly: Records, updates: Records, loans: DataFrame | None = None) -> Records:
     """The raw monthly rows as they stand after a feed, ready for any load or report.
 
     A loan-month's latest update replaces or deletes all its rows, and leaves its ``update_id`` on
-    the new one. An update without a usable month is skipped.
+    the new one. An update without a usable month is skipped. Given a table of distinct ``loans``
+    that has all the updated ones, the rows of other loans are left out.
+
+    The rows meet their loan's list of corrected months in a single join. So they are shuffled at
+    most once, and a loan's rows stay together for a fold to combine.
     """
     keys = {f"key_{name}": name for name in (*LOAN, "month")}
     latest = last_per_key(updates.keyed(*keys.values()), list(keys), VERSION)
     winners = materialize(latest, "corrections").where(F.col("key_month") != NO_DATE)
-    kept = monthly.not_matching(winners.select(*keys).withColumnsRenamed(keys))
+    loan = [f"key_{name}" for name in LOAN]
+    changes = winners.select(*keys)
+    if loans is not None:
+        changes = changes.unionByName(loans.select(*LOAN).toDF(*loan), allowMissingColumns=True)
+    by_loan = changes.groupBy(*loan).agg(F.collect_list("key_month").alias("corrected_months"))
+    months = materialize(by_loan, "corrected-months")
+    is_corrected = f"array_contains(corrected_months, {monthly.cleaned_sql('month')})"
+    kept = (
+        join_splittable(monthly.keyed(*LOAN), months, loan, "left" if loans is None else "inner")
+        .where(f"{is_corrected} IS NOT TRUE")
+        .select(monthly.rows.columns)
+    )
     new_rows = winners.where(IS_NO_DELETION).select("update_id", *monthly.rows.columns)
-    return Records(kept.rows.unionByName(new_rows, allowMissingColumns=True), monthly.layout)
+    return Records(kept.unionByName(new_rows, allowMissingColumns=True), monthly.layout)
 
 
 def monthly_update_merge(

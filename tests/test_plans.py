@@ -4,9 +4,11 @@ import re
 
 import pytest
 
-from loanfold import DataFolder
+from loanfold import DataFolder, LoanBook, load, open_loan_table
 from loanfold.jobs import all_jobs
 from loanfold.operators.joins import join_splittable
+from loanfold.plans.loading.refresh import refresh_loans
+from tests.made_up import as_update, monthly_row, static_row, write_folder
 
 
 @pytest.fixture
@@ -95,3 +97,45 @@ def test_a_hot_key_is_split_over_several_tasks(cluster_like, plan_of):
     joined = join_splittable(rows, rows.groupBy("key").count(), ["key"])
     assert joined.toArrow().num_rows == 60_000
     assert "skew=true" in plan_of(joined)
+
+
+def test_a_refresh_keeps_the_rows_of_a_loan_together(cluster_like, plan_of, tmp_path, monkeypatch):
+    stored = [monthly_row(ln_id=ln_id, month=m) for ln_id in "ABCD" for m in ("201001", "x")]
+    feed = [
+        as_update(monthly_row(upb="x"), 1),
+        as_update(monthly_row(month="201002", upb="2"), 2),
+        as_update(monthly_row(ln_id="B"), 3, op="D"),
+        as_update(monthly_row(ln_id="B", month="y"), 4, op="D"),
+    ]
+    folder = write_folder(
+        tmp_path,
+        static_raw=[static_row(ln_id=ln_id) for ln_id in "ABCD"],
+        monthly_raw=stored,
+        static_updates=[as_update(static_row(ln_id="C", fico="600"), 1)],
+        monthly_updates=feed,
+    )
+    data = DataFolder(cluster_like, folder)
+    table = open_loan_table(cluster_like, f"{folder}/loans")
+    load(data.book, table)
+    schema = open_loan_table(cluster_like, table.path).read().schema
+    plans, write_files = [], table.write_files
+
+    def explained_write(rows, entry):
+        plans.append(plan_of(rows, "formatted"))
+        write_files(rows, entry)
+
+    monkeypatch.setattr(table, "write_files", explained_write)
+    feeds = LoanBook(data.records("static_updates"), data.records("monthly_updates"))
+    refresh_loans(table, data.book, feeds)
+
+    refreshed = open_loan_table(cluster_like, table.path).read()
+    assert refreshed.schema == schema
+    assert sorted(refreshed.select("ln_id", "fico", "monthly.upb", "qa").collect()) == [
+        ("A", 740, [100_000, -1, 2], [("month", 1), ("upb", 1)]),
+        ("B", 740, [100_000], [("month", 1)]),
+        ("C", 600, [100_000, 100_000], [("month", 1)]),
+        ("D", 740, [100_000, 100_000], [("month", 1)]),
+    ]
+    (plan,) = plans
+    assert not re.search(r"hashpartitioning\(.*key_month", plan)
+    assert plan.count("transform(monthly#") == 1
