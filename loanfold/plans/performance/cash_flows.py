@@ -16,6 +16,7 @@ from loanfold.functions.loans import (
 )
 from loanfold.functions.measures import total
 from loanfold.functions.months import payment_age, scheduled_share
+from loanfold.operators.fold import in_sortable_pieces
 from loanfold.operators.panel import history, loan_months, loan_terms, month_steps, next_value
 from loanfold.operators.records import Records
 from loanfold.sources.data_folder import DataFolder
@@ -81,7 +82,7 @@ def balance_against_schedule(static: Records, monthly: Records) -> DataFrame:
     terms = loan_terms(static, "am_type", "io", "opb", "rate", "term", "fp_dt")
     owing = (F.col("upb") > 0) & F.col("month").isNotNull()
     latest = (
-        monthly.checked(*LOAN, "month", "upb")
+        in_sortable_pieces(monthly.checked(*LOAN, "month", "upb"))
         .groupBy(*LOAN)
         .agg(F.max(F.when(owing, F.struct("month", "upb"))).alias("latest"))
         .where("latest IS NOT NULL")
