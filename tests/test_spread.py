@@ -46,3 +46,13 @@ def test_the_latest_balance_is_found_in_pieces(spark, capsys, tmp_path):
     monthly = [monthly_row(month=f"20100{n}", upb=str(3 - n)) for n in (2, 3, 1)]
     (row,) = spread_result(spark, capsys, tmp_path, "amortization_gap", monthly)
     assert (row.month, row.upb) == (date(2010, 2, 1), 1)
+
+
+def test_losses_sort_in_pieces_and_keep_an_earlier_event(spark, capsys, tmp_path):
+    monthly = [
+        monthly_row(month="201101", zb="03", zb_upb="200"),
+        monthly_row(month="201012", fcl_loss="-50", fcl_exp="-10", fcl_pro_net="160"),
+        monthly_row(month="201011", fcl_loss="-99"),
+    ]
+    rows = spread_result(spark, capsys, tmp_path, "loss_severity", monthly)
+    assert rows == [(2010, "03", 1, 200, 160, -10, -50, 0.25)]
