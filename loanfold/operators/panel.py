@@ -1,8 +1,9 @@
 """The flat panel that analyses work on: one row per loan, and one per loan and month.
 
 Values are checked, so failures are null, and repeated rows merge to each field's maximum. The
-merge is combined on the map side. After it a loan has at most one row per calendar month, so a
-window or a list over a loan is bounded however many raw rows share its id.
+merge is combined on the map side, except in :func:`month_steps`. After it a loan has at most one
+row per calendar month, so a window or a list over a loan is bounded however many raw rows share
+its id.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from loanfold.functions.loans import (
 )
 from loanfold.functions.months import NO_DATE, month_number
 from loanfold.operators.records import Records
+from loanfold.operators.spread import spread
 
 MAX_RANKED_CODES = 64
 
@@ -66,14 +68,22 @@ def month_steps(monthly: Records, names: Sequence[str], following: Sequence[str]
 
     ``next_month`` is null where the loan does not report that month. Every row counts towards its
     own month and the one before, so merging and pairing take one shuffle and no sort.
+
+    The merge holds an entry for nearly every row, so the rows are first spread by loan and year.
+    Those of a January also go to the year before, whose December they follow.
     """
     rows = monthly.checked(*LOAN, "month", *names, *following)
-    twice = rows.select("*", F.expr("explode(array(0, 1))").alias("ahead"))
-    merged = twice.groupBy(*LOAN, F.add_months("month", -F.col("ahead")).alias("slot")).agg(
+    year = F.year("month")
+    years = F.when(F.month("month") == 1, F.array(year, year - 1)).otherwise(F.array(year))
+    by_year = spread(rows.withColumn("slot_year", F.explode(years)), *LOAN, "slot_year")
+    twice = by_year.select("*", F.expr("explode(array(0, 1))").alias("ahead"))
+    slot = F.add_months("month", -F.col("ahead"))
+    in_year = twice.where(F.year(slot).eqNullSafe(F.col("slot_year")))
+    merged = in_year.groupBy(*LOAN, "slot_year", slot.alias("slot")).agg(
         *(_greatest(monthly, name, "ahead = 0") for name in ("month", *names)),
         *(_greatest(monthly, name, "ahead = 1", "next_") for name in ("month", *following)),
     )
-    return _reported(merged)
+    return _reported(merged.drop("slot_year"))
 
 
 def months_at_risk(monthly: Records, *names: str) -> DataFrame:

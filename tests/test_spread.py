@@ -56,3 +56,14 @@ def test_losses_sort_in_pieces_and_keep_an_earlier_event(spark, capsys, tmp_path
     ]
     rows = spread_result(spark, capsys, tmp_path, "loss_severity", monthly)
     assert rows == [(2010, "03", 1, 200, 160, -10, -50, 0.25)]
+
+
+def test_months_are_paired_in_pieces_and_across_new_year(spark, capsys, tmp_path):
+    reports = [("201011", 0), ("201012", 1), ("201101", 0), ("201101", 2), ("201102", 3)]
+    reports += [("x", 0), ("201201", 0)]
+    monthly = [monthly_row(month=month, dq_stat=str(dq), upb="5") for month, dq in reports]
+    assert spread_result(spark, capsys, tmp_path, "roll_rate_matrix", monthly) == [
+        (2010, "current", "d30", 1, 5, 1),
+        (2010, "d30", "d60", 1, 5, 1),
+        (2011, "d60", "d90", 1, 5, 1),
+    ]
