@@ -67,3 +67,15 @@ def test_months_are_paired_in_pieces_and_across_new_year(spark, capsys, tmp_path
         (2010, "d30", "d60", 1, 5, 1),
         (2011, "d60", "d90", 1, 5, 1),
     ]
+
+
+def test_the_tape_sorts_in_pieces_and_ignores_later_months(spark, capsys, tmp_path):
+    monthly = [
+        monthly_row(month="202201", upb="0", zb="01"),
+        monthly_row(month="202110", upb="8"),
+        monthly_row(month="202012", upb="9"),
+        monthly_row(ln_id="ended", month="202001", zb="01"),
+        monthly_row(ln_id="ended", month="202112"),
+    ]
+    (row,) = spread_result(spark, capsys, tmp_path, "portfolio_snapshot", monthly)
+    assert (row.ln_id, row.month, row.upb, row.months_stale) == ("A", date(2021, 10, 1), 8, 2)
