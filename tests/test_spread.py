@@ -3,6 +3,8 @@
 import re
 from datetime import date
 
+import pytest
+
 from loanfold import DataFolder
 from loanfold.jobs import all_jobs
 from loanfold.operators import spread
@@ -19,6 +21,12 @@ def spread_result(spark, capsys, folder, job, monthly):
     return sorted(rows.collect())
 
 
+def joins_by_loan(rows, capsys):
+    """The kinds of join by which the plan matches static rows with folded ones."""
+    rows.explain()
+    return re.findall(r"(\w+Join) \[coalesce\(ln_id", capsys.readouterr().out)
+
+
 def test_larger_files_get_more_tasks(spark, tmp_path, monkeypatch):
     folder = tmp_path / "100% new"
     rows = DataFolder(spark, write_folder(folder, monthly_raw=[monthly_row()])).table("monthly_raw")
@@ -79,3 +87,20 @@ def test_the_tape_sorts_in_pieces_and_ignores_later_months(spark, capsys, tmp_pa
     ]
     (row,) = spread_result(spark, capsys, tmp_path, "portfolio_snapshot", monthly)
     assert (row.ln_id, row.month, row.upb, row.months_stale) == ("A", date(2021, 10, 1), 8, 2)
+
+
+@pytest.mark.parametrize("job", ["loss_severity", "geographic_exposure", "fico_ltv_grid"])
+def test_no_task_holds_all_static_rows(spark, capsys, tmp_path, job):
+    folder = write_folder(tmp_path, static_raw=[static_row()], monthly_raw=[monthly_row()])
+    assert joins_by_loan(all_jobs()[job](spark, folder), capsys) == ["SortMergeJoin"]
+
+
+def test_losses_count_each_static_row_of_a_loan_in_both_files(spark, tmp_path):
+    static = [static_row(ln_id=ln_id) for ln_id in ("A", "A", None, "static only")]
+    monthly = [
+        monthly_row(ln_id=ln_id, zb="03", zb_upb="200", fcl_loss="-50")
+        for ln_id in ("A", " ", "monthly only")
+    ]
+    folder = write_folder(tmp_path, static_raw=static, monthly_raw=monthly)
+    rows = all_jobs()["loss_severity"](spark, folder).collect()
+    assert rows == [(2010, "03", 3, 600, 0, 0, -150, 0.25)]
