@@ -104,3 +104,14 @@ def test_losses_count_each_static_row_of_a_loan_in_both_files(spark, tmp_path):
     folder = write_folder(tmp_path, static_raw=static, monthly_raw=monthly)
     rows = all_jobs()["loss_severity"](spark, folder).collect()
     assert rows == [(2010, "03", 3, 600, 0, 0, -150, 0.25)]
+
+
+def test_the_tape_joins_in_pieces_and_keeps_each_static_row(spark, capsys, tmp_path):
+    static = [static_row(), static_row(), static_row(fico="600"), static_row(ln_id=None)]
+    static += [static_row(ln_id="static only")]
+    monthly = [monthly_row(ln_id=ln_id, upb="8") for ln_id in ("A", " ", "monthly only")]
+    folder = write_folder(tmp_path, static_raw=static, monthly_raw=monthly)
+    tape = all_jobs()["portfolio_snapshot"](spark, folder)
+    rows = sorted((row.ln_id, row.fico, row.upb) for row in tape.collect())
+    assert rows == [("", 740, 8), ("A", 600, 8), ("A", 740, 8), ("A", 740, 8)]
+    assert set(joins_by_loan(tape, capsys)) == {"SortMergeJoin"}
